@@ -1,7 +1,7 @@
 """Money arithmetic on invoice lines.
 
 Amounts are added as whole cents in 64-bit integers. Sums are therefore exact and independent of
-their order, a return cancels its purchase to exactly zero, and aggregation runs about three times
+their order, a return cancels its purchase to exactly zero, and aggregation runs two to three times
 as fast as on wide decimals. Beyond 9e16 euros Spark raises an overflow error.
 """
 
@@ -10,32 +10,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import total
+from holdfast.functions.numbers import named
 
+PRICE_CENTS = "CAST(unit_price * 100 AS BIGINT)"
 
-def price_cents() -> Column:
-    """A line's unit price in cents."""
-    return (F.col("unit_price") * 100).cast("long")
+# A clean line's signed amount, and the parts of it bought and returned. All are null if the quantity is.
+NET_CENTS = f"quantity * {PRICE_CENTS}"
+GROSS_CENTS = f"IF(quantity < 0, 0, quantity) * {PRICE_CENTS}"
+RETURN_CENTS = f"IF(quantity > 0, 0, -quantity) * {PRICE_CENTS}"
 
 
 def net_cents() -> Column:
     """A line's signed amount; null if its quantity is."""
-    return F.col("quantity") * price_cents()
-
-
-def gross_cents() -> Column:
-    """What a line bought: its amount, or 0 for a return."""
-    return positive_part(net_cents())
-
-
-def return_cents() -> Column:
-    """What a line gave back, as a positive amount, or 0 for a purchase."""
-    return positive_part(-net_cents())
-
-
-def positive_part(amount: Column) -> Column:
-    """``max(amount, 0)``, except that null stays null."""
-    return F.when(amount <= 0, 0).otherwise(amount)
+    return F.expr(NET_CENTS)
 
 
 def euros(cents: Column | str) -> Column:
@@ -48,10 +35,7 @@ def whole_cents(amount: str) -> Column:
     return F.rint(F.col(amount) * 100)
 
 
-def revenue_totals() -> list[Column]:
-    """Aggregates of lines: gross_revenue, return_revenue and net_revenue, never null."""
-    return [
-        euros(total(gross_cents())).alias("gross_revenue"),
-        euros(total(return_cents())).alias("return_revenue"),
-        euros(total(net_cents())).alias("net_revenue"),
-    ]
+def revenue_totals(unknown: str = "0") -> list[Column]:
+    """Aggregates of lines: gross, return and net revenue; the SQL ``unknown`` if no quantity is known."""
+    parts = {"gross_revenue": GROSS_CENTS, "return_revenue": RETURN_CENTS, "net_revenue": NET_CENTS}
+    return named({name: f"coalesce(sum({cents}), {unknown}) / 100" for name, cents in parts.items()})

@@ -8,15 +8,30 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def finite(name: str) -> Column:
-    """The column as a double; null where it is null, NaN, infinite or not a number."""
+def double_sql(value: float) -> str:
+    """SQL for exactly this double, which may be infinite."""
+    return f"CAST('{float(value)!r}' AS DOUBLE)"
+
+
+def finite_sql(name: str) -> str:
+    """SQL for the column as a double; null where it is null, NaN, infinite or not a number."""
     value = f"try_cast(`{name}` AS DOUBLE)"
-    return F.expr(f"CASE WHEN abs({value}) < double('inf') THEN {value} END")
+    return f"IF(abs({value}) < {double_sql(float('inf'))}, {value}, NULL)"
+
+
+def finite(name: str) -> Column:
+    """:func:`finite_sql` as a column."""
+    return F.expr(finite_sql(name))
 
 
 def finite_columns(names: Iterable[str]) -> list[Column]:
     """:func:`finite` of each column, under its own name."""
-    return [finite(name).alias(name) for name in names]
+    return named({name: finite_sql(name) for name in names})
+
+
+def named(expressions: dict[str, str]) -> list[Column]:
+    """SQL expressions as columns, each named by its key."""
+    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
 def sigmoid(margin: Column) -> Column:
@@ -29,7 +44,11 @@ def total(values: Column | str) -> Column:
     return F.coalesce(F.sum(values), F.lit(0))
 
 
+def doubles_sql(values: Iterable[float]) -> str:
+    """SQL for a non-empty array of doubles, which enters the plan as one literal however long it is."""
+    return f"CAST(split('{','.join(repr(float(value)) for value in values)}', ',') AS ARRAY<DOUBLE>)"
+
+
 def doubles(values: Iterable[float]) -> Column:
-    """A constant array of doubles, parsed in one step however long it is."""
-    elements = ", ".join(f"double('{float(value)!r}')" for value in values)
-    return F.expr(f"CAST(array({elements}) AS ARRAY<DOUBLE>)")
+    """:func:`doubles_sql` as a column."""
+    return F.expr(doubles_sql(values))

@@ -1,4 +1,4 @@
-"""Strict RFC 4180 record handling as built-in expressions.
+"""Strict RFC 4180 record handling, as SQL expressions.
 
 Spark's CSV reader repairs stray quotes and accepts loosely written numbers and dates, so it cannot
 tell a damaged record from a sound one. These expressions repair nothing.
@@ -6,27 +6,28 @@ tell a damaged record from a sound one. These expressions repair nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Possessive quantifiers keep matching linear, and off the stack, on fields of any length.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+'
 
 
-def raw_fields(text: Column, count: int) -> Column:
+def matches(text: str, pattern: str) -> str:
+    """Whether the whole text matches the regular expression."""
+    return rf"{text} RLIKE r'\A(?:{pattern})\z'"
+
+
+def raw_fields(text: str, count: int) -> str:
     """The record's fields, still quoted; null unless it is one record of exactly ``count`` fields."""
-    well_formed = text.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{count - 1}}}\z")
-    quoted_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(well_formed, F.when(text.contains('"'), quoted_fields).otherwise(F.split(text, ",")))
+    well_formed = matches(text, f"(?:{_FIELD})(?:,(?:{_FIELD})){{{count - 1}}}")
+    quoted_fields = f"regexp_extract_all({text} || ',', r'({_FIELD}),')"
+    return f"""IF({well_formed}, IF(contains({text}, '"'), {quoted_fields}, split({text}, ',')), NULL)"""
 
 
-def field_text(field: Column) -> Column:
+def field_text(field: str) -> str:
     """What a raw field says, without its quoting; null if it is empty."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    unquoted = F.replace(inner, F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+    unquoted = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN {field} LIKE '"%' THEN {unquoted} ELSE {field} END"""
 
 
-def starts_with_field(text: Column, word: str) -> Column:
+def starts_with_field(text: str, word: str) -> str:
     """Whether the record's first field, quoted or not, is the given word."""
-    return text.rlike(rf'\A(?:{word}|"{word}")(?:,|\z)')
+    return f"""substring_index({text}, ',', 1) IN ('{word}', '"{word}"')"""

@@ -10,11 +10,11 @@ RISK_BANDS = 5
 
 def expected_values() -> dict[str, Column]:
     """Expected revenue of one prediction window, and its parts kept (value) and lost to churn."""
-    revenue = F.col("spend_prob") * F.col("pred_revenue_if_spend")
+    revenue = "(spend_prob * pred_revenue_if_spend)"
     return {
-        "expected_revenue": revenue,
-        "expected_clv": (1 - F.col("churn_prob")) * revenue,
-        "expected_loss": F.col("churn_prob") * revenue,
+        "expected_revenue": F.expr(revenue),
+        "expected_clv": F.expr(f"(1 - churn_prob) * {revenue}"),
+        "expected_loss": F.expr(f"churn_prob * {revenue}"),
     }
 
 
@@ -25,9 +25,7 @@ def risk_score() -> Column:
 
 def risk_band() -> Column:
     """Churn probability in equal bands from 1 (safest) to 5; 0 where it is unknown."""
-    probability = F.col("churn_prob")
-    band = F.least(F.lit(RISK_BANDS), 1 + F.floor(RISK_BANDS * probability))
-    return F.when(probability.isNotNull(), band).otherwise(0).cast("int")
+    return F.expr(f"IF(churn_prob IS NULL, 0, int(least({RISK_BANDS}, 1 + floor({RISK_BANDS} * churn_prob))))")
 
 
 def churned() -> Column:

@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from holdfast.columns import LABELS, MODEL_FEATURES, PANEL_KEY
 from holdfast.functions.numbers import finite_columns
-from holdfast.operators.preparation import ModelInput, feature_array, require_features
+from holdfast.operators.preparation import ModelInput, require_features
 from holdfast.runtime import materialize, small_table
 
 # A fit runs hundreds of short jobs. With fewer rows than the first bound, a task costs more to
 # start than to run; with more than the second, its share no longer fits an executor's cache.
-_MIN_TASK_ROWS = 25_000
+_MIN_TASK_ROWS = 16_000
 _MAX_TASK_ROWS = 1_000_000
 
 
@@ -39,11 +39,15 @@ def training_rows(train: DataFrame) -> DataFrame:
     return materialize(rows.repartition(tasks, "customer_id").sortWithinPartitions(*PANEL_KEY))
 
 
-def labelled_vectors(rows: DataFrame, inputs: Sequence[ModelInput], label: Column) -> DataFrame:
-    """The ``features`` and ``label`` columns that MLlib estimators take."""
+def labelled_vectors(rows: DataFrame, values: Column, label: Column) -> DataFrame:
+    """An array of values and a label, as the ``features`` and ``label`` that MLlib estimators take."""
+    return rows.select(array_to_vector(values).alias("features"), label.cast("double").alias("label"))
+
+
+def require_inputs(inputs: Sequence[ModelInput]) -> None:
+    """Stop if nothing is left to learn from."""
     if not inputs:
         raise ValueError("no feature has a finite value in the training rows")
-    return rows.select(array_to_vector(feature_array(inputs)).alias("features"), label.cast("double").alias("label"))
 
 
 def ranked_features(spark: SparkSession, values: Mapping[str, float], name: str) -> DataFrame:

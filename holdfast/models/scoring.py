@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.columns import EXPECTED_VALUES, MODEL_SCORES, PANEL_KEY
-from holdfast.functions.numbers import sigmoid
+from holdfast.functions.numbers import double_sql, sigmoid
 from holdfast.functions.scores import expected_values, risk_score
 from holdfast.models.model import Ensemble, Model
 from holdfast.models.trees import tree_margin
@@ -31,10 +31,9 @@ class ValueModels:
 
 def margin(model: Model) -> Column:
     """The model's raw output."""
-    terms = [item.weight * item.prepared() for item in model.inputs if item.weight is not None]
-    if model.trees:
-        terms.append(tree_margin(model))
-    return sum(terms, F.lit(model.intercept))
+    terms = (f"{double_sql(item.weight)} * {item.prepared}" for item in model.inputs if item.weight is not None)
+    linear = F.expr(" + ".join([double_sql(model.intercept), *terms]))
+    return linear + tree_margin(model) if model.trees else linear
 
 
 def probability(model: Model | Ensemble) -> Column:

@@ -156,4 +156,4 @@ def _batched(model: Model, edges: list[np.ndarray], compute: Callable, result_ty
             return pa.array(result)
         return pa.ListArray.from_arrays(np.arange(0, result.size + 1, result.shape[1]), result.ravel())
 
-    return F.arrow_udf(evaluate, result_type)(*(item.filled() for item in model.inputs))
+    return F.arrow_udf(evaluate, result_type)(*(F.expr(item.filled) for item in model.inputs))

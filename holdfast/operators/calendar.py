@@ -13,6 +13,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.dates import at_cutoffs, date_sql
 from holdfast.operators.transactions import TradingSpan, between
 from holdfast.runtime import small_table
 from holdfast.settings import Windows
@@ -63,17 +64,17 @@ class Calendar:
         start = self.cutoffs[0] - timedelta(self.windows.observation_days)
         return between(lines, start, self.cutoffs[-1] + timedelta(self._days_ahead(outcomes)))
 
-    def step_range(self, outcomes: bool) -> tuple[Column, Column]:
-        """Steps from the first cutoff to the first and to the last one that ``day`` matters to."""
-        step = self.windows.step_days
-        offset = F.datediff("day", self._origin())
-        first = F.floor((offset - self._days_ahead(outcomes)) / step) + 1
-        last = F.floor((offset + self.windows.observation_days) / step)
-        return F.greatest(first, F.lit(0)).cast("int"), F.least(last, F.lit(self._steps() - 1)).cast("int")
+    def step_range(self, outcomes: bool) -> tuple[str, str]:
+        """SQL for the steps from the first cutoff to the first and to the last that ``day`` matters to."""
+        offset, step = f"datediff(day, {self._origin()})", self.windows.step_days
+        return (
+            f"greatest(floor(({offset} - {self._days_ahead(outcomes)}) / {step}) + 1, 0)",
+            f"least(floor(({offset} + {self.windows.observation_days}) / {step}), {self._steps() - 1})",
+        )
 
-    def cutoff_at(self, step: Column) -> Column:
+    def cutoff_at(self, step: str) -> Column:
         """The date that many steps after the first cutoff."""
-        return F.date_add(self._origin(), step * self.windows.step_days)
+        return F.expr(f"date_add({self._origin()}, int({step} * {self.windows.step_days}))")
 
     def fan_out(self, days: DataFrame, outcomes: bool) -> DataFrame:
         """Repeat each row for the cutoffs that observe its ``day`` or, with ``outcomes``, judge by it.
@@ -83,15 +84,15 @@ class Calendar:
         """
         pairs = (
             days.withColumn("step", F.explode(steps_between(*self.step_range(outcomes))))
-            .withColumn("cutoff_date", self.cutoff_at(F.col("step")))
+            .withColumn("cutoff_date", self.cutoff_at("step"))
             .withColumn("age", F.datediff("cutoff_date", "day"))
-            .where((F.col("age") > 0) | (F.col("age") <= -self.windows.gap_days))
+            .where(f"age > 0 OR age <= {-self.windows.gap_days}")
         )
         has_holes = self._steps() > len(self.cutoffs)
-        return pairs.where(F.col("cutoff_date").isin(*self.cutoffs)) if has_holes else pairs
+        return pairs.where(at_cutoffs(self.cutoffs)) if has_holes else pairs
 
-    def _origin(self) -> Column:
-        return F.lit(self.cutoffs[0] if self.cutoffs else None).cast("date")
+    def _origin(self) -> str:
+        return date_sql(self.cutoffs[0] if self.cutoffs else None)
 
     def _steps(self) -> int:
         if not self.cutoffs:
@@ -102,9 +103,9 @@ class Calendar:
         return self.windows.horizon_days if outcomes else 0
 
 
-def steps_between(first: Column, last: Column) -> Column:
-    """The integers from first to last; null if there are none, where ``sequence`` would count down."""
-    return F.when(first <= last, F.sequence(first, last))
+def steps_between(first: str, last: str) -> Column:
+    """The integers from first to last; empty if there are none, where ``sequence`` would count down."""
+    return F.expr(f"IF({first} <= {last}, sequence({first}, {last}, 1), array())")
 
 
 def _bounds(cutoff: Column, observation: Column | int, gap: Column | int, prediction: Column | int) -> list[Column]:
@@ -133,7 +134,7 @@ def valid_periods() -> Column:
 
 def latest_bounds(window_settings: DataFrame, span: TradingSpan | None) -> DataFrame:
     """Each valid setting's periods counted back from the last day, and whether the history ``fits``."""
-    first, last = (F.lit(day).cast("date") for day in ((span.first, span.last) if span else (None, None)))
+    first, last = (F.expr(date_sql(day)) for day in ((span.first, span.last) if span else (None, None)))
     observation, gap, prediction = map(F.col, ("observation_days", "gap_days", "prediction_days"))
     cutoff = F.date_sub(F.date_sub(last, prediction), gap)
     return (

@@ -6,12 +6,14 @@ two form a delivery, and a later delivery of a file replaces the earlier ones.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.records import field_text, raw_fields, starts_with_field
+from holdfast.functions.records import field_text, matches, raw_fields, starts_with_field
 from holdfast.operators.transactions import with_revenue
 
+DELIVERY = ("file_name", "delivered_at")
+
 # The fields of a record, in order, with their types.
 RECORD_FIELDS = {
     "invoice_no": "string",
@@ -34,49 +36,44 @@ _FORMATS = {
 
 MALFORMED = ("bad_shape", *(outcome for _, outcome in _FORMATS.values()))
 
+# Spreadsheets write the id 120 as 120.0, and Spark knows a year 0 that no real time has.
+_BEFORE_CAST = {
+    "customer_id": "substring_index(_customer_id, '.', 1)",
+    "invoice_date": "IF(_invoice_date LIKE '0000%', NULL, _invoice_date)",
+}
 
-def _typed(name: str, text: Column) -> Column:
-    if name == "customer_id":
-        # Spreadsheets write the id 120 as 120.0.
-        text = F.substring_index(text, ".", 1)
-    if name == "invoice_date":
-        # Spark knows a year 0, which no real time has.
-        text = F.when(~text.startswith("0000"), text)
-    return text.try_cast(RECORD_FIELDS[name])
 
+def _outcome() -> str:
+    badly_written = " ".join(
+        f"WHEN _{name} IS NOT NULL AND ({name} IS NULL OR NOT {matches(f'_{name}', pattern)}) THEN '{outcome}'"
+        for name, (pattern, outcome) in _FORMATS.items()
+    )
+    return f"""
+        CASE WHEN coalesce(record_text, '') = '' THEN 'blank'
+             WHEN {starts_with_field("record_text", "invoice_no")} THEN 'header'
+             WHEN _fields IS NULL THEN 'bad_shape'
+             {badly_written}
+             WHEN customer_id IS NULL THEN 'no_customer'
+             WHEN quantity = 0 THEN 'zero_quantity'
+             WHEN coalesce(unit_price, 0) <= 0 THEN 'no_price'
+             ELSE 'kept' END
+    """
 
-def _once(*columns: Column) -> Column:
-    """The columns behind a generator, so that later filters reuse them instead of recomputing them."""
-    return F.inline(F.array(F.struct(*columns)))
 
-
-def _outcome() -> Column:
-    text = F.col("record_text")
-    outcome = (
-        F.when(text.isNull() | (text == ""), "blank")
-        .when(starts_with_field(text, "invoice_no"), "header")
-        .when(F.col("_fields").isNull(), "bad_shape")
-    )
-    for name, (pattern, failure) in _FORMATS.items():
-        written = F.col(f"_{name}")
-        sound = written.rlike(rf"\A{pattern}\z") & F.col(name).isNotNull()
-        outcome = outcome.when(written.isNotNull() & ~sound, failure)
-    return (
-        outcome.when(F.col("customer_id").isNull(), "no_customer")
-        .when(F.col("quantity") == 0, "zero_quantity")
-        .when(F.col("unit_price") > 0, "kept")
-        .otherwise("no_price")
-    )
+def _once(expression: str, name: str) -> str:
+    """The expression behind a generator, so that later filters reuse it instead of recomputing it."""
+    return f"explode(array({expression})) AS {name}"
 
 
 def parse(records: DataFrame) -> DataFrame:
     """Add the eight typed fields and each record's ``outcome``: 'kept', or why it is not."""
-    fields = raw_fields(F.col("record_text"), len(RECORD_FIELDS)).alias("_fields")
+    texts = (f"{field_text(f'_fields[{i}]')} AS _{name}" for i, name in enumerate(RECORD_FIELDS))
+    values = (f"try_cast({_BEFORE_CAST.get(name, f'_{name}')} AS {kind}) AS {name}" for name, kind in RECORD_FIELDS.items())
     return (
-        records.select("*", _once(fields))
-        .withColumns({f"_{name}": field_text(F.get("_fields", i)) for i, name in enumerate(RECORD_FIELDS)})
-        .withColumns({name: _typed(name, F.col(f"_{name}")) for name in RECORD_FIELDS})
-        .select(*records.columns, *RECORD_FIELDS, _once(_outcome().alias("outcome")))
+        records.selectExpr("*", _once(raw_fields("record_text", len(RECORD_FIELDS)), "_fields"))
+        .selectExpr("*", *texts)
+        .selectExpr("*", *values)
+        .selectExpr(*records.columns, *RECORD_FIELDS, _once(_outcome(), "outcome"))
     )
 
 
@@ -96,6 +93,12 @@ def latest_deliveries(records: DataFrame) -> DataFrame:
     return records.groupBy("file_name").agg(F.max("delivered_at").alias("delivered_at"))
 
 
+def replaced_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Those of the listed deliveries that a later one of the same file replaces."""
+    following = F.lead("delivered_at").over(Window.partitionBy("file_name").orderBy("delivered_at"))
+    return deliveries.withColumn("replaced", following > F.col("delivered_at")).where("replaced").select(*DELIVERY)
+
+
 def outcome_counts(records: DataFrame) -> DataFrame:
     """Per delivery and outcome: the number of records, and the first of them to look at."""
     return (

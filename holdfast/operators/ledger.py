@@ -9,22 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.money import gross_cents, net_cents
+from holdfast.functions.money import GROSS_CENTS, NET_CENTS
+from holdfast.functions.numbers import named
 from holdfast.operators.skew import salt
 from holdfast.operators.transactions import dated
 
 
+def by_customer(days: DataFrame) -> DataFrame:
+    """Bring each customer's days together. Sorting keeps a following aggregation within the CPU cache."""
+    return days.repartition("customer_id").sortWithinPartitions("customer_id")
+
+
 def customer_days(lines: DataFrame) -> DataFrame:
     """Per customer and day: ``lines``, ``invoiced_lines`` (with an invoice number) and ``net`` cents."""
-    return (
-        dated(lines)
-        .groupBy("customer_id", "day")
-        .agg(
-            F.count("*").alias("lines"),
-            F.count("invoice_no").alias("invoiced_lines"),
-            F.sum(net_cents()).alias("net"),
-        )
-    )
+    totals = {"lines": "count(*)", "invoiced_lines": "count(invoice_no)", "net": f"sum({NET_CENTS})"}
+    return dated(lines).groupBy("customer_id", "day").agg(*named(totals))
 
 
 def invoice_days(lines: DataFrame) -> DataFrame:
@@ -34,18 +33,19 @@ def invoice_days(lines: DataFrame) -> DataFrame:
     previous day lies outside it. Rows are partitioned by customer and ``salt``, so grouping by
     these two and the day needs no further shuffle.
     """
+    totals = {
+        "lines": "count(*)",
+        "valued_lines": "count(quantity)",
+        "net": f"sum({NET_CENTS})",
+        "gross": f"sum({GROSS_CENTS})",
+        "first_time": "min(invoice_date)",
+        "last_time": "max(invoice_date)",
+    }
     invoice = Window.partitionBy("customer_id", "salt", "invoice_no").orderBy("day")
     return (
         dated(lines)
         .groupBy("customer_id", "invoice_no", "day")
-        .agg(
-            F.count("*").alias("lines"),
-            F.count("quantity").alias("valued_lines"),
-            F.sum(net_cents()).alias("net"),
-            F.sum(gross_cents()).alias("gross"),
-            F.min("invoice_date").alias("first_time"),
-            F.max("invoice_date").alias("last_time"),
-        )
+        .agg(*named(totals))
         .withColumn("salt", salt(lines.sparkSession, "invoice_no"))
         .repartition("customer_id", "salt")
         .withColumns({"previous_day": F.lag("day").over(invoice), "next_day": F.lead("day").over(invoice)})
@@ -58,16 +58,12 @@ def customer_ledger(lines: DataFrame) -> DataFrame:
     ``invoices`` counts numbered invoices. ``baskets`` also counts the customer's unnumbered lines,
     as one. A customer has at most one row per salt, day and previous day.
     """
-    return (
-        invoice_days(lines)
-        .groupBy("customer_id", "salt", "day", "previous_day")
-        .agg(
-            F.count("invoice_no").alias("invoices"),
-            F.count("*").alias("baskets"),
-            *(F.sum(name).alias(name) for name in ("lines", "valued_lines", "net", "gross")),
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("last_time"),
-        )
-        .drop("salt")
-        .repartition("customer_id")
-    )
+    totals = {
+        "invoices": "count(invoice_no)",
+        "baskets": "count(*)",
+        **{name: f"sum({name})" for name in ("lines", "valued_lines", "net", "gross")},
+        "first_time": "min(first_time)",
+        "last_time": "max(last_time)",
+    }
+    salted = invoice_days(lines).groupBy("customer_id", "salt", "day", "previous_day").agg(*named(totals))
+    return by_customer(salted.drop("salt"))

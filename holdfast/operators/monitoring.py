@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from holdfast.columns import PANEL_KEY
 from holdfast.functions.money import euros
 from holdfast.functions.numbers import total
-from holdfast.functions.scores import churned, risk_band
+from holdfast.functions.scores import churned, expected_values, risk_band
 from holdfast.operators.ledger import customer_days
-from holdfast.operators.predictions import Version, all_versions, current_versions, scores_of
+from holdfast.operators.predictions import Version, all_versions, current_versions, rows_of, scores_of
 from holdfast.operators.targeting import select_targets, target_lists
 from holdfast.runtime import materialize, small_table
 from holdfast.settings import Campaign
@@ -21,12 +21,13 @@ from holdfast.settings import Campaign
 def version_diff(runs: DataFrame, campaign: Campaign) -> DataFrame:
     """Per version that replaced another: the change in customers, churn probabilities and target list."""
     pairs = [(old, new) for old, new in pairwise(all_versions(runs)) if old.cutoff_date == new.cutoff_date]
-    sides = _paired(runs, pairs)
+    versions = {version for pair in pairs for version in pair}
     pair = ["to_cutoff", "to_run", "from_run"]
     change = F.abs(_on_side("to", F.col("churn_prob")) - _on_side("from", F.col("churn_prob")))
     was_in, is_in = F.col("was_in"), F.col("is_in")
     customers = (
-        sides.groupBy(*pair, "customer_id")
+        _paired(rows_of(runs, versions), pairs)
+        .groupBy(*pair, "customer_id")
         .agg(F.bool_or(_is_side("from")).alias("was_in"), F.bool_or(_is_side("to")).alias("is_in"), change.alias("change"))
         .groupBy(*pair)
         .agg(
@@ -38,7 +39,7 @@ def version_diff(runs: DataFrame, campaign: Campaign) -> DataFrame:
         )
     )
     shared = (
-        select_targets(sides, campaign, by=[*pair, "side"])
+        select_targets(_paired(scores_of(runs, versions), pairs), campaign, by=[*pair, "side"])
         .groupBy(*pair)
         .agg((F.count("*") - F.count_distinct("customer_id")).alias("shared_targets"))
     )
@@ -51,11 +52,12 @@ def risk_migration(runs: DataFrame) -> DataFrame:
 
     Band 0 stands for a customer who is absent or has no churn probability.
     """
+    versions = current_versions(runs)
     period = ["from_cutoff", "to_cutoff"]
     bands = (F.coalesce(_on_side(side, risk_band()), F.lit(0)).alias(f"{side}_band") for side in ("from", "to"))
     share = F.col("customers") / F.sum("customers").over(Window.partitionBy(*period, "from_band"))
     return (
-        _paired(runs, list(pairwise(current_versions(runs))))
+        _paired(rows_of(runs, versions).withColumns(expected_values()), list(pairwise(versions)))
         .groupBy(*period, "customer_id")
         .agg(*bands, _on_side("from", F.col("expected_clv")).alias("value"))
         .groupBy(*period, "from_band", "to_band")
@@ -115,14 +117,13 @@ def targeting_backtest(outcomes: DataFrame, campaign: Campaign) -> DataFrame:
     )
 
 
-def _paired(runs: DataFrame, pairs: list[tuple[Version, Version]]) -> DataFrame:
+def _paired(scores: DataFrame, pairs: list[tuple[Version, Version]]) -> DataFrame:
     """The scores of both versions of each pair, labelled with the pair and their ``side`` of it."""
     sides = small_table(
-        runs.sparkSession,
+        scores.sparkSession,
         [(*version, side, *old, *new) for old, new in pairs for side, version in (("from", old), ("to", new))],
         "cutoff_date date, run_id bigint, side string, from_cutoff date, from_run bigint, to_cutoff date, to_run bigint",
     )
-    scores = scores_of(runs, {version for pair in pairs for version in pair})
     return scores.join(F.broadcast(sides), list(Version._fields))
 
 

@@ -32,7 +32,7 @@ def score_outcomes(
     split = TimeSplit.of_cutoffs(complete, settings.train_share)
     cutoffs = split.test if test_only else complete
     return (
-        scores_of(runs, (version for version in versions if version.cutoff_date in cutoffs))
+        scores_of(runs, [version for version in versions if version.cutoff_date in cutoffs])
         .join(realized(lines, cutoffs, settings.windows), list(PANEL_KEY), "left")
         .fillna({"churn_label": 1, "revenue_pred_window": 0.0})
         .withColumns({"split": split.side, "risk_score": risk_score()})
@@ -49,8 +49,8 @@ def realized(lines: DataFrame, cutoffs: Sequence[date], windows: Windows) -> Dat
     judged = between(lines, days[0][0], days[-1][0] + timedelta(1)) if days else lines.where(F.lit(False))
     return (
         dated(judged)
-        .withColumns({"net": net_cents(), "invoiced": F.col("invoice_no").isNotNull().cast("int")})
+        .withColumn("net", net_cents())
         .join(F.broadcast(small_table(lines.sparkSession, days, "day date, cutoff_date date")), "day")
         .groupBy(*PANEL_KEY)
-        .agg(*labels(F.lit(True), "invoiced"))
+        .agg(*labels("true", "int(invoice_no IS NOT NULL)"))
     )

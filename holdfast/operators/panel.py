@@ -6,18 +6,35 @@ aggregated where they arise and never shuffled.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.columns import LABELS, PANEL_KEY, TRAILING_DAYS
-from holdfast.functions.money import euros
-from holdfast.functions.numbers import total
+from holdfast.functions.numbers import named
 from holdfast.functions.scores import churned, spent
 from holdfast.operators.calendar import Calendar
-from holdfast.operators.ledger import customer_days, customer_ledger
+from holdfast.operators.ledger import by_customer, customer_days, customer_ledger
+
+# The features, in terms of a customer's totals over the observation window. Money totals are in cents.
+_FEATURES = {
+    "txn_count_obs": "lines",
+    "invoice_count_obs": "invoices",
+    "gross_revenue_obs": "gross / 100",
+    "return_revenue_obs": "(gross - net) / 100",
+    "net_revenue_obs": "net / 100",
+    "avg_revenue_per_line_obs": "try_divide(net / 100, valued_lines)",
+    "last_purchase_date_obs": "last_time",
+    "first_purchase_date_obs": "first_time",
+    "recency_days_obs": "bigint(datediff(cutoff_date, last_time))",
+    "tenure_days_obs": "bigint(datediff(cutoff_date, first_time))",
+    "active_days_obs": "bigint(active_days)",
+    **{f"invoice_count_{days}d": f"invoices_{days}" for days in TRAILING_DAYS},
+    **{f"txn_count_{days}d": f"lines_{days}" for days in TRAILING_DAYS},
+    **{f"net_revenue_{days}d": f"net_{days} / 100" for days in TRAILING_DAYS},
+    # The gaps between consecutive baskets add up to the days from the first to the last.
+    "avg_days_between_invoices": "try_divide(datediff(last_basket_day, first_time), baskets - 1)",
+    "return_ratio_obs": "IF(gross > 0, (gross - net) / gross, 0)",
+}
 
 
 def customer_features(lines: DataFrame, calendar: Calendar) -> DataFrame:
@@ -32,25 +49,27 @@ def labelled_panel(lines: DataFrame, calendar: Calendar) -> DataFrame:
 
 def customer_labels(lines: DataFrame, calendar: Calendar) -> DataFrame:
     """The keys and labels of :func:`labelled_panel`, without the cost of telling invoices apart."""
-    days = customer_days(calendar.relevant_lines(lines, outcomes=True)).repartition("customer_id")
+    days = by_customer(customer_days(calendar.relevant_lines(lines, outcomes=True)))
     return (
         calendar.fan_out(days, outcomes=True)
         .groupBy(*PANEL_KEY)
-        .agg(F.max("age").alias("oldest"), *labels(F.col("age") <= 0, "invoiced_lines"))
+        .agg(F.max("age").alias("oldest"), *labels("age <= 0", "invoiced_lines"))
         .where(F.col("oldest") > 0)
         .drop("oldest")
     )
 
 
-def labels(judged: Column, invoiced: str) -> list[Column]:
-    """The two labels, as aggregates over the ``judged`` rows.
+def labels(judged: str, invoiced: str) -> list[Column]:
+    """The two labels, as aggregates of ``net`` cents over the rows that meet the SQL condition ``judged``.
 
     A customer has churned if the count ``invoiced`` stays 0, so a return counts as activity.
     """
-    return [
-        (total(F.when(judged, F.col(invoiced))) == 0).cast("int").alias("churn_label"),
-        euros(total(F.when(judged, F.col("net")))).alias("revenue_pred_window"),
-    ]
+    return named(
+        {
+            "churn_label": f"int(count_if({judged} AND {invoiced} > 0) = 0)",
+            "revenue_pred_window": f"coalesce(sum(IF({judged}, net, 0)), 0) / 100",
+        }
+    )
 
 
 def label_rates(labelled: DataFrame, by: str = "cutoff_date") -> DataFrame:
@@ -79,72 +98,37 @@ def touched_keys(lines: DataFrame, calendar: Calendar) -> DataFrame:
 
 def _observe(lines: DataFrame, calendar: Calendar, labelled: bool) -> DataFrame:
     ledger = customer_ledger(calendar.relevant_lines(lines, labelled))
-    outcome = labels(F.col("age") <= 0, "invoices") if labelled else []
+    outcome = labels("age <= 0", "invoices") if labelled else []
     totals = (
         calendar.fan_out(ledger, labelled)
         .groupBy(*PANEL_KEY)
-        .agg(*_observed_totals(calendar.windows.observation_days), *outcome)
+        .agg(*named(_observed_totals(calendar.windows.observation_days)), *outcome)
         .where(F.col("lines") > 0)
     )
-    return totals.select(*PANEL_KEY, *_features(), *(LABELS if labelled else ()))
-
+    return totals.select(*PANEL_KEY, *named(_FEATURES), *(LABELS if labelled else ()))
 
-def _observed_totals(observation_days: int) -> list[Column]:
-    age = F.col("age")
-    previous_age = F.datediff("cutoff_date", "previous_day")
 
-    def observed(value: Column) -> Column:
-        return F.when(age > 0, value)
-
-    def first_seen_within(days: int, value: str) -> Column:
+def _observed_totals(observation_days: int) -> dict[str, str]:
+    def opens_within(days: int) -> str:
+        """Whether this is the first day on which the row's invoices appear in the last ``days``."""
         days = min(days, observation_days)
-        return F.when(age.between(1, days) & (previous_age.isNull() | (previous_age > days)), F.col(value))
-
-    totals = {name: F.sum(observed(F.col(name))) for name in ("lines", "valued_lines", "net", "gross")}
-    totals |= {
-        "first_time": F.min(observed(F.col("first_time"))),
-        "last_time": F.max(observed(F.col("last_time"))),
-        "active_days": _distinct_ages(observation_days),
-        "invoices": F.sum(first_seen_within(observation_days, "invoices")),
-        "baskets": F.sum(first_seen_within(observation_days, "baskets")),
-        "last_basket_day": F.max(first_seen_within(observation_days, "day")),
-    }
-    for days in TRAILING_DAYS:
-        totals[f"invoices_{days}"] = total(first_seen_within(days, "invoices"))
-        for name in ("lines", "net"):
-            totals[f"{name}_{days}"] = F.sum(observed(F.when(age <= days, F.col(name)).otherwise(0)))
-    return [column.alias(name) for name, column in totals.items()]
-
+        return f"age BETWEEN 1 AND {days} AND coalesce(datediff(cutoff_date, previous_day) > {days}, true)"
 
-def _distinct_ages(observation_days: int) -> Column:
-    """Count observed days with one bit per day, which spares the plan a distinct aggregation."""
-    words = (
-        f"bit_or(IF(age BETWEEN {first} AND {first + 63}, shiftleft(1L, age - {first}), 0L))"
+    # One bit per observed day counts the distinct days without a distinct aggregation.
+    day_bits = (
+        f"bit_count(bit_or(IF(age BETWEEN {first} AND {first + 63}, shiftleft(1L, age - {first}), 0L)))"
         for first in range(1, observation_days + 1, 64)
     )
-    return reduce(add, (F.bit_count(F.expr(word)) for word in words)).cast("long")
-
-
-def _features() -> list[Column]:
-    gross, net = F.col("gross"), F.col("net")
-    # The gaps between consecutive baskets add up to the days from the first to the last.
-    cadence = F.try_divide(F.datediff("last_basket_day", "first_time"), F.col("baskets") - 1)
-    features = {
-        "txn_count_obs": F.col("lines"),
-        "invoice_count_obs": F.col("invoices"),
-        "gross_revenue_obs": euros(gross),
-        "return_revenue_obs": euros(gross - net),
-        "net_revenue_obs": euros(net),
-        "avg_revenue_per_line_obs": F.try_divide(euros(net), F.col("valued_lines")),
-        "last_purchase_date_obs": F.col("last_time"),
-        "first_purchase_date_obs": F.col("first_time"),
-        "recency_days_obs": F.datediff("cutoff_date", "last_time").cast("long"),
-        "tenure_days_obs": F.datediff("cutoff_date", "first_time").cast("long"),
-        "active_days_obs": F.col("active_days"),
-        **{f"invoice_count_{days}d": F.col(f"invoices_{days}") for days in TRAILING_DAYS},
-        **{f"txn_count_{days}d": F.col(f"lines_{days}") for days in TRAILING_DAYS},
-        **{f"net_revenue_{days}d": euros(f"net_{days}") for days in TRAILING_DAYS},
-        "avg_days_between_invoices": cadence,
-        "return_ratio_obs": F.when(gross > 0, (gross - net) / gross).otherwise(0.0),
+    totals = {
+        **{name: f"sum(IF(age > 0, {name}, NULL))" for name in ("lines", "valued_lines", "net", "gross")},
+        **{name: f"sum(IF({opens_within(observation_days)}, {name}, 0))" for name in ("invoices", "baskets")},
+        "last_basket_day": f"max(IF({opens_within(observation_days)}, day, NULL))",
+        "first_time": "min(IF(age > 0, first_time, NULL))",
+        "last_time": "max(IF(age > 0, last_time, NULL))",
+        "active_days": " + ".join(day_bits),
     }
-    return [column.alias(name) for name, column in features.items()]
+    for days in TRAILING_DAYS:
+        totals[f"invoices_{days}"] = f"sum(IF({opens_within(days)}, invoices, 0))"
+        for name in ("lines", "net"):
+            totals[f"{name}_{days}"] = f"sum(CASE WHEN age > {days} THEN 0 WHEN age > 0 THEN {name} END)"
+    return totals

@@ -5,7 +5,7 @@ A version is one run's rows for one cutoff. Rows equal in cutoff, run and custom
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date
 from typing import NamedTuple
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.columns import MODEL_SCORES, PANEL_KEY
+from holdfast.functions.dates import at_cutoffs
 from holdfast.functions.numbers import finite, finite_columns
 from holdfast.functions.scores import expected_values
 from holdfast.runtime import collect_small, small_table
@@ -35,17 +36,21 @@ def current_versions(runs: DataFrame) -> list[Version]:
     return [Version(*version) for version in dict(all_versions(runs)).items()]
 
 
-def scores_of(runs: DataFrame, versions: Iterable[Version]) -> DataFrame:
-    """The rows of the given versions, each once, with finite scores and their expected values."""
-    versions = list(versions)
+def rows_of(runs: DataFrame, versions: Collection[Version]) -> DataFrame:
+    """The rows of the given versions, copies included, with finite scores."""
     cutoffs, run_ids = ({getattr(version, field) for version in versions} for field in Version._fields)
-    rows = runs.where(F.col("cutoff_date").isin(sorted(cutoffs)) & F.col("run_id").isin(sorted(run_ids)))
+    rows = runs.where(at_cutoffs(cutoffs) & F.col("run_id").isin(sorted(run_ids)))
     if len(versions) < len(cutoffs) * len(run_ids):
         wanted = small_table(runs.sparkSession, versions, "cutoff_date date, run_id bigint")
         rows = rows.join(F.broadcast(wanted), list(Version._fields), "left_semi")
-    key = PANEL_KEY if len(versions) == len(cutoffs) else (*PANEL_KEY, "run_id")
-    scores = rows.select(*PANEL_KEY, "run_id", *finite_columns(MODEL_SCORES))
-    return scores.dropDuplicates(list(key)).withColumns(expected_values())
+    return rows.select(*PANEL_KEY, "run_id", *finite_columns(MODEL_SCORES))
+
+
+def scores_of(runs: DataFrame, versions: Collection[Version]) -> DataFrame:
+    """The rows of the given versions, each once, with their expected values."""
+    one_per_cutoff = len(versions) == len(dict(versions))
+    key = PANEL_KEY if one_per_cutoff else (*PANEL_KEY, "run_id")
+    return rows_of(runs, versions).dropDuplicates(list(key)).withColumns(expected_values())
 
 
 def current_scores(runs: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.columns import MODEL_FEATURES, PANEL_KEY
-from holdfast.functions.numbers import finite, finite_columns
+from holdfast.functions.numbers import double_sql, finite_columns, finite_sql, named
 from holdfast.functions.scores import log_revenue, spent
 from holdfast.operators.quantiles import medians
 from holdfast.operators.split import TimeSplit
@@ -25,14 +25,18 @@ class ModelInput:
     spread: float | None = None
     weight: float | None = None
 
-    def filled(self) -> Column:
-        """The feature as a double, with the fill value, if there is one, where it is missing."""
-        value = finite(self.feature)
-        return value if self.fill_value is None else F.coalesce(value, F.lit(self.fill_value))
+    @property
+    def filled(self) -> str:
+        """SQL for the feature as a double, with the fill value, if there is one, where it is missing."""
+        value = finite_sql(self.feature)
+        return value if self.fill_value is None else f"coalesce({value}, {double_sql(self.fill_value)})"
 
-    def prepared(self) -> Column:
-        """The filled feature, centred and scaled if this input has a scale."""
-        return self.filled() if self.center is None else (self.filled() - self.center) / self.spread
+    @property
+    def prepared(self) -> str:
+        """SQL for the filled feature, centred and scaled if this input has a scale."""
+        if self.center is None:
+            return self.filled
+        return f"(({self.filled} - {double_sql(self.center)}) / {double_sql(self.spread)})"
 
 
 def require_features(frame: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> None:
@@ -64,8 +68,8 @@ def standardized_inputs(train: DataFrame, features: Sequence[str] = MODEL_FEATUR
     inputs = median_inputs(train, features)
     if not inputs:
         return []
-    filled = train.select(*(item.prepared().alias(item.feature) for item in inputs))
-    moments = filled.agg(*(F.array(F.avg(c), F.stddev_pop(c), F.min(c), F.max(c)) for c in filled.columns)).first()
+    filled = train.select(*named({item.feature: item.filled for item in inputs}))
+    moments = filled.selectExpr(*(f"array(avg({c}), stddev_pop({c}), min({c}), max({c}))" for c in filled.columns)).first()
     return [
         replace(item, center=mean, spread=deviation) if low < high else replace(item, center=low, spread=1.0)
         for item, (mean, deviation, low, high) in zip(inputs, moments)
@@ -74,7 +78,7 @@ def standardized_inputs(train: DataFrame, features: Sequence[str] = MODEL_FEATUR
 
 def feature_array(inputs: Sequence[ModelInput]) -> Column:
     """A row's prepared inputs as one array, in order."""
-    return F.array(*(item.prepared() for item in inputs)).cast("array<double>")
+    return F.array(*(F.expr(item.prepared) for item in inputs)).cast("array<double>")
 
 
 def feature_matrix(panel: DataFrame, split: TimeSplit, inputs: Sequence[ModelInput]) -> DataFrame:
@@ -86,9 +90,8 @@ def prepared_features(
     panel: DataFrame, split: TimeSplit, inputs: Sequence[ModelInput], features: Sequence[str] = MODEL_FEATURES
 ) -> DataFrame:
     """Each panel row's key, side of the split, and prepared features; null for those without an input."""
-    prepared = {item.feature: item.prepared() for item in inputs}
-    unusable = F.lit(None).cast("double")
-    return panel.select(*PANEL_KEY, split.side, *(prepared.get(name, unusable).alias(name) for name in features))
+    prepared = dict.fromkeys(features, "double(NULL)") | {item.feature: item.prepared for item in inputs}
+    return panel.select(*PANEL_KEY, split.side, *named(prepared))
 
 
 def hurdle_labels(panel: DataFrame, split: TimeSplit) -> DataFrame:

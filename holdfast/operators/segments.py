@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.numbers import double_sql, named
 from holdfast.operators.quantiles import order_statistics
 from holdfast.runtime import materialize
 
@@ -25,12 +26,12 @@ def rfm_grades(features: DataFrame) -> DataFrame:
     values = customers.withColumns(measures)
     # Above the first value past each fifth everyone moves up a grade, and below it nobody does.
     pivots = order_statistics(values.select(*measures), lambda n: [k * n // GRADES + 1 for k in range(1, GRADES)])
-    steps = [(name, k, pivot) for name in measures for k, pivot in enumerate(pivots[name], 1)]
+    steps = [(name, k, double_sql(pivot)) for name in measures for k, pivot in enumerate(pivots[name], 1)]
     # Those who share that value move up if their mean rank lies past the fifth.
-    twice_ranks = (F.count_if(F.col(name) < pivot) + F.count_if(F.col(name) <= pivot) + 1 for name, _, pivot in steps)
-    count, *twice_ranks = values.agg(F.count("*"), *twice_ranks).first()
-    grades = {name: F.lit(1) for name in measures}
+    twice_ranks = (f"count_if({name} < {pivot}) + count_if({name} <= {pivot}) + 1" for name, _, pivot in steps)
+    count, *twice_ranks = values.selectExpr("count(*)", *twice_ranks).first()
+    grades = dict.fromkeys(measures, "1")
     for (name, k, pivot), twice_rank in zip(steps, twice_ranks):
-        moves_up = F.col(name) >= pivot if GRADES * twice_rank > 2 * k * count else F.col(name) > pivot
-        grades[name] += moves_up.cast("int")
-    return values.withColumns(grades).withColumn("segment", F.concat_ws("", *measures))
+        comparison = ">=" if GRADES * twice_rank > 2 * k * count else ">"
+        grades[name] += f" + int({name} {comparison} {pivot})"
+    return values.select(*customers.columns, *named(grades)).withColumn("segment", F.concat_ws("", *measures))

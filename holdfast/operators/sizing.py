@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.dates import date_sql
+from holdfast.functions.numbers import named
 from holdfast.operators.calendar import Calendar, steps_between, valid_periods
 from holdfast.operators.ledger import customer_days
 from holdfast.operators.panel import label_rates, labels
@@ -29,14 +31,14 @@ def estimated_window_sizes(lines: DataFrame, calendar: Calendar) -> DataFrame:
     invoice = F.when(F.col("invoice_no").isNotNull(), F.xxhash64("invoice_no"))
     sizes = (
         dated(calendar.relevant_lines(lines, outcomes=False))
-        .groupBy(first.alias("first"), last.alias("last"))
+        .groupBy(*named({"first_step": first, "last_step": last}))
         .agg(
             F.count("*").alias("lines"),
             F.hll_sketch_agg("customer_id", _SKETCH_BITS).alias("customers"),
             F.hll_sketch_agg(invoice, _SKETCH_BITS).alias("invoices"),
         )
-        .withColumn("step", F.explode(steps_between(F.col("first"), F.col("last"))))
-        .groupBy(calendar.cutoff_at(F.col("step")).alias("cutoff_date"))
+        .withColumn("step", F.explode(steps_between("first_step", "last_step")))
+        .groupBy(calendar.cutoff_at("step").alias("cutoff_date"))
         .agg(
             F.sum("lines").alias("line_count"),
             F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
@@ -69,26 +71,34 @@ def window_sensitivity(lines: DataFrame, window_settings: DataFrame) -> DataFram
 
 
 def _labels_per_setting(lines: DataFrame, span: TradingSpan | None, calendars: dict[int, Calendar]) -> DataFrame:
-    """The labels under all calendars, from one scan and one shuffle of the customers' days."""
-    settings = [
-        F.struct(
-            F.lit(setting_id).cast("long").alias("setting_id"),
-            F.lit(len(calendar.cutoffs)).alias("cutoffs"),
-            *(F.lit(getattr(calendar.windows, name)).alias(name) for name in _LENGTHS),
-        )
+    """The labels under all calendars, from one scan and one shuffle of the customers' days.
+
+    A day is repeated for the cutoffs that it is an outcome of, and for those that it is the customer's
+    last observed day of.
+    """
+    settings = ", ".join(
+        f"struct({setting_id}L AS setting_id, {len(calendar.cutoffs)} AS cutoffs, "
+        + ", ".join(f"{getattr(calendar.windows, name)} AS {name}" for name in _LENGTHS)
+        + ")"
         for setting_id, calendar in (calendars or {0: Calendar(Windows())}).items()
-    ]
-    observation, gap, prediction, step = map(F.col, _LENGTHS)
-    offset = F.datediff("day", F.lit(span.first if span else None).cast("date")) - observation
-    first = F.greatest(F.floor((offset - gap - prediction) / step) + 1, F.lit(0))
-    last = F.least(F.floor((offset + observation) / step), F.col("cutoffs") - 1)
+    )
+
+    def steps(after: str, through: str) -> Column:
+        """The cutoffs that lie more than ``after`` and at most ``through`` days from the row's day."""
+        first, last = (f"floor((day_offset + {days}) / step_days)" for days in (after, through))
+        return steps_between(f"greatest({first} + 1, 0)", f"least({last}, cutoffs - 1)")
+
+    judged = steps("-gap_days - prediction_days", "-gap_days")
+    last_observed = steps("0", "least(observation_days, days_to_next)")
+    next_day = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
     return (
         customer_days(lines)
-        .repartition("customer_id")
-        .select("*", F.inline(F.array(*settings)))
-        .withColumn("step", F.explode(steps_between(first, last)))
-        .withColumn("age", F.col("step") * step - offset)
+        .withColumn("days_to_next", F.datediff(next_day, "day"))
+        .selectExpr("*", f"inline(array({settings}))")
+        .selectExpr("*", f"datediff(day, {date_sql(span and span.first)}) - observation_days AS day_offset")
+        .withColumn("step", F.explode(F.concat(judged, last_observed)))
+        .selectExpr("*", "step * step_days - day_offset AS age")
         .groupBy("customer_id", "setting_id", "step")
-        .agg(F.max("age").alias("oldest"), *labels(F.col("age") <= -gap, "invoiced_lines"))
+        .agg(F.max("age").alias("oldest"), *labels("age <= 0", "invoiced_lines"))
         .where(F.col("oldest") > 0)
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.runtime import SMALL_TABLE_ROWS, materialize, shuffle_partitions
 
-# A lookup that is too large to broadcast is copied once per salt, so the number stays modest.
+# Keys that are too many to broadcast are copied once per salt, so the number stays modest.
 _JOIN_SALTS = 32
 
 
@@ -18,22 +18,29 @@ def salt(spark: SparkSession, column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(4 * shuffle_partitions(spark)))
 
 
-def filter_by_keys(
-    rows: DataFrame,
-    keys: DataFrame,
-    spread_by: Sequence[str],
-    keep: bool = True,
-    broadcast_rows: int = SMALL_TABLE_ROWS,
-) -> DataFrame:
-    """Keep (or drop) the rows that match a row of ``keys`` in all of its columns.
+class KeySet:
+    """Distinct keys, stored and counted once, by which a large and possibly skewed table is filtered.
 
-    The keys are counted first. Few are broadcast, so that the rows are not shuffled at all; many
-    are joined under a salt made of the ``spread_by`` columns, which splits a hot key.
+    Few keys are broadcast, so that the table is not shuffled at all. Many are joined under a salt
+    made of the table's ``spread_by`` columns, which splits a hot key.
     """
-    how = "left_semi" if keep else "left_anti"
-    keys = materialize(keys)
-    if keys.count() <= broadcast_rows:
-        return rows.join(F.broadcast(keys), keys.columns, how).select(*rows.columns)
-    salted_rows = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(_JOIN_SALTS)))
-    salted_keys = keys.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_JOIN_SALTS - 1))))
-    return salted_rows.join(salted_keys, salted_keys.columns, how).select(*rows.columns)
+
+    def __init__(self, keys: DataFrame, broadcast_rows: int = SMALL_TABLE_ROWS) -> None:
+        self.keys = materialize(keys)
+        self.count = self.keys.count()
+        self._is_small = self.count <= broadcast_rows
+
+    def keep(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """The rows that have one of the keys."""
+        return self._join(rows, spread_by, "left_semi")
+
+    def drop(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """The rows that have none of the keys."""
+        return self._join(rows, spread_by, "left_anti") if self.count else rows
+
+    def _join(self, rows: DataFrame, spread_by: Sequence[str], how: str) -> DataFrame:
+        if self._is_small:
+            return rows.join(F.broadcast(self.keys), self.keys.columns, how).select(*rows.columns)
+        salted_rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(_JOIN_SALTS)))
+        salted_keys = self.keys.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_JOIN_SALTS - 1))))
+        return salted_rows.join(salted_keys, salted_keys.columns, how).select(*rows.columns)

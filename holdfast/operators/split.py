@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.dates import at_cutoffs, date_sql
 from holdfast.operators.panel import label_rates
 from holdfast.runtime import collect_small
 from holdfast.settings import Settings, exact
@@ -22,7 +23,7 @@ def cutoffs_of(panel: DataFrame) -> list[date]:
 
 def newest_cutoff(panel: DataFrame) -> DataFrame:
     """The rows of the panel's last cutoff."""
-    return panel.where(F.col("cutoff_date").isin(cutoffs_of(panel)[-1:]))
+    return panel.where(at_cutoffs(cutoffs_of(panel)[-1:]))
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,7 @@ class TimeSplit:
     @property
     def is_train(self) -> Column:
         """Whether a row's cutoff is a training cutoff."""
-        return F.col("cutoff_date") <= self.train[-1] if self.train else F.lit(False)
+        return F.expr(f"cutoff_date <= {date_sql(self.train[-1])}" if self.train else "false")
 
     @property
     def side(self) -> Column:

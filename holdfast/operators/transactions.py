@@ -5,13 +5,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.money import euros, positive_part, price_cents
+from holdfast.functions.dates import time_sql
+from holdfast.functions.money import PRICE_CENTS
 
 DERIVED_COLUMNS = ("line_revenue", "gross_revenue", "return_revenue", "net_revenue", "is_cancelled")
 
+_USABLE = "customer_id IS NOT NULL AND unit_price > 0 AND quantity IS DISTINCT FROM 0"
+
 
 @dataclass(frozen=True)
 class TradingSpan:
@@ -21,29 +24,24 @@ class TradingSpan:
     last: date
 
 
-def _usable() -> Column:
-    return F.col("customer_id").isNotNull() & (F.col("unit_price") > 0) & ~F.col("quantity").eqNullSafe(0)
-
-
 def clean(lines: DataFrame) -> DataFrame:
     """Drop lines without a customer, a positive price or any units, and add the revenue columns.
 
     Returns, repeated lines and lines of unknown quantity, date or invoice all stay.
     """
-    return with_revenue(lines.where(_usable()))
+    return with_revenue(lines.where(_USABLE))
 
 
 def with_revenue(lines: DataFrame) -> DataFrame:
     """Split each line's amount into what was bought and what was returned, and flag cancellations."""
-    amount = euros(F.col("quantity").cast("double") * price_cents())
-    return lines.withColumns(
-        {
-            "line_revenue": amount,
-            "gross_revenue": positive_part(amount),
-            "return_revenue": positive_part(-amount),
-            "net_revenue": amount,
-            "is_cancelled": F.coalesce(F.col("invoice_no").startswith("C"), F.lit(False)),
-        }
+    amount = f"(CAST(quantity AS DOUBLE) * {PRICE_CENTS} / 100)"
+    return lines.selectExpr(
+        "*",
+        f"{amount} AS line_revenue",
+        f"IF(quantity < 0, 0, {amount}) AS gross_revenue",
+        f"IF(quantity > 0, 0, -{amount}) AS return_revenue",
+        f"{amount} AS net_revenue",
+        "coalesce(invoice_no LIKE 'C%', false) AS is_cancelled",
     )
 
 
@@ -54,8 +52,7 @@ def dated(lines: DataFrame) -> DataFrame:
 
 def between(lines: DataFrame, start: date, end: date) -> DataFrame:
     """Lines from the midnight of ``start`` to before that of ``end``. The filter reaches the scan."""
-    first, last = (F.lit(day.isoformat()).cast("timestamp_ntz") for day in (start, end))
-    return lines.where((F.col("invoice_date") >= first) & (F.col("invoice_date") < last))
+    return lines.where(f"invoice_date >= {time_sql(start)} AND invoice_date < {time_sql(end)}")
 
 
 def trading_span(lines: DataFrame) -> TradingSpan | None:
@@ -66,7 +63,7 @@ def trading_span(lines: DataFrame) -> TradingSpan | None:
 
 def profile(raw_lines: DataFrame) -> DataFrame:
     """One row: how many lines there are, how many are clean, and whom and what time those cover."""
-    usable = _usable()
+    usable = F.expr(_USABLE)
     time = F.when(usable, F.col("invoice_date"))
     return raw_lines.agg(
         F.count("*").alias("raw_lines"),

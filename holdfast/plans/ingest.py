@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.money import euros, gross_cents, net_cents
-from holdfast.operators.exports import latest_deliveries
-from holdfast.operators.skew import filter_by_keys
-from holdfast.runtime import materialize
+from holdfast.functions.dates import time_sql
+from holdfast.functions.money import revenue_totals
+from holdfast.operators.exports import DELIVERY, latest_deliveries
+from holdfast.operators.skew import KeySet
 from holdfast.sources.fact_table import FactTable
-from holdfast.sources.inbox import read_inbox
+from holdfast.sources.inbox import list_inbox, read_inbox
 
 
 def ingest(inbox: str, facts: FactTable) -> DataFrame:
@@ -18,26 +18,32 @@ def ingest(inbox: str, facts: FactTable) -> DataFrame:
 
     Malformed records go to the table's quarantine.
     """
-    records = read_inbox(facts.spark, inbox)
-    facts.replace_with_records(filter_by_keys(records, latest_deliveries(records), ["record_text"]))
+    latest = KeySet(latest_deliveries(list_inbox(facts.spark, inbox)))
+    facts.replace_with_records(latest.keep(read_inbox(facts.spark, inbox), ["record_text"]), latest.keys)
     return facts.read()
 
 
 def merge_deliveries(records: DataFrame, facts: FactTable) -> None:
     """Add whole deliveries. Each replaces its file's stored lines, unless those are at least as new."""
-    stored = latest_deliveries(facts.deliveries()).withColumnRenamed("delivered_at", "stored_at")
-    is_newer = F.col("stored_at").isNull() | (F.col("delivered_at") > F.col("stored_at"))
-    newer = materialize(latest_deliveries(records).join(stored, "file_name", "left").where(is_newer).drop("stored_at"))
-    if not newer.isEmpty():
-        facts.add_records(filter_by_keys(records, newer, ["record_text"]))
+    stored = facts.deliveries().withColumnRenamed("delivered_at", "stored_at")
+    newer = KeySet(
+        records.select(*DELIVERY)
+        .unionByName(stored, allowMissingColumns=True)
+        .groupBy("file_name")
+        .agg(F.max("delivered_at").alias("delivered_at"), F.max("stored_at").alias("stored_at"))
+        .where("stored_at IS NULL OR delivered_at > stored_at")
+        .select(*DELIVERY)
+    )
+    if newer.count:
+        facts.add_records(newer.keep(records, ["record_text"]), newer.keys)
 
 
 def catch_up(records: DataFrame, facts: FactTable, batches: int = 3) -> None:
     """Merge a backlog in about equal batches, oldest first, so that a stop loses at most one batch."""
     fractions = [(batch + 1) / batches for batch in range(batches)]
-    ends = records.agg(F.percentile_approx("delivered_at", fractions).cast("array<string>")).first()[0]
+    ends = records.agg(F.percentile_approx("delivered_at", fractions)).first()[0]
     for end in dict.fromkeys(ends or []):
-        due = F.col("delivered_at") <= F.lit(end).cast("timestamp_ntz")
+        due = F.expr(f"delivered_at <= {time_sql(end)}")
         merge_deliveries(records.where(due), facts)
         records = records.where(~due)
 
@@ -52,8 +58,6 @@ def source_summary(facts: FactTable) -> DataFrame:
             F.count_distinct("customer_id").alias("customers"),
             F.min("invoice_date").alias("first_invoice_date"),
             F.max("invoice_date").alias("last_invoice_date"),
-            euros(F.sum(gross_cents())).alias("gross_revenue"),
-            euros(F.sum(gross_cents()) - F.sum(net_cents())).alias("return_revenue"),
-            euros(F.sum(net_cents())).alias("net_revenue"),
+            *revenue_totals(unknown="NULL"),
         )
     )

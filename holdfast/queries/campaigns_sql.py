@@ -104,7 +104,7 @@ WITH plans AS (
     SELECT *, CASE WHEN (cost_per_customer > 0) IS NOT TRUE THEN 'bad_cost'
                    WHEN (budget_eur >= 0) IS NOT TRUE THEN 'bad_budget'
                    WHEN (max_customers > 0) IS NOT TRUE THEN 'bad_capacity'
-                   WHEN (save_rate BETWEEN 0 AND 1) IS NOT TRUE THEN 'bad_save_rate'
+                   WHEN (save_rate BETWEEN 0 AND 1) IS NOT TRUE OR isnan(save_rate) THEN 'bad_save_rate'
                    WHEN (w_loss BETWEEN 0 AND 1) IS NOT TRUE THEN 'bad_weight'
                    ELSE 'ok' END AS status
     FROM campaign_plans

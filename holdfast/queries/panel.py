@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from holdfast.functions.dates import time_sql
 from holdfast.operators import calendar, panel, sizing
 from holdfast.operators.calendar import Calendar
 from holdfast.operators.transactions import clean, trading_span
@@ -64,9 +64,9 @@ def refresh_rolling_dataset(
 ) -> DataFrame:
     """Store the panel as it stood ``days_back`` before the last load, refresh it, and mark what changed."""
     raw = read_table(spark, data_dir, "invoice_lines")
-    (then,) = raw.agg((F.max("loaded_at") - F.make_dt_interval(F.lit(days_back))).cast("string")).first()
+    (then,) = raw.selectExpr(f"max(loaded_at) - INTERVAL {days_back} DAYS").first()
     table = Warehouse.scratch(spark).panel
-    refresh_panel(clean(raw.where(F.col("loaded_at") < F.lit(then).cast("timestamp_ntz"))), table, windows)
+    refresh_panel(clean(raw.where(f"loaded_at < {time_sql(then)}")), table, windows)
     earlier = table.state().attempt
     refresh_panel(clean(raw), table, windows)
     return table.changes_since(earlier)

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.operators.exports import kept_lines, latest_deliveries, malformed_records, parse
-from holdfast.operators.skew import filter_by_keys
+from holdfast.operators.exports import kept_lines, malformed_records, parse, replaced_deliveries
+from holdfast.operators.skew import KeySet
 from holdfast.runtime import concurrently, small_table
 from holdfast.sources import files
 from holdfast.sources.tables import SCHEMAS
@@ -38,7 +38,12 @@ class FactTable:
     """
 
     spark: SparkSession
-    path: str
+    folder: str
+
+    @property
+    def path(self) -> str:
+        """The table's own folder inside ``folder``, which is all that it writes to."""
+        return f"{self.folder}/fact_transactions"
 
     def loads(self) -> list[str]:
         """The names of the finished loads."""
@@ -49,9 +54,8 @@ class FactTable:
         lines = self._read(self.path, _LINES)
         if self.loads() == [_BASE]:
             return lines
-        deliveries = self.deliveries()
-        replaced = deliveries.join(latest_deliveries(deliveries), deliveries.columns, "left_anti")
-        return filter_by_keys(lines, replaced.withColumnsRenamed(_AS_STORED), ["record_id", "invoice_no"], keep=False)
+        replaced = replaced_deliveries(self.deliveries())
+        return KeySet(replaced.withColumnsRenamed(_AS_STORED)).drop(lines, ["record_id", "invoice_no"])
 
     def deliveries(self) -> DataFrame:
         """File name and time of every loaded delivery, including those that kept no line."""
@@ -66,25 +70,24 @@ class FactTable:
         self._start_with(lines.withColumn("source", F.lit(HISTORY)))
         self._finish(_BASE, {})
 
-    def replace_with_records(self, records: DataFrame) -> None:
-        """Start the table anew from the latest delivery of each file."""
-        current = filter_by_keys(records, latest_deliveries(records), ["record_text"])
-        tables = self._tables_of(current)
+    def replace_with_records(self, records: DataFrame, deliveries: DataFrame) -> None:
+        """Start the table anew from the records of the given deliveries, at most one per file."""
+        tables = self._tables_of(records, deliveries)
         self._start_with(tables.pop(self.path))
         self._finish(_BASE, tables)
 
-    def add_records(self, records: DataFrame, load: str | None = None) -> None:
-        """Add delivered records as a further load. Nothing happens if one of that name is finished."""
+    def add_records(self, records: DataFrame, deliveries: DataFrame, load: str | None = None) -> None:
+        """Add records of the given deliveries as a further load, unless one of that name is finished."""
         finished = self.loads()
         if load not in finished:
-            self._finish(load or f"merge-{len(finished)}", self._tables_of(records))
+            self._finish(load or f"merge-{len(finished)}", self._tables_of(records, deliveries))
 
-    def _tables_of(self, records: DataFrame) -> dict[str, DataFrame]:
+    def _tables_of(self, records: DataFrame, deliveries: DataFrame) -> dict[str, DataFrame]:
         parsed = parse(records)
         return {
             self.path: kept_lines(parsed).withColumnsRenamed(_AS_STORED),
             f"{self.path}/_quarantine": malformed_records(parsed),
-            f"{self.path}/_deliveries": records.select(*_AS_STORED).distinct(),
+            f"{self.path}/_deliveries": deliveries,
         }
 
     def _start_with(self, lines: DataFrame) -> None:

@@ -4,16 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-_SCHEMA = "value string, file_name string, delivered_at timestamp_ntz"
+from holdfast.operators.exports import DELIVERY
+from holdfast.runtime import small_table
+
+_FOLDERS = "file_name string, delivered_at timestamp_ntz"
+
+
+def list_inbox(spark: SparkSession, inbox: str) -> DataFrame:
+    """The delivery that each stored part belongs to, from the listing alone."""
+    listing = "path string, modificationTime timestamp, length bigint, content binary"
+    parts = spark.read.schema(f"{listing}, {_FOLDERS}").format("binaryFile").load(inbox)
+    return parts.select(*DELIVERY).fillna("", ["file_name"]) if parts.inputFiles() else small_table(spark, [], _FOLDERS)
 
 
 def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     """One record per line of every delivered file. Large files are split between tasks."""
-    records = spark.read.schema(_SCHEMA).text(inbox).withColumnRenamed("value", "record_text")
+    records = spark.read.schema(f"record_text string, {_FOLDERS}").text(inbox)
     return records.fillna("", ["file_name"])
 
 
 def write_inbox(records: DataFrame, inbox: str) -> None:
-    """Lay archived records out as the files they came in. Every task writes its own parts."""
-    delivery = ("file_name", "delivered_at")
-    records.select("record_text", *delivery).write.partitionBy(*delivery).text(inbox)
+    """Lay archived records out as the files they came in. A large delivery is written in several parts."""
+    records.select("record_text", *DELIVERY).hint("rebalance", *DELIVERY).write.partitionBy(*DELIVERY).text(inbox)

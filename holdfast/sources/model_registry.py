@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import starmap
 
 from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
@@ -36,10 +37,10 @@ class ModelRegistry:
                 flat |= {f"{name}{_MEMBER}{i}": member for i, member in enumerate(model.members, 1)}
             else:
                 flat[name] = model
-        trees = [(i, name, [*map(vars, tree)]) for name, model in flat.items() for i, tree in enumerate(model.trees)]
-        if trees:
-            self._write("saved_trees", trees)
-        self._write("saved_models", [(name, model.intercept, [*map(vars, model.inputs)]) for name, model in flat.items()])
+        # A model without trees is given an empty one, which replaces any that its name had before.
+        trees = [(i, name, _records(t)) for name, model in flat.items() for i, t in enumerate(model.trees or [()])]
+        self._write("saved_trees", trees)
+        self._write("saved_models", [(name, model.intercept, _records(model.inputs)) for name, model in flat.items()])
 
     def load(self, *names: str) -> list[Model | Ensemble]:
         """The named models, in the order asked for."""
@@ -47,9 +48,10 @@ class ModelRegistry:
         headers, tree_rows = concurrently(self.spark, *tables)
         trees = defaultdict(list)
         for row in sorted(tree_rows, key=lambda row: row.tree_id):
-            trees[row.model_name].append(tuple(Node(*node) for node in row.nodes))
+            if row.nodes:
+                trees[row.model_name].append(tuple(starmap(Node, row.nodes)))
         saved = {
-            row.model_name: Model(row.intercept, tuple(ModelInput(*i) for i in row.inputs), tuple(trees[row.model_name]))
+            row.model_name: Model(row.intercept, tuple(starmap(ModelInput, row.inputs)), tuple(trees[row.model_name]))
             for row in headers
         }
         models = []
@@ -65,11 +67,15 @@ class ModelRegistry:
         return ValueModels(*self.load(churn, SPEND, REVENUE))
 
     def _write(self, table: str, rows: list[tuple]) -> None:
-        writer = small_table(self.spark, rows, SCHEMAS[table]).coalesce(1).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(table_path(self.folder, table), "overwrite", "model_name")
+        writer = small_table(self.spark, rows, SCHEMAS[table]).coalesce(1).write.partitionBy("model_name")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(table_path(self.folder, table), mode="overwrite")
 
     def _rows(self, table: str, names: tuple[str, ...]) -> list[Row]:
         if not files.exists(self.spark, table_path(self.folder, table)):
             return []
         owner = F.substring_index("model_name", _MEMBER, 1)
         return collect_small(read_table(self.spark, self.folder, table).where(owner.isin(*names)))
+
+
+def _records(items: Iterable[Node | ModelInput]) -> list[dict]:
+    return [vars(item) for item in items]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from holdfast.functions.dates import at_cutoffs
 from holdfast.runtime import small_table
 from holdfast.settings import Windows
 from holdfast.sources import files
@@ -46,7 +47,12 @@ class PanelTable:
     """Panel rows, each noting the attempts that inserted and last updated it."""
 
     spark: SparkSession
-    path: str
+    folder: str
+
+    @property
+    def path(self) -> str:
+        """The table's own folder inside ``folder``, which is all that it writes to."""
+        return f"{self.folder}/panel"
 
     def state(self) -> PanelState | None:
         """The last recorded state; None if nothing has been stored."""
@@ -59,7 +65,7 @@ class PanelTable:
         schema = StructType.fromDDL(_SCHEMA)
         if state and state.finished:
             stored = self.spark.read.schema(schema).parquet(self.path)
-            rows = stored.where(F.col("cutoff_date").isin(sorted(state.finished))).select(*schema.names)
+            rows = stored.where(at_cutoffs(state.finished)).select(*schema.names)
         else:
             rows = small_table(self.spark, [], schema)
         return rows if audited else rows.drop(*AUDIT_COLUMNS)

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from holdfast.functions.dates import at_cutoffs
 from holdfast.runtime import small_table
 from holdfast.sources import files
 
@@ -25,7 +25,12 @@ class PredictionStore:
     """A Parquet table partitioned by cutoff_date."""
 
     spark: SparkSession
-    path: str
+    folder: str
+
+    @property
+    def path(self) -> str:
+        """The table's own folder inside ``folder``, which is all that it writes to."""
+        return f"{self.folder}/predictions"
 
     def publish(self, scores: DataFrame) -> None:
         """Replace the version of each cutoff in ``scores``, leave the others, and renew the latest view."""
@@ -46,4 +51,4 @@ class PredictionStore:
 
     def latest(self) -> DataFrame:
         """The version of the newest stored cutoff, which rescoring an older one does not move."""
-        return self.read().where(F.col("cutoff_date").isin(self.cutoffs()[-1:]))
+        return self.read().where(at_cutoffs(self.cutoffs()[-1:]))

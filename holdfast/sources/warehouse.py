@@ -30,11 +30,11 @@ class Warehouse:
 
     @property
     def facts(self) -> FactTable:
-        return FactTable(self.spark, self.path("fact_transactions"))
+        return FactTable(self.spark, self.root)
 
     @property
     def panel(self) -> PanelTable:
-        return PanelTable(self.spark, self.path("panel"))
+        return PanelTable(self.spark, self.root)
 
     @property
     def models(self) -> ModelRegistry:
@@ -42,7 +42,7 @@ class Warehouse:
 
     @property
     def predictions(self) -> PredictionStore:
-        return PredictionStore(self.spark, self.path("predictions"))
+        return PredictionStore(self.spark, self.root)
 
     def path(self, name: str) -> str:
         """Where the named table or file lies."""

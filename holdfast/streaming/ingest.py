@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from holdfast.operators.exports import DELIVERY
 from holdfast.sources.fact_table import FactTable
 from holdfast.streaming.running import StreamJob
 
@@ -16,7 +17,7 @@ def ingest_records(records: DataFrame, facts: FactTable) -> StreamJob:
     """
 
     def store(batch: DataFrame, number: int) -> None:
-        facts.add_records(batch, load=f"stream-{number}")
+        facts.add_records(batch, batch.select(*DELIVERY).distinct(), load=f"stream-{number}")
 
     # The checkpoint lies inside the table, so that replacing the table also starts the stream anew.
     return StreamJob(records, store, facts.read, f"{facts.path}/_checkpoint")

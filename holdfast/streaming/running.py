@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,15 @@ from holdfast.runtime import scratch_path
 from holdfast.sources.tables import SCHEMAS, read_table, table_path
 from holdfast.sources.upsert_table import UpsertTable
 
+# State grows with the customers, so it is kept off the heap and checkpointed as changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -32,7 +42,8 @@ class StreamJob:
         """Look for new files at an interval such as '5 minutes' or, without one, until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.updates.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint)
-        return writer.foreachBatch(self.store).trigger(**trigger).start()
+        with _defaults(self.updates.sparkSession, _STATE_ON_DISK):
+            return writer.foreachBatch(self.store).trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, stop, and return the stored table."""
@@ -44,6 +55,19 @@ class StreamJob:
         return self.read()
 
 
+@contextmanager
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply those settings that the session leaves open, for as long as it takes a query to copy them."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def upserting(updates: DataFrame, path: str, key: Sequence[str]) -> StreamJob:
     """The job that keeps the table at ``path`` equal to a streaming aggregation with that key."""
     table = UpsertTable(updates.sparkSession, f"{path}/rows", key)
@@ -61,8 +85,8 @@ def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) ->
     The table's own files are streamed in place. Only one with too few of them is split up first.
     """
     rows = read_table(spark, data_dir, table)
-    folder, file_count = table_path(data_dir, table), len(rows.inputFiles())
-    if file_count < batches:
-        folder, file_count = scratch_path(spark, "replay"), batches * math.ceil(rows.rdd.getNumPartitions() / batches)
-        rows.repartition(max(file_count, 1)).write.parquet(folder)
-    return watch(spark, folder, table, max(1, file_count // batches))
+    if len(rows.inputFiles()) < batches:
+        data_dir = scratch_path(spark, "replay")
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(table_path(data_dir, table))
+        rows = read_table(spark, data_dir, table)
+    return watch(spark, table_path(data_dir, table), table, max(1, round(len(rows.inputFiles()) / batches)))

@@ -13,7 +13,7 @@ from holdfast.functions.numbers import total
 from holdfast.functions.scores import expected_values
 from holdfast.models.scoring import ValueModels, customer_value
 from holdfast.operators.predictions import current_scores
-from holdfast.operators.skew import filter_by_keys
+from holdfast.operators.skew import KeySet
 from holdfast.operators.targeting import select_targets
 from holdfast.operators.transactions import between, clean
 from holdfast.runtime import materialize
@@ -79,7 +79,8 @@ def target_response(lines: DataFrame, targets: DataFrame, path: str, windows: Wi
     cutoff = targets.agg(F.max("cutoff_date")).first()[0] or date.min
     judged = between(clean(lines), cutoff + timedelta(windows.gap_days), cutoff + timedelta(windows.horizon_days))
     responses = (
-        filter_by_keys(judged, targets.select("customer_id"), ["invoice_no", "invoice_date"])
+        KeySet(targets.select("customer_id"))
+        .keep(judged, ["invoice_no", "invoice_date"])
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("line_count"),
