@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.scores import campaign_return
 from holdfast.operators.ranking import best_first, with_position
 from holdfast.operators.targeting import WEIGHT_UNITS, blended_points, with_value_ranks
-from holdfast.runtime import collect_small, small_table
+from holdfast.runtime import collect_small, materialize, small_table
+
+_CELLS = 1024
 
 
 def plan_status() -> Column:
@@ -46,17 +48,41 @@ def price_plans(scores: DataFrame, plans: DataFrame) -> DataFrame:
 
 
 def _list_totals(scores: DataFrame, cuts: list[tuple[int, int]]) -> DataFrame:
-    """For each pair of loss weight ``units`` and ``reach``: the list's length and summed expected loss."""
-    units = F.col("units")
-    candidates = (
-        with_value_ranks(scores)
-        .withColumn("units", F.explode(F.lit(sorted({weight for weight, _ in cuts})).cast("array<int>")))
-        .select("units", "customer_id", "expected_loss", blended_points(units, WEIGHT_UNITS - units).alias("points"))
+    """For each pair of loss weight ``units`` and ``reach``: the list's length and summed expected loss.
+
+    The customers are not sorted once per weight. A histogram of the blended score gives the totals of
+    the cells that a list takes whole, and only the one cell in which it ends is put in order.
+    """
+    cut = ["units", "reach"]
+    candidates = _candidates(scores, sorted({units for units, _ in cuts}))
+    better = F.sum("targeted").over(Window.partitionBy("units").orderBy(F.desc("cell"))) - F.col("targeted")
+    cells = materialize(
+        candidates.groupBy("units", "cell")
+        .agg(F.count("*").alias("targeted"), F.sum("loss").alias("loss"))
+        .withColumn("better", better)
+        .join(F.broadcast(small_table(scores.sparkSession, cuts, "units int, reach bigint")), "units")
+        .withColumn("room", F.col("reach") - F.col("better"))
     )
+    # At most one row per cut.
+    last_cells = cells.where("room BETWEEN 1 AND targeted - 1").select(*cut, "cell", "room")
+    contenders = with_position(candidates.join(F.broadcast(last_cells), ["units", "cell"]), best_first("points"), cut)
     return (
-        with_position(candidates, best_first("points"), ["units"])
-        .join(F.broadcast(small_table(scores.sparkSession, cuts, "units int, reach bigint")), "units")
-        .where(F.col("position") <= F.col("reach"))
-        .groupBy("units", "reach")
-        .agg(F.count("*").alias("targeted"), F.sum("expected_loss").alias("loss"))
+        cells.where("targeted <= room")
+        .select(*cut, "targeted", "loss")
+        .unionByName(contenders.where("position <= room").selectExpr(*cut, "1L AS targeted", "loss"))
+        .groupBy(*cut)
+        .agg(F.sum("targeted").alias("targeted"), F.sum("loss").alias("loss"))
+    )
+
+
+def _candidates(scores: DataFrame, weights: list[int]) -> DataFrame:
+    """Each customer under each weight, with their blended ``points`` and the histogram ``cell`` of those."""
+    ranked = materialize(
+        with_value_ranks(scores).selectExpr("customer_id", "expected_loss AS loss", "loss_rank_points", "clv_rank_points")
+    )
+    cell_width = 2 * ranked.count() * WEIGHT_UNITS // _CELLS + 1
+    return (
+        ranked.withColumn("units", F.explode(F.lit(weights).cast("array<int>")))
+        .withColumn("points", blended_points(F.col("units"), WEIGHT_UNITS - F.col("units")))
+        .withColumn("cell", F.expr(f"coalesce(points div {cell_width}, -1)"))
     )

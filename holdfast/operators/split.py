@@ -50,7 +50,8 @@ class TimeSplit:
     def checked(self) -> TimeSplit:
         """This split, provided that there is something to train on and something to test on."""
         if len(self.train + self.test) < 2:
-            raise ValueError(f"a forward split needs at least two cutoffs, but the panel has {len(self.test)}")
+            problem = "has only one" if self.test else "is empty"
+            raise ValueError(f"a forward split needs at least two cutoffs, but the panel {problem}")
         if not self.train:
             raise ValueError(f"train_share leaves none of the {len(self.test)} cutoffs to train on")
         return self

@@ -99,7 +99,7 @@ def train_revenue(panel: DataFrame, warehouse: Warehouse, settings: Settings) ->
     fitted = concurrently(spark, lambda: fit_logistic(train, spent()), lambda: fit_revenue(train, settings.revenue_boosting))
     warehouse.models.save(dict(zip((SPEND, REVENUE), fitted)))
     spend, revenue = warehouse.models.load(SPEND, REVENUE)
-    warehouse.write_json("models/features.json", spend.features)
+    warehouse.models.save_inputs(spend.inputs)
     test = panel.where(~split.is_train)
     (train_rows, train_spenders), ranking, errors = concurrently(
         spark,

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,6 +79,6 @@ def _learn_inputs(
     spark: SparkSession, data_dir: str, learn: Callable[[DataFrame], list[ModelInput]]
 ) -> tuple[DataFrame, TimeSplit, list[ModelInput]]:
     snapshots, split = _split_snapshots(spark, data_dir)
-    inputs = learn(snapshots.where(split.is_train))
-    Warehouse.scratch(spark).write_json("models/inputs.json", [asdict(item) for item in inputs])
-    return snapshots, split, inputs
+    registry = Warehouse.scratch(spark).models
+    registry.save_inputs(learn(snapshots.where(split.is_train)))
+    return snapshots, split, registry.load_inputs()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -19,11 +20,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
-    """What follows ``prefix`` in the names of the folder's visible entries, sorted; none if it is absent."""
+def _visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
     system, location = _locate(spark, folder)
-    names = [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
-    return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix) and name[0] not in "._")
+    entries = system.listStatus(location) if system.exists(location) else []
+    names = (entry.getPath().getName() for entry in entries)
+    return (name for name in names if name[0] not in "._")
+
+
+def has_entries(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder holds anything that Spark would read."""
+    return any(_visible_names(spark, folder))
+
+
+def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """What follows ``prefix`` in the names of the folder's entries, sorted; none if the folder is absent."""
+    return sorted(name.removeprefix(prefix) for name in _visible_names(spark, folder) if name.startswith(prefix))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -6,23 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators.exports import DELIVERY
 from holdfast.runtime import small_table
-
-_FOLDERS = "file_name string, delivered_at timestamp_ntz"
+from holdfast.sources import files
 
 
 def list_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     """The delivery that each stored part belongs to, from the listing alone."""
     listing = "path string, modificationTime timestamp, length bigint, content binary"
-    parts = spark.read.schema(f"{listing}, {_FOLDERS}").format("binaryFile").load(inbox)
-    return parts.select(*DELIVERY).fillna("", ["file_name"]) if parts.inputFiles() else small_table(spark, [], _FOLDERS)
+    return _load(spark, inbox, "binaryFile", listing).select(*DELIVERY)
 
 
 def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     """One record per line of every delivered file. Large files are split between tasks."""
-    records = spark.read.schema(f"record_text string, {_FOLDERS}").text(inbox)
-    return records.fillna("", ["file_name"])
+    return _load(spark, inbox, "text", "record_text string")
 
 
 def write_inbox(records: DataFrame, inbox: str) -> None:
     """Lay archived records out as the files they came in. A large delivery is written in several parts."""
-    records.select("record_text", *DELIVERY).hint("rebalance", *DELIVERY).write.partitionBy(*DELIVERY).text(inbox)
+    in_order = records.repartitionByRange(*DELIVERY, "record_id").sortWithinPartitions(*DELIVERY, "record_id")
+    in_order.select("record_text", *DELIVERY).write.partitionBy(*DELIVERY).text(inbox)
+
+
+def _load(spark: SparkSession, inbox: str, file_format: str, columns: str) -> DataFrame:
+    schema = f"{columns}, file_name string, delivered_at timestamp_ntz"
+    if files.exists(spark, inbox) and not files.has_entries(spark, inbox):
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).format(file_format).load(inbox).fillna("", ["file_name"])

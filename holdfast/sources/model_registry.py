@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
@@ -66,6 +67,14 @@ class ModelRegistry:
         """The spend and revenue models with the churn model of the given name."""
         return ValueModels(*self.load(churn, SPEND, REVENUE))
 
+    def save_inputs(self, inputs: Iterable[ModelInput]) -> None:
+        """Keep an ordered feature list, with any fill values and scales, for use at scoring time."""
+        files.write_text(self.spark, f"{self.folder}/inputs.json", json.dumps(_records(inputs), indent=2))
+
+    def load_inputs(self) -> list[ModelInput]:
+        """What :meth:`save_inputs` kept."""
+        return [ModelInput(**item) for item in json.loads(files.read_text(self.spark, f"{self.folder}/inputs.json"))]
+
     def _write(self, table: str, rows: list[tuple]) -> None:
         writer = small_table(self.spark, rows, SCHEMAS[table]).coalesce(1).write.partitionBy("model_name")
         writer.option("partitionOverwriteMode", "dynamic").parquet(table_path(self.folder, table), mode="overwrite")

@@ -79,13 +79,14 @@ class PanelTable:
         """Make ``rows`` the content of the given cutoffs, next to those finished in ``state``.
 
         The cutoffs count as unfinished while they are written, so a stop at any point leaves them
-        to be built again. Returns the state that includes them.
+        to be built again. Finished cutoffs are swapped only once the new files are complete, so
+        ``rows`` may read them. Returns the state that includes the cutoffs.
         """
         others = state.finished.difference(cutoffs)
-        if others:
+        if state.finished:
             self._record(replace(state, finished=others))
-        mode = "dynamic" if others else "static"
-        rows.write.option("partitionOverwriteMode", mode).parquet(self.path, "overwrite", "cutoff_date")
+        writer = rows.write.option("partitionOverwriteMode", "dynamic" if state.finished else "static")
+        writer.parquet(self.path, mode="overwrite", partitionBy="cutoff_date")
         return self._record(replace(state, finished=others.union(cutoffs)))
 
     def _records(self) -> list[str]:

@@ -59,7 +59,7 @@ def test_revenue_job(spark, warehouse, sample_dir):
     rows = panel.withColumns({"chance": probability(spend), "money": predicted_revenue(revenue)}).toPandas()
     is_train, spent = brute_force.is_train(rows), rows.revenue_pred_window > 0
     assert report[:4] == (is_train.sum(), (~is_train).sum(), spent[is_train].sum(), spent[~is_train].sum())
-    assert report.feature_names == warehouse.read_json("models/features.json") == list(MODEL_FEATURES)
+    assert report.feature_names == [item.feature for item in warehouse.models.load_inputs()] == list(MODEL_FEATURES)
     assert report[5:7] == quality(rows.chance[~is_train], spent[~is_train])
     known, actual = rows.revenue_pred_window[is_train & spent], rows.revenue_pred_window[~is_train & spent]
     predicted = rows.money[actual.index]
@@ -107,8 +107,8 @@ def test_tuning_saves_the_shape_with_the_least_loss(spark, warehouse, odd_dir):
 def test_training_refuses_an_unfit_panel(spark, warehouse, odd_dir, job):
     panel = read_snapshots(spark, odd_dir)
     for rows, message in (
-        (panel.limit(0), "at least two cutoffs, but the panel has 0"),
-        (newest_cutoff(panel), "at least two cutoffs, but the panel has 1"),
+        (panel.limit(0), "at least two cutoffs, but the panel is empty"),
+        (newest_cutoff(panel), "at least two cutoffs, but the panel has only one"),
         (panel.drop("txn_count_30d"), "missing feature columns: txn_count_30d"),
     ):
         with pytest.raises(ValueError, match=message):
