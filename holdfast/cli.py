@@ -78,8 +78,8 @@ class Commands:
         return panel.build_summary(self.warehouse.panel)
 
     def refresh_panel(self) -> DataFrame:
-        """Update the panel with the lines loaded since it was written."""
-        panel.refresh_panel(self.warehouse.facts.read(), self.warehouse.panel, self.settings.windows)
+        """Update the panel with the lines loaded or replaced since it was written."""
+        panel.refresh_from_facts(self.warehouse, self.settings.windows)
         return panel.build_summary(self.warehouse.panel)
 
     def train_churn(self) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,16 @@ def time_sql(time: datetime | date | None) -> str:
     return f"TIMESTAMP_NTZ '{time}'" if time else "CAST(NULL AS TIMESTAMP_NTZ)"
 
 
+def utc_now() -> Column:
+    """The present time in UTC, fixed when the column is made."""
+    return F.expr(time_sql(datetime.now(UTC).replace(tzinfo=None)))
+
+
+def loaded_after(time: datetime | None) -> Column:
+    """Whether ``loaded_at`` is later than that time, if there is one."""
+    return F.expr(f"loaded_at > {time_sql(time)}" if time else "true")
+
+
 def at_cutoffs(cutoffs: Iterable[date]) -> Column:
     """Whether ``cutoff_date`` is one of the given dates."""
     dates = ", ".join(map(date_sql, sorted(cutoffs)))

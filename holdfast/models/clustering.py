@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import finite
 from holdfast.models.fitting import fitting_tasks
+from holdfast.operators.preparation import scales
 from holdfast.runtime import collect_small, materialize
 
 _AXES = ("recency_z", "frequency_z", "money_z")
@@ -46,9 +47,6 @@ def _standardized(snapshot: DataFrame) -> DataFrame:
         F.log1p("invoice_count_obs"),
         F.log1p(F.greatest(finite("net_revenue_obs"), F.lit(0.0))),
     )
-    moments = snapshot.agg(*(F.array(F.avg(m), F.stddev_pop(m), F.min(m), F.max(m)) for m in measures)).first()
-    axes = (
-        (F.lit(0.0) if low == high else (measure - mean) / deviation).alias(axis)
-        for axis, measure, (mean, deviation, low, high) in zip(_AXES, measures, moments)
-    )
-    return snapshot.select("customer_id", *axes)
+    raw = snapshot.select("customer_id", *measures).toDF("customer_id", *_AXES)
+    axes = zip(_AXES, scales(raw.select(*_AXES)))
+    return raw.withColumns({axis: (F.col(axis) - center) / spread for axis, (center, spread) in axes})

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 
 from holdfast.operators.preparation import ModelInput
 
-CHURN, SPEND, REVENUE = VALUE_MODELS = ("churn", "spend", "revenue")
+CHURN, SPEND, REVENUE = "churn", "spend", "revenue"
 CHURN_LOGISTIC = "churn_logistic"
 CHURN_CALIBRATED = "churn_calibrated"
 

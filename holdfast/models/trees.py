@@ -65,6 +65,8 @@ def tree_contributions(model: Model) -> Column:
     A leaf's part depends only on which of its few features the row satisfies, so it is tabulated
     for every such pattern in advance (Yang, "Fast TreeSHAP", 2021).
     """
+    if not isinstance(model, Model) or any(item.weight is not None for item in model.inputs):
+        raise ValueError("only a single model made of trees can be explained")
     boxes = _boxes(model)
     slots = np.where(boxes.tested, boxes.tested.cumsum(axis=0) - 1, 0)
     parts = _shapley_parts(boxes, slots)

@@ -1,6 +1,6 @@
 """Cutoff dates and the periods around them.
 
-A cutoff ``c`` observes ``[c - observation, c)``, skips ``[c, c + gap)`` and is judged by
+A cutoff ``c`` observes ``[c - observation, c)``, skips ``[c, c + gap)`` and takes its outcome from
 ``[c + gap, c + gap + prediction)``. Every bound is a midnight.
 """
 
@@ -77,7 +77,7 @@ class Calendar:
         return F.expr(f"date_add({self._origin()}, int({step} * {self.windows.step_days}))")
 
     def fan_out(self, days: DataFrame, outcomes: bool) -> DataFrame:
-        """Repeat each row for the cutoffs that observe its ``day`` or, with ``outcomes``, judge by it.
+        """Repeat each row for the cutoffs that observe its ``day`` or, with ``outcomes``, predict it.
 
         The cutoffs follow from arithmetic, so the cost of a row does not grow with the calendar.
         Adds ``cutoff_date`` and ``age``, the days until the cutoff: above 0 for observed rows.

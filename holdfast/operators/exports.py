@@ -6,7 +6,7 @@ two form a delivery, and a later delivery of a file replaces the earlier ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.records import field_text, matches, raw_fields, starts_with_field
@@ -68,7 +68,9 @@ def _once(expression: str, name: str) -> str:
 def parse(records: DataFrame) -> DataFrame:
     """Add the eight typed fields and each record's ``outcome``: 'kept', or why it is not."""
     texts = (f"{field_text(f'_fields[{i}]')} AS _{name}" for i, name in enumerate(RECORD_FIELDS))
-    values = (f"try_cast({_BEFORE_CAST.get(name, f'_{name}')} AS {kind}) AS {name}" for name, kind in RECORD_FIELDS.items())
+    values = (
+        f"try_cast({_BEFORE_CAST.get(name, f'_{name}')} AS {kind}) AS {name}" for name, kind in RECORD_FIELDS.items()
+    )
     return (
         records.selectExpr("*", _once(raw_fields("record_text", len(RECORD_FIELDS)), "_fields"))
         .selectExpr("*", *texts)
@@ -93,12 +95,6 @@ def latest_deliveries(records: DataFrame) -> DataFrame:
     return records.groupBy("file_name").agg(F.max("delivered_at").alias("delivered_at"))
 
 
-def replaced_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Those of the listed deliveries that a later one of the same file replaces."""
-    following = F.lead("delivered_at").over(Window.partitionBy("file_name").orderBy("delivered_at"))
-    return deliveries.withColumn("replaced", following > F.col("delivered_at")).where("replaced").select(*DELIVERY)
-
-
 def outcome_counts(records: DataFrame) -> DataFrame:
     """Per delivery and outcome: the number of records, and the first of them to look at."""
     return (

@@ -28,7 +28,11 @@ def version_diff(runs: DataFrame, campaign: Campaign) -> DataFrame:
     customers = (
         _paired(rows_of(runs, versions), pairs)
         .groupBy(*pair, "customer_id")
-        .agg(F.bool_or(_is_side("from")).alias("was_in"), F.bool_or(_is_side("to")).alias("is_in"), change.alias("change"))
+        .agg(
+            F.bool_or(_is_side("from")).alias("was_in"),
+            F.bool_or(_is_side("to")).alias("is_in"),
+            change.alias("change"),
+        )
         .groupBy(*pair)
         .agg(
             F.count_if(~was_in).alias("added"),
@@ -122,7 +126,8 @@ def _paired(scores: DataFrame, pairs: list[tuple[Version, Version]]) -> DataFram
     sides = small_table(
         scores.sparkSession,
         [(*version, side, *old, *new) for old, new in pairs for side, version in (("from", old), ("to", new))],
-        "cutoff_date date, run_id bigint, side string, from_cutoff date, from_run bigint, to_cutoff date, to_run bigint",
+        "cutoff_date date, run_id bigint, side string, "
+        "from_cutoff date, from_run bigint, to_cutoff date, to_run bigint",
     )
     return scores.join(F.broadcast(sides), list(Version._fields))
 

@@ -46,9 +46,9 @@ def realized(lines: DataFrame, cutoffs: Sequence[date], windows: Windows) -> Dat
     """
     offsets = range(windows.gap_days, windows.horizon_days)
     days = sorted((cutoff + timedelta(offset), cutoff) for cutoff in cutoffs for offset in offsets)
-    judged = between(lines, days[0][0], days[-1][0] + timedelta(1)) if days else lines.where(F.lit(False))
+    in_span = between(lines, days[0][0], days[-1][0] + timedelta(1)) if days else lines.where(F.lit(False))
     return (
-        dated(judged)
+        dated(in_span)
         .withColumn("net", net_cents())
         .join(F.broadcast(small_table(lines.sparkSession, days, "day date, cutoff_date date")), "day")
         .groupBy(*PANEL_KEY)

@@ -59,15 +59,15 @@ def customer_labels(lines: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
-def labels(judged: str, invoiced: str) -> list[Column]:
-    """The two labels, as aggregates of ``net`` cents over the rows that meet the SQL condition ``judged``.
+def labels(in_window: str, invoiced: str) -> list[Column]:
+    """The two labels, as aggregates of ``net`` cents over rows that meet the SQL condition ``in_window``.
 
     A customer has churned if the count ``invoiced`` stays 0, so a return counts as activity.
     """
     return named(
         {
-            "churn_label": f"int(count_if({judged} AND {invoiced} > 0) = 0)",
-            "revenue_pred_window": f"coalesce(sum(IF({judged}, net, 0)), 0) / 100",
+            "churn_label": f"int(count_if({in_window} AND {invoiced} > 0) = 0)",
+            "revenue_pred_window": f"coalesce(sum(IF({in_window}, net, 0)), 0) / 100",
         }
     )
 

@@ -77,9 +77,8 @@ def _list_totals(scores: DataFrame, cuts: list[tuple[int, int]]) -> DataFrame:
 
 def _candidates(scores: DataFrame, weights: list[int]) -> DataFrame:
     """Each customer under each weight, with their blended ``points`` and the histogram ``cell`` of those."""
-    ranked = materialize(
-        with_value_ranks(scores).selectExpr("customer_id", "expected_loss AS loss", "loss_rank_points", "clv_rank_points")
-    )
+    columns = ("customer_id", "expected_loss AS loss", "loss_rank_points", "clv_rank_points")
+    ranked = materialize(with_value_ranks(scores).selectExpr(*columns))
     cell_width = 2 * ranked.count() * WEIGHT_UNITS // _CELLS + 1
     return (
         ranked.withColumn("units", F.explode(F.lit(weights).cast("array<int>")))

@@ -69,11 +69,13 @@ def standardized_inputs(train: DataFrame, features: Sequence[str] = MODEL_FEATUR
     if not inputs:
         return []
     filled = train.select(*named({item.feature: item.filled for item in inputs}))
-    moments = filled.selectExpr(*(f"array(avg({c}), stddev_pop({c}), min({c}), max({c}))" for c in filled.columns)).first()
-    return [
-        replace(item, center=mean, spread=deviation) if low < high else replace(item, center=low, spread=1.0)
-        for item, (mean, deviation, low, high) in zip(inputs, moments)
-    ]
+    return [replace(item, center=center, spread=spread) for item, (center, spread) in zip(inputs, scales(filled))]
+
+
+def scales(values: DataFrame) -> list[tuple[float, float]]:
+    """Each column's mean and population deviation or, if it is constant, its value and 1."""
+    moments = values.selectExpr(*(f"array(avg({c}), stddev_pop({c}), min({c}), max({c}))" for c in values.columns))
+    return [(low, 1.0) if low == high else (mean, deviation) for mean, deviation, low, high in moments.first()]
 
 
 def feature_array(inputs: Sequence[ModelInput]) -> Column:

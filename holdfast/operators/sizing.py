@@ -88,7 +88,7 @@ def _labels_per_setting(lines: DataFrame, span: TradingSpan | None, calendars: d
         first, last = (f"floor((day_offset + {days}) / step_days)" for days in (after, through))
         return steps_between(f"greatest({first} + 1, 0)", f"least({last}, cutoffs - 1)")
 
-    judged = steps("-gap_days - prediction_days", "-gap_days")
+    predicted = steps("-gap_days - prediction_days", "-gap_days")
     last_observed = steps("0", "least(observation_days, days_to_next)")
     next_day = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
     return (
@@ -96,7 +96,7 @@ def _labels_per_setting(lines: DataFrame, span: TradingSpan | None, calendars: d
         .withColumn("days_to_next", F.datediff(next_day, "day"))
         .selectExpr("*", f"inline(array({settings}))")
         .selectExpr("*", f"datediff(day, {date_sql(span and span.first)}) - observation_days AS day_offset")
-        .withColumn("step", F.explode(F.concat(judged, last_observed)))
+        .withColumn("step", F.explode(F.concat(predicted, last_observed)))
         .selectExpr("*", "step * step_days - day_offset AS age")
         .groupBy("customer_id", "setting_id", "step")
         .agg(F.max("age").alias("oldest"), *labels("age <= 0", "invoiced_lines"))

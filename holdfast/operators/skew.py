@@ -32,7 +32,7 @@ class KeySet:
 
     def keep(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """The rows that have one of the keys."""
-        return self._join(rows, spread_by, "left_semi")
+        return self._join(rows, spread_by, "left_semi") if self.count else rows.where("false")
 
     def drop(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """The rows that have none of the keys."""

@@ -1,4 +1,4 @@
-"""The forward split of a panel: models learn from early cutoffs and are judged on later ones."""
+"""The forward split of a panel: models learn from early cutoffs and are tested on later ones."""
 
 from __future__ import annotations
 

@@ -129,7 +129,9 @@ def weight_sweep(scores: DataFrame, campaign: Campaign, loss_weights: Sequence[f
     )
 
 
-def _weighted_lists(scores: DataFrame, campaign: Campaign, weights: dict[str, tuple], by: Sequence[str] = ()) -> DataFrame:
+def _weighted_lists(
+    scores: DataFrame, campaign: Campaign, weights: dict[str, tuple], by: Sequence[str] = ()
+) -> DataFrame:
     """One list per named pair of loss and value weight. The customers are ranked once for all."""
     entries = (
         F.struct(F.lit(name).alias("strategy"), blended_points(*map(weight_units, pair)).alias("points"))

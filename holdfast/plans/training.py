@@ -32,6 +32,7 @@ from holdfast.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 CHURN_TUNED = "churn_tuned"
+CHURN_RECALIBRATION = "churn_recalibration"
 
 _REVENUE_REPORT = """
     train_rows bigint, test_rows bigint, train_spenders bigint, test_spenders bigint, feature_names array<string>,
@@ -96,7 +97,9 @@ def train_revenue(panel: DataFrame, warehouse: Warehouse, settings: Settings) ->
     """Fit and save the will-they-spend and how-much models, and return one row on their test quality."""
     spark = warehouse.spark
     split, train = prepare(panel, settings)
-    fitted = concurrently(spark, lambda: fit_logistic(train, spent()), lambda: fit_revenue(train, settings.revenue_boosting))
+    fitted = concurrently(
+        spark, lambda: fit_logistic(train, spent()), lambda: fit_revenue(train, settings.revenue_boosting)
+    )
     warehouse.models.save(dict(zip((SPEND, REVENUE), fitted)))
     spend, revenue = warehouse.models.load(SPEND, REVENUE)
     warehouse.models.save_inputs(spend.inputs)
@@ -145,13 +148,17 @@ def tune_churn(panel: DataFrame, warehouse: Warehouse, settings: Settings, grid:
 
 
 def recalibrate_scores(scores: DataFrame, outcomes: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Correct churn probabilities by how earlier ones turned out, and save the correction."""
+    """Correct churn probabilities by how earlier ones turned out, and save the correction as a model."""
     fitted = fit_sigmoid(outcomes, F.col("churn_prob"), churned())
-    warehouse.write_json("models/recalibration.json", fitted._asdict())
+    warehouse.models.save({CHURN_RECALIBRATION: fitted.as_model("churn_prob")})
     return recalibrate(scores, fitted)
 
 
-def _write_reports(warehouse: Warehouse, topic: str, reports: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+def _write_reports(
+    warehouse: Warehouse, topic: str, reports: dict[str, Callable[[], DataFrame]]
+) -> dict[str, DataFrame]:
+    """Compute and store the reports side by side, and return them as read back."""
+
     def write(name: str) -> DataFrame:
         return warehouse.replace(f"reports/{topic}/{name}", reports[name]())
 

@@ -21,7 +21,8 @@ SELECT *, loss_points / (2 * known) AS loss_rank, clv_points / (2 * known) AS cl
 FROM (
     SELECT *, {_twice_rank("expected_loss")} AS loss_points, {_twice_rank("expected_clv")} AS clv_points,
            count(expected_loss) OVER (PARTITION BY cutoff_date) AS known,
-           row_number() OVER (PARTITION BY cutoff_date ORDER BY expected_loss DESC NULLS LAST, customer_id) AS loss_place
+           row_number() OVER (PARTITION BY cutoff_date ORDER BY expected_loss DESC NULLS LAST, customer_id)
+               AS loss_place
     FROM ({scores})
 )
 """
@@ -61,7 +62,8 @@ TARGET_OVERLAP = f"""
 WITH lists AS ({_LISTS})
 SELECT customer_id, coalesce(a.expected_loss, b.expected_loss) AS expected_loss,
        coalesce(a.expected_clv, b.expected_clv) AS expected_clv,
-       a.target_rank AS loss_only_rank, b.target_rank AS blended_rank, a.target_rank + b.target_rank IS NOT NULL AS on_both
+       a.target_rank AS loss_only_rank, b.target_rank AS blended_rank,
+       a.target_rank + b.target_rank IS NOT NULL AS on_both
 FROM (FROM lists WHERE strategy = 'loss_only') a FULL JOIN (FROM lists WHERE strategy = 'blended') b USING (customer_id)
 """
 
@@ -80,7 +82,8 @@ WITH previews AS (
     SELECT strategy, cutoff_date, list(customer_id ORDER BY target_rank) AS preview_ids
     FROM ({_LISTS}) WHERE target_rank <= 20 GROUP BY ALL
 )
-SELECT strategy, cutoff_date, (SELECT count(*) FROM ({LATEST_PREDICTIONS})) AS customers, targeted_customers, total_cost,
+SELECT strategy, cutoff_date, (SELECT count(*) FROM ({LATEST_PREDICTIONS})) AS customers,
+       targeted_customers, total_cost,
        expected_prevented_loss, net_uplift, roi, min(overlap_vs_loss_only) OVER () AS overlap_pct, preview_ids
 FROM ({COMPARE_STRATEGIES}) JOIN previews USING (strategy)
 """
@@ -89,7 +92,8 @@ WEIGHT_SWEEP = f"""
 WITH lists AS (
     FROM (SELECT *, unnest([1.0, 0.9, 0.8, 0.7, 0.6, 0.5, 0.0])::DECIMAL(2,1) AS w_loss FROM ({_RANKED}))
     QUALIFY row_number() OVER (
-        PARTITION BY w_loss ORDER BY w_loss * loss_points + (1 - w_loss) * clv_points DESC NULLS LAST, customer_id) <= 500
+        PARTITION BY w_loss
+        ORDER BY w_loss * loss_points + (1 - w_loss) * clv_points DESC NULLS LAST, customer_id) <= 500
 )
 SELECT w_loss, (1 - w_loss)::DECIMAL(2,1) AS w_clv, count(*) AS targeted,
        0.15 * coalesce(sum(expected_loss), 0) AS expected_prevented_loss,
@@ -111,10 +115,14 @@ WITH plans AS (
 ),
 queues AS (
     SELECT *, row_number() OVER (
-        PARTITION BY plan_id ORDER BY w_loss * loss_points + (1 - w_loss) * clv_points DESC NULLS LAST, customer_id) AS place
+        PARTITION BY plan_id
+        ORDER BY w_loss * loss_points + (1 - w_loss) * clv_points DESC NULLS LAST, customer_id) AS place
     FROM plans JOIN ({_RANKED}) ON status = 'ok'
 ),
-lists AS (SELECT plan_id, place, expected_loss FROM queues WHERE place <= max_customers AND place * cost_per_customer <= budget_eur),
+lists AS (
+    SELECT plan_id, place, expected_loss
+    FROM queues WHERE place <= max_customers AND place * cost_per_customer <= budget_eur
+),
 priced AS (
     SELECT plan_id, count(place) AS targeted_customers, (count(place) * cost_per_customer)::DOUBLE AS total_cost,
            save_rate * coalesce(sum(expected_loss), 0) AS expected_prevented_loss
@@ -126,7 +134,10 @@ FROM plans LEFT JOIN priced USING (plan_id)
 
 BUDGET_CURVE = f"""
 WITH ranked AS ({_RANKED}),
-reaches AS (SELECT pct::INT AS reach_pct, (SELECT count(*) FROM ranked) * pct // 100 AS targeted_customers FROM range(1, 101) t(pct)),
+reaches AS (
+    SELECT pct::INT AS reach_pct, (SELECT count(*) FROM ranked) * pct // 100 AS targeted_customers
+    FROM range(1, 101) t(pct)
+),
 sums AS (
     SELECT reach_pct, targeted_customers, targeted_customers::DOUBLE AS total_cost,
            0.15 * coalesce(sum(expected_loss), 0) AS expected_prevented_loss,

@@ -34,7 +34,8 @@ WITH lines AS (
 ),
 cohorts AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM lines GROUP BY ALL),
 grid AS (
-    SELECT *, unnest(generate_series(0, date_diff('month', cohort_month, (SELECT max(day) FROM lines))))::INT AS months_since
+    SELECT *, unnest(generate_series(0, date_diff('month', cohort_month, (SELECT max(day) FROM lines))))::INT
+              AS months_since
     FROM cohorts
 ),
 active AS (
@@ -44,7 +45,8 @@ active AS (
 )
 SELECT cohort_month, months_since, cohort_size, coalesce(buyers, 0) AS active_customers,
        active_customers / cohort_size AS retention, coalesce(net, 0)::DOUBLE AS net_revenue,
-       coalesce(sum(net) OVER (PARTITION BY cohort_month ORDER BY months_since), 0)::DOUBLE / cohort_size AS cumulative_value
+       coalesce(sum(net) OVER (PARTITION BY cohort_month ORDER BY months_since), 0)::DOUBLE / cohort_size
+           AS cumulative_value
 FROM grid LEFT JOIN active USING (cohort_month, months_since)
 """
 

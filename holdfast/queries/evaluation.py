@@ -43,7 +43,8 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recalibrate_stored_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest churn probabilities and losses, corrected by past outcomes without retraining."""
-    corrected = recalibrate_scores(latest_predictions(spark, data_dir), _outcomes(spark, data_dir), Warehouse.scratch(spark))
+    latest = latest_predictions(spark, data_dir)
+    corrected = recalibrate_scores(latest, _outcomes(spark, data_dir), Warehouse.scratch(spark))
     return corrected.select("customer_id", "churn_prob", "calibrated_prob", "calibrated_loss")
 
 

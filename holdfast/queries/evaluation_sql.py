@@ -8,12 +8,13 @@ from holdfast.queries.transactions_sql import DATED_LINES
 _OUTCOMES = f"""
 WITH lines AS ({DATED_LINES}),
 complete AS (FROM ({PREDICTION_STORE}) WHERE cutoff_date + 104 <= (SELECT max(day) FROM lines)),
-judged AS (
+labelled AS (
     SELECT s.*, if(count(invoice_no) > 0, 0, 1) AS churn_label, coalesce(sum(net), 0)::DOUBLE AS revenue_pred_window
-    FROM complete s LEFT JOIN lines l ON l.customer_id = s.customer_id AND day >= cutoff_date + 14 AND day < cutoff_date + 104
+    FROM complete s LEFT JOIN lines l
+      ON l.customer_id = s.customer_id AND day >= cutoff_date + 14 AND day < cutoff_date + 104
     GROUP BY ALL
 )
-SELECT *, churn_prob * revenue_pred_window AS risk_score FROM judged JOIN ({split_of("complete")}) USING (cutoff_date)
+SELECT *, churn_prob * revenue_pred_window AS risk_score FROM labelled JOIN ({split_of("complete")}) USING (cutoff_date)
 """
 
 _PROBABILITIES = f"""
@@ -46,7 +47,10 @@ WITH test AS (
            revenue_pred_window::DECIMAL(18,2) AS revenue
     FROM ({_OUTCOMES}) WHERE split = 'test'
 ),
-tops AS (SELECT top_pct, (SELECT count(*) FROM test) * top_pct // 100 AS top_rows FROM (VALUES (10), (20), (30)) t(top_pct))
+tops AS (
+    SELECT top_pct, (SELECT count(*) FROM test) * top_pct // 100 AS top_rows
+    FROM (VALUES (10), (20), (30)) t(top_pct)
+)
 SELECT '{ranking}' AS ranked_by, top_pct, top_rows, coalesce(sum(revenue), 0)::DOUBLE AS captured_revenue,
        coalesce(sum(revenue), 0) / nullif((SELECT sum(revenue) FROM test), 0) AS capture_share,
        coalesce(sum(risk_score), 0) AS risk
@@ -85,19 +89,22 @@ SELECT * EXCLUDE (risk) FROM (({_top_percents("churn_prob")}) UNION ALL ({_top_p
 """
 
 TOP_FRACTION_ECONOMICS = f"""
-SELECT top_pct, top_rows AS targeted_customers, 0.15 * risk AS expected_prevented_revenue, top_rows::DOUBLE AS total_cost,
+SELECT top_pct, top_rows AS targeted_customers, 0.15 * risk AS expected_prevented_revenue,
+       top_rows::DOUBLE AS total_cost,
        0.15 * risk - top_rows AS net_uplift, (0.15 * risk - top_rows) / nullif(top_rows, 0) AS roi
 FROM ({_top_percents("risk_score")})
 """
 
 TARGETING_BACKTEST = f"""
 WITH outcomes AS (
-    SELECT *, avg(churn_label) OVER (PARTITION BY cutoff_date) AS base_rate, dense_rank() OVER (ORDER BY cutoff_date) AS turn
+    SELECT *, avg(churn_label) OVER (PARTITION BY cutoff_date) AS base_rate,
+           dense_rank() OVER (ORDER BY cutoff_date) AS turn
     FROM ({_OUTCOMES})
 ),
 lists AS ({both_lists("FROM outcomes")})
 SELECT a.cutoff_date, a.strategy, count(*) AS targeted, sum(a.churn_label)::BIGINT AS churned,
-       avg(a.churn_label) / nullif(max(a.base_rate), 0) AS churn_lift, coalesce(sum(a.expected_loss), 0) AS expected_loss,
+       avg(a.churn_label) / nullif(max(a.base_rate), 0) AS churn_lift,
+       coalesce(sum(a.expected_loss), 0) AS expected_loss,
        sum(a.revenue_pred_window) AS realized_revenue, count(b.customer_id) AS repeat_targets
 FROM lists a LEFT JOIN lists b ON b.strategy = a.strategy AND b.customer_id = a.customer_id AND b.turn = a.turn - 1
 GROUP BY ALL

@@ -13,7 +13,8 @@ def each_feature(template: str) -> str:
 def split_of(table: str) -> str:
     """The table's cutoffs with their side of the forward split."""
     return f"""
-    SELECT cutoff_date, if(row_number() OVER (ORDER BY cutoff_date) <= count(*) OVER () * 4 // 5, 'train', 'test') AS split
+    SELECT cutoff_date,
+           if(row_number() OVER (ORDER BY cutoff_date) <= count(*) OVER () * 4 // 5, 'train', 'test') AS split
     FROM (SELECT DISTINCT cutoff_date FROM {table})
     """
 
@@ -23,7 +24,8 @@ SPLIT_SNAPSHOTS = f"SELECT * FROM customer_snapshots JOIN ({split_of('customer_s
 FEATURE_VALUES = f"""
 SELECT *, if(isfinite(raw), raw, NULL) AS value, list_position({FEATURE_NAMES}, feature) AS feature_order
 FROM (
-    SELECT cutoff_date, customer_id, split, unnest({FEATURE_NAMES}) AS feature, unnest([{each_feature("{0}::DOUBLE")}]) AS raw
+    SELECT cutoff_date, customer_id, split,
+           unnest({FEATURE_NAMES}) AS feature, unnest([{each_feature("{0}::DOUBLE")}]) AS raw
     FROM ({SPLIT_SNAPSHOTS})
 )
 """
@@ -34,7 +36,8 @@ _ONE_COLUMN_EACH = each_feature("max(prepared) FILTER (feature = '{0}') AS {0}")
 def _key_profile(table: str) -> str:
     return f"""
 SELECT '{table}' AS table_name, count(*) AS row_count, count(DISTINCT (cutoff_date, customer_id)) AS distinct_keys,
-       count(DISTINCT cutoff_date) AS cutoffs, count(DISTINCT customer_id) AS customers, max(cutoff_date) AS latest_cutoff,
+       count(DISTINCT cutoff_date) AS cutoffs, count(DISTINCT customer_id) AS customers,
+       max(cutoff_date) AS latest_cutoff,
        count(DISTINCT customer_id) FILTER (cutoff_date = (SELECT max(cutoff_date) FROM {table})) AS latest_customers
 FROM {table}
 """
@@ -63,11 +66,13 @@ FROM cells WHERE feature IN (SELECT feature FROM cells WHERE split = 'train' AND
 _FILLED = f"""
 WITH cells AS ({FEATURE_VALUES})
 SELECT cells.*, if(middle IS NULL, NULL, coalesce(value, middle)) AS filled
-FROM cells LEFT JOIN (SELECT feature, median(value) AS middle FROM cells WHERE split = 'train' GROUP BY ALL) USING (feature)
+FROM cells
+LEFT JOIN (SELECT feature, median(value) AS middle FROM cells WHERE split = 'train' GROUP BY ALL) USING (feature)
 """
 
 IMPUTE_MEDIAN = f"""
-SELECT cutoff_date, customer_id, split, {_ONE_COLUMN_EACH} FROM (SELECT *, filled AS prepared FROM ({_FILLED})) GROUP BY ALL
+SELECT cutoff_date, customer_id, split, {_ONE_COLUMN_EACH}
+FROM (SELECT *, filled AS prepared FROM ({_FILLED})) GROUP BY ALL
 """
 
 STANDARDIZE_FEATURES = f"""
@@ -106,7 +111,9 @@ sorted AS (
     SELECT feature, coalesce(list(value ORDER BY value) FILTER (split = 'train' AND value IS NOT NULL), []) AS known
     FROM cells GROUP BY ALL
 ),
-deciles AS (SELECT feature, list_distinct([known[(k * len(known) + 9) // 10] FOR k IN range(1, 10)]) AS edges FROM sorted),
+deciles AS (
+    SELECT feature, list_distinct([known[(k * len(known) + 9) // 10] FOR k IN range(1, 10)]) AS edges FROM sorted
+),
 binned AS (
     SELECT if(split = 'test', cutoff_date, NULL) AS period, feature, len(edges) + 2 AS bins,
            if(value IS NULL, 0, 1 + len([edge FOR edge IN edges IF edge < value])) AS bin

@@ -41,7 +41,8 @@ future AS (
     FROM cutoffs JOIN lines ON day >= cutoff_date + 14 AND day < cutoff_date + 104 GROUP BY ALL
 )
 SELECT features.*, avg_days_between_invoices,
-       if(gross_revenue_obs > 0, round(return_revenue_obs * 100) / round(gross_revenue_obs * 100), 0) AS return_ratio_obs,
+       if(gross_revenue_obs > 0, round(return_revenue_obs * 100) / round(gross_revenue_obs * 100), 0)
+           AS return_ratio_obs,
        if(invoiced > 0, 0, 1) AS churn_label, coalesce(revenue, 0)::DOUBLE AS revenue_pred_window
 FROM features JOIN cadence USING (cutoff_date, customer_id) LEFT JOIN future USING (cutoff_date, customer_id)
 """
@@ -95,7 +96,8 @@ REFRESH_ROLLING_DATASET = f"""
 WITH stored AS ({_labelled_panel(_ROLLING, f"{DATED_LINES} AND loaded_at < {_A_MONTH_AGO}")}),
 arrivals AS ({DATED_LINES} AND loaded_at >= {_A_MONTH_AGO})
 SELECT *, CASE
-    WHEN NOT EXISTS (FROM stored s WHERE s.cutoff_date = p.cutoff_date AND s.customer_id = p.customer_id) THEN 'inserted'
+    WHEN NOT EXISTS (FROM stored s WHERE s.cutoff_date = p.cutoff_date AND s.customer_id = p.customer_id)
+        THEN 'inserted'
     WHEN EXISTS (
         FROM arrivals a WHERE a.customer_id = p.customer_id
         AND (a.day - p.cutoff_date BETWEEN -180 AND -1 OR a.day - p.cutoff_date BETWEEN 14 AND 103)
@@ -123,17 +125,20 @@ future AS (
     FROM cutoffs JOIN lines ON day >= cutoff + gap_days AND day < cutoff + gap_days + prediction_days GROUP BY ALL
 ),
 rates AS (
-    SELECT setting_id, count(*) AS pairs, avg(if(invoiced > 0, 0, 1)) AS churn_rate, avg(if(revenue > 0, 1, 0)) AS spend_rate
+    SELECT setting_id, count(*) AS pairs, avg(if(invoiced > 0, 0, 1)) AS churn_rate,
+           avg(if(revenue > 0, 1, 0)) AS spend_rate
     FROM active LEFT JOIN future USING (setting_id, cutoff, customer_id) GROUP BY ALL
 ),
 sizes AS (SELECT setting_id, count(cutoff) AS cutoffs FROM valid LEFT JOIN cutoffs USING (setting_id) GROUP BY ALL)
-SELECT setting_id, CASE WHEN sizes.cutoffs > 0 THEN 'ok' WHEN sizes.cutoffs = 0 THEN 'no_cutoffs' ELSE 'invalid' END AS status,
+SELECT setting_id,
+       CASE WHEN sizes.cutoffs > 0 THEN 'ok' WHEN sizes.cutoffs = 0 THEN 'no_cutoffs' ELSE 'invalid' END AS status,
        sizes.cutoffs, if(sizes.cutoffs IS NULL, NULL, coalesce(pairs, 0)) AS panel_rows, churn_rate, spend_rate
 FROM window_settings LEFT JOIN sizes USING (setting_id) LEFT JOIN rates USING (setting_id)
 """
 
 EXACT_WINDOW_PROFILE = f"""
 WITH lines AS ({DATED_LINES})
-SELECT cutoff_date, count(day) AS line_count, count(DISTINCT customer_id) AS customers, count(DISTINCT invoice_no) AS invoices
+SELECT cutoff_date, count(day) AS line_count, count(DISTINCT customer_id) AS customers,
+       count(DISTINCT invoice_no) AS invoices
 FROM ({_ROLLING}) LEFT JOIN lines ON day >= cutoff_date - 180 AND day < cutoff_date GROUP BY ALL
 """

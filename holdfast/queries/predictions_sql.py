@@ -33,7 +33,8 @@ SELECT * FROM ({_ALL_VERSIONS}) QUALIFY run_id = max(run_id) OVER (PARTITION BY
 
 SCORE_VERSION_DIFF = f"""
 WITH scores AS (
-    SELECT *, row_number() OVER (PARTITION BY cutoff_date, run_id ORDER BY expected_loss DESC NULLS LAST, customer_id) AS place
+    SELECT *, row_number() OVER (
+        PARTITION BY cutoff_date, run_id ORDER BY expected_loss DESC NULLS LAST, customer_id) AS place
     FROM ({_ALL_VERSIONS})
 ),
 pairs AS (

@@ -18,7 +18,8 @@ from holdfast.sources.warehouse import Warehouse
 
 def score_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every snapshot row's churn probability and revenue at risk."""
-    return scoring.score_churn(read_snapshots(spark, data_dir), ModelRegistry(spark, data_dir), Warehouse.scratch(spark))
+    snapshots = read_snapshots(spark, data_dir)
+    return scoring.score_churn(snapshots, ModelRegistry(spark, data_dir), Warehouse.scratch(spark))
 
 
 def score_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ inputs AS (
     FROM cells JOIN (SELECT model_name, intercept, unnest(inputs, recursive := true) FROM saved_models) USING (feature)
 ),
 linear AS (
-    SELECT cutoff_date, customer_id, model_name, intercept + coalesce(sum(weight * (value - center) / spread), 0) AS term,
+    SELECT cutoff_date, customer_id, model_name,
+           intercept + coalesce(sum(weight * (value - center) / spread), 0) AS term,
            list(value ORDER BY list_position({FEATURE_NAMES}, feature)) AS vector
     FROM inputs GROUP BY cutoff_date, customer_id, model_name, intercept
 ),
@@ -26,7 +27,8 @@ tree_nodes AS (
     FROM (SELECT tree_id, unnest(range(len(nodes)))::INT AS node, unnest(nodes, recursive := true) FROM saved_trees)
 ),
 walk AS (
-    SELECT cutoff_date, customer_id, model_name, vector, tree_id, 0 AS node FROM linear JOIN saved_trees USING (model_name)
+    SELECT cutoff_date, customer_id, model_name, vector, tree_id, 0 AS node
+    FROM linear JOIN saved_trees USING (model_name)
     UNION ALL
     SELECT cutoff_date, customer_id, model_name, vector, tree_id,
            if(coalesce(vector[slot] < threshold, missing_left), left_child, right_child)

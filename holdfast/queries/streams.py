@@ -55,7 +55,8 @@ def stream_score_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_target_lists(spark: SparkSession, data_dir: str, campaign: Campaign = Campaign()) -> DataFrame:
     """Every cutoff's loss-only list after all scoring runs have streamed in."""
-    return targets.target_lists(replay(spark, data_dir, "score_runs"), campaign, scratch_path(spark, "lists")).catch_up()
+    runs = replay(spark, data_dir, "score_runs")
+    return targets.target_lists(runs, campaign, scratch_path(spark, "lists")).catch_up()
 
 
 def stream_target_response(spark: SparkSession, data_dir: str, campaign: Campaign = Campaign()) -> DataFrame:

@@ -20,7 +20,8 @@ FROM ({DATED_LINES}) GROUP BY day
 """
 
 CUSTOMER_STATE = f"""
-SELECT customer_id, count(*) AS txn_count, count(DISTINCT invoice_no) AS invoice_count, count(DISTINCT day) AS active_days,
+SELECT customer_id, count(*) AS txn_count, count(DISTINCT invoice_no) AS invoice_count,
+       count(DISTINCT day) AS active_days,
        min(invoice_date) AS first_purchase_date, max(invoice_date) AS last_purchase_date, {_REVENUE_TOTALS}
 FROM ({DATED_LINES}) GROUP BY customer_id
 """
@@ -44,7 +45,8 @@ FROM ({ACTIVE_DAYS}) WHERE day + 91 <= coalesce(next_day, last_day)
 """
 
 NEWEST_SCORES = f"""
-SELECT customer_id, cutoff_date, count(*) OVER (PARTITION BY customer_id) AS snapshots_seen, * EXCLUDE (customer_id, cutoff_date)
+SELECT customer_id, cutoff_date, count(*) OVER (PARTITION BY customer_id) AS snapshots_seen,
+       * EXCLUDE (customer_id, cutoff_date)
 FROM ({CUSTOMER_VALUE}) QUALIFY cutoff_date = max(cutoff_date) OVER (PARTITION BY customer_id)
 """
 

@@ -22,7 +22,7 @@ def _require(condition: bool, message: str) -> None:
 
 @dataclass(frozen=True)
 class Windows:
-    """Days watched before a cutoff, skipped after it, judged after that, and between cutoffs."""
+    """Days observed before a cutoff, skipped after it, predicted after that, and between cutoffs."""
 
     observation_days: int = 180
     gap_days: int = 14

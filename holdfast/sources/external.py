@@ -7,9 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.dates import utc_now
 from holdfast.operators.exports import RECORD_FIELDS
 
-_OPTIONAL = {"stock_code": "NULL", "description": "NULL", "country": "NULL", "loaded_at": "localtimestamp()"}
+_OPTIONAL = ("stock_code", "description", "country", "loaded_at")
 
 
 def read_lines(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
@@ -21,7 +22,8 @@ def conform(raw: DataFrame, names: Mapping[str, str] | None = None) -> DataFrame
     """Give raw lines the names and types of invoice_lines. A value that does not convert is an error.
 
     Columns are found regardless of case and underscores, so ``CustomerID`` is ``customer_id``.
-    ``names`` maps our names to any that differ more. Other columns pass through.
+    ``names`` maps our names to any that differ more. Other columns pass through. Prices are
+    rounded to cents.
     """
     spellings = {_letters(column): column for column in raw.columns}
     types = RECORD_FIELDS | {"loaded_at": "timestamp_ntz"}
@@ -31,7 +33,8 @@ def conform(raw: DataFrame, names: Mapping[str, str] | None = None) -> DataFrame
         raise ValueError(f"missing invoice line columns: {', '.join(absent)}")
     columns = []
     for name, source in sources.items():
-        value = F.expr(f"`{source}`" if source else _OPTIONAL[name])
+        default = utc_now() if name == "loaded_at" else F.lit(None)
+        value = F.col(f"`{source}`") if source else default
         # Whole numbers often arrive written as floats, such as 17850.0.
         exact = value.cast("decimal(38,6)") if types[name] == "bigint" else value
         columns.append(exact.cast(types[name]).alias(name))

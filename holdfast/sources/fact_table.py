@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from holdfast.operators.exports import kept_lines, malformed_records, parse, replaced_deliveries
+from holdfast.functions.dates import loaded_after, utc_now
+from holdfast.operators.exports import kept_lines, malformed_records, parse
 from holdfast.operators.skew import KeySet
 from holdfast.runtime import concurrently, small_table
 from holdfast.sources import files
@@ -17,15 +18,17 @@ from holdfast.sources.tables import SCHEMAS
 
 HISTORY = "(history)"
 
-_BASE = "base"
+_FIRST_LOAD = "base"
 
 _LINES = f"""{SCHEMAS["invoice_lines"]},
     line_revenue double, gross_revenue double, return_revenue double, net_revenue double, is_cancelled boolean,
-    source string, record_id bigint
+    source string, delivered_at timestamp_ntz, record_id bigint
 """
 _QUARANTINE = f"{SCHEMAS['invoice_exports']}, reason string"
-_DELIVERIES = "file_name string, delivered_at timestamp_ntz"
-_AS_STORED = {"file_name": "source", "delivered_at": "loaded_at"}
+_DELIVERIES = "file_name string, delivered_at timestamp_ntz, loaded_at timestamp_ntz"
+
+# Columns that differ between the lines of one delivery.
+_SPREAD_BY = ("record_id", "invoice_no", "invoice_date")
 
 
 @dataclass(frozen=True)
@@ -52,13 +55,17 @@ class FactTable:
     def read(self) -> DataFrame:
         """The current lines."""
         lines = self._read(self.path, _LINES)
-        if self.loads() == [_BASE]:
+        if self.loads() == [_FIRST_LOAD]:
             return lines
-        replaced = replaced_deliveries(self.deliveries())
-        return KeySet(replaced.withColumnsRenamed(_AS_STORED)).drop(lines, ["record_id", "invoice_no"])
+        return KeySet(self._replaced().drop("loaded_at")).drop(lines, _SPREAD_BY)
+
+    def withdrawn(self, since: datetime | None) -> DataFrame:
+        """The replaced lines of the files that have had a delivery loaded after that time."""
+        replaced = self._replaced().where(loaded_after(since)).drop("loaded_at")
+        return KeySet(replaced).keep(self._read(self.path, _LINES), _SPREAD_BY)
 
     def deliveries(self) -> DataFrame:
-        """File name and time of every loaded delivery, including those that kept no line."""
+        """Every loaded delivery, including those that kept no line."""
         return self._read(f"{self.path}/_deliveries", _DELIVERIES)
 
     def quarantine(self) -> DataFrame:
@@ -68,13 +75,13 @@ class FactTable:
     def replace_with_history(self, lines: DataFrame) -> None:
         """Start the table anew from clean lines that came from no delivered file."""
         self._start_with(lines.withColumn("source", F.lit(HISTORY)))
-        self._finish(_BASE, {})
+        self._finish(_FIRST_LOAD, {})
 
     def replace_with_records(self, records: DataFrame, deliveries: DataFrame) -> None:
         """Start the table anew from the records of the given deliveries, at most one per file."""
         tables = self._tables_of(records, deliveries)
         self._start_with(tables.pop(self.path))
-        self._finish(_BASE, tables)
+        self._finish(_FIRST_LOAD, tables)
 
     def add_records(self, records: DataFrame, deliveries: DataFrame, load: str | None = None) -> None:
         """Add records of the given deliveries as a further load, unless one of that name is finished."""
@@ -82,21 +89,36 @@ class FactTable:
         if load not in finished:
             self._finish(load or f"merge-{len(finished)}", self._tables_of(records, deliveries))
 
+    def _replaced(self) -> DataFrame:
+        """The deliveries that a later one replaces, with the time of their file's last load."""
+        same_file = Window.partitionBy("file_name")
+        return (
+            self.deliveries()
+            .withColumn("latest", F.max("delivered_at").over(same_file))
+            .withColumn("loaded_at", F.max("loaded_at").over(same_file))
+            .where("delivered_at < latest")
+            .selectExpr("file_name AS source", "delivered_at", "loaded_at")
+            .distinct()
+        )
+
     def _tables_of(self, records: DataFrame, deliveries: DataFrame) -> dict[str, DataFrame]:
-        parsed = parse(records)
+        """What a load of the records adds to each of the table's folders."""
+        parsed, now = parse(records), utc_now()
         return {
-            self.path: kept_lines(parsed).withColumnsRenamed(_AS_STORED),
+            self.path: kept_lines(parsed).withColumnRenamed("file_name", "source").withColumn("loaded_at", now),
             f"{self.path}/_quarantine": malformed_records(parsed),
-            f"{self.path}/_deliveries": deliveries,
+            f"{self.path}/_deliveries": deliveries.withColumn("loaded_at", now),
         }
 
     def _start_with(self, lines: DataFrame) -> None:
-        writer = lines.withColumn("load", F.lit(_BASE)).write.option("partitionOverwriteMode", "static")
+        writer = lines.withColumn("load", F.lit(_FIRST_LOAD)).write.option("partitionOverwriteMode", "static")
         writer.parquet(self.path, mode="overwrite", partitionBy="load")
 
     def _finish(self, load: str, tables: dict[str, DataFrame]) -> None:
-        writes = (partial(rows.write.parquet, f"{folder}/load={load}", "overwrite") for folder, rows in tables.items())
-        concurrently(self.spark, *writes)
+        def write(folder: str) -> None:
+            tables[folder].write.parquet(f"{folder}/load={load}", mode="overwrite")
+
+        concurrently(self.spark, *(partial(write, folder) for folder in tables))
         files.write_text(self.spark, f"{self.path}/_finished/{load}", "")
 
     def _read(self, folder: str, schema: str) -> DataFrame:

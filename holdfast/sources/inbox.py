@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.operators.exports import DELIVERY
 from holdfast.runtime import small_table
 from holdfast.sources import files
 
+# A line cannot carry a line break or begin with a byte order mark. Inside an archived record these
+# are written as Unicode noncharacters, which exist for such internal use.
+_STAND_INS = {"\n": "\ufdd0", "\r": "\ufdd1", "\ufeff": "\ufdd2"}
+
 
 def list_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     """The delivery that each stored part belongs to, from the listing alone."""
@@ -17,13 +24,21 @@ def list_inbox(spark: SparkSession, inbox: str) -> DataFrame:
 
 def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     """One record per line of every delivered file. Large files are split between tasks."""
-    return _load(spark, inbox, "text", "record_text string")
+    restored = _swapped(_STAND_INS.values(), _STAND_INS)
+    return _load(spark, inbox, "text", "record_text string").withColumn("record_text", restored)
 
 
 def write_inbox(records: DataFrame, inbox: str) -> None:
     """Lay archived records out as the files they came in. A large delivery is written in several parts."""
     in_order = records.repartitionByRange(*DELIVERY, "record_id").sortWithinPartitions(*DELIVERY, "record_id")
-    in_order.select("record_text", *DELIVERY).write.partitionBy(*DELIVERY).text(inbox)
+    in_order.select(_swapped(_STAND_INS, _STAND_INS.values()), *DELIVERY).write.partitionBy(*DELIVERY).text(inbox)
+
+
+def _swapped(characters: Iterable[str], replacements: Iterable[str]) -> Column:
+    text = F.col("record_text")
+    for character, replacement in zip(characters, replacements):
+        text = F.replace(text, F.lit(character), F.lit(replacement))
+    return text
 
 
 def _load(spark: SparkSession, inbox: str, file_format: str, columns: str) -> DataFrame:

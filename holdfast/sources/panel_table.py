@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Collection, Mapping
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,21 +26,34 @@ _SCHEMA = f"{SCHEMAS['customer_snapshots']}, inserted_in int, updated_in int"
 
 @dataclass(frozen=True)
 class PanelState:
-    """What the last job that wrote the panel worked from, and which cutoffs are whole."""
+    """What the last attempt to write the panel worked from, and which attempt finished each cutoff."""
 
     attempt: int
     windows: Windows
     loaded_through: datetime | None
-    finished: frozenset[date] = frozenset()
+    finished: Mapping[date, int] = field(default_factory=dict)
+
+    def keeping(self, cutoffs: Collection[date]) -> PanelState:
+        """This state with no cutoffs finished but the given ones."""
+        return replace(self, finished={cutoff: by for cutoff, by in self.finished.items() if cutoff in cutoffs})
+
+    def is_current(self) -> Column:
+        """Whether a stored row was written by the attempt that finished its cutoff."""
+        by_attempt = (
+            at_cutoffs(c for c, by in self.finished.items() if by == attempt) & (F.col("written_in") == attempt)
+            for attempt in set(self.finished.values())
+        )
+        return reduce(or_, by_attempt)
 
     def to_json(self) -> str:
-        return json.dumps(asdict(self) | {"finished": sorted(self.finished)}, default=str, indent=2)
+        finished = {cutoff.isoformat(): by for cutoff, by in sorted(self.finished.items())}
+        return json.dumps(asdict(self) | {"finished": finished}, default=str, indent=2)
 
     @classmethod
     def from_json(cls, text: str) -> PanelState:
         saved = json.loads(text)
         loaded_through = saved["loaded_through"] and datetime.fromisoformat(saved["loaded_through"])
-        finished = frozenset(map(date.fromisoformat, saved["finished"]))
+        finished = {date.fromisoformat(cutoff): by for cutoff, by in saved["finished"].items()}
         return cls(saved["attempt"], Windows(**saved["windows"]), loaded_through, finished)
 
 
@@ -57,17 +72,18 @@ class PanelTable:
     def state(self) -> PanelState | None:
         """The last recorded state; None if nothing has been stored."""
         records = self._records()
-        return PanelState.from_json(files.read_text(self.spark, f"{self.path}/_state/{records[-1]}")) if records else None
+        if not records:
+            return None
+        return PanelState.from_json(files.read_text(self.spark, f"{self.path}/_state/{records[-1]}"))
 
     def read(self, audited: bool = False) -> DataFrame:
-        """The rows of finished cutoffs. Whatever a stopped job left of other cutoffs is not read."""
+        """The rows of finished cutoffs. Whatever a stopped job left behind is not read."""
         state = self.state()
-        schema = StructType.fromDDL(_SCHEMA)
         if state and state.finished:
-            stored = self.spark.read.schema(schema).parquet(self.path)
-            rows = stored.where(at_cutoffs(state.finished)).select(*schema.names)
+            stored = self.spark.read.schema(f"{_SCHEMA}, written_in int").parquet(self.path)
+            rows = stored.where(state.is_current()).select(*StructType.fromDDL(_SCHEMA).names)
         else:
-            rows = small_table(self.spark, [], schema)
+            rows = small_table(self.spark, [], _SCHEMA)
         return rows if audited else rows.drop(*AUDIT_COLUMNS)
 
     def changes_since(self, attempt: int) -> DataFrame:
@@ -75,19 +91,19 @@ class PanelTable:
         change = F.when(F.col("inserted_in") > attempt, "inserted").when(F.col("updated_in") > attempt, "updated")
         return self.read(audited=True).withColumn("change", change.otherwise("unchanged")).drop(*AUDIT_COLUMNS)
 
-    def store(self, rows: DataFrame, cutoffs: Iterable[date], state: PanelState) -> PanelState:
+    def store(self, rows: DataFrame, cutoffs: Collection[date], state: PanelState) -> PanelState:
         """Make ``rows`` the content of the given cutoffs, next to those finished in ``state``.
 
         The cutoffs count as unfinished while they are written, so a stop at any point leaves them
-        to be built again. Finished cutoffs are swapped only once the new files are complete, so
-        ``rows`` may read them. Returns the state that includes the cutoffs.
+        to be built again. Old files are swapped out only once the new ones are complete, so
+        ``rows`` may read finished cutoffs. Returns the state that includes the cutoffs.
         """
-        others = state.finished.difference(cutoffs)
-        if state.finished:
-            self._record(replace(state, finished=others))
-        writer = rows.write.option("partitionOverwriteMode", "dynamic" if state.finished else "static")
-        writer.parquet(self.path, mode="overwrite", partitionBy="cutoff_date")
-        return self._record(replace(state, finished=others.union(cutoffs)))
+        others = state.keeping(state.finished.keys() - cutoffs)
+        if others != state:
+            self._record(others)
+        writer = rows.withColumn("written_in", F.lit(state.attempt)).write.partitionBy("cutoff_date").mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic" if state.finished else "static").parquet(self.path)
+        return self._record(replace(state, finished={**others.finished, **dict.fromkeys(cutoffs, state.attempt)}))
 
     def _records(self) -> list[str]:
         return files.names_in(self.spark, f"{self.path}/_state")

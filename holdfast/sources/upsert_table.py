@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,18 +36,18 @@ class UpsertTable:
         if (batch + 1) % self.snapshot_every == 0 and batch not in self._finished("snapshot"):
             self._write(self._newest(self.log(before=batch + 1)), f"snapshot-{batch}")
 
-    def has_batches(self, before: float = float("inf")) -> bool:
+    def has_batches(self, before: float = inf) -> bool:
         """Whether any earlier batch has been stored."""
         return bool(self._folders(before))
 
-    def log(self, before: float = float("inf")) -> DataFrame:
+    def log(self, before: float = inf) -> DataFrame:
         """The rows written since the last snapshot, replaced ones included, with their ``_batch``."""
         folders = self._folders(before)
         if not folders:
             raise FileNotFoundError(f"no batch has been stored in {self.path}")
         return self.spark.read.parquet(*folders)
 
-    def read(self, before: float = float("inf"), keys: DataFrame | None = None) -> DataFrame:
+    def read(self, before: float = inf, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those as of the batches ``before`` one; all of them, or only of some keys."""
         log = self.log(before)
         wanted = log if keys is None else log.join(keys, list(self.key), "left_semi")
@@ -60,9 +61,10 @@ class UpsertTable:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/{name}", mode="overwrite")
 
-    def _finished(self, kind: str, after: float = -float("inf"), before: float = float("inf")) -> list[int]:
+    def _finished(self, kind: str, after: float = -inf, before: float = inf) -> list[int]:
         numbers = sorted(map(int, files.names_in(self.spark, self.path, f"{kind}-")))
-        return [n for n in numbers if after < n < before and files.exists(self.spark, f"{self.path}/{kind}-{n}/_SUCCESS")]
+        started = (number for number in numbers if after < number < before)
+        return [number for number in started if files.exists(self.spark, f"{self.path}/{kind}-{number}/_SUCCESS")]
 
     def _folders(self, before: float) -> list[str]:
         snapshot = self._finished("snapshot", before=before)[-1:]

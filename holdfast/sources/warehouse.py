@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.runtime import scratch_path
-from holdfast.sources import files
 from holdfast.sources.fact_table import FactTable
 from holdfast.sources.model_registry import ModelRegistry
 from holdfast.sources.panel_table import PanelTable
@@ -56,11 +53,3 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """A table written by :meth:`replace`."""
         return self.spark.read.parquet(self.path(name))
-
-    def write_json(self, name: str, content: Any) -> None:
-        """Store a few parameters or figures as a JSON file."""
-        files.write_text(self.spark, self.path(name), json.dumps(content, default=str, indent=2))
-
-    def read_json(self, name: str) -> Any:
-        """A file written by :meth:`write_json`."""
-        return json.loads(files.read_text(self.spark, self.path(name)))

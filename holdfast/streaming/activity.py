@@ -58,7 +58,9 @@ def customer_state(lines: DataFrame, path: str) -> StreamJob:
 
 def observation_windows(lines: DataFrame, path: str, windows: Windows = Windows()) -> StreamJob:
     """Core features for every cutoff, future ones included, on a calendar counted from 1970-01-01."""
-    observed = F.window("invoice_date", f"{windows.observation_days} days", f"{windows.step_days} days", _start(windows))
+    # Windows start at the offset that makes their ends, the cutoffs, fall on whole steps.
+    offset = -windows.observation_days % windows.step_days
+    observed = F.window("invoice_date", *(f"{n} days" for n in (windows.observation_days, windows.step_days, offset)))
     age = F.datediff("cutoff_date", "day")
     recent = age <= _RECENT_DAYS
     features = (
@@ -77,11 +79,6 @@ def observation_windows(lines: DataFrame, path: str, windows: Windows = Windows(
     return upserting(features, path, PANEL_KEY)
 
 
-def _start(windows: Windows) -> str:
-    """The offset at which windows must start for their ends to fall on whole steps."""
-    return f"{-windows.observation_days % windows.step_days} days"
-
-
 def _distinct_per_batch(rows: DataFrame) -> DataFrame:
     """Drop repeats before the shuffle, which Spark's streaming deduplication does not do by itself."""
 

@@ -77,10 +77,10 @@ def target_response(lines: DataFrame, targets: DataFrame, path: str, windows: Wi
         table.upsert(targets.select(*listed).withColumns(silent), 0)
     targets = table.log(before=1).select(*listed)
     cutoff = targets.agg(F.max("cutoff_date")).first()[0] or date.min
-    judged = between(clean(lines), cutoff + timedelta(windows.gap_days), cutoff + timedelta(windows.horizon_days))
+    start, end = (cutoff + timedelta(days) for days in (windows.gap_days, windows.horizon_days))
     responses = (
         KeySet(targets.select("customer_id"))
-        .keep(judged, ["invoice_no", "invoice_date"])
+        .keep(between(clean(lines), start, end), ["invoice_no", "invoice_date"])
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("line_count"),

@@ -79,6 +79,10 @@ def shapley_values(model, row):
     subsets = [frozenset(subset) for size in range(n + 1) for subset in combinations(features, size)]
     worth = {subset: expected_margin(model, row, subset) for subset in subsets}
     return {
-        feature: sum((worth[s | {feature}] - worth[s]) / (n * math.comb(n - 1, len(s))) for s in subsets if feature not in s)
+        feature: sum(
+            (worth[others | {feature}] - worth[others]) / (n * math.comb(n - 1, len(others)))
+            for others in subsets
+            if feature not in others
+        )
         for feature in features
     }

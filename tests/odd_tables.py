@@ -80,7 +80,7 @@ def invoice_exports(rng):
     rows = [(name, day, text) for name, day in deliveries for text, _ in rng.choices(RECORDS, k=40) + RECORDS]
     rows.append(("gone.csv", 5, None))
     return [
-        {"record_id": i, "file_name": name, "delivered_at": START + timedelta(day, microseconds=day), "record_text": text}
+        dict(record_id=i, file_name=name, delivered_at=START + timedelta(day, microseconds=day), record_text=text)
         for i, (name, day, text) in enumerate(rng.sample(rows, len(rows)))
     ]
 
@@ -153,7 +153,9 @@ def tree_nodes(rng, depth, cover=1000, position=0):
 
 def saved_models(rng):
     def inputs(**fields):
-        return [{"feature": name, **{key: rng.uniform(*span) for key, span in fields.items()}} for name in MODEL_FEATURES]
+        return [
+            {"feature": name, **{key: rng.uniform(*span) for key, span in fields.items()}} for name in MODEL_FEATURES
+        ]
 
     linear = inputs(fill_value=(0, 5), center=(0, 5), spread=(1, 4), weight=(-1, 1))
     return [
@@ -179,16 +181,15 @@ def campaign_plans():
         ("5", "1", 5, 0.1, "1.01"),
     ]
     names = ("budget_eur", "cost_per_customer", "max_customers", "save_rate", "w_loss")
-    return [
-        {"plan_id": i, **{name: Decimal(value) if isinstance(value, str) else value for name, value in zip(names, plan)}}
-        for i, plan in enumerate(plans)
-    ]
+    typed = ([Decimal(value) if isinstance(value, str) else value for value in plan] for plan in plans)
+    return [{"plan_id": i, **dict(zip(names, plan))} for i, plan in enumerate(typed)]
 
 
 def window_settings():
-    lengths = [(180, 14, 90, 30), (7, 0, 1, 3), (10, 40, 5, 60), (900, 0, 1, 1), (30, 0, 30, 0), (None, 0, 1, 1), (5, -1, 5, 5)]
+    valid = [(180, 14, 90, 30), (7, 0, 1, 3), (10, 40, 5, 60), (900, 0, 1, 1)]
+    invalid = [(30, 0, 30, 0), (None, 0, 1, 1), (5, -1, 5, 5)]
     names = ("observation_days", "gap_days", "prediction_days", "step_days")
-    return [{"setting_id": i - 1, **dict(zip(names, setting))} for i, setting in enumerate(lengths)]
+    return [{"setting_id": i - 1, **dict(zip(names, setting))} for i, setting in enumerate(valid + invalid)]
 
 
 def all_rows(seed=7):
@@ -200,7 +201,8 @@ def all_rows(seed=7):
         "score_runs": score_runs(rng),
         "saved_models": saved_models(rng),
         "saved_trees": [
-            {"tree_id": i, "model_name": "churn" if i % 3 else "revenue", "nodes": tree_nodes(rng, 4)} for i in range(24)
+            {"tree_id": i, "model_name": "churn" if i % 3 else "revenue", "nodes": tree_nodes(rng, 4)}
+            for i in range(24)
         ],
         "campaign_plans": campaign_plans(),
         "window_settings": window_settings(),

@@ -61,13 +61,19 @@ def assert_matches_sql(frame, sql, data_dir):
 def lines_of(spark, rows, loaded_at="2012-01-01"):
     """Raw invoice lines from tuples of invoice, customer, time, quantity and price."""
     loaded = datetime.fromisoformat(loaded_at)
-    lines = [
-        (invoice, None, None, quantity, time and datetime.fromisoformat(time), Decimal(str(price)), customer, None, loaded)
-        for invoice, customer, time, quantity, price in rows
-    ]
+    lines = []
+    for invoice, customer, time, quantity, price in rows:
+        sold = time and datetime.fromisoformat(time)
+        lines.append((invoice, None, None, quantity, sold, Decimal(str(price)), customer, None, loaded))
     return small_table(spark, lines, SCHEMAS["invoice_lines"])
 
 
+def delivery(spark, name, day, texts):
+    """The records of a file that was delivered on that day of June 2022."""
+    rows = [(100 * day + i, name, datetime(2022, 6, day), text) for i, text in enumerate(texts)]
+    return small_table(spark, rows, SCHEMAS["invoice_exports"])
+
+
 def scores_of(spark, rows, cutoff=date(2024, 1, 1)):
     """One cutoff's scores from tuples of customer, churn_prob, spend_prob and revenue if they spend."""
     schema = "cutoff_date date, customer_id bigint, churn_prob double, spend_prob double, pred_revenue_if_spend double"

@@ -11,7 +11,14 @@ from holdfast.plans.reporting import export_targets, read_report, read_targets,
 from tests.support import assert_rows, rows_of, scores_of
 
 # Expected losses are 120, 100, 100, 110, 80 and 0. Customers 3 and 4 tie exactly at weight 0.7.
-SCORES = [(1, 0.75, 0.5, 320), (2, 0.5, 1, 200), (3, 0.25, 0.5, 800), (4, 1, 0.5, 220), (5, 0.125, 1, 640), (6, 0.5, 0, 100)]
+SCORES = [
+    (1, 0.75, 0.5, 320),
+    (2, 0.5, 1, 200),
+    (3, 0.25, 0.5, 800),
+    (4, 1, 0.5, 220),
+    (5, 0.125, 1, 640),
+    (6, 0.5, 0, 100),
+]
 
 TWO_CONTACTS = Campaign(budget_eur=25, cost_per_customer=10, max_customers=5)
 NOON = datetime(2024, 1, 2, 12)

@@ -45,7 +45,8 @@ def test_feature_quantiles(spark, data_dir):
 
 
 def test_percentile_ranks(spark, data_dir):
-    pairs = list(beside_exact(campaigns.approx_percentile_rank(spark, data_dir), campaigns_sql.PERCENTILE_RANK, data_dir))
+    estimates = campaigns.approx_percentile_rank(spark, data_dir)
+    pairs = list(beside_exact(estimates, campaigns_sql.PERCENTILE_RANK, data_dir))
     for found, exact in pairs:
         assert found[:3] == exact[:3]
         assert found[3:5] == pytest.approx(exact[3:], abs=0.0012 + 1 / len(pairs))
@@ -55,7 +56,8 @@ def test_percentile_ranks(spark, data_dir):
 
 
 def test_top_fraction(spark, data_dir):
-    sql = f"SELECT cutoff_date, list(expected_loss) FROM ({PREDICTION_STORE}) WHERE expected_loss IS NOT NULL GROUP BY ALL"
+    known = f"FROM ({PREDICTION_STORE}) WHERE expected_loss IS NOT NULL"
+    sql = f"SELECT cutoff_date, list(expected_loss) {known} GROUP BY ALL"
     for found, (cutoff, losses) in beside_exact(campaigns.approx_top_fraction(spark, data_dir), sql, data_dir):
         threshold = found[2]
         chosen = [loss for loss in losses if loss >= threshold]

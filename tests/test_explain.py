@@ -85,7 +85,7 @@ def test_the_riskiest_row_carries_its_own_key(spark, data_dir, explained, scores
 
 def test_reasons_are_the_greatest_positive_contributions(spark, data_dir, explained, scores):
     cutoff = explained.cutoff_date.max()
-    contributions = explained[explained.cutoff_date == cutoff].pivot(index="customer_id", columns="feature").contribution
+    contributions = explained.pivot(index=KEY, columns="feature", values="contribution").loc[cutoff]
     listed = sorted(scores.loc[cutoff].itertuples(), key=lambda row: (-round(row.expected_loss, 6), row.Index))[:500]
     expected = []
     for rank, row in enumerate(listed, 1):

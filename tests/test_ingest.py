@@ -10,14 +10,10 @@ from holdfast.plans.ingest import catch_up, ingest, merge_deliveries, source_sum
 from holdfast.queries.transactions_sql import MERGE_EXPORT_DELIVERIES
 from holdfast.runtime import small_table
 from holdfast.sources.external import conform, read_lines
-from holdfast.sources.tables import SCHEMAS, read_clean_lines, read_table
+from holdfast.sources.inbox import read_inbox, write_inbox
+from holdfast.sources.tables import read_clean_lines, read_table
 from tests.odd_tables import RECORDS
-from tests.support import assert_matches_sql, assert_rows, lines_of, rows_of, stored_files
-
-
-def delivery(spark, name, day, texts):
-    rows = [(100 * day + i, name, datetime(2022, 6, day), text) for i, text in enumerate(texts)]
-    return small_table(spark, rows, SCHEMAS["invoice_exports"])
+from tests.support import assert_matches_sql, assert_rows, delivery, lines_of, rows_of, stored_files
 
 
 def record_for(customer):
@@ -43,6 +39,14 @@ def test_fields_are_unquoted_but_never_trimmed(spark):
     )
 
 
+def test_archived_records_come_back_from_their_files_unchanged(spark, tmp_path):
+    texts = ["\ufeff1,first", '2,"two\r\nlines\n"', " 3 \\n", "", "", "4,\U0001f381"]
+    records = delivery(spark, "a b=%.csv", 1, texts).unionByName(delivery(spark, "", 2, ["5"]))
+    write_inbox(records, str(tmp_path / "inbox"))
+    columns = ("file_name", "delivered_at", "record_text")
+    assert_rows(read_inbox(spark, str(tmp_path / "inbox")).select(*columns), rows_of(records.select(*columns)))
+
+
 def test_ingest_reads_the_latest_delivery_quarantines_and_can_be_rerun(warehouse, tmp_path):
     texts = [text or "" for text, _ in RECORDS]
     for day, content in (("2022-06-01", record_for(1)), ("2022-06-08", "\r\n".join(texts))):
@@ -93,7 +97,8 @@ def test_merging_does_not_depend_on_the_batches(spark, warehouse, odd_dir):
 
 def test_foreign_spellings_and_float_ids_are_conformed(spark, tmp_path):
     path = tmp_path / "lines.csv"
-    path.write_text("InvoiceNo,Quantity,InvoiceDate,UnitPrice,CustomerID,Till\nC5,-2,2011-03-04 08:26:00,2.5,17.0,east\n")
+    header = "InvoiceNo,Quantity,InvoiceDate,UnitPrice,CustomerID,Till"
+    path.write_text(f"{header}\nC5,-2,2011-03-04 08:26:00,2.5,17.0,east\n")
     cleaned = clean(read_lines(spark, str(path), "csv"))
     assert_rows(
         cleaned.select("customer_id", "invoice_date", "return_revenue", "is_cancelled", "Till"),

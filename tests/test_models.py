@@ -60,7 +60,8 @@ def test_walk_forward_refits_on_complete_outcomes_only(spark, odd_dir):
         train, test = (rows.cutoff_date <= cutoff - timedelta(104)).to_numpy(), rows.cutoff_date == cutoff
         if train.any():
             scored = brute_force.logistic_optimum(rows, train, rows.churn_label)[1][test], rows.churn_label[test]
-            quality = (pytest.approx(f(*scored), abs=0.005) for f in (brute_force.roc_auc, brute_force.average_precision))
+            measures = brute_force.roc_auc(*scored), brute_force.average_precision(*scored)
+            quality = (pytest.approx(measure, abs=0.005) for measure in measures)
             expected.append((cutoff, train.sum(), test.sum(), scored[1].sum(), *quality))
     assert sorted(rows_of(training.walk_forward_validation(spark, odd_dir))) == expected
 
@@ -84,7 +85,8 @@ def test_a_split_learns_which_side_missing_values_belong_on(spark, odd_dir):
     cadence = F.col("avg_days_between_invoices")
     churn_label = (cadence.isNull() | (cadence > 4)).cast("int")
     rows = read_snapshots(spark, odd_dir).withColumn("avg_days_between_invoices", F.ceil(cadence))
-    fitted = fit_boosted_churn(training_rows(rows.withColumn("churn_label", churn_label)), Boosting(1, 1, feature_share=1))
+    one_split = Boosting(trees=1, depth=1, feature_share=1)
+    fitted = fit_boosted_churn(training_rows(rows.withColumn("churn_label", churn_label)), one_split)
     root = fitted.model.trees[0][0]
     assert (root.feature, root.threshold, root.missing_left) == ("avg_days_between_invoices", pytest.approx(4.5), False)
     assert fitted.importances == dict.fromkeys(MODEL_FEATURES, 0) | {"avg_days_between_invoices": 1}
@@ -113,7 +115,8 @@ def test_importances_cover_all_features_and_sum_to_one(spark, odd_dir):
 
 
 def test_folds_are_even_in_size_and_churn_rate(spark, odd_dir):
-    counts = with_folds(training_rows(read_snapshots(spark, odd_dir))).toPandas().groupby(["churn_label", "fold"]).size()
+    folded = with_folds(training_rows(read_snapshots(spark, odd_dir)))
+    counts = folded.toPandas().groupby(["churn_label", "fold"]).size()
     assert len(counts) == 6 and np.ptp(counts[0]) <= 1 and np.ptp(counts[1]) <= 1
     with pytest.raises(ValueError, match="each of 3 folds"):
         with_folds(training_rows(read_snapshots(spark, odd_dir).where("churn_label = 0")))
@@ -125,7 +128,8 @@ def test_recalibration_is_the_optimal_sigmoid(spark, data_dir):
     targets = np.where(past.churn_label == 1, (churned + 1) / (churned + 2), 1 / (others + 2))
     slope, offset = brute_force.newton_logistic(past[["churn_prob"]].to_numpy(), targets, penalty=0.0)
     found = evaluation.recalibrate_stored_scores(spark, data_dir).toPandas()
-    np.testing.assert_allclose(found.calibrated_prob, brute_force.sigmoid(slope * found.churn_prob + offset), rtol=1e-10)
+    expected = brute_force.sigmoid(slope * found.churn_prob + offset)
+    np.testing.assert_allclose(found.calibrated_prob, expected, rtol=1e-10)
 
 
 def test_equal_scores_cannot_be_recalibrated(spark):

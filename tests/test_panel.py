@@ -3,18 +3,25 @@ from itertools import pairwise
 from statistics import fmean
 
 import pytest
-from pyspark.sql import functions as F
 
 from holdfast import Settings, Windows
 from holdfast.columns import LABELS, PANEL_KEY
 from holdfast.operators.calendar import Calendar
 from holdfast.operators.panel import customer_features, customer_labels, labelled_panel
-from holdfast.operators.transactions import TradingSpan, clean, trading_span
-from holdfast.plans.panel import build_model_table, build_panel, build_summary, refresh_panel, resume_panel
+from holdfast.operators.transactions import TradingSpan, clean, dated, trading_span
+from holdfast.plans.ingest import merge_deliveries
+from holdfast.plans.panel import (
+    build_model_table,
+    build_panel,
+    build_summary,
+    refresh_from_facts,
+    refresh_panel,
+    resume_panel,
+)
 from holdfast.queries.panel_sql import ROLLING_DATASET
 from holdfast.sources.panel_table import PanelTable
 from holdfast.sources.tables import read_clean_lines
-from tests.support import assert_matches_sql, assert_rows, lines_of, rows_of, stored_files
+from tests.support import assert_matches_sql, assert_rows, delivery, lines_of, rows_of, stored_files
 
 JUNE, JULY = date(2011, 6, 30), date(2011, 7, 30)
 
@@ -71,7 +78,7 @@ def test_windows_include_their_start_and_exclude_their_end(lines, warehouse):
 def test_other_window_lengths_agree_with_a_direct_count(spark, odd_dir, windows):
     lines = read_clean_lines(spark, odd_dir)
     calendar = Calendar.rolling(trading_span(lines), windows)
-    history = rows_of(lines.dropna(subset="invoice_date").select("customer_id", "invoice_no", F.to_date("invoice_date")))
+    history = rows_of(dated(lines).select("customer_id", "invoice_no", "day"))
     expected = []
     for cutoff in calendar.cutoffs:
         for customer in {customer for customer, *_ in history}:
@@ -127,7 +134,7 @@ def test_a_restart_keeps_finished_cutoffs_and_redoes_half_written_ones(spark, wa
     lines, table = read_clean_lines(spark, odd_dir), warehouse.panel
     with pytest.raises(OSError):
         resume_panel(lines, FailingOnSecondWrite(spark, warehouse.root), Settings(), cutoffs_per_write=2)
-    finished = table.state().finished
+    finished = set(table.state().finished)
     assert len(finished) == 2
     assert {cutoff for (cutoff,) in rows_of(table.read().select("cutoff_date"))} == finished
     before = [stored_files(f"{table.path}/cutoff_date={cutoff}") for cutoff in finished]
@@ -169,3 +176,16 @@ def test_a_late_line_before_the_history_moves_the_calendar(spark, lines, warehou
     lines = lines.unionByName(clean(lines_of(spark, late, loaded_at="2012-02-01")))
     refresh_panel(lines, warehouse.panel, Windows())
     assert_rows(warehouse.panel.read(), rows_of(rolling_panel(lines)))
+
+
+def test_a_refresh_follows_re_sent_and_belatedly_merged_files(spark, warehouse):
+    windows = Windows(observation_days=30, gap_days=0, prediction_days=30)
+    ends = [("1", 1, "2011-01-01", 1, 5), ("2", 1, "2011-06-01", 1, 5)]
+    warehouse.facts.replace_with_history(clean(lines_of(spark, ends)))
+    # The second delivery of a.csv withdraws the only line that the March cutoff observes.
+    for name, day, month, customer in (("a.csv", 5, 2, 2), ("a.csv", 9, 1, 3), ("b.csv", 1, 4, 4)):
+        record = f"3,,,1,2011-0{month}-15 10:00:00,2,{customer},"
+        merge_deliveries(delivery(spark, name, day, [record]), warehouse.facts)
+        refresh_from_facts(warehouse, windows)
+    assert_rows(warehouse.panel.read().select("customer_id"), [(1,), (3,), (4,)])
+    assert_rows(warehouse.panel.read(), rows_of(rolling_panel(warehouse.facts.read(), windows)))
