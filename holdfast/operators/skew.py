@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +20,7 @@ class KeySet:
     """Distinct keys, stored and counted once, by which a large and possibly skewed table is filtered.
 
     Few keys are broadcast, so that the table is not shuffled at all. Many are joined under a salt
-    made of the table's ``spread_by`` columns, which splits a hot key.
+    made of the partition that a row was read in, which splits a hot key even if its rows are copies.
     """
 
     def __init__(self, keys: DataFrame, broadcast_rows: int = SMALL_TABLE_ROWS) -> None:
@@ -30,17 +28,17 @@ class KeySet:
         self.count = self.keys.count()
         self._is_small = self.count <= broadcast_rows
 
-    def keep(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    def keep(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
-        return self._join(rows, spread_by, "left_semi") if self.count else rows.where("false")
+        return self._join(rows, "left_semi") if self.count else rows.where("false")
 
-    def drop(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    def drop(self, rows: DataFrame) -> DataFrame:
         """The rows that have none of the keys."""
-        return self._join(rows, spread_by, "left_anti") if self.count else rows
+        return self._join(rows, "left_anti") if self.count else rows
 
-    def _join(self, rows: DataFrame, spread_by: Sequence[str], how: str) -> DataFrame:
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
         if self._is_small:
             return rows.join(F.broadcast(self.keys), self.keys.columns, how).select(*rows.columns)
-        salted_rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(_JOIN_SALTS)))
+        salted_rows = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(_JOIN_SALTS)))
         salted_keys = self.keys.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_JOIN_SALTS - 1))))
         return salted_rows.join(salted_keys, salted_keys.columns, how).select(*rows.columns)

@@ -19,7 +19,7 @@ def ingest(inbox: str, facts: FactTable) -> DataFrame:
     Malformed records go to the table's quarantine.
     """
     latest = KeySet(latest_deliveries(list_inbox(facts.spark, inbox)))
-    facts.replace_with_records(latest.keep(read_inbox(facts.spark, inbox), ["record_text"]), latest.keys)
+    facts.replace_with_records(latest.keep(read_inbox(facts.spark, inbox)), latest.keys)
     return facts.read()
 
 
@@ -35,7 +35,7 @@ def merge_deliveries(records: DataFrame, facts: FactTable) -> None:
         .select(*DELIVERY)
     )
     if newer.count:
-        facts.add_records(newer.keep(records, ["record_text"]), newer.keys)
+        facts.add_records(newer.keep(records), newer.keys)
 
 
 def catch_up(records: DataFrame, facts: FactTable, batches: int = 3) -> None:

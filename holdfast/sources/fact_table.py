@@ -27,9 +27,6 @@ _LINES = f"""{SCHEMAS["invoice_lines"]},
 _QUARANTINE = f"{SCHEMAS['invoice_exports']}, reason string"
 _DELIVERIES = "file_name string, delivered_at timestamp_ntz, loaded_at timestamp_ntz"
 
-# Columns that differ between the lines of one delivery.
-_SPREAD_BY = ("record_id", "invoice_no", "invoice_date")
-
 
 @dataclass(frozen=True)
 class FactTable:
@@ -57,12 +54,12 @@ class FactTable:
         lines = self._read(self.path, _LINES)
         if self.loads() == [_FIRST_LOAD]:
             return lines
-        return KeySet(self._replaced().drop("loaded_at")).drop(lines, _SPREAD_BY)
+        return KeySet(self._replaced().drop("loaded_at")).drop(lines)
 
     def withdrawn(self, since: datetime | None) -> DataFrame:
         """The replaced lines of the files that have had a delivery loaded after that time."""
         replaced = self._replaced().where(loaded_after(since)).drop("loaded_at")
-        return KeySet(replaced).keep(self._read(self.path, _LINES), _SPREAD_BY)
+        return KeySet(replaced).keep(self._read(self.path, _LINES))
 
     def deliveries(self) -> DataFrame:
         """Every loaded delivery, including those that kept no line."""
@@ -85,9 +82,9 @@ class FactTable:
 
     def add_records(self, records: DataFrame, deliveries: DataFrame, load: str | None = None) -> None:
         """Add records of the given deliveries as a further load, unless one of that name is finished."""
-        finished = self.loads()
-        if load not in finished:
-            self._finish(load or f"merge-{len(finished)}", self._tables_of(records, deliveries))
+        load = load or f"merge-{len(self.loads())}"
+        if not files.exists(self.spark, f"{self.path}/_finished/{load}"):
+            self._finish(load, self._tables_of(records, deliveries))
 
     def _replaced(self) -> DataFrame:
         """The deliveries that a later one replaces, with the time of their file's last load."""

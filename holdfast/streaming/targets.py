@@ -80,7 +80,7 @@ def target_response(lines: DataFrame, targets: DataFrame, path: str, windows: Wi
     start, end = (cutoff + timedelta(days) for days in (windows.gap_days, windows.horizon_days))
     responses = (
         KeySet(targets.select("customer_id"))
-        .keep(between(clean(lines), start, end), ["invoice_no", "invoice_date"])
+        .keep(between(clean(lines), start, end))
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("line_count"),

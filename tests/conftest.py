@@ -1,6 +1,7 @@
 """Fixtures: one Spark session, the sample tables, and small tables full of odd rows."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -47,6 +48,15 @@ def empty_dir(spark, tmp_path_factory):
     return odd_tables.write_tables(tmp_path_factory.mktemp("empty"), odd_tables.all_rows() | emptied)
 
 
+@pytest.fixture(scope="module")
+def started(request, spark, data_dir):
+    """A future for each ``query`` that the module's selected tests use. One alone leaves most cores idle."""
+    selected = (item.callspec.params["query"] for item in request.session.items if item.module is request.module)
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(query, spark, data_dir) for query in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

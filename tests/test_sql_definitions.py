@@ -92,8 +92,11 @@ DEFINITIONS = {
 }
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
-@pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)
-def test_query_matches_its_definition(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), DEFINITIONS[query], data_dir)
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.mark.parametrize("query", DEFINITIONS)
+def test_query_matches_its_definition(started, data_dir, query):
+    assert_matches_sql(started[query].result(), DEFINITIONS[query], data_dir)

@@ -1,3 +1,4 @@
+import os
 from dataclasses import replace
 from datetime import date
 
@@ -16,6 +17,7 @@ from holdfast.sources.upsert_table import UpsertTable
 from holdfast.streaming import activity, alerts, targets
 from holdfast.streaming.ingest import ingest_records
 from holdfast.streaming.running import replay, watch
+from tests.odd_tables import START, write_rows
 from tests.support import assert_matches_sql, assert_rows, lines_of, rows_of
 
 
@@ -88,6 +90,18 @@ def test_alerts_are_raised_by_the_clock_and_withdrawn_by_late_lines(spark, tmp_p
     assert after((1, "2021-02-15")) == []
 
 
+def test_a_file_with_an_old_modification_time_still_counts(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    line = {"customer_id": 1, "quantity": 1, "unit_price": 1, "invoice_date": START, "loaded_at": START}
+    for count, name in enumerate(("new.parquet", "old.parquet"), 1):
+        write_rows(inbox / name, "invoice_lines", [line])
+        if name == "old.parquet":
+            os.utime(inbox / name, (START.timestamp(), START.timestamp()))
+        days = activity.daily_revenue(watch(spark, str(inbox), "invoice_lines"), str(tmp_path / "days")).catch_up()
+        assert days.first().line_count == count
+
+
 def test_stream_scoring_names_absent_features(spark, odd_dir, tmp_path):
     read_snapshots(spark, odd_dir).drop("txn_count_30d").write.parquet(str(tmp_path / "customer_snapshots.parquet"))
     ModelRegistry(spark, str(tmp_path)).save(vars(ModelRegistry(spark, odd_dir).value_models()))
