@@ -53,12 +53,12 @@ class Commands:
     def run(self) -> DataFrame:
         """Do everything from invoice lines to target lists and report."""
         lines = self._lines() if self.args.lines else None
-        return end_to_end.run_all(lines, self.warehouse, self.settings, self.args.run_time)
+        return end_to_end.run_all(lines, self.warehouse, self.settings, self.args.run_time, self.args.all_models)
 
     def load(self) -> DataFrame:
         """Replace the fact table with the clean rows of a table of invoice lines."""
         self.warehouse.facts.replace_with_history(clean(self._lines()))
-        return ingest.source_summary(self.warehouse.facts)
+        return ingest.source_summary(self.warehouse.facts).orderBy("source")
 
     def ingest(self) -> DataFrame:
         """Replace the fact table with delivered CSV files, or merge them into it."""
@@ -66,7 +66,7 @@ class Commands:
             ingest.merge_deliveries(read_inbox(self.spark, self.args.inbox), self.warehouse.facts)
         else:
             ingest.ingest(self.args.inbox, self.warehouse.facts)
-        return ingest.source_summary(self.warehouse.facts)
+        return ingest.source_summary(self.warehouse.facts).orderBy("source")
 
     def build_panel(self) -> DataFrame:
         """Replace the labelled panel or, with rolling off, the single snapshot."""
@@ -75,12 +75,12 @@ class Commands:
     def resume_panel(self) -> DataFrame:
         """Build the cutoffs that the panel lacks, keeping those that are finished."""
         panel.resume_panel(self.warehouse.facts.read(), self.warehouse.panel, self.settings)
-        return panel.build_summary(self.warehouse.panel)
+        return panel.build_summary(self.warehouse.panel).orderBy("cutoff_date")
 
     def refresh_panel(self) -> DataFrame:
         """Update the panel with the lines loaded or replaced since it was written."""
         panel.refresh_from_facts(self.warehouse, self.settings.windows)
-        return panel.build_summary(self.warehouse.panel)
+        return panel.build_summary(self.warehouse.panel).orderBy("cutoff_date")
 
     def train_churn(self) -> DataFrame:
         """Fit, calibrate, evaluate, explain and save the churn models."""
@@ -173,6 +173,7 @@ def _parser() -> ArgumentParser:
         "lines": {"help": "file or folder of raw invoice lines"},
         "--lines": {"help": "raw invoice lines to start from (default: the stored fact table)"},
         "--format": {"choices": ("parquet", "csv", "orc", "json"), "default": "parquet"},
+        "--all-models": {"action": "store_true", "help": "run the full training jobs with all their reports"},
         "inbox": {"help": "folder of file_name=.../delivered_at=.../ deliveries"},
         "--merge": {"action": "store_true", "help": "add to the table instead of replacing it"},
         "--panel": {"help": "Parquet panel to use (default: the warehouse's)"},
@@ -187,7 +188,7 @@ def _parser() -> ArgumentParser:
         "data": {"help": "folder of input tables"},
     }
     commands = {
-        Commands.run: ("--lines", "--format", "--run-time"),
+        Commands.run: ("--lines", "--format", "--all-models", "--run-time"),
         Commands.load: ("lines", "--format"),
         Commands.ingest: ("inbox", "--merge"),
         Commands.build_panel: (),

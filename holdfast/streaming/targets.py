@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.columns import MODEL_SCORES, PANEL_KEY
+from holdfast.functions.dates import at_cutoffs
 from holdfast.functions.money import euros, net_cents
 from holdfast.functions.numbers import total
 from holdfast.functions.scores import expected_values
 from holdfast.models.scoring import ValueModels, customer_value
 from holdfast.operators.predictions import current_scores
 from holdfast.operators.skew import KeySet
+from holdfast.operators.split import cutoffs_of
 from holdfast.operators.targeting import select_targets
 from holdfast.operators.transactions import between, clean
 from holdfast.runtime import materialize
@@ -50,7 +52,7 @@ def target_lists(runs: DataFrame, campaign: Campaign, path: str) -> StreamJob:
     def store(arrivals: DataFrame, batch: int) -> None:
         candidates = arrivals.select(*columns)
         if table.has_batches(before=batch):
-            listed = table.read(before=batch, keys=arrivals.select("cutoff_date").distinct())
+            listed = table.read(before=batch).where(at_cutoffs(cutoffs_of(arrivals)))
             candidates = candidates.unionByName(listed.select(*columns))
         table.upsert(select_targets(current_scores(candidates), campaign, by=["cutoff_date"]), batch)
 

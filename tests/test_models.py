@@ -8,7 +8,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from holdfast import Boosting
+from holdfast import Boosting, Settings
 from holdfast.columns import MODEL_FEATURES
 from holdfast.models.boosting import fit_boosted_churn
 from holdfast.models.calibration import fit_sigmoid, recalibrate, with_folds
@@ -107,6 +107,13 @@ def test_every_row_is_scored_and_test_rows_do_not_affect_the_fit(spark, odd_dir,
     np.testing.assert_allclose(again[again.split == "train"].iloc[:, -1], found[found.split == "train"].iloc[:, -1])
 
 
+@pytest.mark.parametrize("query", [training.churn_boosted, training.churn_calibrated])
+def test_boosting_finds_the_planted_signal_among_odd_values(spark, odd_dir, query):
+    found = query(spark, odd_dir, Settings(churn_boosting=Boosting(trees=6, depth=2))).toPandas()
+    held_out = found[found.split == "test"]
+    assert brute_force.roc_auc(held_out.churn_prob, held_out.churn_label) > 0.65
+
+
 def test_importances_cover_all_features_and_sum_to_one(spark, odd_dir):
     found = training.feature_importance(spark, odd_dir, FEW_TREES).toPandas().sort_values("position")
     assert sorted(found.feature) == sorted(MODEL_FEATURES)

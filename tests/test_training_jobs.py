@@ -6,16 +6,17 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from holdfast import Settings
+from holdfast import Boosting, Settings
 from holdfast.columns import MODEL_FEATURES
+from holdfast.models.boosting import fit_boosted_churn
 from holdfast.models.scoring import predicted_revenue, probability
 from holdfast.models.validation import Grid
 from holdfast.operators.split import newest_cutoff
 from holdfast.operators.targeting import target_lists
 from holdfast.plans.end_to_end import run_all
 from holdfast.plans.scoring import rescore, score_churn
-from holdfast.plans.training import train_churn, train_revenue, tune_churn
-from holdfast.queries.training import retention_end_to_end
+from holdfast.plans.training import prepare, train_churn, train_revenue, tune_churn
+from holdfast.queries.training import retention_end_to_end, train_churn_models, train_revenue_models
 from holdfast.sources.model_registry import ModelRegistry
 from holdfast.sources.tables import read_snapshots, read_table
 from tests import brute_force
@@ -94,13 +95,31 @@ def test_the_full_run_can_be_repeated(spark, warehouse, odd_dir):
     assert sorted(path.name.rsplit("_", 3)[0] for path in outputs) == ["run_report", "top_blended", "top_loss"]
 
 
-def test_tuning_saves_the_shape_with_the_least_loss(spark, warehouse, odd_dir):
-    grid = Grid(depths=(1, 3), learning_rates=(0.2,), trees=(2, 5), folds=2)
-    trials = tune_churn(read_snapshots(spark, odd_dir), warehouse, Settings(), grid).toPandas().sort_values("position")
-    assert len(trials) == 4 and set(trials.folds) == {2} and trials.log_loss.is_monotonic_increasing
-    (model,) = warehouse.models.load("churn_tuned")
-    assert len(model.trees) == trials.trees.iloc[0]
-    assert max(map(len, model.trees)) < 2 ** (trials.depth.iloc[0] + 1)
+def test_both_training_jobs_cope_with_odd_rows(spark, odd_dir):
+    rows = read_snapshots(spark, odd_dir).toPandas()
+    test, spent = ~brute_force.is_train(rows), rows.revenue_pred_window > 0
+    churn, spend = (brute_force.logistic_optimum(rows, ~test, labels)[1] for labels in (rows.churn_label, spent))
+    report = {row.model: row for row in train_churn_models(spark, odd_dir, FEW_TREES).collect()}
+    assert report["logistic"][4:] == quality(churn[test], rows.churn_label[test])
+    assert {row.feature_count for row in report.values()} == {9}
+    (revenue,) = train_revenue_models(spark, odd_dir, FEW_TREES).collect()
+    assert revenue[5:7] == quality(spend[test], spent[test])
+    assert "net_revenue_30d" not in revenue.feature_names
+
+
+def test_tuning_tests_on_later_cutoffs_and_saves_the_shape_with_the_least_loss(spark, warehouse, odd_dir):
+    panel = read_snapshots(spark, odd_dir)
+    grid = Grid(depths=(1, 3), learning_rates=(0.2,), trees=(2, 5), folds=1)
+    trials = sorted(tune_churn(panel, warehouse, Settings(), grid).collect(), key=lambda trial: trial.log_loss)
+    assert [trial.position for trial in trials] == [1, 2, 3, 4]
+
+    split, train = prepare(panel, Settings())
+    best = Boosting(trials[0].trees, trials[0].depth, trials[0].learning_rate)
+    assert warehouse.models.load("churn_tuned") == [fit_boosted_churn(train, best).model]
+    model = fit_boosted_churn(train.where(f"cutoff_date + 104 <= '{split.train[-1]}'"), best).model
+    tested = newest_cutoff(train).withColumn("p", probability(model)).toPandas()
+    assert trials[0].log_loss == pytest.approx(-np.log(np.where(tested.churn_label, tested.p, 1 - tested.p)).mean())
+    assert trials[0].roc_auc == pytest.approx(brute_force.roc_auc(tested.p, tested.churn_label))
 
 
 @pytest.mark.parametrize("job", [train_churn, train_revenue, tune_churn])
