@@ -44,11 +44,6 @@ def total(values: Column | str) -> Column:
     return F.coalesce(F.sum(values), F.lit(0))
 
 
-def doubles_sql(values: Iterable[float]) -> str:
-    """SQL for a non-empty array of doubles, which enters the plan as one literal however long it is."""
-    return f"CAST(split('{','.join(repr(float(value)) for value in values)}', ',') AS ARRAY<DOUBLE>)"
-
-
 def doubles(values: Iterable[float]) -> Column:
-    """:func:`doubles_sql` as a column."""
-    return F.expr(doubles_sql(values))
+    """A constant, non-empty array of doubles. It enters the plan as one literal however long it is."""
+    return F.split(F.lit(",".join(repr(float(value)) for value in values)), ",").cast("array<double>")

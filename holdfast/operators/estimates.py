@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import doubles
-from holdfast.operators.quantiles import ACCURACY, cell_edges, landmarks, with_cell
+from holdfast.operators.sketches import ACCURACY, cell_edges, landmarks, with_cell
 from holdfast.operators.targeting import RANKED_VALUES, blended_score
 from holdfast.settings import Campaign
 

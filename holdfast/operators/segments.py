@@ -11,6 +11,13 @@ from holdfast.runtime import materialize
 
 GRADES = 5
 
+# What each grade ranks, such that more is better.
+_MEASURES = {
+    "r_score": "-double(recency_days_obs)",
+    "f_score": "double(invoice_count_obs)",
+    "m_score": "coalesce(net_revenue_obs, 0)",
+}
+
 
 def rfm_grades(features: DataFrame) -> DataFrame:
     """Grade customers from 1 to 5 (best) by the fifth that their tie-averaged rank falls in.
@@ -18,20 +25,30 @@ def rfm_grades(features: DataFrame) -> DataFrame:
     Grades rise with the value, so four exact thresholds per measure replace a ranking of everyone.
     """
     customers = materialize(features.select("customer_id", "recency_days_obs", "invoice_count_obs", "net_revenue_obs"))
-    measures = {
-        "r_score": -F.col("recency_days_obs").cast("double"),
-        "f_score": F.col("invoice_count_obs").cast("double"),
-        "m_score": F.coalesce("net_revenue_obs", F.lit(0.0)),
-    }
-    values = customers.withColumns(measures)
-    # Above the first value past each fifth everyone moves up a grade, and below it nobody does.
-    pivots = order_statistics(values.select(*measures), lambda n: [k * n // GRADES + 1 for k in range(1, GRADES)])
-    steps = [(name, k, double_sql(pivot)) for name in measures for k, pivot in enumerate(pivots[name], 1)]
-    # Those who share that value move up if their mean rank lies past the fifth.
-    twice_ranks = (f"count_if({name} < {pivot}) + count_if({name} <= {pivot}) + 1" for name, _, pivot in steps)
-    count, *twice_ranks = values.selectExpr("count(*)", *twice_ranks).first()
-    grades = dict.fromkeys(measures, "1")
-    for (name, k, pivot), twice_rank in zip(steps, twice_ranks):
-        comparison = ">=" if GRADES * twice_rank > 2 * k * count else ">"
-        grades[name] += f" + int({name} {comparison} {pivot})"
-    return values.select(*customers.columns, *named(grades)).withColumn("segment", F.concat_ws("", *measures))
+    grades = dict.fromkeys(_MEASURES, "1")
+    for name, hurdle in _hurdles(customers):
+        grades[name] += f" + int({hurdle})"
+    return customers.select("*", *named(grades)).withColumn("segment", F.concat_ws("", *_MEASURES))
+
+
+def _hurdles(customers: DataFrame) -> list[tuple[str, str]]:
+    """For each measure and each boundary between fifths, SQL for whether a customer's rank lies past it.
+
+    That holds for everyone above the first value past the boundary, and for nobody below it. Those
+    who share that very value follow their mean rank.
+    """
+    boundaries = range(1, GRADES)
+    pivots = order_statistics(customers.select(*named(_MEASURES)), [f"{k} * n div {GRADES} + 1" for k in boundaries])
+    steps = [(name, k, double_sql(pivot)) for name in _MEASURES for k, pivot in zip(boundaries, pivots[name])]
+    if not steps:
+        return []
+
+    def tie_passes(name: str, k: int, pivot: str) -> str:
+        twice_rank = f"count_if({_MEASURES[name]} < {pivot}) + count_if({_MEASURES[name]} <= {pivot}) + 1"
+        return f"{GRADES} * ({twice_rank}) > 2 * {k} * count(*)"
+
+    passing = customers.selectExpr(*(tie_passes(*step) for step in steps)).first()
+    return [
+        (name, f"{_MEASURES[name]} {'>=' if passes else '>'} {pivot}")
+        for (name, _, pivot), passes in zip(steps, passing)
+    ]

@@ -26,7 +26,7 @@ class KeySet:
     def __init__(self, keys: DataFrame, broadcast_rows: int = SMALL_TABLE_ROWS) -> None:
         self.keys = materialize(keys)
         self.count = self.keys.count()
-        self._is_small = self.count <= broadcast_rows
+        self.is_small = self.count <= broadcast_rows
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
@@ -37,7 +37,7 @@ class KeySet:
         return self._join(rows, "left_anti") if self.count else rows
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        if self._is_small:
+        if self.is_small:
             return rows.join(F.broadcast(self.keys), self.keys.columns, how).select(*rows.columns)
         salted_rows = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(_JOIN_SALTS)))
         salted_keys = self.keys.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_JOIN_SALTS - 1))))

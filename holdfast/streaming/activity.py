@@ -30,7 +30,7 @@ def daily_revenue(lines: DataFrame, path: str) -> StreamJob:
             *revenue_totals(),
         )
     )
-    return upserting(days, path, ["invoice_day"])
+    return upserting(days, path, ["invoice_day"], few_keys=True)
 
 
 def customer_state(lines: DataFrame, path: str) -> StreamJob:

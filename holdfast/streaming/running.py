@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,8 +15,8 @@ from holdfast.runtime import scratch_path
 from holdfast.sources.tables import SCHEMAS, read_table, table_path
 from holdfast.sources.upsert_table import UpsertTable
 
-# State grows with the customers, so it is kept off the heap and checkpointed as changes.
-_STATE_ON_DISK = {
+# State that grows with the customers is kept off the heap and checkpointed as changes.
+_LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -23,6 +24,13 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Every partition of the state writes files in every batch, so a state with few keys gets few partitions.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
+_FILES_PER_REPLAYED_BATCH = 4
+
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -37,12 +45,15 @@ class StreamJob:
     store: Callable[[DataFrame, int], None]
     read: Callable[[], DataFrame]
     checkpoint: str
+    few_keys: bool = False
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as '5 minutes' or, without one, until caught up."""
+        spark = self.updates.sparkSession
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.updates.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint)
-        with _defaults(self.updates.sparkSession, _STATE_ON_DISK):
+        large_state = {key: spark.conf.get(key, default) for key, default in _LARGE_STATE.items()}
+        with _starting, _configured(spark, _SMALL_STATE if self.few_keys else large_state):
             return writer.foreachBatch(self.store).trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
@@ -55,23 +66,10 @@ class StreamJob:
         return self.read()
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open, for as long as it takes a query to copy them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
-def upserting(updates: DataFrame, path: str, key: Sequence[str]) -> StreamJob:
+def upserting(updates: DataFrame, path: str, key: Sequence[str], few_keys: bool = False) -> StreamJob:
     """The job that keeps the table at ``path`` equal to a streaming aggregation with that key."""
     table = UpsertTable(updates.sparkSession, f"{path}/rows", key)
-    return StreamJob(updates, table.upsert, table.read, f"{path}/checkpoint")
+    return StreamJob(updates, table.upsert, table.read, f"{path}/checkpoint", few_keys)
 
 
 def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -82,13 +80,30 @@ def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """A stored input table as a stream of several batches, to fill a streaming table from history.
+    """A stored input table as a stream of about that many batches, to fill a streaming table from history.
 
-    The table's own files are streamed in place. Only one with too few of them is split up first.
+    The table's own files are streamed in place. Only a table with too few of them is split up first.
     """
     rows = read_table(spark, data_dir, table)
-    if len(rows.inputFiles()) < batches:
+    if len(rows.inputFiles()) < 2 * batches:
         data_dir = scratch_path(spark, "replay")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(table_path(data_dir, table))
+        rows_per_file = math.ceil(rows.count() / (batches * _FILES_PER_REPLAYED_BATCH))
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(table_path(data_dir, table))
         rows = read_table(spark, data_dir, table)
-    return watch(spark, table_path(data_dir, table), table, max(1, round(len(rows.inputFiles()) / batches)))
+    return watch(spark, table_path(data_dir, table), table, math.ceil(len(rows.inputFiles()) / batches))
+
+
+@contextmanager
+def _configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for as long as it takes a starting query to copy them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.columns import MODEL_SCORES, PANEL_KEY
-from holdfast.functions.dates import at_cutoffs
-from holdfast.functions.money import euros, net_cents
-from holdfast.functions.numbers import total
+from holdfast.functions.dates import at_cutoffs, time_sql
+from holdfast.functions.money import NET_CENTS
+from holdfast.functions.numbers import named
 from holdfast.functions.scores import expected_values
 from holdfast.models.scoring import ValueModels, customer_value
 from holdfast.operators.predictions import current_scores
@@ -23,6 +23,17 @@ from holdfast.settings import Campaign, Windows
 from holdfast.sources.upsert_table import UpsertTable
 from holdfast.streaming.running import StreamJob, upserting
 
+_LISTED = ("customer_id", "cutoff_date", "target_rank", "expected_loss")
+
+# A target's response as aggregates of their lines, and before they have any.
+_RESPONSE = {
+    "line_count": "count(*)",
+    "first_response": "min(invoice_date)",
+    "net_revenue": f"coalesce(sum({NET_CENTS}), 0) / 100",
+    "retained": "count(invoice_no) > 0",
+}
+_SILENT = {"line_count": "0L", "first_response": time_sql(None), "net_revenue": "0D", "retained": "false"}
+
 
 def newest_scores(snapshots: DataFrame, models: ValueModels, path: str) -> StreamJob:
     """Each customer's scores at their newest cutoff. An older cutoff that arrives later is only counted."""
@@ -68,31 +79,19 @@ def target_response(lines: DataFrame, targets: DataFrame, path: str, windows: Wi
     The list is stored at the first start, with everyone silent, and later starts keep following it.
     """
     table = UpsertTable(lines.sparkSession, f"{path}/rows", ["customer_id"])
-    listed = ("customer_id", "cutoff_date", "target_rank", "expected_loss")
     if not table.has_batches():
-        silent = {
-            "line_count": F.lit(0).cast("long"),
-            "first_response": F.lit(None).cast("timestamp_ntz"),
-            "net_revenue": F.lit(0.0),
-            "retained": F.lit(False),
-        }
-        table.upsert(targets.select(*listed).withColumns(silent), 0)
-    targets = table.log(before=1).select(*listed)
-    cutoff = targets.agg(F.max("cutoff_date")).first()[0] or date.min
+        table.upsert(targets.select(*_LISTED, *named(_SILENT)), 0)
+    targets = table.log(before=1).select(*_LISTED)
+    listed = KeySet(targets.select("customer_id"))
+    (cutoff,) = cutoffs_of(targets) or [date.min]
     start, end = (cutoff + timedelta(days) for days in (windows.gap_days, windows.horizon_days))
-    responses = (
-        KeySet(targets.select("customer_id"))
-        .keep(between(clean(lines), start, end))
-        .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.min("invoice_date").alias("first_response"),
-            euros(total(net_cents())).alias("net_revenue"),
-            (F.count("invoice_no") > 0).alias("retained"),
-        )
-    )
+    responses = listed.keep(between(clean(lines), start, end)).groupBy("customer_id").agg(*named(_RESPONSE))
 
     def store(changed: DataFrame, batch: int) -> None:
+        # State is committed only once the batch has been read in full, which a join does not promise.
         table.upsert(targets.join(materialize(changed), "customer_id"), batch + 1)
 
-    return StreamJob(responses, store, lambda: table.read().drop("cutoff_date"), f"{path}/checkpoint")
+    def read() -> DataFrame:
+        return table.read().drop("cutoff_date")
+
+    return StreamJob(responses, store, read, f"{path}/checkpoint", few_keys=listed.is_small)

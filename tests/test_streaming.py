@@ -102,6 +102,14 @@ def test_a_file_with_an_old_modification_time_still_counts(spark, tmp_path):
         assert days.first().line_count == count
 
 
+def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(spark, odd_dir, tmp_path):
+    before = spark.conf.getAll
+    for job in (activity.daily_revenue, activity.observation_windows):
+        job(replay(spark, odd_dir, "invoice_lines"), str(tmp_path / job.__name__)).catch_up()
+        assert len(list((tmp_path / job.__name__ / "rows").iterdir())) == 3
+    assert spark.conf.getAll == before
+
+
 def test_stream_scoring_names_absent_features(spark, odd_dir, tmp_path):
     read_snapshots(spark, odd_dir).drop("txn_count_30d").write.parquet(str(tmp_path / "customer_snapshots.parquet"))
     ModelRegistry(spark, str(tmp_path)).save(vars(ModelRegistry(spark, odd_dir).value_models()))
