@@ -9,6 +9,7 @@ from holdfast.columns import TRAILING_DAYS
 from holdfast.functions.money import euros, net_cents
 from holdfast.functions.numbers import total
 from holdfast.operators.ledger import customer_days, invoice_days
+from holdfast.operators.ranking import with_position
 from holdfast.operators.transactions import dated
 
 
@@ -48,44 +49,49 @@ def trailing_activity(lines: DataFrame) -> DataFrame:
     )
 
 
-def purchase_cadence(lines: DataFrame) -> DataFrame:
+def purchase_cadence(lines: DataFrame, block_rows: int = 100_000) -> DataFrame:
     """Each customer's invoices in order, with the days since the previous one and the mean gap so far.
 
-    Invoices are numbered within their day and offset by the count of the customer's earlier days,
-    so a large account is spread over as many tasks as it has days.
+    All invoices are put in one order and cut into blocks, and no window reaches beyond a block. A
+    customer who began in an earlier block is handed what they need from there.
     """
     invoices = (
         dated(lines)
         .groupBy("customer_id", "invoice_no")
         .agg(F.min("day").alias("invoice_day"), F.count("*").alias("line_count"))
     )
-    earlier_days = Window.partitionBy("customer_id").orderBy("invoice_day")
-    days = (
-        invoices.groupBy("customer_id", "invoice_day")
-        # Counting this column keeps both uses of `invoices` alike, so they share one scan and shuffle.
-        .agg(F.count_if(F.col("line_count") > 0).alias("invoices"))
-        .select(
-            "customer_id",
-            "invoice_day",
-            (F.sum("invoices").over(earlier_days) - F.col("invoices")).alias("earlier_invoices"),
-            F.lag("invoice_day").over(earlier_days).alias("previous_day"),
-            F.min("invoice_day").over(earlier_days).alias("first_day"),
-        )
+    order = [F.asc("customer_id"), F.asc("invoice_day"), F.asc_nulls_first("invoice_no")]
+    placed = with_position(invoices, order).withColumn("block", F.expr(f"position div {block_rows}"))
+    in_block = Window.partitionBy("customer_id", "block").orderBy("position")
+    earlier_invoices = F.col("position") - F.coalesce("first_position", F.first("position").over(in_block))
+    first_day = F.coalesce("first_day", F.first("invoice_day").over(in_block))
+    previous_day = F.coalesce(F.lag("invoice_day").over(in_block), "previous_day")
+    return placed.join(_handovers(placed), ["customer_id", "block"], "left").select(
+        "customer_id",
+        (earlier_invoices + 1).alias("invoice_seq"),
+        "invoice_no",
+        "invoice_day",
+        "line_count",
+        F.datediff("invoice_day", previous_day).cast("long").alias("days_since_previous"),
+        F.try_divide(F.datediff("invoice_day", first_day), earlier_invoices).alias("avg_days_between_invoices"),
     )
-    same_day = Window.partitionBy("customer_id", "invoice_day").orderBy(F.asc_nulls_first("invoice_no"))
-    sequence = F.col("earlier_invoices") + F.col("nth_of_day")
-    gap = F.when(F.col("nth_of_day") > 1, 0).otherwise(F.datediff("invoice_day", "previous_day"))
+
+
+def _handovers(placed: DataFrame) -> DataFrame:
+    """For each block, the customer that the block before ends with: where they began, and their last day so far."""
+    so_far = Window.partitionBy("customer_id").orderBy("block")
+    # The greatest of these is the last customer's first invoice in the block.
+    opening = F.max(F.struct("customer_id", (-F.col("position")).alias("negated_position"), "invoice_day"))
     return (
-        invoices.withColumn("nth_of_day", F.row_number().over(same_day))
-        .join(days, ["customer_id", "invoice_day"])
+        placed.groupBy("block")
+        .agg(opening.alias("opening"), F.max_by("invoice_day", "position").alias("previous_day"))
+        .select("block", "previous_day", "opening.*")
         .select(
             "customer_id",
-            sequence.alias("invoice_seq"),
-            "invoice_no",
-            "invoice_day",
-            "line_count",
-            gap.cast("long").alias("days_since_previous"),
-            F.try_divide(F.datediff("invoice_day", "first_day"), sequence - 1).alias("avg_days_between_invoices"),
+            (F.col("block") + 1).alias("block"),
+            (-F.first("negated_position").over(so_far)).alias("first_position"),
+            F.first("invoice_day").over(so_far).alias("first_day"),
+            "previous_day",
         )
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from holdfast.sources import files
 
 BATCH = "_batch"
-PRESENT = "_present"
+_PRESENT = "_present"
 
 
 @dataclass(frozen=True)
@@ -29,9 +29,12 @@ class UpsertTable:
     key: Sequence[str]
     snapshot_every: int = 30
 
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Replace all rows of the keys in ``rows``. A row with ``_present`` false only clears its key."""
-        marked = rows if PRESENT in rows.columns else rows.withColumn(PRESENT, F.lit(True))
+    def upsert(self, rows: DataFrame, batch: int, clear: DataFrame | None = None) -> None:
+        """Replace all rows of the keys in ``rows``, and remove those of any other keys in ``clear``."""
+        marked = rows.withColumn(_PRESENT, F.lit(True))
+        if clear is not None:
+            removals = clear.select(*self.key).withColumn(_PRESENT, F.lit(False))
+            marked = marked.unionByName(removals, allowMissingColumns=True)
         self._write(marked.withColumn(BATCH, F.lit(batch).cast("long")), f"changes-{batch}")
         if (batch + 1) % self.snapshot_every == 0 and batch not in self._finished("snapshot"):
             self._write(self._newest(self.log(before=batch + 1)), f"snapshot-{batch}")
@@ -51,11 +54,11 @@ class UpsertTable:
         """The current rows, or those as of the batches ``before`` one; all of them, or only of some keys."""
         log = self.log(before)
         wanted = log if keys is None else log.join(keys, list(self.key), "left_semi")
-        return self._newest(wanted).select(*(name for name in log.columns if name not in (BATCH, PRESENT)))
+        return self._newest(wanted).select(*(name for name in log.columns if name not in (BATCH, _PRESENT)))
 
     def _newest(self, log: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc(BATCH)))
-        return log.withColumn("_age", age).where((F.col("_age") == 1) & F.col(PRESENT)).drop("_age")
+        return log.withColumn("_age", age).where((F.col("_age") == 1) & F.col(_PRESENT)).drop("_age")
 
     def _write(self, rows: DataFrame, name: str) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

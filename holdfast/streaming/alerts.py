@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.transactions import clean, dated
-from holdfast.sources.upsert_table import BATCH, PRESENT, UpsertTable
+from holdfast.sources.upsert_table import BATCH, UpsertTable
 from holdfast.streaming.running import StreamJob
 
 
@@ -27,8 +27,8 @@ def lapse_alerts(lines: DataFrame, path: str, silent_days: int = 90) -> StreamJo
         day = F.col("last_active_day")
         previous_clock, clock = log.agg(F.max(F.when(F.col(BATCH) < batch, day)), F.max(day)).first()
         is_due, was_due = (F.coalesce(F.col("alert_date") <= now, F.lit(False)) for now in (clock, previous_clock))
-        affected = log.where((F.col(BATCH) == batch) | (is_due & ~was_due))
-        alerts.upsert(silences.read(keys=affected.select("customer_id")).withColumn(PRESENT, is_due), batch)
+        affected = log.where((F.col(BATCH) == batch) | (is_due & ~was_due)).select("customer_id").distinct()
+        alerts.upsert(silences.read(keys=affected).where(is_due), batch, clear=affected)
 
     # A set of days is bounded by the calendar, however many lines the customer has.
     active_days = dated(clean(lines)).groupBy("customer_id").agg(F.sort_array(F.collect_set("day")).alias("days"))

@@ -57,15 +57,16 @@ def target_lists(runs: DataFrame, campaign: Campaign, path: str) -> StreamJob:
     The stored lists are all the state there is: a customer who is not on their run's list now
     cannot get onto it when more rows of that run arrive.
     """
-    table = UpsertTable(runs.sparkSession, f"{path}/rows", ["cutoff_date"])
+    table = UpsertTable(runs.sparkSession, f"{path}/rows", ["cutoff_date", "target_rank"])
     columns = (*PANEL_KEY, "run_id", *MODEL_SCORES)
 
     def store(arrivals: DataFrame, batch: int) -> None:
-        candidates = arrivals.select(*columns)
+        candidates, listed = arrivals.select(*columns), None
         if table.has_batches(before=batch):
             listed = table.read(before=batch).where(at_cutoffs(cutoffs_of(arrivals)))
             candidates = candidates.unionByName(listed.select(*columns))
-        table.upsert(select_targets(current_scores(candidates), campaign, by=["cutoff_date"]), batch)
+        # A newer run's list may be shorter, so the old places are cleared.
+        table.upsert(select_targets(current_scores(candidates), campaign, by=["cutoff_date"]), batch, clear=listed)
 
     def read() -> DataFrame:
         return table.read().select("cutoff_date", "target_rank", "customer_id", "run_id", "expected_loss")

@@ -90,6 +90,18 @@ def test_alerts_are_raised_by_the_clock_and_withdrawn_by_late_lines(spark, tmp_p
     assert after((1, "2021-02-15")) == []
 
 
+def test_the_first_row_of_a_newer_run_discards_the_longer_old_list(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    scored = {"cutoff_date": START.date(), "churn_prob": 0.5, "spend_prob": 0.5, "pred_revenue_if_spend": 8.0}
+    for run, customers in ((1, [1, 2, 3]), (3, [7]), (2, [4, 5])):
+        rows = [scored | {"run_id": run, "customer_id": customer} for customer in customers]
+        write_rows(inbox / f"{run}.parquet", "score_runs", rows)
+        job = targets.target_lists(watch(spark, str(inbox), "score_runs"), Campaign(), str(tmp_path / "lists"))
+        stored = job.catch_up()
+    assert_rows(stored, [(START.date(), 1, 7, 3, 2.0)])
+
+
 def test_a_file_with_an_old_modification_time_still_counts(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -119,9 +131,10 @@ def test_stream_scoring_names_absent_features(spark, odd_dir, tmp_path):
 
 def test_upserts_replace_whole_keys_across_snapshots(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["key"], snapshot_every=2)
-    batches = [[(1, "a", True), (1, "b", True), (2, "c", True), (3, "d", True)], [(2, None, False)], [(1, "e", True)]]
+    batches = [[(1, "a"), (1, "b"), (2, "c"), (3, "x")], [(3, "d")], [(1, "e")]]
     for number in (0, 1, 1, 2):
-        table.upsert(small_table(spark, batches[number], "key int, value string, _present boolean"), number)
+        clear = small_table(spark, [(2,), (3,)], "key int") if number == 1 else None
+        table.upsert(small_table(spark, batches[number], "key int, value string"), number, clear)
     assert_rows(table.read(before=2), [(1, "a"), (1, "b"), (3, "d")])
     assert_rows(table.read(), [(1, "e"), (3, "d")])
     assert {path.split("/")[-2] for path in table.log().inputFiles()} == {"snapshot-1", "changes-2"}
