@@ -59,8 +59,9 @@ FROM ({SPLIT_SNAPSHOTS})
 
 FEATURE_MATRIX = f"""
 WITH cells AS ({FEATURE_VALUES})
-SELECT cutoff_date, customer_id, split, list(value ORDER BY feature_order) AS features
-FROM cells WHERE feature IN (SELECT feature FROM cells WHERE split = 'train' AND value IS NOT NULL) GROUP BY ALL
+SELECT cutoff_date, customer_id, split, coalesce(list(value ORDER BY feature_order) FILTER (usable), []) AS features
+FROM (SELECT *, bool_or(split = 'train' AND value IS NOT NULL) OVER (PARTITION BY feature) AS usable FROM cells)
+GROUP BY ALL
 """
 
 _FILLED = f"""
@@ -125,7 +126,8 @@ shares AS (
            (hits + 0.5) / (n + 0.5 * bins) AS share
     FROM periods
 )
-SELECT q.period AS cutoff_date, feature, q.bins::INT AS bins, sum((q.share - p.share) * ln(q.share / p.share)) AS psi,
-       max(q.hits / q.n) FILTER (slot = 0) AS missing_share
-FROM shares q JOIN shares p USING (feature, slot) WHERE q.period IS NOT NULL AND p.period IS NULL GROUP BY ALL
+SELECT period AS cutoff_date, feature, bins::INT AS bins, sum((share - p) * ln(share / p)) AS psi,
+       max(hits / n) FILTER (slot = 0) AS missing_share
+FROM (SELECT *, coalesce(max(share) FILTER (period IS NULL) OVER (PARTITION BY feature, slot), 1 / bins) p FROM shares)
+WHERE period IS NOT NULL GROUP BY ALL
 """
