@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame
 
 from holdfast import queries
 from holdfast.models.model import CHURN
+from holdfast.operators.preparation import require_features
 from holdfast.operators.targeting import SWEEP_WEIGHTS, select_targets, weight_sweep
 from holdfast.operators.transactions import clean
 from holdfast.plans import end_to_end, ingest, panel, reporting, scoring, training
 from holdfast.runtime import build_session
 from holdfast.settings import Settings
+from holdfast.sources import files
 from holdfast.sources.external import read_lines
 from holdfast.sources.inbox import read_inbox
 from holdfast.sources.model_registry import ModelRegistry
@@ -118,7 +120,7 @@ class Commands:
     def stream(self) -> DataFrame:
         """Keep a table current from the Parquet files that arrive in a folder."""
         job = self._stream_job(watch(self.spark, self.args.source, _STREAM_INPUTS[self.args.job]))
-        job.start(self.args.every).awaitTermination()
+        job.run(self.args.every)
         return job.read()
 
     def query(self) -> DataFrame:
@@ -149,7 +151,10 @@ class Commands:
             case "lapse_alerts":
                 return alerts.lapse_alerts(rows, path)
             case "newest_scores":
-                return targets.newest_scores(rows, self._models().value_models(), path)
+                models = self._models().value_models()
+                if files.has_entries(self.spark, self.args.source):
+                    require_features(self.spark.read.parquet(self.args.source), models.features)
+                return targets.newest_scores(rows, models, path)
             case "target_lists":
                 return targets.target_lists(rows, campaign, path)
             case _:

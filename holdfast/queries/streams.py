@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,49 +23,51 @@ from holdfast.streaming.running import replay
 
 def stream_ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after all deliveries have streamed in."""
-    facts = ingest.ingest_records(replay(spark, data_dir, "invoice_exports"), Warehouse.scratch(spark).facts).catch_up()
+    job = partial(ingest.ingest_records, facts=Warehouse.scratch(spark).facts)
+    facts = replay(spark, data_dir, "invoice_exports", job)
     return facts.select("record_id", F.col("source").alias("file_name"), *RECORD_FIELDS, *DERIVED_COLUMNS)
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily gross, return and net revenue, with past days corrected for late lines."""
-    return activity.daily_revenue(_lines(spark, data_dir), scratch_path(spark, "daily-revenue")).catch_up()
+    job = partial(activity.daily_revenue, path=scratch_path(spark, "daily-revenue"))
+    return replay(spark, data_dir, "invoice_lines", job)
 
 
 def stream_customer_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's running recency, frequency and money totals."""
-    return activity.customer_state(_lines(spark, data_dir), scratch_path(spark, "customer-state")).catch_up()
+    job = partial(activity.customer_state, path=scratch_path(spark, "customer-state"))
+    return replay(spark, data_dir, "invoice_lines", job)
 
 
 def stream_observation_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding-window customer features, ready for each cutoff without a rebuild."""
-    return activity.observation_windows(_lines(spark, data_dir), scratch_path(spark, "windows")).catch_up()
+    job = partial(activity.observation_windows, path=scratch_path(spark, "windows"))
+    return replay(spark, data_dir, "invoice_lines", job)
 
 
 def stream_lapse_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time a customer stayed silent for 90 days, and when they came back."""
-    return alerts.lapse_alerts(_lines(spark, data_dir), scratch_path(spark, "alerts")).catch_up()
+    job = partial(alerts.lapse_alerts, path=scratch_path(spark, "alerts"))
+    return replay(spark, data_dir, "invoice_lines", job)
 
 
 def stream_score_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's newest scores under the released models."""
     models = ModelRegistry(spark, data_dir).value_models()
     require_features(read_snapshots(spark, data_dir), models.features)
-    snapshots = replay(spark, data_dir, "customer_snapshots")
-    return targets.newest_scores(snapshots, models, scratch_path(spark, "newest-scores")).catch_up()
+    job = partial(targets.newest_scores, models=models, path=scratch_path(spark, "newest-scores"))
+    return replay(spark, data_dir, "customer_snapshots", job)
 
 
 def stream_target_lists(spark: SparkSession, data_dir: str, campaign: Campaign = Campaign()) -> DataFrame:
     """Every cutoff's loss-only list after all scoring runs have streamed in."""
-    runs = replay(spark, data_dir, "score_runs")
-    return targets.target_lists(runs, campaign, scratch_path(spark, "lists")).catch_up()
+    job = partial(targets.target_lists, campaign=campaign, path=scratch_path(spark, "lists"))
+    return replay(spark, data_dir, "score_runs", job)
 
 
 def stream_target_response(spark: SparkSession, data_dir: str, campaign: Campaign = Campaign()) -> DataFrame:
     """Whether the customers on the current list have come back, and what they have spent."""
     listed = select_targets(latest_predictions(spark, data_dir), campaign)
-    return targets.target_response(_lines(spark, data_dir), listed, scratch_path(spark, "responses")).catch_up()
-
-
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(spark, data_dir, "invoice_lines")
+    job = partial(targets.target_response, targets=listed, path=scratch_path(spark, "responses"))
+    return replay(spark, data_dir, "invoice_lines", job)

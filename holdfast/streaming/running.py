@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import posixpath
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -56,13 +57,17 @@ class StreamJob:
         with _starting, _configured(spark, _SMALL_STATE if self.few_keys else large_state):
             return writer.foreachBatch(self.store).trigger(**trigger).start()
 
-    def catch_up(self) -> DataFrame:
-        """Process all that has arrived, stop, and return the stored table."""
-        query = self.start()
+    def run(self, every: str | None = None) -> None:
+        """:meth:`start` the job and wait until it has stopped."""
+        query = self.start(every)
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+    def catch_up(self) -> DataFrame:
+        """Process all that has arrived, stop, and return the stored table."""
+        self.run()
         return self.read()
 
 
@@ -72,25 +77,31 @@ def upserting(updates: DataFrame, path: str, key: Sequence[str], few_keys: bool
     return StreamJob(updates, table.upsert, table.read, f"{path}/checkpoint", few_keys)
 
 
-def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000, names: str = "*") -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the schema of the named input table."""
     # By default Spark would skip a file that is moved in with a modification time over a week old.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, pathGlobFilter=names, maxFileAge="36500d")
     return reader.schema(SCHEMAS[table]).parquet(folder)
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """A stored input table as a stream of about that many batches, to fill a streaming table from history.
+def replay(
+    spark: SparkSession, data_dir: str, table: str, job: Callable[[DataFrame], StreamJob], batches: int = 2
+) -> DataFrame:
+    """Fill a job's stored table from a whole input table, and return it.
 
-    The table's own files are streamed in place. Only a table with too few of them is split up first.
+    A trial run takes one file, so that a wrong schema or path shows at once. A second run resumes
+    from its checkpoint and takes the other files in that many batches. The table's own files are
+    streamed in place, unless there are too few of them.
     """
     rows = read_table(spark, data_dir, table)
-    if len(rows.inputFiles()) < 2 * batches:
+    if len(rows.inputFiles()) <= batches:
         data_dir = scratch_path(spark, "replay")
         rows_per_file = math.ceil(rows.count() / (batches * _FILES_PER_REPLAYED_BATCH))
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(table_path(data_dir, table))
         rows = read_table(spark, data_dir, table)
-    return watch(spark, table_path(data_dir, table), table, math.ceil(len(rows.inputFiles()) / batches))
+    folder, (first, *others) = table_path(data_dir, table), sorted(rows.inputFiles())
+    job(watch(spark, folder, table, names=posixpath.basename(first))).run()
+    return job(watch(spark, folder, table, max(1, math.ceil(len(others) / batches)))).catch_up()
 
 
 @contextmanager

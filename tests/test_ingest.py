@@ -40,6 +40,7 @@ def test_fields_are_unquoted_but_never_trimmed(spark):
 
 
 def test_archived_records_come_back_from_their_files_unchanged(spark, tmp_path):
+    # Awkward text, made up for the test.
     texts = ["\ufeff1,first", '2,"two\r\nlines\n"', " 3 \\n", "", "", "4,\U0001f381"]
     records = delivery(spark, "a b=%.csv", 1, texts).unionByName(delivery(spark, "", 2, ["5"]))
     write_inbox(records, str(tmp_path / "inbox"))

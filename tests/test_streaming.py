@@ -1,6 +1,7 @@
 import os
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -21,6 +22,17 @@ from tests.odd_tables import START, write_rows
 from tests.support import assert_matches_sql, assert_rows, lines_of, rows_of
 
 
+@pytest.fixture
+def shuffled(spark, odd_dir, tmp_path):
+    """Streams an odd table in three batches, over which its rows are scattered."""
+
+    def stream(table):
+        read_table(spark, odd_dir, table).repartition(3).write.parquet(str(tmp_path / table))
+        return watch(spark, str(tmp_path / table), table, files_per_batch=1)
+
+    return stream
+
+
 def finish_after_a_crash(start):
     """Let the job die once batch 1 is stored but not yet committed, then start it afresh."""
     job = start()
@@ -45,31 +57,31 @@ def finish_after_a_crash(start):
     ],
     ids=["daily revenue", "customer state", "observation windows", "lapse alerts"],
 )
-def test_line_streams_survive_a_crash(spark, odd_dir, tmp_path, job, definition):
-    lines = replay(spark, odd_dir, "invoice_lines")
+def test_line_streams_survive_a_crash(shuffled, odd_dir, tmp_path, job, definition):
+    lines = shuffled("invoice_lines")
     assert_matches_sql(finish_after_a_crash(lambda: job(lines, str(tmp_path))), definition, odd_dir)
 
 
-def test_scoring_survives_a_crash(spark, odd_dir, tmp_path):
-    snapshots, models = replay(spark, odd_dir, "customer_snapshots"), ModelRegistry(spark, odd_dir).value_models()
+def test_scoring_survives_a_crash(spark, shuffled, odd_dir, tmp_path):
+    snapshots, models = shuffled("customer_snapshots"), ModelRegistry(spark, odd_dir).value_models()
     stored = finish_after_a_crash(lambda: targets.newest_scores(snapshots, models, str(tmp_path)))
     assert_matches_sql(stored, streams_sql.NEWEST_SCORES, odd_dir)
 
 
-def test_target_lists_survive_a_crash(spark, odd_dir, tmp_path):
-    runs = replay(spark, odd_dir, "score_runs")
+def test_target_lists_survive_a_crash(shuffled, odd_dir, tmp_path):
+    runs = shuffled("score_runs")
     stored = finish_after_a_crash(lambda: targets.target_lists(runs, Campaign(), str(tmp_path)))
     assert_matches_sql(stored, streams_sql.TARGET_LISTS, odd_dir)
 
 
-def test_responses_survive_a_crash(spark, odd_dir, tmp_path):
-    lines, listed = replay(spark, odd_dir, "invoice_lines"), select_targets(spark, odd_dir)
+def test_responses_survive_a_crash(spark, shuffled, odd_dir, tmp_path):
+    lines, listed = shuffled("invoice_lines"), select_targets(spark, odd_dir)
     stored = finish_after_a_crash(lambda: targets.target_response(lines, listed, str(tmp_path)))
     assert_matches_sql(stored, streams_sql.TARGET_RESPONSE, odd_dir)
 
 
-def test_ingestion_survives_a_crash_and_quarantines_each_record_once(spark, odd_dir, warehouse):
-    records = replay(spark, odd_dir, "invoice_exports")
+def test_ingestion_survives_a_crash_and_quarantines_each_record_once(spark, shuffled, odd_dir, warehouse):
+    records = shuffled("invoice_exports")
     stored = finish_after_a_crash(lambda: ingest_records(records, warehouse.facts))
     assert_matches_sql(stored.select("record_id"), f"SELECT record_id FROM ({streams_sql.INGESTED_RECORDS})", odd_dir)
     outcomes = rows_of(parse(read_table(spark, odd_dir, "invoice_exports")).select("record_id", "outcome"))
@@ -117,7 +129,7 @@ def test_a_file_with_an_old_modification_time_still_counts(spark, tmp_path):
 def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(spark, odd_dir, tmp_path):
     before = spark.conf.getAll
     for job in (activity.daily_revenue, activity.observation_windows):
-        job(replay(spark, odd_dir, "invoice_lines"), str(tmp_path / job.__name__)).catch_up()
+        replay(spark, odd_dir, "invoice_lines", partial(job, path=str(tmp_path / job.__name__)))
         assert len(list((tmp_path / job.__name__ / "rows").iterdir())) == 3
     assert spark.conf.getAll == before
 
