@@ -1,6 +1,7 @@
 """The training jobs at their default settings: held-out quality, and what they leave in the warehouse."""
 
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -17,8 +18,10 @@ from holdfast.plans.end_to_end import run_all
 from holdfast.plans.scoring import rescore, score_churn
 from holdfast.plans.training import prepare, train_churn, train_revenue, tune_churn
 from holdfast.queries.training import retention_end_to_end, train_churn_models, train_revenue_models
+from holdfast.runtime import concurrently
 from holdfast.sources.model_registry import ModelRegistry
 from holdfast.sources.tables import read_snapshots, read_table
+from holdfast.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.support import FEW_TREES, assert_rows, rows_of
 
@@ -27,9 +30,22 @@ def quality(scores, labels):
     return pytest.approx((brute_force.roc_auc(scores, labels), brute_force.average_precision(scores, labels)))
 
 
-def test_churn_job(spark, warehouse, sample_dir):
+@pytest.fixture(scope="module")
+def trained(spark, sample_dir):
+    """The three long jobs, run side by side. The two training jobs use a warehouse each."""
     panel = read_snapshots(spark, sample_dir)
-    report = {row.model: row for row in train_churn(panel, warehouse, Settings()).collect()}
+
+    def train(job):
+        warehouse = Warehouse.scratch(spark)
+        return panel, warehouse, job(panel, warehouse, Settings()).collect()
+
+    jobs = partial(train, train_churn), partial(train, train_revenue), partial(retention_end_to_end, spark, sample_dir)
+    return dict(zip(("churn", "revenue", "all"), concurrently(spark, *jobs)))
+
+
+def test_churn_job(trained):
+    panel, warehouse, result = trained["churn"]
+    report = {row.model: row for row in result}
     saved = warehouse.models.load("churn_logistic", "churn", "churn_calibrated")
     rows = panel.withColumns(dict(zip(("logistic", "boosted", "calibrated"), map(probability, saved)))).toPandas()
     train, test = rows[brute_force.is_train(rows)], rows[~brute_force.is_train(rows)]
@@ -53,9 +69,8 @@ def test_churn_job(spark, warehouse, sample_dir):
     assert {name: warehouse.read(f"reports/churn/{name}").count() for name in sizes} == sizes
 
 
-def test_revenue_job(spark, warehouse, sample_dir):
-    panel = read_snapshots(spark, sample_dir)
-    (report,) = train_revenue(panel, warehouse, Settings()).collect()
+def test_revenue_job(trained):
+    panel, warehouse, (report,) = trained["revenue"]
     spend, revenue = warehouse.models.load("spend", "revenue")
     rows = panel.withColumns({"chance": probability(spend), "money": predicted_revenue(revenue)}).toPandas()
     is_train, spent = brute_force.is_train(rows), rows.revenue_pred_window > 0
@@ -71,8 +86,8 @@ def test_revenue_job(spark, warehouse, sample_dir):
     assert np.linalg.norm(errors[0]) < 0.85 * np.linalg.norm(errors[1])
 
 
-def test_the_full_run_ranks_unseen_customers_and_lists_them_by_its_own_scores(spark, sample_dir):
-    result = retention_end_to_end(spark, sample_dir)
+def test_the_full_run_ranks_unseen_customers_and_lists_them_by_its_own_scores(trained):
+    result = trained["all"]
     rows = result.toPandas()
     assert rows.notna().all(axis=None) and rows.customer_id.is_unique
     assert brute_force.roc_auc(rows.churn_prob, rows.churn_label) > 0.7
