@@ -5,9 +5,12 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from holdfast.runtime import scratch_path
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -64,3 +67,15 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     system, location = _locate(spark, path)
     if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
         raise FileExistsError(f"{path} has been written by another job")
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder inside the shared one, and remove it again when the block ends."""
+    path = scratch_path(spark, "work")
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
