@@ -46,3 +46,8 @@ ODD_ROWS = [
 
 def odd_documents(spark):
     return documents(spark, ODD_ROWS, clashing=True)
+
+
+def tokens_of(text):
+    """The words between ASCII white space, with A-Z in lower case, and an end token."""
+    return [*(text or "").encode().lower().split(), "end"]
