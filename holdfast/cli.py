@@ -13,21 +13,20 @@ from pkgutil import iter_modules
 from pyspark.sql import DataFrame
 
 from holdfast import queries
+from holdfast.columns import NOT_FEATURES
 from holdfast.models.model import CHURN
 from holdfast.operators.preparation import require_features
 from holdfast.operators.targeting import SWEEP_WEIGHTS, select_targets, weight_sweep
-from holdfast.operators.transactions import clean
-from holdfast.plans import end_to_end, ingest, panel, reporting, scoring, training
-from holdfast.runtime import build_session
+from holdfast.plans import end_to_end, ingest, panel, promotion, reporting, scoring, training
+from holdfast.runtime import build_session, small_table
 from holdfast.settings import Settings
 from holdfast.sources import files
 from holdfast.sources.external import read_lines
-from holdfast.sources.inbox import read_inbox
 from holdfast.sources.model_registry import ModelRegistry
 from holdfast.sources.warehouse import Warehouse
 from holdfast.streaming import activity, alerts, targets
 from holdfast.streaming.ingest import ingest_records
-from holdfast.streaming.running import StreamJob, watch
+from holdfast.streaming.running import BATCH_BYTES, StreamJob, watch
 
 _SHOWN_ROWS = 30
 
@@ -54,29 +53,42 @@ class Commands:
 
     def run(self) -> DataFrame:
         """Do everything from invoice lines to target lists and report."""
-        lines = self._lines() if self.args.lines else None
+        lines = read_lines(self.spark, self.args.lines, *self._layout()) if self.args.lines else None
         return end_to_end.run_all(lines, self.warehouse, self.settings, self.args.run_time, self.args.all_models)
 
     def load(self) -> DataFrame:
         """Replace the fact table with the clean rows of a table of invoice lines."""
-        self.warehouse.facts.replace_with_history(clean(self._lines()))
+        ingest.import_lines(self.args.lines, self.warehouse.facts, *self._layout())
         return ingest.source_summary(self.warehouse.facts).orderBy("source")
 
     def ingest(self) -> DataFrame:
         """Replace the fact table with delivered CSV files, or merge them into it."""
         if self.args.merge:
-            ingest.merge_deliveries(read_inbox(self.spark, self.args.inbox), self.warehouse.facts)
+            ingest.merge_inbox(self.args.inbox, self.warehouse.facts)
         else:
             ingest.ingest(self.args.inbox, self.warehouse.facts)
         return ingest.source_summary(self.warehouse.facts).orderBy("source")
 
+    def compact(self) -> DataFrame:
+        """Fold the fact table's loads into a few files per month, and list the folders that may now be deleted."""
+        self.warehouse.facts.compact(self.args.file_mb << 20)
+        return self.obsolete()
+
+    def obsolete(self) -> DataFrame:
+        """List the folders of the fact table and the panel that nothing reads any more."""
+        folders = self.warehouse.facts.obsolete() + self.warehouse.panel.obsolete()
+        self.warehouse.report("obsolete", folders=folders)
+        return small_table(self.spark, zip(folders), "folder string")
+
     def build_panel(self) -> DataFrame:
         """Replace the labelled panel or, with rolling off, the single snapshot."""
-        return panel.build_model_table(self.warehouse.facts.read(), self.warehouse, self.settings)
+        facts = self.warehouse.facts
+        return panel.build_model_table(facts.read(), self.warehouse, self.settings, facts.extent())
 
     def resume_panel(self) -> DataFrame:
         """Build the cutoffs that the panel lacks, keeping those that are finished."""
-        panel.resume_panel(self.warehouse.facts.read(), self.warehouse.panel, self.settings)
+        facts = self.warehouse.facts
+        panel.resume_panel(facts.read(), self.warehouse.panel, self.settings, generation=facts.generation)
         return panel.build_summary(self.warehouse.panel).orderBy("cutoff_date")
 
     def refresh_panel(self) -> DataFrame:
@@ -88,6 +100,21 @@ class Commands:
         """Fit, calibrate, evaluate, explain and save the churn models."""
         return training.train_churn(self._panel(), self.warehouse, self.settings)
 
+    def train_columns(self) -> DataFrame:
+        """Fit the churn models on all numeric columns of a panel, and show what each column contributes."""
+        return training.train_on_panel_columns(self._panel(), self.warehouse, self.settings, self.args.exclude)
+
+    def promote_churn(self) -> DataFrame:
+        """Retrain the churn model, and release it only if it beats the released one on the test period."""
+        return promotion.promote_churn(self._panel(), self.warehouse, self.settings, self.args.share)
+
+    def release(self) -> DataFrame:
+        """Let a model's name stand for another of its saved versions."""
+        models, name = self.warehouse.models, self.args.model
+        models.release(name, self.args.version)
+        rows = [(version, version == models.released(name)) for version in models.versions(name)]
+        return small_table(self.spark, rows, "version int, released boolean")
+
     def train_revenue(self) -> DataFrame:
         """Fit, evaluate and save the spend and revenue models."""
         return training.train_revenue(self._panel(), self.warehouse, self.settings)
@@ -103,8 +130,8 @@ class Commands:
 
     def score_today(self) -> DataFrame:
         """Publish the scores of today's active customers under saved models."""
-        lines, store = self.warehouse.facts.read(), self.warehouse.predictions
-        scoring.score_today(lines, self._models(), store, self.settings.windows, self.args.churn_model)
+        facts, store, windows = self.warehouse.facts, self.warehouse.predictions, self.settings.windows
+        scoring.score_today(facts.read(), self._models(), store, windows, self.args.churn_model, facts.extent().span)
         return store.latest()
 
     def report(self) -> DataFrame:
@@ -119,8 +146,9 @@ class Commands:
 
     def stream(self) -> DataFrame:
         """Keep a table current from the Parquet files that arrive in a folder."""
-        job = self._stream_job(watch(self.spark, self.args.source, _STREAM_INPUTS[self.args.job]))
-        job.run(self.args.every)
+        rows = watch(self.spark, self.args.source, _STREAM_INPUTS[self.args.job], self.args.batch_mb << 20)
+        job = self._stream_job(rows)
+        job.run(self.args.every, self.args.state_partitions)
         return job.read()
 
     def query(self) -> DataFrame:
@@ -128,8 +156,9 @@ class Commands:
         name = self.args.query
         return self.warehouse.replace(f"results/{name}", ready_made_queries()[name](self.spark, self.args.data))
 
-    def _lines(self) -> DataFrame:
-        return read_lines(self.spark, self.args.lines, self.args.format)
+    def _layout(self) -> tuple[str, dict[str, str], str | None]:
+        """The format, column names and date format of the raw lines."""
+        return self.args.format, dict(pair.split("=", 1) for pair in self.args.columns), self.args.date_format
 
     def _panel(self) -> DataFrame:
         return self.spark.read.parquet(self.args.panel) if self.args.panel else self.warehouse.panel.read()
@@ -178,6 +207,15 @@ def _parser() -> ArgumentParser:
         "lines": {"help": "file or folder of raw invoice lines"},
         "--lines": {"help": "raw invoice lines to start from (default: the stored fact table)"},
         "--format": {"choices": ("parquet", "csv", "orc", "json"), "default": "parquet"},
+        "--columns": {"nargs": "+", "default": [], "metavar": "OURS=THEIRS", "help": "such as unit_price=Price"},
+        "--date-format": {"help": "such as 'M/d/yyyy H:mm' (default: ISO)"},
+        "--file-mb": {"type": int, "default": 256, "help": "size of the files to aim for"},
+        "--exclude": {"nargs": "*", "default": NOT_FEATURES, "help": "columns not to learn from"},
+        "--share": {"type": float, "default": 0.025, "help": "of the test rows that a campaign would target"},
+        "model": {"help": "such as churn"},
+        "version": {"type": int},
+        "--batch-mb": {"type": int, "default": BATCH_BYTES >> 20, "help": "most input in one batch"},
+        "--state-partitions": {"type": int, "help": "fixed at the first start (default: the shuffle partitions)"},
         "--all-models": {"action": "store_true", "help": "run the full training jobs with all their reports"},
         "inbox": {"help": "folder of file_name=.../delivered_at=.../ deliveries"},
         "--merge": {"action": "store_true", "help": "add to the table instead of replacing it"},
@@ -193,20 +231,25 @@ def _parser() -> ArgumentParser:
         "data": {"help": "folder of input tables"},
     }
     commands = {
-        Commands.run: ("--lines", "--format", "--all-models", "--run-time"),
-        Commands.load: ("lines", "--format"),
+        Commands.run: ("--lines", "--format", "--columns", "--date-format", "--all-models", "--run-time"),
+        Commands.load: ("lines", "--format", "--columns", "--date-format"),
         Commands.ingest: ("inbox", "--merge"),
+        Commands.compact: ("--file-mb",),
+        Commands.obsolete: (),
         Commands.build_panel: (),
         Commands.resume_panel: (),
         Commands.refresh_panel: (),
         Commands.train_churn: ("--panel",),
+        Commands.train_columns: ("--panel", "--exclude"),
+        Commands.promote_churn: ("--panel", "--share"),
+        Commands.release: ("model", "version"),
         Commands.train_revenue: ("--panel",),
         Commands.tune_churn: ("--panel",),
         Commands.score: ("--panel", "--models", "--churn-model"),
         Commands.score_today: ("--models", "--churn-model"),
         Commands.report: ("--run-time",),
         Commands.sweep: ("--weights",),
-        Commands.stream: ("job", "source", "--every", "--models"),
+        Commands.stream: ("job", "source", "--every", "--batch-mb", "--state-partitions", "--models"),
         Commands.query: ("query", "data"),
     }
     parser = ArgumentParser(prog="holdfast", description="Customer value and retention analytics on Spark.")

@@ -18,6 +18,21 @@ MODEL_FEATURES = (
 
 LABELS = ("churn_label", "revenue_pred_window")
 
+# The panel's columns that models do not learn from. Any other numeric column is a feature.
+NOT_FEATURES = (
+    *PANEL_KEY,
+    *LABELS,
+    "last_purchase_date_obs",
+    "first_purchase_date_obs",
+    "txn_count_obs",
+    "invoice_count_obs",
+    "gross_revenue_obs",
+    "return_revenue_obs",
+    "active_days_obs",
+    "txn_count_90d",
+    "net_revenue_90d",
+)
+
 MODEL_SCORES = ("churn_prob", "spend_prob", "pred_revenue_if_spend")
 
 EXPECTED_VALUES = ("expected_revenue", "expected_clv", "expected_loss")

@@ -14,7 +14,7 @@ def date_sql(day: date | None) -> str:
     return f"DATE '{day}'" if day else "CAST(NULL AS DATE)"
 
 
-def time_sql(time: datetime | date | None) -> str:
+def time_sql(time: datetime | date | str | None) -> str:
     """SQL for the time, without a zone; a date stands for its midnight."""
     return f"TIMESTAMP_NTZ '{time}'" if time else "CAST(NULL AS TIMESTAMP_NTZ)"
 

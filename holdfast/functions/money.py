@@ -1,8 +1,8 @@
 """Money arithmetic on invoice lines.
 
-Amounts are added as whole cents in 64-bit integers. Sums are therefore exact and independent of
-their order, a return cancels its purchase to exactly zero, and aggregation runs two to three times
-as fast as on wide decimals. Beyond 9e16 euros Spark raises an overflow error.
+Amounts are multiplied and added as decimals, and become doubles only in results. Sums are therefore
+exact and independent of their order, and a return cancels its purchase to exactly zero. There is room
+for 28 digits of whole euros, also with fractional quantities and prices below a cent.
 """
 
 from __future__ import annotations
@@ -12,30 +12,31 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import named
 
-PRICE_CENTS = "CAST(unit_price * 100 AS BIGINT)"
+# The finest quantities and prices whose products still fit Spark's 38 digits.
+FINE_TYPES = {"quantity": "decimal(23,4)", "unit_price": "decimal(14,6)"}
 
 # A clean line's signed amount, and the parts of it bought and returned. All are null if the quantity is.
-NET_CENTS = f"quantity * {PRICE_CENTS}"
-GROSS_CENTS = f"IF(quantity < 0, 0, quantity) * {PRICE_CENTS}"
-RETURN_CENTS = f"IF(quantity > 0, 0, -quantity) * {PRICE_CENTS}"
+NET = "quantity * unit_price"
+GROSS = f"IF(quantity < 0, 0, {NET})"
+RETURNED = f"IF(quantity > 0, 0, -({NET}))"
 
 
-def net_cents() -> Column:
+def net_amount() -> Column:
     """A line's signed amount; null if its quantity is."""
-    return F.expr(NET_CENTS)
+    return F.expr(NET)
 
 
-def euros(cents: Column | str) -> Column:
-    """Cents as the nearest double in euros."""
-    return (F.col(cents) if isinstance(cents, str) else cents) / 100.0
+def euros(amount: Column | str) -> Column:
+    """An exact amount as the nearest double."""
+    return (F.col(amount) if isinstance(amount, str) else amount).cast("double")
 
 
-def whole_cents(amount: str) -> Column:
-    """An amount in euros as whole cents again, so that amounts can be added without rounding errors."""
-    return F.rint(F.col(amount) * 100)
+def exact_amount(name: str) -> Column:
+    """A stored double as a decimal again, so that amounts can be added without rounding errors."""
+    return F.col(name).cast("decimal(38,10)")
 
 
 def revenue_totals(unknown: str = "0") -> list[Column]:
     """Aggregates of lines: gross, return and net revenue; the SQL ``unknown`` if no quantity is known."""
-    parts = {"gross_revenue": GROSS_CENTS, "return_revenue": RETURN_CENTS, "net_revenue": NET_CENTS}
-    return named({name: f"coalesce(sum({cents}), {unknown}) / 100" for name, cents in parts.items()})
+    parts = {"gross_revenue": GROSS, "return_revenue": RETURNED, "net_revenue": NET}
+    return named({name: f"double(coalesce(sum({amount}), {unknown}))" for name, amount in parts.items()})

@@ -7,7 +7,21 @@ tell a damaged record from a sound one. These expressions repair nothing.
 from __future__ import annotations
 
 # Possessive quantifiers keep matching linear, and off the stack, on fields of any length.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+'
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'"{_QUOTED_TEXT}"|[^",\r\n]*+'
+
+# The last line of a record with a quoted line break: the rest of that field, and any fields after it.
+RECORD_TAIL = f'{_QUOTED_TEXT}"(?:,(?:{_FIELD}))*+'
+
+
+def record_pattern(count: int) -> str:
+    """The regular expression, for Java and Python alike, of a record of exactly ``count`` fields."""
+    return f"(?:{_FIELD})(?:,(?:{_FIELD})){{{count - 1}}}"
+
+
+def once(expression: str, name: str) -> str:
+    """The expression behind a generator, so that later filters reuse it instead of recomputing it."""
+    return f"explode(array({expression})) AS {name}"
 
 
 def matches(text: str, pattern: str) -> str:
@@ -17,7 +31,7 @@ def matches(text: str, pattern: str) -> str:
 
 def raw_fields(text: str, count: int) -> str:
     """The record's fields, still quoted; null unless it is one record of exactly ``count`` fields."""
-    well_formed = matches(text, f"(?:{_FIELD})(?:,(?:{_FIELD})){{{count - 1}}}")
+    well_formed = matches(text, record_pattern(count))
     quoted_fields = f"regexp_extract_all({text} || ',', r'({_FIELD}),')"
     return f"""IF({well_formed}, IF(contains({text}, '"'), {quoted_fields}, split({text}, ',')), NULL)"""
 

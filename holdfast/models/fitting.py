@@ -3,40 +3,60 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import NumericType
 
-from holdfast.columns import LABELS, MODEL_FEATURES, PANEL_KEY
+from holdfast.columns import LABELS, MODEL_FEATURES, NOT_FEATURES, PANEL_KEY
 from holdfast.functions.numbers import finite_columns
 from holdfast.operators.preparation import ModelInput, require_features
 from holdfast.runtime import materialize, small_table
 
-# A fit runs hundreds of short jobs. With fewer rows than the first bound, a task costs more to
-# start than to run; with more than the second, its share no longer fits an executor's cache.
-_MIN_TASK_ROWS = 16_000
+# A fit runs hundreds of short jobs, in which starting a task costs about as much as this many rows.
+_ROWS_PER_START = 6000
+
+# More rows no longer fit an executor's cache.
 _MAX_TASK_ROWS = 1_000_000
 
 
-def fitting_tasks(spark: SparkSession, rows: int) -> int:
-    """How many partitions suit an iterative fit on that many rows."""
-    busy = min(math.ceil(rows / _MIN_TASK_ROWS), spark.sparkContext.defaultParallelism)
-    return max(1, busy, math.ceil(rows / _MAX_TASK_ROWS))
+def fitting_tasks(rows: int) -> int:
+    """How many partitions suit an iterative fit on that many rows.
+
+    MLlib samples rows partition by partition. The number therefore follows from the data alone, never
+    from the cluster, and the same data and seed give the same model everywhere.
+    """
+    return max(2, math.ceil(math.sqrt(rows / _ROWS_PER_START)), math.ceil(rows / _MAX_TASK_ROWS))
+
+
+def features_of(rows: DataFrame, excluded: Collection[str] = ()) -> list[str]:
+    """The numeric columns, in order, other than the keys, the labels and the excluded ones."""
+    numeric = (field.name for field in rows.schema if isinstance(field.dataType, NumericType))
+    return [name for name in numeric if name not in (*PANEL_KEY, *LABELS, *excluded)]
+
+
+def model_columns(panel: DataFrame, excluded: Collection[str] | None = None) -> DataFrame:
+    """The keys, the features as finite doubles or null, and the labels.
+
+    Unless the caller says what to exclude, the ten usual features must be there, and added ones join them.
+    """
+    if excluded is None:
+        require_features(panel, MODEL_FEATURES)
+    features = features_of(panel, NOT_FEATURES if excluded is None else excluded)
+    return panel.select(*PANEL_KEY, *finite_columns(features), *LABELS)
 
 
-def training_rows(train: DataFrame) -> DataFrame:
-    """Keys, model features and labels, stored in even partitions and in a fixed order.
+def training_rows(train: DataFrame, excluded: Collection[str] | None = None) -> DataFrame:
+    """The :func:`model_columns`, stored once for all fits, in even partitions and in a fixed order.
 
     The fixed order makes row sampling repeatable, also when a lost partition is read again.
     """
-    require_features(train)
-    count = train.count()
+    rows = model_columns(train, excluded)
+    count = rows.count()
     if not count:
         raise ValueError("there are no rows to train on")
-    rows = train.select(*PANEL_KEY, *finite_columns(MODEL_FEATURES), *LABELS)
-    tasks = fitting_tasks(train.sparkSession, count)
-    return materialize(rows.repartition(tasks, "customer_id").sortWithinPartitions(*PANEL_KEY))
+    return materialize(rows.repartition(fitting_tasks(count), "customer_id").sortWithinPartitions(*PANEL_KEY))
 
 
 def labelled_vectors(rows: DataFrame, values: Column, label: Column) -> DataFrame:

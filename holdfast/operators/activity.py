@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.columns import TRAILING_DAYS
-from holdfast.functions.money import euros, net_cents
+from holdfast.functions.money import euros, net_amount
 from holdfast.functions.numbers import total
 from holdfast.operators.ledger import customer_days, invoice_days
 from holdfast.operators.ranking import with_position
@@ -26,11 +26,8 @@ def trailing_activity(lines: DataFrame) -> DataFrame:
             flows[f"{flow}_{days}"] = F.count(F.when(alone, F.col("invoice_no")))
     daily = (
         invoice_days(lines)
-        .groupBy("customer_id", "salt", "day")
-        .agg(*(flow.alias(name) for name, flow in flows.items()))
-        .repartition("customer_id")
         .groupBy("customer_id", "day")
-        .agg(*(F.sum(name).alias(name) for name in flows))
+        .agg(*(flow.alias(name) for name, flow in flows.items()))
         .withColumn("day_number", F.unix_date("day"))
     )
     history = Window.partitionBy("customer_id").orderBy("day_number")
@@ -101,7 +98,7 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
     active = (
         dated(lines)
         .groupBy("customer_id", F.trunc("day", "month").alias("month"))
-        .agg(total(net_cents()).alias("net"))
+        .agg(total(net_amount()).alias("net"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort_month", "month")
         .agg(F.count("*").alias("active"), F.sum("net").alias("net"))

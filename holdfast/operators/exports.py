@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.records import field_text, matches, raw_fields, starts_with_field
-from holdfast.operators.transactions import with_revenue
+from holdfast.functions.records import field_text, matches, once, raw_fields, starts_with_field
 
 DELIVERY = ("file_name", "delivered_at")
 
@@ -60,11 +59,6 @@ def _outcome() -> str:
     """
 
 
-def _once(expression: str, name: str) -> str:
-    """The expression behind a generator, so that later filters reuse it instead of recomputing it."""
-    return f"explode(array({expression})) AS {name}"
-
-
 def parse(records: DataFrame) -> DataFrame:
     """Add the eight typed fields and each record's ``outcome``: 'kept', or why it is not."""
     texts = (f"{field_text(f'_fields[{i}]')} AS _{name}" for i, name in enumerate(RECORD_FIELDS))
@@ -72,24 +66,13 @@ def parse(records: DataFrame) -> DataFrame:
         f"try_cast({_BEFORE_CAST.get(name, f'_{name}')} AS {kind}) AS {name}" for name, kind in RECORD_FIELDS.items()
     )
     return (
-        records.selectExpr("*", _once(raw_fields("record_text", len(RECORD_FIELDS)), "_fields"))
+        records.selectExpr("*", once(raw_fields("record_text", len(RECORD_FIELDS)), "_fields"))
         .selectExpr("*", *texts)
         .selectExpr("*", *values)
-        .selectExpr(*records.columns, *RECORD_FIELDS, _once(_outcome(), "outcome"))
+        .selectExpr(*records.columns, *RECORD_FIELDS, once(_outcome(), "outcome"))
     )
 
 
-def kept_lines(parsed: DataFrame) -> DataFrame:
-    """The clean invoice lines among parsed records."""
-    return with_revenue(parsed.where(F.col("outcome") == "kept").drop("record_text", "outcome"))
-
-
-def malformed_records(parsed: DataFrame) -> DataFrame:
-    """The records that could not be read, with their text and the ``reason``."""
-    malformed = parsed.where(F.col("outcome").isin(*MALFORMED))
-    return malformed.drop(*RECORD_FIELDS).withColumnRenamed("outcome", "reason")
-
-
 def latest_deliveries(records: DataFrame) -> DataFrame:
     """Each file's name with the time of its last delivery."""
     return records.groupBy("file_name").agg(F.max("delivered_at").alias("delivered_at"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.money import GROSS_CENTS, NET_CENTS
+from holdfast.functions.money import GROSS, NET
 from holdfast.functions.numbers import named
 from holdfast.operators.skew import salt
 from holdfast.operators.transactions import dated
@@ -21,8 +21,8 @@ def by_customer(days: DataFrame) -> DataFrame:
 
 
 def customer_days(lines: DataFrame) -> DataFrame:
-    """Per customer and day: ``lines``, ``invoiced_lines`` (with an invoice number) and ``net`` cents."""
-    totals = {"lines": "count(*)", "invoiced_lines": "count(invoice_no)", "net": f"sum({NET_CENTS})"}
+    """Per customer and day: ``lines``, ``invoiced_lines`` (with an invoice number) and the ``net`` amount."""
+    totals = {"lines": "count(*)", "invoiced_lines": "count(invoice_no)", "net": f"sum({NET})"}
     return dated(lines).groupBy("customer_id", "day").agg(*named(totals))
 
 
@@ -30,14 +30,13 @@ def invoice_days(lines: DataFrame) -> DataFrame:
     """Totals per customer, invoice and day, with the invoice's ``previous_day`` and ``next_day``.
 
     The links turn distinct counts into sums: an invoice is counted in a period on the one day whose
-    previous day lies outside it. Rows are partitioned by customer and ``salt``, so grouping by
-    these two and the day needs no further shuffle.
+    previous day lies outside it. A large customer's invoices are spread over all tasks by a salt.
     """
     totals = {
         "lines": "count(*)",
         "valued_lines": "count(quantity)",
-        "net": f"sum({NET_CENTS})",
-        "gross": f"sum({GROSS_CENTS})",
+        "net": f"sum({NET})",
+        "gross": f"sum({GROSS})",
         "first_time": "min(invoice_date)",
         "last_time": "max(invoice_date)",
     }
@@ -56,7 +55,7 @@ def customer_ledger(lines: DataFrame) -> DataFrame:
     """:func:`invoice_days` added up over invoices and partitioned by customer.
 
     ``invoices`` counts numbered invoices. ``baskets`` also counts the customer's unnumbered lines,
-    as one. A customer has at most one row per salt, day and previous day.
+    as one. A customer has at most one row per day and previous day, whatever the number of salts.
     """
     totals = {
         "invoices": "count(invoice_no)",
@@ -65,5 +64,4 @@ def customer_ledger(lines: DataFrame) -> DataFrame:
         "first_time": "min(first_time)",
         "last_time": "max(last_time)",
     }
-    salted = invoice_days(lines).groupBy("customer_id", "salt", "day", "previous_day").agg(*named(totals))
-    return by_customer(salted.drop("salt"))
+    return by_customer(invoice_days(lines).groupBy("customer_id", "day", "previous_day").agg(*named(totals)))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.columns import PANEL_KEY
-from holdfast.functions.money import net_cents
+from holdfast.functions.money import net_amount
 from holdfast.functions.scores import risk_score
 from holdfast.operators.panel import labels
 from holdfast.operators.predictions import current_versions, scores_of
@@ -49,7 +49,7 @@ def realized(lines: DataFrame, cutoffs: Sequence[date], windows: Windows) -> Dat
     in_span = between(lines, days[0][0], days[-1][0] + timedelta(1)) if days else lines.where(F.lit(False))
     return (
         dated(in_span)
-        .withColumn("net", net_cents())
+        .withColumn("net", net_amount())
         .join(F.broadcast(small_table(lines.sparkSession, days, "day date, cutoff_date date")), "day")
         .groupBy(*PANEL_KEY)
         .agg(*labels("true", "int(invoice_no IS NOT NULL)"))

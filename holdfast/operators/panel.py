@@ -14,15 +14,16 @@ from holdfast.functions.numbers import named
 from holdfast.functions.scores import churned, spent
 from holdfast.operators.calendar import Calendar
 from holdfast.operators.ledger import by_customer, customer_days, customer_ledger
+from holdfast.operators.transactions import dated
 
-# The features, in terms of a customer's totals over the observation window. Money totals are in cents.
+# The features, in terms of a customer's totals over the observation window.
 _FEATURES = {
     "txn_count_obs": "lines",
     "invoice_count_obs": "invoices",
-    "gross_revenue_obs": "gross / 100",
-    "return_revenue_obs": "(gross - net) / 100",
-    "net_revenue_obs": "net / 100",
-    "avg_revenue_per_line_obs": "try_divide(net / 100, valued_lines)",
+    "gross_revenue_obs": "double(gross)",
+    "return_revenue_obs": "double(gross - net)",
+    "net_revenue_obs": "double(net)",
+    "avg_revenue_per_line_obs": "try_divide(double(net), valued_lines)",
     "last_purchase_date_obs": "last_time",
     "first_purchase_date_obs": "first_time",
     "recency_days_obs": "bigint(datediff(cutoff_date, last_time))",
@@ -30,10 +31,10 @@ _FEATURES = {
     "active_days_obs": "bigint(active_days)",
     **{f"invoice_count_{days}d": f"invoices_{days}" for days in TRAILING_DAYS},
     **{f"txn_count_{days}d": f"lines_{days}" for days in TRAILING_DAYS},
-    **{f"net_revenue_{days}d": f"net_{days} / 100" for days in TRAILING_DAYS},
+    **{f"net_revenue_{days}d": f"double(net_{days})" for days in TRAILING_DAYS},
     # The gaps between consecutive baskets add up to the days from the first to the last.
     "avg_days_between_invoices": "try_divide(datediff(last_basket_day, first_time), baskets - 1)",
-    "return_ratio_obs": "IF(gross > 0, (gross - net) / gross, 0)",
+    "return_ratio_obs": "IF(gross > 0, double(gross - net) / double(gross), 0)",
 }
 
 
@@ -60,14 +61,14 @@ def customer_labels(lines: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def labels(in_window: str, invoiced: str) -> list[Column]:
-    """The two labels, as aggregates of ``net`` cents over rows that meet the SQL condition ``in_window``.
+    """The two labels, as aggregates of ``net`` amounts over rows that meet the SQL condition ``in_window``.
 
     A customer has churned if the count ``invoiced`` stays 0, so a return counts as activity.
     """
     return named(
         {
             "churn_label": f"int(count_if({in_window} AND {invoiced} > 0) = 0)",
-            "revenue_pred_window": f"coalesce(sum(IF({in_window}, net, 0)), 0) / 100",
+            "revenue_pred_window": f"double(coalesce(sum(IF({in_window}, net, NULL)), 0))",
         }
     )
 
@@ -92,7 +93,7 @@ def label_rates(labelled: DataFrame, by: str = "cutoff_date") -> DataFrame:
 
 def touched_keys(lines: DataFrame, calendar: Calendar) -> DataFrame:
     """The pairs of cutoff and customer whose features or labels the given lines enter."""
-    days = customer_days(calendar.relevant_lines(lines, outcomes=True))
+    days = dated(calendar.relevant_lines(lines, outcomes=True)).select("customer_id", "day").distinct()
     return calendar.fan_out(days, outcomes=True).select(*PANEL_KEY).distinct()
 
 

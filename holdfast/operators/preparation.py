@@ -68,7 +68,7 @@ def standardized_inputs(train: DataFrame, features: Sequence[str] = MODEL_FEATUR
     inputs = median_inputs(train, features)
     if not inputs:
         return []
-    filled = train.select(*named({item.feature: item.filled for item in inputs}))
+    filled = train.select(*named({f"x{i}": item.filled for i, item in enumerate(inputs)}))
     return [replace(item, center=center, spread=spread) for item, (center, spread) in zip(inputs, scales(filled))]
 
 

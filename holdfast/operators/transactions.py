@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import time_sql
-from holdfast.functions.money import PRICE_CENTS
+from holdfast.functions.money import NET
 
 DERIVED_COLUMNS = ("line_revenue", "gross_revenue", "return_revenue", "net_revenue", "is_cancelled")
 
+# The column by which stored lines are partitioned, and its value for lines without a date.
+MONTH, UNDATED = "invoice_month", "undated"
+
 _USABLE = "customer_id IS NOT NULL AND unit_price > 0 AND quantity IS DISTINCT FROM 0"
 
 
@@ -24,6 +27,15 @@ class TradingSpan:
     last: date
 
 
+@dataclass(frozen=True)
+class Extent:
+    """What clean lines cover: their days, the time of their last load, and the generation of their table."""
+
+    span: TradingSpan | None
+    loaded_through: datetime | None
+    generation: int = 0
+
+
 def clean(lines: DataFrame) -> DataFrame:
     """Drop lines without a customer, a positive price or any units, and add the revenue columns.
 
@@ -34,7 +46,7 @@ def clean(lines: DataFrame) -> DataFrame:
 
 def with_revenue(lines: DataFrame) -> DataFrame:
     """Split each line's amount into what was bought and what was returned, and flag cancellations."""
-    amount = f"(CAST(quantity AS DOUBLE) * {PRICE_CENTS} / 100)"
+    amount = f"double({NET})"
     return lines.selectExpr(
         "*",
         f"{amount} AS line_revenue",
@@ -50,11 +62,25 @@ def dated(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("invoice_date").isNotNull()).withColumn("day", F.to_date("invoice_date"))
 
 
+def invoice_month() -> Column:
+    """A line's month as yyyy-MM, or 'undated'."""
+    return F.expr(f"coalesce(substring_index(string(date(invoice_date)), '-', 2), '{UNDATED}')")
+
+
 def between(lines: DataFrame, start: date, end: date) -> DataFrame:
-    """Lines from the midnight of ``start`` to before that of ``end``. The filter reaches the scan."""
+    """Lines from the midnight of ``start`` to before that of ``end``. The filter reaches the scan, and its folders."""
+    if MONTH in lines.columns:
+        lines = lines.where(F.col(MONTH).between(str(start)[:7], str(end - timedelta(1))[:7]))
     return lines.where(f"invoice_date >= {time_sql(start)} AND invoice_date < {time_sql(end)}")
 
 
+def extent_of(lines: DataFrame) -> Extent:
+    """The extent of any clean lines, from one scan. A stored fact table knows its own without."""
+    day = F.to_date("invoice_date")
+    first, last, loaded_through = lines.agg(F.min(day), F.max(day), F.max("loaded_at")).first()
+    return Extent(first and TradingSpan(first, last), loaded_through)
+
+
 def trading_span(lines: DataFrame) -> TradingSpan | None:
     """The days that clean lines cover; None if no line has a date."""
     first, last = lines.agg(F.to_date(F.min("invoice_date")), F.to_date(F.max("invoice_date"))).first()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from holdfast.functions.dates import time_sql
 from holdfast.functions.money import revenue_totals
 from holdfast.operators.exports import DELIVERY, latest_deliveries
 from holdfast.operators.skew import KeySet
+from holdfast.operators.transactions import clean
+from holdfast.sources.external import read_lines
 from holdfast.sources.fact_table import FactTable
 from holdfast.sources.inbox import list_inbox, read_inbox
 
@@ -23,11 +27,32 @@ def ingest(inbox: str, facts: FactTable) -> DataFrame:
     return facts.read()
 
 
-def merge_deliveries(records: DataFrame, facts: FactTable) -> None:
+def import_lines(
+    path: str,
+    facts: FactTable,
+    file_format: str = "parquet",
+    names: Mapping[str, str] | None = None,
+    date_format: str | None = None,
+) -> DataFrame:
+    """Replace the fact table with the clean lines of another system's files, and return them.
+
+    Nothing is rounded. An absent column or an unreadable value stops the job and leaves the earlier table.
+    """
+    facts.replace_with_history(clean(read_lines(facts.spark, path, file_format, names, date_format)))
+    return facts.read()
+
+
+def merge_inbox(inbox: str, facts: FactTable) -> None:
+    """:func:`merge_deliveries` from files. An empty file withdraws the lines of its earlier deliveries."""
+    merge_deliveries(read_inbox(facts.spark, inbox), facts, list_inbox(facts.spark, inbox))
+
+
+def merge_deliveries(records: DataFrame, facts: FactTable, deliveries: DataFrame | None = None) -> None:
     """Add whole deliveries. Each replaces its file's stored lines, unless those are at least as new."""
     stored = facts.deliveries().withColumnRenamed("delivered_at", "stored_at")
     newer = KeySet(
-        records.select(*DELIVERY)
+        (records if deliveries is None else deliveries)
+        .select(*DELIVERY)
         .unionByName(stored, allowMissingColumns=True)
         .groupBy("file_name")
         .agg(F.max("delivered_at").alias("delivered_at"), F.max("stored_at").alias("stored_at"))
@@ -48,11 +73,17 @@ def catch_up(records: DataFrame, facts: FactTable, batches: int = 3) -> None:
         records = records.where(~due)
 
 
-def source_summary(facts: FactTable) -> DataFrame:
-    """Per source of the stored lines: their number, customers, time range and revenue."""
+def first_and_later_deliveries(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records of each file's earliest delivery, and those of its re-sent ones."""
+    earliest = KeySet(records.groupBy("file_name").agg(F.min("delivered_at").alias("delivered_at")))
+    return earliest.keep(records), earliest.drop(records)
+
+
+def source_summary(facts: FactTable, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per source of the stored lines, and any other columns: their number, customers, time range and revenue."""
     return (
         facts.read()
-        .groupBy("source")
+        .groupBy(*by, "source")
         .agg(
             F.count("*").alias("line_count"),
             F.count_distinct("customer_id").alias("customers"),

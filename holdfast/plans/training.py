@@ -2,51 +2,52 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.columns import LABELS, NOT_FEATURES, PANEL_KEY
 from holdfast.functions.scores import churned, spent
 from holdfast.models.boosting import fit_boosted_churn, fit_revenue
 from holdfast.models.calibration import fit_calibrated_churn, fit_sigmoid, recalibrate
 from holdfast.models.explain import attribution_summary, riskiest_row
-from holdfast.models.fitting import ranked_features, training_rows
+from holdfast.models.fitting import features_of, ranked_features, training_rows
 from holdfast.models.logistic import coefficients, fit_logistic
 from holdfast.models.model import CHURN, CHURN_CALIBRATED, CHURN_LOGISTIC, REVENUE, SPEND
 from holdfast.models.scoring import predicted_revenue, probability, with_customer_value
 from holdfast.models.validation import Grid, search_boosting
 from holdfast.operators.metrics import compare_scores, probability_targets, revenue_errors
-from holdfast.operators.preparation import require_features
 from holdfast.operators.profiling import correlated_pairs, missing_values
 from holdfast.operators.reach import rank_by_risk, revenue_capture, top_percent_economics
 from holdfast.operators.split import TimeSplit
-from holdfast.plans.scoring import score_churn
+from holdfast.plans.scoring import score_churn, score_with
 from holdfast.runtime import concurrently, small_table
 from holdfast.settings import Settings
 from holdfast.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 CHURN_TUNED = "churn_tuned"
 CHURN_RECALIBRATION = "churn_recalibration"
 
+_COLUMN_REPORT = "column_name string, role string, feature_position int, coefficient double, importance double"
+
 _REVENUE_REPORT = """
     train_rows bigint, test_rows bigint, train_spenders bigint, test_spenders bigint, feature_names array<string>,
     spend_roc_auc double, spend_average_precision double, revenue_mae double, revenue_r2 double
 """
 
 
-def prepare(panel: DataFrame, settings: Settings) -> tuple[TimeSplit, DataFrame]:
-    """Check and split the panel, and lay out its training rows for fitting."""
-    require_features(panel)
+def prepare(
+    panel: DataFrame, settings: Settings, warehouse: Warehouse | None = None, excluded: Collection[str] | None = None
+) -> tuple[TimeSplit, DataFrame]:
+    """Check and split the panel, and lay out its training rows for fitting. Reports to a warehouse as 'split'."""
     split = TimeSplit.of_panel(panel, settings.train_share).checked()
-    log.info("training cutoffs: %s", ", ".join(map(str, split.train)))
-    log.info("test cutoffs: %s", ", ".join(map(str, split.test)))
-    return split, training_rows(panel.where(split.is_train))
+    train = training_rows(panel.where(split.is_train), excluded)
+    if warehouse:
+        warehouse.report("split", train_cutoffs=split.train, test_cutoffs=split.test)
+    return split, train
 
 
 def train_churn(panel: DataFrame, warehouse: Warehouse, settings: Settings) -> DataFrame:
@@ -55,7 +56,7 @@ def train_churn(panel: DataFrame, warehouse: Warehouse, settings: Settings) -> D
     Returns each model's test ROC-AUC and average precision.
     """
     spark = warehouse.spark
-    split, train = prepare(panel, settings)
+    split, train = prepare(panel, settings, warehouse)
     logistic, boosted, calibrated = concurrently(
         spark,
         lambda: fit_logistic(train, churned()),
@@ -81,8 +82,8 @@ def train_churn(panel: DataFrame, warehouse: Warehouse, settings: Settings) -> D
 
     reports = {
         "quality": quality,
-        "correlated_features": lambda: correlated_pairs(panel),
-        "missing_values": lambda: missing_values(panel, split),
+        "correlated_features": lambda: correlated_pairs(panel, features=features_of(train)),
+        "missing_values": lambda: missing_values(panel, split, features_of(train)),
         "coefficients": lambda: coefficients(spark, saved["logistic"]),
         "importances": lambda: ranked_features(spark, boosted.importances, "importance"),
         "revenue_capture": lambda: revenue_capture(test_scores),
@@ -93,10 +94,34 @@ def train_churn(panel: DataFrame, warehouse: Warehouse, settings: Settings) -> D
     return _write_reports(warehouse, "churn", reports)["quality"]
 
 
+def train_on_panel_columns(
+    panel: DataFrame, warehouse: Warehouse, settings: Settings, excluded: Collection[str] = NOT_FEATURES
+) -> DataFrame:
+    """Fit and save the logistic and the boosted churn model on all numeric columns but the excluded ones.
+
+    Stores both models' scores of every row as 'churn_model_scores'. Returns what became of each column:
+    'excluded', 'not_numeric', 'empty' in the training rows, or a 'feature' with its weight in both models.
+    """
+    _, train = prepare(panel, settings, warehouse, excluded)
+    logistic, boosted = concurrently(
+        warehouse.spark,
+        lambda: fit_logistic(train, churned()),
+        lambda: fit_boosted_churn(train, settings.churn_boosting),
+    )
+    warehouse.models.save({CHURN_LOGISTIC: logistic, CHURN: boosted.model})
+    score_with(panel, warehouse, CHURN_LOGISTIC, CHURN)
+    roles = dict.fromkeys(panel.columns, "not_numeric") | dict.fromkeys(features_of(train), "empty")
+    roles |= {name: "excluded" for name in panel.columns if name in (*PANEL_KEY, *LABELS, *excluded)}
+    rows = {name: (name, role, None, None, None) for name, role in roles.items()}
+    for position, item in enumerate(logistic.inputs, 1):
+        rows[item.feature] = item.feature, "feature", position, item.weight, boosted.importances[item.feature]
+    return warehouse.replace("reports/churn/columns", small_table(warehouse.spark, rows.values(), _COLUMN_REPORT))
+
+
 def train_revenue(panel: DataFrame, warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Fit and save the will-they-spend and how-much models, and return one row on their test quality."""
     spark = warehouse.spark
-    split, train = prepare(panel, settings)
+    split, train = prepare(panel, settings, warehouse)
     fitted = concurrently(
         spark, lambda: fit_logistic(train, spent()), lambda: fit_revenue(train, settings.revenue_boosting)
     )
@@ -117,7 +142,7 @@ def train_revenue(panel: DataFrame, warehouse: Warehouse, settings: Settings) ->
 
 def train_value_models(panel: DataFrame, warehouse: Warehouse, settings: Settings) -> None:
     """Fit and save just the three models that scoring needs, with their test quality under reports/value."""
-    split, train = prepare(panel, settings)
+    split, train = prepare(panel, settings, warehouse)
     fitted = concurrently(
         warehouse.spark,
         lambda: fit_boosted_churn(train, settings.churn_boosting).model,
@@ -138,7 +163,7 @@ def tune_churn(panel: DataFrame, warehouse: Warehouse, settings: Settings, grid:
 
     The model is saved as 'churn_tuned', and the test period stays unseen. Returns the trials.
     """
-    _, train = prepare(panel, settings)
+    _, train = prepare(panel, settings, warehouse)
     trials = search_boosting(train, settings.churn_boosting, grid, settings.windows.horizon_days)
     trials = warehouse.replace("reports/churn/tuning", trials)
     best = trials.where(F.col("position") == 1).first()

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from holdfast.operators import estimates, planning, reach, targeting
 from holdfast.operators.predictions import current_scores
 from holdfast.plans import reporting
+from holdfast.plans.campaigns import plan_blended, plan_by_value
 from holdfast.queries.predictions import latest_predictions
-from holdfast.runtime import materialize, scratch_path
+from holdfast.runtime import scratch_path
 from holdfast.settings import Campaign, Settings
 from holdfast.sources.tables import read_score_runs, read_table
-
-log = logging.getLogger(__name__)
+from holdfast.sources.warehouse import Warehouse
 
 _RANK_COLUMNS = ("customer_id", "expected_loss", "expected_clv", "loss_rank", "clv_rank")
 
@@ -36,18 +34,13 @@ def approx_percentile_rank(spark: SparkSession, data_dir: str, campaign: Campaig
 def select_targets(
     spark: SparkSession, data_dir: str, campaign: Campaign = Campaign(), ranked_by: str = "expected_loss"
 ) -> DataFrame:
-    """The customers with the highest expected loss that the campaign can afford. Logs its economics."""
-    targets = materialize(targeting.select_targets(latest_predictions(spark, data_dir), campaign, ranked_by))
-    log.info("list by %s: %s", ranked_by, targeting.list_economics(targets, campaign).first().asDict())
-    return targets.select(*targeting.LIST_COLUMNS)
+    """The customers with the highest expected loss that the campaign can afford. Reports its economics."""
+    return plan_by_value(latest_predictions(spark, data_dir), Warehouse.scratch(spark), campaign, ranked_by)
 
 
 def blended_targets(spark: SparkSession, data_dir: str, campaign: Campaign = Campaign()) -> DataFrame:
-    """The best customers by a mix of loss and value rank. Logs economics and overlap with loss-only."""
-    lists = materialize(targeting.target_lists(latest_predictions(spark, data_dir), campaign))
-    blended = F.col("strategy") == targeting.BLENDED
-    log.info("blended list: %s", targeting.compare_lists(lists, campaign).where(blended).first().asDict())
-    return lists.where(blended).select(*targeting.LIST_COLUMNS, *targeting.BLEND_COLUMNS)
+    """The best customers by a mix of loss and value rank. Reports economics and overlap with loss-only."""
+    return plan_blended(latest_predictions(spark, data_dir), Warehouse.scratch(spark), campaign)
 
 
 def compare_strategies(spark: SparkSession, data_dir: str, campaign: Campaign = Campaign()) -> DataFrame:

@@ -8,7 +8,8 @@ from holdfast.functions.dates import time_sql
 from holdfast.operators import calendar, panel, sizing
 from holdfast.operators.calendar import Calendar
 from holdfast.operators.transactions import clean, trading_span
-from holdfast.plans.panel import build_model_table, refresh_panel
+from holdfast.plans.ingest import first_and_later_deliveries, merge_deliveries
+from holdfast.plans.panel import build_model_table, refresh_from_facts, refresh_panel
 from holdfast.settings import Settings, Windows
 from holdfast.sources.tables import read_clean_lines, read_table
 from holdfast.sources.warehouse import Warehouse
@@ -72,6 +73,17 @@ def refresh_rolling_dataset(
     return table.changes_since(earlier)
 
 
+def refresh_after_redelivery(spark: SparkSession, data_dir: str, windows: Windows = Windows()) -> DataFrame:
+    """Store the panel of the outlets' first files, refresh it with their re-sent ones, and mark what differs."""
+    warehouse, states = Warehouse.scratch(spark), []
+    warehouse.facts.replace_with_history(read_clean_lines(spark, data_dir))
+    for records in first_and_later_deliveries(read_table(spark, data_dir, "outlet_exports")):
+        merge_deliveries(records, warehouse.facts)
+        refresh_from_facts(warehouse, windows)
+        states.append(warehouse.panel.state())
+    return warehouse.panel.differences_from(states[0])
+
+
 def window_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel size, churn rate and spend rate under each candidate window setting."""
     return sizing.window_sensitivity(read_clean_lines(spark, data_dir), read_table(spark, data_dir, "window_settings"))

@@ -3,7 +3,7 @@
 They use range joins, distinct counts and ``lag``, so they share none of the library's shortcuts.
 """
 
-from holdfast.queries.transactions_sql import DATED_LINES
+from holdfast.queries.transactions_sql import DATED_LINES, merged_lines
 
 _ROLLING = """
 SELECT unnest(generate_series(first_day + 180, last_day - 104, INTERVAL 30 DAY))::DATE AS cutoff_date
@@ -106,6 +106,18 @@ SELECT *, CASE
 FROM ({ROLLING_DATASET}) p
 """
 
+PANEL_AFTER_REDELIVERY = f"""
+WITH stored AS ({_labelled_panel(_ROLLING, merged_lines("outlet_exports", "min"))}),
+refreshed AS ({_labelled_panel(_ROLLING, merged_lines("outlet_exports"))}),
+same AS (FROM stored INTERSECT FROM refreshed)
+SELECT cutoff_date, customer_id, refreshed.* EXCLUDE (cutoff_date, customer_id), CASE
+    WHEN stored.churn_label IS NULL THEN 'inserted'
+    WHEN refreshed.churn_label IS NULL THEN 'deleted'
+    WHEN same.churn_label IS NULL THEN 'updated'
+    ELSE 'unchanged' END AS change
+FROM refreshed FULL JOIN stored USING (cutoff_date, customer_id) LEFT JOIN same USING (cutoff_date, customer_id)
+"""
+
 WINDOW_SENSITIVITY = f"""
 WITH lines AS ({DATED_LINES}),
 valid AS (FROM window_settings WHERE observation_days > 0 AND gap_days >= 0 AND prediction_days > 0 AND step_days > 0),

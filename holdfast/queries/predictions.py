@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import monitoring, predictions
-from holdfast.plans.scoring import apply_runs
+from holdfast.plans.scoring import apply_runs, publish_and_audit
 from holdfast.settings import Campaign
 from holdfast.sources.tables import read_clean_lines, read_score_runs
 from holdfast.sources.warehouse import Warehouse
@@ -18,6 +18,11 @@ def prediction_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def publish_latest_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each scoring run behind the latest view, and show what a separate session then reads."""
+    return publish_and_audit(read_score_runs(spark, data_dir), Warehouse.scratch(spark).predictions)
+
+
 def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest scores, one row per customer, with expected revenue, value and loss."""
     return predictions.latest_scores(read_score_runs(spark, data_dir))

@@ -27,6 +27,19 @@ LATEST_PREDICTIONS = f"""
 SELECT * EXCLUDE (run_id) FROM ({PREDICTION_STORE}) WHERE cutoff_date = (SELECT max(cutoff_date) FROM score_runs)
 """
 
+VIEW_AFTER_EACH_RUN = f"""
+WITH stored AS (
+    SELECT published, versions.*, cutoff_date = max(cutoff_date) OVER (PARTITION BY published) AS served
+    FROM (SELECT DISTINCT run_id AS published FROM score_runs) JOIN ({_ALL_VERSIONS}) versions ON run_id <= published
+    QUALIFY run_id = max(run_id) OVER (PARTITION BY published, cutoff_date)
+)
+SELECT published AS run_id, count(DISTINCT cutoff_date) AS stored_cutoffs, count(*) AS stored_rows,
+       max(cutoff_date) AS latest_cutoff, max(stored.run_id) FILTER (served) AS served_run_id,
+       count(*) FILTER (served) AS customers, coalesce(sum(expected_clv) FILTER (served), 0) AS total_expected_clv,
+       coalesce(sum(expected_loss) FILTER (served), 0) AS total_expected_loss
+FROM stored GROUP BY published
+"""
+
 DEDUPE_PREDICTIONS = f"""
 SELECT * FROM ({_ALL_VERSIONS}) QUALIFY run_id = max(run_id) OVER (PARTITION BY cutoff_date, customer_id)
 """

@@ -40,3 +40,13 @@ def merge_export_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     facts.replace_with_history(read_clean_lines(spark, data_dir))
     ingest.catch_up(read_table(spark, data_dir, "invoice_exports"), facts)
     return ingest.source_summary(facts)
+
+
+def compact_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the outlets' first files and then their re-sent ones, compacting after each, and sum up each month."""
+    facts = Warehouse.scratch(spark).facts
+    facts.replace_with_history(read_clean_lines(spark, data_dir))
+    for records in ingest.first_and_later_deliveries(read_table(spark, data_dir, "outlet_exports")):
+        ingest.merge_deliveries(records, facts)
+        facts.compact()
+    return ingest.source_summary(facts, by=(transactions.MONTH,)).drop("gross_revenue", "return_revenue")

@@ -72,14 +72,33 @@ FROM ({_PARSED_RECORDS}) GROUP BY ALL
 
 INGEST_TRANSACTIONS = f"SELECT {FIELDS}, {REVENUE_COLUMNS} FROM ({CURRENT_RECORDS})"
 
+
+def merged_lines(exports: str, delivery: str = "max") -> str:
+    """The history and the kept records of each file's last ('max') or first ('min') delivery."""
+    return f"""
+    SELECT *, invoice_date::DATE AS day, {_EXACT_AMOUNTS}
+    FROM (
+        SELECT '(history)' AS source, {FIELDS} FROM invoice_lines WHERE {_USABLE}
+        UNION ALL
+        SELECT file_name, {FIELDS} FROM ({_PARSED_RECORDS.replace("invoice_exports", exports)})
+        QUALIFY delivered_at = {delivery}(delivered_at) OVER (PARTITION BY file_name) AND outcome = 'kept'
+    )
+    """
+
+
+_SOURCE_FIGURES = """
+    source, count(*) AS line_count, count(DISTINCT customer_id) AS customers,
+    min(invoice_date) AS first_invoice_date, max(invoice_date) AS last_invoice_date
+"""
+
 MERGE_EXPORT_DELIVERIES = f"""
-WITH facts AS (
-    SELECT '(history)' AS source, {FIELDS} FROM invoice_lines WHERE {_USABLE}
-    UNION ALL
-    SELECT file_name, {FIELDS} FROM ({CURRENT_RECORDS})
-)
-SELECT source, count(*) AS line_count, count(DISTINCT customer_id) AS customers,
-       min(invoice_date) AS first_invoice_date, max(invoice_date) AS last_invoice_date,
+SELECT {_SOURCE_FIGURES},
        sum(gross)::DOUBLE AS gross_revenue, sum(returned)::DOUBLE AS return_revenue, sum(net)::DOUBLE AS net_revenue
-FROM (SELECT *, {_EXACT_AMOUNTS} FROM facts) GROUP BY source
+FROM ({merged_lines("invoice_exports")}) GROUP BY source
+"""
+
+MONTHLY_SOURCES = f"""
+SELECT coalesce(strftime(invoice_date, '%Y-%m'), 'undated') AS invoice_month, {_SOURCE_FIGURES},
+       sum(net)::DOUBLE AS net_revenue
+FROM ({merged_lines("outlet_exports")}) GROUP BY ALL
 """

@@ -1,45 +1,91 @@
-"""Invoice lines from other systems, whose column names and types differ from ours."""
+"""Invoice lines from other systems, whose column names, date formats and precision differ from ours."""
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import utc_now
+from holdfast.functions.money import FINE_TYPES
+from holdfast.functions.records import field_text, once, raw_fields
 from holdfast.operators.exports import RECORD_FIELDS
+from holdfast.sources.csv_files import read_records
 
 _OPTIONAL = ("stock_code", "description", "country", "loaded_at")
 
+# A conversion may move a number by this share of itself, which is the noise of binary floating point.
+_NOISE = 1e-13
 
-def read_lines(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Raw invoice lines from Parquet, ORC, JSON or CSV with a header."""
-    return conform(spark.read.format(file_format).options(header=True, escape='"').load(path))
 
+def read_lines(
+    spark: SparkSession,
+    path: str,
+    file_format: str = "parquet",
+    names: Mapping[str, str] | None = None,
+    date_format: str | None = None,
+) -> DataFrame:
+    """Raw invoice lines from Parquet, ORC, JSON or RFC 4180 CSV with a header, as :func:`conform` gives them."""
+    raw = _read_csv(spark, path) if file_format == "csv" else spark.read.format(file_format).load(path)
+    return conform(raw, names, date_format)
 
-def conform(raw: DataFrame, names: Mapping[str, str] | None = None) -> DataFrame:
-    """Give raw lines the names and types of invoice_lines. A value that does not convert is an error.
+
+def conform(raw: DataFrame, names: Mapping[str, str] | None = None, date_format: str | None = None) -> DataFrame:
+    """Give raw lines the names and types of invoice_lines. A value that does not convert exactly is an error.
 
     Columns are found regardless of case and underscores, so ``CustomerID`` is ``customer_id``.
-    ``names`` maps our names to any that differ more. Other columns pass through. Prices are
-    rounded to cents.
+    ``names`` maps our names to any that differ more. Other columns pass through. Dates are ISO unless
+    ``date_format`` is a Spark pattern such as ``M/d/yyyy H:mm``. Quantities and prices that do not
+    already have our types get finer ones, which keep four and six decimals.
     """
     spellings = {_letters(column): column for column in raw.columns}
     types = RECORD_FIELDS | {"loaded_at": "timestamp_ntz"}
     sources = {name: spellings.get(_letters((names or {}).get(name, name))) for name in types}
-    absent = [name for name, source in sources.items() if source is None and name not in _OPTIONAL]
+    required = [name for name in types if name not in _OPTIONAL or name in (names or {})]
+    absent = [name for name in required if sources[name] is None]
     if absent:
         raise ValueError(f"missing invoice line columns: {', '.join(absent)}")
     columns = []
     for name, source in sources.items():
-        default = utc_now() if name == "loaded_at" else F.lit(None)
-        value = F.col(f"`{source}`") if source else default
-        # Whole numbers often arrive written as floats, such as 17850.0.
-        exact = value.cast("decimal(38,6)") if types[name] == "bigint" else value
-        columns.append(exact.cast(types[name]).alias(name))
+        if source is None:
+            value = (utc_now() if name == "loaded_at" else F.lit(None)).cast(types[name])
+        elif types[name] in ("string", dict(raw.dtypes)[source]):
+            value = F.col(f"`{source}`").cast(types[name])
+        else:
+            own_format = date_format if name == "invoice_date" else None
+            value = _converted(source, FINE_TYPES.get(name, types[name]), own_format)
+        columns.append(value.alias(name))
     return raw.select(*columns, *(f"`{column}`" for column in raw.columns if column not in sources.values()))
 
 
+def _converted(source: str, kind: str, date_format: str | None) -> Column:
+    text = F.col(f"`{source}`").cast("string")
+    if kind == "timestamp_ntz":
+        value = F.to_timestamp_ntz(text, F.lit(date_format)) if date_format else text.try_cast(kind)
+        is_exact = value.isNotNull()
+    else:
+        # Whole numbers often arrive written as floats, such as 17850.0.
+        written = text.try_cast("decimal(38,18)")
+        value = written.try_cast(kind)
+        noise = 0 if kind == "bigint" else _NOISE
+        is_exact = F.abs(written - value.cast("decimal(38,18)")) <= noise * F.abs(written)
+    complaint = F.raise_error(F.concat(F.lit(f"{source} cannot be read as {kind} without loss: "), text))
+    return F.when(text.isNull() | is_exact, value).otherwise(complaint)
+
+
+def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The fields as text, exactly as written; empty ones are null. All files must have the same header."""
+    header = spark.read.text(path).where("value != ''").first()
+    if header is None:
+        raise ValueError(f"{path} holds no CSV header")
+    [names] = csv.reader(header)
+    records = read_records(spark, path, len(names)).where(~F.col("record_text").isin("", header.value))
+    complaint = f"raise_error('not a CSV record of {len(names)} fields: ' || record_text)"
+    split = records.selectExpr(once(f"coalesce({raw_fields('record_text', len(names))}, {complaint})", "fields"))
+    return split.select(*(F.expr(field_text(f"fields[{i}]")).alias(name) for i, name in enumerate(names)))
+
+
 def _letters(name: str) -> str:
     return "".join(filter(str.isalnum, name)).lower()

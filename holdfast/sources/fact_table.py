@@ -2,39 +2,67 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import datetime
+import math
+import uuid
+from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass, field, replace
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from holdfast.functions.dates import loaded_after, utc_now
-from holdfast.operators.exports import kept_lines, malformed_records, parse
+from holdfast.functions.dates import loaded_after, time_sql
+from holdfast.operators.exports import MALFORMED, RECORD_FIELDS, parse
 from holdfast.operators.skew import KeySet
+from holdfast.operators.transactions import MONTH, UNDATED, Extent, TradingSpan, invoice_month, with_revenue
 from holdfast.runtime import concurrently, small_table
 from holdfast.sources import files
-from holdfast.sources.tables import SCHEMAS
+from holdfast.sources.commits import CommitLog
 
 HISTORY = "(history)"
 
-_FIRST_LOAD = "base"
+# Malformed records lie beside a load's months, so that one pass of the parser writes both.
+_QUARANTINE = "quarantine"
 
-_LINES = f"""{SCHEMAS["invoice_lines"]},
-    line_revenue double, gross_revenue double, return_revenue double, net_revenue double, is_cancelled boolean,
-    source string, delivered_at timestamp_ntz, record_id bigint
+_OTHER_COLUMNS = """
+    loaded_at timestamp_ntz, line_revenue double, gross_revenue double, return_revenue double, net_revenue double,
+    is_cancelled boolean, source string, delivered_at timestamp_ntz, record_id bigint, record_text string, reason string
 """
-_QUARANTINE = f"{SCHEMAS['invoice_exports']}, reason string"
-_DELIVERIES = "file_name string, delivered_at timestamp_ntz, loaded_at timestamp_ntz"
+_SIDE_TABLES = {
+    "deliveries": "file_name string, delivered_at timestamp_ntz, loaded_at timestamp_ntz",
+    "purged": "customer_id bigint, invoice_date timestamp_ntz, loaded_at timestamp_ntz",
+}
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    """What readers see. A ``generation`` lasts from one replacement of the whole table to the next."""
+
+    generation: int = 0
+    types: dict[str, str] = field(default_factory=RECORD_FIELDS.copy)
+    months: dict[str, list[str]] = field(default_factory=dict)
+    # The loads that have each side table, those not yet compacted, and whether any of them may replace lines.
+    side_loads: dict[str, list[str]] = field(default_factory=lambda: {name: [] for name in _SIDE_TABLES})
+    loose: list[str] = field(default_factory=list)
+    merged: bool = False
+    loaded_through: str | None = None
+    last_batch: int = -1
+
+    @property
+    def columns(self) -> StructType:
+        fields = ", ".join(f"{name} {kind}" for name, kind in self.types.items())
+        return StructType.fromDDL(f"{fields}, {_OTHER_COLUMNS}, {MONTH} string")
 
 
 @dataclass(frozen=True)
 class FactTable:
-    """Clean lines with their ``source`` file, stored in named loads.
+    """Clean lines with their ``source`` file, stored in loads that are partitioned by ``invoice_month``.
 
-    A load is never rewritten by a later one. It lists the deliveries it brought, and :meth:`read`
-    leaves out the lines of a delivery once a newer one of the same file has been loaded. A load
-    becomes visible only when all of it is written.
+    Every change writes a new load and then commits it, so a job that fails leaves the table as it
+    was. A load lists the deliveries it brought, and :meth:`read` leaves out the lines of a delivery
+    once a newer one of the same file has been loaded.
     """
 
     spark: SparkSession
@@ -45,52 +73,141 @@ class FactTable:
         """The table's own folder inside ``folder``, which is all that it writes to."""
         return f"{self.folder}/fact_transactions"
 
-    def loads(self) -> list[str]:
-        """The names of the finished loads."""
-        return files.names_in(self.spark, f"{self.path}/_finished")
+    @property
+    def generation(self) -> int:
+        """How often the whole table has been replaced."""
+        return self._manifest().generation
 
     def read(self) -> DataFrame:
-        """The current lines."""
-        lines = self._read(self.path, _LINES)
-        if self.loads() == [_FIRST_LOAD]:
-            return lines
-        return KeySet(self._replaced().drop("loaded_at")).drop(lines)
+        """The current lines. A filter on ``invoice_month`` reads only that month's files."""
+        manifest = self._manifest()
+        return self._current(manifest, self._lines(manifest))
+
+    def extent(self) -> Extent:
+        """What the table covers, from its manifest and its first and last months alone."""
+        manifest = self._manifest()
+        lines = self._current(manifest, self._lines(manifest))
+        months = sorted({month for own in manifest.months.values() for month in own} - {UNDATED, _QUARANTINE})
+
+        def outermost(extreme: Callable[[str], Column], inwards: Iterable[str]) -> date | None:
+            days = (lines.where(F.col(MONTH) == month).agg(F.to_date(extreme("invoice_date"))) for month in inwards)
+            return next(filter(None, (day.first()[0] for day in days)), None)
+
+        first, last = outermost(F.min, months), outermost(F.max, reversed(months))
+        loaded_through = manifest.loaded_through and datetime.fromisoformat(manifest.loaded_through)
+        return Extent(first and TradingSpan(first, last), loaded_through, manifest.generation)
 
     def withdrawn(self, since: datetime | None) -> DataFrame:
-        """The replaced lines of the files that have had a delivery loaded after that time."""
-        replaced = self._replaced().where(loaded_after(since)).drop("loaded_at")
-        return KeySet(replaced).keep(self._read(self.path, _LINES))
+        """The ``customer_id`` and ``invoice_date`` of the lines that deliveries loaded after that time replaced."""
+        manifest = self._manifest()
+        replaced = KeySet(self._replaced(manifest).where(loaded_after(since)).drop("loaded_at"))
+        purged = self._side_table(manifest, "purged").where(loaded_after(since)).drop("loaded_at")
+        return replaced.keep(self._lines(manifest)).select(*purged.columns).union(purged)
 
     def deliveries(self) -> DataFrame:
         """Every loaded delivery, including those that kept no line."""
-        return self._read(f"{self.path}/_deliveries", _DELIVERIES)
+        return self._side_table(self._manifest(), "deliveries")
 
     def quarantine(self) -> DataFrame:
         """Every malformed record that was loaded, with its text and the reason."""
-        return self._read(f"{self.path}/_quarantine", _QUARANTINE)
+        malformed = self._stored(self._manifest()).where(F.col(MONTH) == _QUARANTINE)
+        return malformed.selectExpr("record_id", "source AS file_name", "delivered_at", "record_text", "reason")
 
     def replace_with_history(self, lines: DataFrame) -> None:
-        """Start the table anew from clean lines that came from no delivered file."""
-        self._start_with(lines.withColumn("source", F.lit(HISTORY)))
-        self._finish(_FIRST_LOAD, {})
+        """Start the table anew from clean lines that came from no delivered file, keeping their number types."""
+        types = RECORD_FIELDS | {name: kind for name, kind in lines.dtypes if name in ("quantity", "unit_price")}
+        empty = _Manifest(self.generation + 1, types)
+        manifest = self._with_load(empty, lines.withColumns({"source": F.lit(HISTORY), MONTH: invoice_month()}), {})
+        (loaded_through,) = self._lines(manifest).agg(F.max("loaded_at")).first()
+        self._commit(replace(manifest, loaded_through=loaded_through and str(loaded_through)))
 
     def replace_with_records(self, records: DataFrame, deliveries: DataFrame) -> None:
         """Start the table anew from the records of the given deliveries, at most one per file."""
-        tables = self._tables_of(records, deliveries)
-        self._start_with(tables.pop(self.path))
-        self._finish(_FIRST_LOAD, tables)
-
-    def add_records(self, records: DataFrame, deliveries: DataFrame, load: str | None = None) -> None:
-        """Add records of the given deliveries as a further load, unless one of that name is finished."""
-        load = load or f"merge-{len(self.loads())}"
-        if not files.exists(self.spark, f"{self.path}/_finished/{load}"):
-            self._finish(load, self._tables_of(records, deliveries))
-
-    def _replaced(self) -> DataFrame:
+        self._commit(self._with_records(_Manifest(self.generation + 1), records, deliveries))
+
+    def add_records(self, records: DataFrame, deliveries: DataFrame, batch: int | None = None) -> None:
+        """Add records of the given deliveries as a further load. A stream's ``batch`` is added only once."""
+        manifest = self._manifest()
+        if batch is None or batch > manifest.last_batch:
+            manifest = replace(manifest, merged=True, last_batch=manifest.last_batch if batch is None else batch)
+            self._commit(self._with_records(manifest, records, deliveries))
+
+    def compact(self, file_bytes: int = 256 << 20) -> None:
+        """Rewrite each month that has gained or lost lines into date-sorted files of about that size.
+
+        Replaced lines are left out; only their customers and days are kept, for the panel's next refresh.
+        Without a new load nothing is written. Of the folders that are no longer read, those that this
+        process made are removed, and :meth:`obsolete` lists the others.
+        """
+        manifest = self._manifest()
+        if not manifest.loose:
+            return
+        replaced = KeySet(self._replaced(manifest).drop("loaded_at"))
+        gone = replaced.keep(self._lines(manifest))
+        months = {month for load in manifest.loose for month in manifest.months[load]}
+        months |= {month for (month,) in gone.select(MONTH).distinct().collect()}
+        days = gone.selectExpr("customer_id", "to_timestamp_ntz(date(invoice_date))", time_sql(manifest.loaded_through))
+        side_tables = {
+            "deliveries": self._side_table(manifest, "deliveries").distinct(),
+            "purged": self._side_table(manifest, "purged").union(days).distinct(),
+        }
+        untouched = {load: left for load, own in manifest.months.items() if (left := sorted(set(own) - months))}
+        rest = replace(manifest, months=untouched, side_loads=_Manifest().side_loads)
+        compacted = self._with_load(rest, self._folded(manifest, months, replaced, file_bytes), side_tables)
+        self._commit(replace(compacted, loose=[], merged=False))
+        for path in self.obsolete():
+            files.remove_if_own(self.spark, path)
+
+    def obsolete(self) -> list[str]:
+        """The folders that the table no longer reads. They may be deleted once no job is running."""
+        manifest, unread = self._manifest(), []
+        for load in files.names_in(self.spark, f"{self.path}/lines", "load="):
+            if load not in manifest.months:
+                unread.append(self._folder(load))
+            else:
+                folded = sorted(set(self._months_in(load)) - set(manifest.months[load]))
+                unread += [self._folder(load, month) for month in folded]
+        for name, loads in manifest.side_loads.items():
+            folder = f"{self.path}/{name}"
+            unread += [f"{folder}/{load}" for load in files.names_in(self.spark, folder) if load not in loads]
+        return unread
+
+    def _manifest(self) -> _Manifest:
+        return _Manifest(**CommitLog(self.spark, f"{self.path}/_commits").latest() or {})
+
+    def _commit(self, manifest: _Manifest) -> None:
+        CommitLog(self.spark, f"{self.path}/_commits").commit(asdict(manifest))
+
+    def _folder(self, load: str, month: str | None = None) -> str:
+        return f"{self.path}/lines/load={load}" + (f"/{MONTH}={month}" if month else "")
+
+    def _months_in(self, load: str) -> list[str]:
+        return files.names_in(self.spark, self._folder(load), f"{MONTH}=")
+
+    def _stored(self, manifest: _Manifest) -> DataFrame:
+        """All lines and malformed records of the manifest, replaced ones included."""
+        folders, columns = [self._folder(load) for load, months in manifest.months.items() if months], manifest.columns
+        if not folders:
+            return small_table(self.spark, [], columns)
+        reader = self.spark.read.option("basePath", f"{self.path}/lines").schema(manifest.columns.add("load", "string"))
+        parts = [f"{load}/{month}" for load, months in manifest.months.items() for month in months]
+        return reader.parquet(*folders).where(f"load || '/' || {MONTH} IN ({str(parts)[1:-1]})").select(columns.names)
+
+    def _lines(self, manifest: _Manifest) -> DataFrame:
+        return self._stored(manifest).where(F.col(MONTH) != _QUARANTINE).drop("record_text", "reason")
+
+    def _current(self, manifest: _Manifest, lines: DataFrame) -> DataFrame:
+        return KeySet(self._replaced(manifest).drop("loaded_at")).drop(lines) if manifest.merged else lines
+
+    def _side_table(self, manifest: _Manifest, name: str) -> DataFrame:
+        folders, schema = [f"{self.path}/{name}/{load}" for load in manifest.side_loads[name]], _SIDE_TABLES[name]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else small_table(self.spark, [], schema)
+
+    def _replaced(self, manifest: _Manifest) -> DataFrame:
         """The deliveries that a later one replaces, with the time of their file's last load."""
         same_file = Window.partitionBy("file_name")
         return (
-            self.deliveries()
+            self._side_table(manifest, "deliveries")
             .withColumn("latest", F.max("delivered_at").over(same_file))
             .withColumn("loaded_at", F.max("loaded_at").over(same_file))
             .where("delivered_at < latest")
@@ -98,28 +215,41 @@ class FactTable:
             .distinct()
         )
 
-    def _tables_of(self, records: DataFrame, deliveries: DataFrame) -> dict[str, DataFrame]:
-        """What a load of the records adds to each of the table's folders."""
-        parsed, now = parse(records), utc_now()
-        return {
-            self.path: kept_lines(parsed).withColumnRenamed("file_name", "source").withColumn("loaded_at", now),
-            f"{self.path}/_quarantine": malformed_records(parsed),
-            f"{self.path}/_deliveries": deliveries.withColumn("loaded_at", now),
+    def _folded(self, manifest: _Manifest, months: set[str], replaced: KeySet, file_bytes: int) -> DataFrame:
+        """What the months hold but for replaced lines, sorted into partitions of about that many stored bytes."""
+        stored, is_line = self._stored(manifest).where(F.col(MONTH).isin(*months)), F.col(MONTH) != _QUARANTINE
+        rows = replaced.drop(stored.where(is_line)).union(stored.where(~is_line))
+        folders = (self._folder(load, month) for load, own in manifest.months.items() for month in months & set(own))
+        tasks = max(1, math.ceil(sum(files.size(self.spark, folder) for folder in folders) / file_bytes))
+        # The hash lets the lines of a single moment, and undated ones, spread over several files.
+        order = MONTH, "invoice_date", F.hash("customer_id", "invoice_no", "stock_code", "record_id")
+        return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+
+    def _with_records(self, manifest: _Manifest, records: DataFrame, deliveries: DataFrame) -> _Manifest:
+        now = datetime.now(UTC).replace(tzinfo=None)
+        if manifest.loaded_through:
+            now = max(now, datetime.fromisoformat(manifest.loaded_through) + timedelta(microseconds=1))
+        loaded_at, is_malformed = F.expr(time_sql(now)), F.col("outcome") != "kept"
+        columns = {
+            "source": F.col("file_name"),
+            "loaded_at": loaded_at,
+            "record_text": F.when(is_malformed, F.col("record_text")),
+            "reason": F.when(is_malformed, F.col("outcome")),
+            MONTH: F.when(is_malformed, _QUARANTINE).otherwise(invoice_month()),
         }
-
-    def _start_with(self, lines: DataFrame) -> None:
-        writer = lines.withColumn("load", F.lit(_FIRST_LOAD)).write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, mode="overwrite", partitionBy="load")
-
-    def _finish(self, load: str, tables: dict[str, DataFrame]) -> None:
-        def write(folder: str) -> None:
-            tables[folder].write.parquet(f"{folder}/load={load}", mode="overwrite")
-
-        concurrently(self.spark, *(partial(write, folder) for folder in tables))
-        files.write_text(self.spark, f"{self.path}/_finished/{load}", "")
-
-    def _read(self, folder: str, schema: str) -> DataFrame:
-        loads = set(self.loads()) & set(files.names_in(self.spark, folder, "load="))
-        if not loads:
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(f"{folder}/load={load}" for load in sorted(loads)))
+        rows = with_revenue(parse(records).where(F.col("outcome").isin("kept", *MALFORMED))).withColumns(columns)
+        loaded = self._with_load(manifest, rows, {"deliveries": deliveries.withColumn("loaded_at", loaded_at)})
+        return replace(loaded, loaded_through=str(now))
+
+    def _with_load(self, manifest: _Manifest, rows: DataFrame, side_tables: dict[str, DataFrame]) -> _Manifest:
+        """Write a load that nobody reads yet, and return the manifest that includes it."""
+        load = uuid.uuid4().hex
+        columns = (F.col(item.name).cast(item.dataType) for item in manifest.columns if item.name in rows.columns)
+        writers = {self._folder(load): rows.select(*columns).write.partitionBy(MONTH)}
+        writers |= {f"{self.path}/{name}/{load}": table.write for name, table in side_tables.items()}
+        for path in writers:
+            files.make_folder(self.spark, path)
+        concurrently(self.spark, *(partial(writer.parquet, path, "append") for path, writer in writers.items()))
+        side_loads = {name: loads + [load] * (name in side_tables) for name, loads in manifest.side_loads.items()}
+        months = manifest.months | {load: self._months_in(load)}
+        return replace(manifest, months=months, side_loads=side_loads, loose=[*manifest.loose, load])

@@ -11,33 +11,50 @@ from pyspark.sql import SparkSession
 
 from holdfast.runtime import scratch_path
 
+# The folders that this process has made. Nothing outside them is ever removed.
+_own_folders: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _paths(spark: SparkSession, statuses) -> list[str]:
+    """The paths of a listing, fetched from the JVM in one call."""
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    joined = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
 
-def _visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
+def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """What follows ``prefix`` in the names of the folder's visible entries, sorted; none if the folder is absent."""
     system, location = _locate(spark, folder)
-    entries = system.listStatus(location) if system.exists(location) else []
-    names = (entry.getPath().getName() for entry in entries)
-    return (name for name in names if name[0] not in "._")
+    names = map(posixpath.basename, _paths(spark, system.listStatus(location)) if system.exists(location) else [])
+    return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix) and name[0] not in "._")
 
 
 def has_entries(spark: SparkSession, folder: str) -> bool:
     """Whether the folder holds anything that Spark would read."""
-    return any(_visible_names(spark, folder))
+    return bool(names_in(spark, folder))
 
 
-def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
-    """What follows ``prefix`` in the names of the folder's entries, sorted; none if the folder is absent."""
-    return sorted(name.removeprefix(prefix) for name in _visible_names(spark, folder) if name.startswith(prefix))
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern with wildcards, empty files included."""
+    system, location = _locate(spark, pattern)
+    return _paths(spark, system.globStatus(location))
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -69,13 +86,28 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} has been written by another job")
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder that did not exist, and remember it as this process's own."""
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.mkdirs(location):
+        raise FileExistsError(f"{path} cannot be made anew")
+    _own_folders.add(path)
+    return path
+
+
+def remove_if_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`make_folder` made in this process, or one directly inside it. Others stay."""
+    if path in _own_folders or posixpath.dirname(path) in _own_folders:
+        system, location = _locate(spark, path)
+        system.delete(location, True)
+        _own_folders.discard(path)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession) -> Iterator[str]:
     """Make a new folder inside the shared one, and remove it again when the block ends."""
-    path = scratch_path(spark, "work")
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
+    path = make_folder(spark, scratch_path(spark, "work"))
     try:
         yield path
     finally:
-        system.delete(location, True)
+        remove_if_own(spark, path)

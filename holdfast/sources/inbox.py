@@ -3,46 +3,59 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators.exports import DELIVERY
+from holdfast.operators.exports import DELIVERY, RECORD_FIELDS
 from holdfast.runtime import small_table
 from holdfast.sources import files
+from holdfast.sources.csv_files import read_records
 
-# A line cannot carry a line break or begin with a byte order mark. Inside an archived record these
-# are written as Unicode noncharacters, which exist for such internal use.
-_STAND_INS = {"\n": "\ufdd0", "\r": "\ufdd1", "\ufeff": "\ufdd2"}
+_PARTITIONS = "file_name string, delivered_at timestamp_ntz"
+
+# What Spark names the folder of an empty value.
+_UNNAMED = "__HIVE_DEFAULT_PARTITION__"
+
+# An archive knows where each record ends, even a damaged one. To keep that knowledge, a restored inbox has
+# one record per line, with these characters percent-encoded, and is marked by a file of this name.
+_RESTORED = "_restored"
+_ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"), ("\N{ZERO WIDTH NO-BREAK SPACE}", "%EF%BB%BF"))
 
 
 def list_inbox(spark: SparkSession, inbox: str) -> DataFrame:
-    """The delivery that each stored part belongs to, from the listing alone."""
-    listing = "path string, modificationTime timestamp, length bigint, content binary"
-    return _load(spark, inbox, "binaryFile", listing).select(*DELIVERY)
+    """The deliveries, from the folder names alone. One whose file is empty counts too."""
+    folders = {tuple(path.split("/")[-3:-1]) for path in files.matching(spark, f"{inbox}/*=*/*=*/[^._]*")}
+    values = ([unquote(name.partition("=")[2], "latin-1") for name in folder] for folder in sorted(folders))
+    schema = pa.schema(dict.fromkeys(DELIVERY, pa.string()))
+    listed = spark.createDataFrame(pa.Table.from_pylist([dict(zip(DELIVERY, pair)) for pair in values], schema))
+    return listed.selectExpr(f"replace(file_name, '{_UNNAMED}') AS file_name", "CAST(delivered_at AS TIMESTAMP_NTZ)")
 
 
 def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
-    """One record per line of every delivered file. Large files are split between tasks."""
-    restored = _swapped(_STAND_INS.values(), _STAND_INS)
-    return _load(spark, inbox, "text", "record_text string").withColumn("record_text", restored)
+    """One row per record of every delivered file."""
+    schema = f"record_text string, {_PARTITIONS}"
+    if files.exists(spark, inbox) and not files.has_entries(spark, inbox):
+        return small_table(spark, [], schema)
+    if files.exists(spark, f"{inbox}/{_RESTORED}"):
+        decoded = _replaced((code, character) for character, code in reversed(_ESCAPES))
+        records = spark.read.schema(schema).text(inbox).withColumn("record_text", decoded)
+    else:
+        records = read_records(spark, inbox, len(RECORD_FIELDS), _PARTITIONS)
+    return records.fillna("", ["file_name"])
 
 
 def write_inbox(records: DataFrame, inbox: str) -> None:
-    """Lay archived records out as the files they came in. A large delivery is written in several parts."""
+    """Restore archived records as a new inbox of the files they came in. A large delivery has several parts."""
     in_order = records.repartitionByRange(*DELIVERY, "record_id").sortWithinPartitions(*DELIVERY, "record_id")
-    in_order.select(_swapped(_STAND_INS, _STAND_INS.values()), *DELIVERY).write.partitionBy(*DELIVERY).text(inbox)
+    in_order.select(_replaced(_ESCAPES), *DELIVERY).write.partitionBy(*DELIVERY).text(inbox)
+    files.write_text(records.sparkSession, f"{inbox}/{_RESTORED}", "")
 
 
-def _swapped(characters: Iterable[str], replacements: Iterable[str]) -> Column:
+def _replaced(pairs: Iterable[tuple[str, str]]) -> Column:
     text = F.col("record_text")
-    for character, replacement in zip(characters, replacements):
-        text = F.replace(text, F.lit(character), F.lit(replacement))
+    for old, new in pairs:
+        text = F.replace(text, F.lit(old), F.lit(new))
     return text
-
-
-def _load(spark: SparkSession, inbox: str, file_format: str, columns: str) -> DataFrame:
-    schema = f"{columns}, file_name string, delivered_at timestamp_ntz"
-    if files.exists(spark, inbox) and not files.has_entries(spark, inbox):
-        return small_table(spark, [], schema)
-    return spark.read.schema(schema).format(file_format).load(inbox).fillna("", ["file_name"])

@@ -1,8 +1,9 @@
-"""Models saved by name, as the two tables saved_models and saved_trees."""
+"""Models saved by name, each name with its versions and the one that is released."""
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
@@ -15,53 +16,65 @@ from pyspark.sql import functions as F
 from holdfast.models.model import CHURN, REVENUE, SPEND, Ensemble, Model, Node
 from holdfast.models.scoring import ValueModels
 from holdfast.operators.preparation import ModelInput
-from holdfast.runtime import collect_small, concurrently, small_table
+from holdfast.runtime import collect_small, concurrently
 from holdfast.sources import files
-from holdfast.sources.tables import SCHEMAS, read_table, table_path
-
-# The members of an ensemble are saved as <name>.1, <name>.2 and so on.
-_MEMBER = "."
+from holdfast.sources.commits import CommitLog
+from holdfast.sources.tables import read_table, table_path
 
 
 @dataclass(frozen=True)
 class ModelRegistry:
-    """A folder of models. Each carries its ordered features with their fill values and scales."""
+    """A folder of models. Each carries its ordered features with their fill values and scales.
+
+    A version is one JSON file that is never changed. A name that was not saved here is looked up in the
+    folder's tables saved_models and saved_trees, the form in which other systems hand models over.
+    """
 
     spark: SparkSession
     folder: str
 
-    def save(self, models: Mapping[str, Model | Ensemble]) -> None:
-        """Replace the models of the given names and leave the others."""
-        flat = {}
+    def save(self, models: Mapping[str, Model | Ensemble], release: bool = True) -> None:
+        """Add a version under each of the names, all at once or not at all, and release them unless told not to."""
+        catalog = self._catalog()
         for name, model in models.items():
-            if isinstance(model, Ensemble):
-                flat |= {f"{name}{_MEMBER}{i}": member for i, member in enumerate(model.members, 1)}
-            else:
-                flat[name] = model
-        # A model without trees is given an empty one, which replaces any that its name had before.
-        trees = [(i, name, _records(t)) for name, model in flat.items() for i, t in enumerate(model.trees or [()])]
-        self._write("saved_trees", trees)
-        self._write("saved_models", [(name, model.intercept, _records(model.inputs)) for name, model in flat.items()])
+            file = f"versions/{uuid.uuid4().hex}.json"
+            files.write_text(self.spark, f"{self.folder}/{file}", json.dumps(model, default=vars))
+            entry = catalog.setdefault(name, {"versions": [], "released": None})
+            entry["versions"].append(file)
+            if release:
+                entry["released"] = len(entry["versions"])
+        self._log.commit(catalog)
+
+    def versions(self, name: str) -> list[int]:
+        """The numbers of the name's versions, from 1."""
+        return list(range(1, len(self._catalog().get(name, {}).get("versions", [])) + 1))
+
+    def released(self, name: str) -> int | None:
+        """The version that :meth:`load` gives, if any has been released."""
+        return self._catalog().get(name, {}).get("released")
+
+    def release(self, name: str, version: int) -> None:
+        """Let the name stand for another of its versions."""
+        self._require(name, version)
+        catalog = self._catalog()
+        catalog[name]["released"] = version
+        self._log.commit(catalog)
 
     def load(self, *names: str) -> list[Model | Ensemble]:
-        """The named models, in the order asked for."""
-        tables = (partial(self._rows, table, names) for table in ("saved_models", "saved_trees"))
-        headers, tree_rows = concurrently(self.spark, *tables)
-        trees = defaultdict(list)
-        for row in sorted(tree_rows, key=lambda row: row.tree_id):
-            if row.nodes:
-                trees[row.model_name].append(tuple(starmap(Node, row.nodes)))
-        saved = {
-            row.model_name: Model(row.intercept, tuple(starmap(ModelInput, row.inputs)), tuple(trees[row.model_name]))
-            for row in headers
-        }
-        models = []
-        for name in names:
-            members = tuple(saved[key] for key in sorted(saved) if key.startswith(name + _MEMBER))
-            if name not in saved and not members:
-                raise LookupError(f"no model '{name}' is saved in {self.folder}")
-            models.append(saved.get(name) or Ensemble(members))
-        return models
+        """The released model of each name, in the order asked for."""
+        released = {name: entry["released"] for name, entry in self._catalog().items() if name in names}
+        models = {name: self.load_version(name, version) for name, version in released.items() if version}
+        models |= self._handed_over([name for name in names if name not in models])
+        absent = [name for name in names if name not in models]
+        if absent:
+            raise LookupError(f"no model '{absent[0]}' is saved in {self.folder}")
+        return [models[name] for name in names]
+
+    def load_version(self, name: str, version: int) -> Model | Ensemble:
+        """One version of a name, released or not."""
+        self._require(name, version)
+        file = self._catalog()[name]["versions"][version - 1]
+        return _from_json(json.loads(files.read_text(self.spark, f"{self.folder}/{file}")))
 
     def value_models(self, churn: str = CHURN) -> ValueModels:
         """The spend and revenue models with the churn model of the given name."""
@@ -69,22 +82,42 @@ class ModelRegistry:
 
     def save_inputs(self, inputs: Iterable[ModelInput]) -> None:
         """Keep an ordered feature list, with any fill values and scales, for use at scoring time."""
-        files.write_text(self.spark, f"{self.folder}/inputs.json", json.dumps(_records(inputs), indent=2))
+        CommitLog(self.spark, f"{self.folder}/inputs").commit(list(map(vars, inputs)))
 
     def load_inputs(self) -> list[ModelInput]:
-        """What :meth:`save_inputs` kept."""
-        return [ModelInput(**item) for item in json.loads(files.read_text(self.spark, f"{self.folder}/inputs.json"))]
+        """What :meth:`save_inputs` last kept."""
+        return [ModelInput(**item) for item in CommitLog(self.spark, f"{self.folder}/inputs").latest() or []]
+
+    @property
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, f"{self.folder}/_commits")
 
-    def _write(self, table: str, rows: list[tuple]) -> None:
-        writer = small_table(self.spark, rows, SCHEMAS[table]).coalesce(1).write.partitionBy("model_name")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(table_path(self.folder, table), mode="overwrite")
+    def _catalog(self) -> dict[str, dict]:
+        return self._log.latest() or {}
+
+    def _require(self, name: str, version: int) -> None:
+        if version not in self.versions(name):
+            raise LookupError(f"model '{name}' has no version {version} in {self.folder}")
+
+    def _handed_over(self, names: list[str]) -> dict[str, Model]:
+        tables = (partial(self._rows, table, names) for table in ("saved_models", "saved_trees"))
+        headers, tree_rows = concurrently(self.spark, *tables)
+        trees = defaultdict(list)
+        for row in sorted(tree_rows, key=lambda row: row.tree_id):
+            trees[row.model_name].append(tuple(starmap(Node, row.nodes)))
+        return {
+            row.model_name: Model(row.intercept, tuple(starmap(ModelInput, row.inputs)), tuple(trees[row.model_name]))
+            for row in headers
+        }
 
-    def _rows(self, table: str, names: tuple[str, ...]) -> list[Row]:
-        if not files.exists(self.spark, table_path(self.folder, table)):
+    def _rows(self, table: str, names: list[str]) -> list[Row]:
+        if not names or not files.exists(self.spark, table_path(self.folder, table)):
             return []
-        owner = F.substring_index("model_name", _MEMBER, 1)
-        return collect_small(read_table(self.spark, self.folder, table).where(owner.isin(*names)))
+        return collect_small(read_table(self.spark, self.folder, table).where(F.col("model_name").isin(names)))
 
 
-def _records(items: Iterable[Node | ModelInput]) -> list[dict]:
-    return [vars(item) for item in items]
+def _from_json(saved: dict) -> Model | Ensemble:
+    if "members" in saved:
+        return Ensemble(tuple(map(_from_json, saved["members"])))
+    trees = tuple(tuple(Node(**node) for node in tree) for tree in saved["trees"])
+    return Model(saved["intercept"], tuple(ModelInput(**item) for item in saved["inputs"]), trees)

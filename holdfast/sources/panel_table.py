@@ -1,22 +1,20 @@
-"""The stored panel: one Parquet partition per cutoff, and a record of which ones are finished."""
+"""The stored panel: one Parquet partition per cutoff and attempt, and a record of which ones count."""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.functions.dates import at_cutoffs
+from holdfast.columns import PANEL_KEY
 from holdfast.runtime import small_table
 from holdfast.settings import Windows
 from holdfast.sources import files
+from holdfast.sources.commits import CommitLog
 from holdfast.sources.tables import SCHEMAS
 
 AUDIT_COLUMNS = ("inserted_in", "updated_in")
@@ -26,40 +24,26 @@ _SCHEMA = f"{SCHEMAS['customer_snapshots']}, inserted_in int, updated_in int"
 
 @dataclass(frozen=True)
 class PanelState:
-    """What the last attempt to write the panel worked from, and which attempt finished each cutoff."""
+    """The last attempt to write the panel, what the panel was built from, and which attempt finished each cutoff."""
 
     attempt: int
     windows: Windows
     loaded_through: datetime | None
+    generation: int = 0
     finished: Mapping[date, int] = field(default_factory=dict)
 
     def keeping(self, cutoffs: Collection[date]) -> PanelState:
         """This state with no cutoffs finished but the given ones."""
         return replace(self, finished={cutoff: by for cutoff, by in self.finished.items() if cutoff in cutoffs})
 
-    def is_current(self) -> Column:
-        """Whether a stored row was written by the attempt that finished its cutoff."""
-        by_attempt = (
-            at_cutoffs(c for c, by in self.finished.items() if by == attempt) & (F.col("written_in") == attempt)
-            for attempt in set(self.finished.values())
-        )
-        return reduce(or_, by_attempt)
-
-    def to_json(self) -> str:
-        finished = {cutoff.isoformat(): by for cutoff, by in sorted(self.finished.items())}
-        return json.dumps(asdict(self) | {"finished": finished}, default=str, indent=2)
-
-    @classmethod
-    def from_json(cls, text: str) -> PanelState:
-        saved = json.loads(text)
-        loaded_through = saved["loaded_through"] and datetime.fromisoformat(saved["loaded_through"])
-        finished = {date.fromisoformat(cutoff): by for cutoff, by in saved["finished"].items()}
-        return cls(saved["attempt"], Windows(**saved["windows"]), loaded_through, finished)
-
 
 @dataclass(frozen=True)
 class PanelTable:
-    """Panel rows, each noting the attempts that inserted and last updated it."""
+    """Panel rows, each noting the attempts that inserted and last updated it.
+
+    An attempt writes into partitions of its own, which count only once they are committed. So readers
+    see the whole earlier panel while it is being rebuilt or refreshed, and after that has failed.
+    """
 
     spark: SparkSession
     folder: str
@@ -70,44 +54,64 @@ class PanelTable:
         return f"{self.folder}/panel"
 
     def state(self) -> PanelState | None:
-        """The last recorded state; None if nothing has been stored."""
-        records = self._records()
-        if not records:
+        """The last recorded state; None if nothing has been attempted."""
+        saved = self._log.latest()
+        if not saved:
             return None
-        return PanelState.from_json(files.read_text(self.spark, f"{self.path}/_state/{records[-1]}"))
-
-    def read(self, audited: bool = False) -> DataFrame:
-        """The rows of finished cutoffs. Whatever a stopped job left behind is not read."""
-        state = self.state()
-        if state and state.finished:
-            stored = self.spark.read.schema(f"{_SCHEMA}, written_in int").parquet(self.path)
-            rows = stored.where(state.is_current()).select(*StructType.fromDDL(_SCHEMA).names)
+        loaded_through = saved["loaded_through"] and datetime.fromisoformat(saved["loaded_through"])
+        finished = {date.fromisoformat(cutoff): by for cutoff, by in saved["finished"].items()}
+        return PanelState(saved["attempt"], Windows(**saved["windows"]), loaded_through, saved["generation"], finished)
+
+    def read(self, audited: bool = False, as_of: PanelState | None = None) -> DataFrame:
+        """The rows of the finished cutoffs, now or in an earlier state."""
+        folders = [folder for folder in self._folders(as_of or self.state()) if files.exists(self.spark, folder)]
+        if folders:
+            stored = self.spark.read.option("basePath", self.path).schema(_SCHEMA).parquet(*folders)
+            rows = stored.select(*StructType.fromDDL(_SCHEMA).names)
         else:
             rows = small_table(self.spark, [], _SCHEMA)
         return rows if audited else rows.drop(*AUDIT_COLUMNS)
 
     def changes_since(self, attempt: int) -> DataFrame:
-        """The rows with their ``change`` after that attempt: 'inserted', 'updated' or 'unchanged'."""
+        """The rows with the ``change`` made since that attempt: 'inserted', 'updated' or 'unchanged'."""
         change = F.when(F.col("inserted_in") > attempt, "inserted").when(F.col("updated_in") > attempt, "updated")
         return self.read(audited=True).withColumn("change", change.otherwise("unchanged")).drop(*AUDIT_COLUMNS)
 
+    def differences_from(self, earlier: PanelState) -> DataFrame:
+        """The rows with how their values differ from an earlier state's, and the keys that were 'deleted'."""
+        rows = self.read()
+        values = F.struct(*(name for name in rows.columns if name not in PANEL_KEY))
+        change = """CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted'
+                         WHEN old <=> new THEN 'unchanged' ELSE 'updated' END AS change"""
+        old = self.read(as_of=earlier).select(*PANEL_KEY, values.alias("old"))
+        both = rows.select(*PANEL_KEY, values.alias("new")).join(old, list(PANEL_KEY), "full")
+        return both.selectExpr(*PANEL_KEY, "new.*", change)
+
+    def begin(self, state: PanelState) -> None:
+        """Record an attempt before it writes, so that no later one takes its number, or its leftovers."""
+        self._record(replace(self.state() or state, attempt=state.attempt))
+
     def store(self, rows: DataFrame, cutoffs: Collection[date], state: PanelState) -> PanelState:
-        """Make ``rows`` the content of the given cutoffs, next to those finished in ``state``.
-
-        The cutoffs count as unfinished while they are written, so a stop at any point leaves them
-        to be built again. Old files are swapped out only once the new ones are complete, so
-        ``rows`` may read finished cutoffs. Returns the state that includes the cutoffs.
-        """
-        others = state.keeping(state.finished.keys() - cutoffs)
-        if others != state:
-            self._record(others)
-        writer = rows.withColumn("written_in", F.lit(state.attempt)).write.partitionBy("cutoff_date").mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic" if state.finished else "static").parquet(self.path)
-        return self._record(replace(state, finished={**others.finished, **dict.fromkeys(cutoffs, state.attempt)}))
-
-    def _records(self) -> list[str]:
-        return files.names_in(self.spark, f"{self.path}/_state")
+        """Make ``rows`` the content of these cutoffs, beside those finished in ``state``. Returns the new state."""
+        written = rows.withColumn("written_in", F.lit(state.attempt))
+        written.write.parquet(self.path, mode="append", partitionBy=["cutoff_date", "written_in"])
+        return self._record(replace(state, finished={**state.finished, **dict.fromkeys(cutoffs, state.attempt)}))
+
+    def obsolete(self) -> list[str]:
+        """The folders that the table no longer reads. They may be deleted once no job is running."""
+        cutoffs = (f"{self.path}/{name}" for name in files.names_in(self.spark, self.path))
+        stored = {f"{folder}/{name}" for folder in cutoffs for name in files.names_in(self.spark, folder)}
+        return sorted(stored - set(self._folders(self.state())))
+
+    @property
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, f"{self.path}/_commits")
+
+    def _folders(self, state: PanelState | None) -> list[str]:
+        finished = sorted(state.finished.items()) if state else []
+        return [f"{self.path}/cutoff_date={cutoff}/written_in={attempt}" for cutoff, attempt in finished]
 
     def _record(self, state: PanelState) -> PanelState:
-        files.publish_text(self.spark, f"{self.path}/_state/{len(self._records()):08}.json", state.to_json())
+        finished = {str(cutoff): by for cutoff, by in sorted(state.finished.items())}
+        self._log.commit(asdict(state) | {"finished": finished})
         return state

@@ -6,13 +6,13 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.functions.dates import at_cutoffs
 from holdfast.runtime import small_table
 from holdfast.sources import files
-
-LATEST_VIEW = "predictions_latest"
+from holdfast.sources.commits import CommitLog
 
 _SCHEMA = """
     cutoff_date date, customer_id bigint, run_id bigint, churn_prob double, spend_prob double,
@@ -22,21 +22,29 @@ _SCHEMA = """
 
 @dataclass(frozen=True)
 class PredictionStore:
-    """A Parquet table partitioned by cutoff_date."""
+    """A Parquet table partitioned by cutoff_date, and a copy of its newest cutoff at a fixed place.
+
+    Any SQL engine can read both without a catalog. Spark swaps a partition only once all its new files
+    are written, so a publication that fails while computing leaves the earlier rows whole.
+    """
 
     spark: SparkSession
     folder: str
 
     @property
     def path(self) -> str:
-        """The table's own folder inside ``folder``, which is all that it writes to."""
+        """The table's own folder inside ``folder``."""
         return f"{self.folder}/predictions"
 
+    @property
+    def latest_path(self) -> str:
+        """Where the latest view lies: ``SELECT * FROM parquet.`<this path>``` works in any session."""
+        return f"{self.folder}/prediction_views/view=latest"
+
     def publish(self, scores: DataFrame) -> None:
         """Replace the version of each cutoff in ``scores``, leave the others, and renew the latest view."""
-        writer = scores.to(StructType.fromDDL(_SCHEMA)).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy="cutoff_date")
-        self.latest().createOrReplaceTempView(LATEST_VIEW)
+        _swap_partitions(scores.to(StructType.fromDDL(_SCHEMA)), self.path, "cutoff_date")
+        self._renew_view()
 
     def cutoffs(self) -> list[date]:
         """The stored cutoffs, earliest first, from the folder names alone."""
@@ -52,3 +60,16 @@ class PredictionStore:
     def latest(self) -> DataFrame:
         """The version of the newest stored cutoff, which rescoring an older one does not move."""
         return self.read().where(at_cutoffs(self.cutoffs()[-1:]))
+
+    def _renew_view(self) -> None:
+        """Copy the newest cutoff, unless the view was made from exactly its present files."""
+        views = self.latest_path.rpartition("/")[0]
+        made_from = CommitLog(self.spark, f"{views}/_made_from")
+        sources = [files.names_in(self.spark, f"{self.path}/cutoff_date={cutoff}") for cutoff in self.cutoffs()[-1:]]
+        if sources and sources != made_from.latest():
+            _swap_partitions(self.latest().withColumn("view", F.lit("latest")), views, "view")
+            made_from.commit(sources)
+
+
+def _swap_partitions(rows: DataFrame, path: str, by: str) -> None:
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=by)

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators.transactions import clean
 
+_EXPORTS = "record_id bigint, file_name string, delivered_at timestamp_ntz, record_text string"
+
 SCHEMAS = {
     "invoice_lines": """
         invoice_no string, stock_code string, description string, quantity bigint, invoice_date timestamp_ntz,
         unit_price decimal(10,2), customer_id bigint, country string, loaded_at timestamp_ntz
     """,
-    "invoice_exports": "record_id bigint, file_name string, delivered_at timestamp_ntz, record_text string",
+    "invoice_exports": _EXPORTS,
+    "outlet_exports": _EXPORTS,
     "customer_snapshots": """
         cutoff_date date, customer_id bigint, txn_count_obs bigint, invoice_count_obs bigint,
         gross_revenue_obs double, return_revenue_obs double, net_revenue_obs double, avg_revenue_per_line_obs double,

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from holdfast.runtime import scratch_path
+from holdfast.sources.commits import CommitLog
 from holdfast.sources.fact_table import FactTable
 from holdfast.sources.model_registry import ModelRegistry
 from holdfast.sources.panel_table import PanelTable
 from holdfast.sources.prediction_store import PredictionStore
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -46,10 +53,28 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the content of a plain Parquet table, and return them as read back."""
-        rows.write.parquet(self.path(name), mode="overwrite")
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        """Make ``rows`` the next version of a plain Parquet table, and return them as read back."""
+        version = uuid.uuid4().hex
+        rows.write.parquet(self.path(f"{name}/{version}"))
+        self._log(name).commit({"version": version, "schema": rows.schema.jsonValue()})
+        return self.read(name)
 
     def read(self, name: str) -> DataFrame:
-        """A table written by :meth:`replace`."""
-        return self.spark.read.parquet(self.path(name))
+        """The last complete version of a table written by :meth:`replace`."""
+        table = self._log(name).latest()
+        if not table:
+            raise LookupError(f"no table '{name}' is stored in {self.root}")
+        reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
+        return reader.parquet(self.path(f"{name}/{table['version']}"))
+
+    def report(self, topic: str, **figures: Any) -> None:
+        """Log a job's key figures, and keep them as JSON under figures/."""
+        log.info("%s: %s", topic, figures)
+        CommitLog(self.spark, self.path(f"figures/{topic}")).commit(figures)
+
+    def figures(self, topic: str) -> dict[str, Any] | None:
+        """What was last reported on the topic."""
+        return CommitLog(self.spark, self.path(f"figures/{topic}")).latest()
+
+    def _log(self, name: str) -> CommitLog:
+        return CommitLog(self.spark, self.path(f"{name}/_commits"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.columns import PANEL_KEY
-from holdfast.functions.money import euros, net_cents, revenue_totals
+from holdfast.functions.money import euros, net_amount, revenue_totals
 from holdfast.functions.numbers import total
 from holdfast.operators.transactions import clean, dated
 from holdfast.settings import Windows
@@ -72,8 +72,8 @@ def observation_windows(lines: DataFrame, path: str, windows: Windows = Windows(
             F.count_if(recent).alias("txn_count_30d"),
             F.min(age).cast("long").alias("recency_days_obs"),
             F.max(age).cast("long").alias("tenure_days_obs"),
-            euros(total(net_cents())).alias("net_revenue_obs"),
-            euros(total(F.when(recent, net_cents()))).alias("net_revenue_30d"),
+            euros(total(net_amount())).alias("net_revenue_obs"),
+            euros(total(F.when(recent, net_amount()))).alias("net_revenue_30d"),
         )
     )
     return upserting(features, path, PANEL_KEY)

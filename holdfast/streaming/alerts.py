@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.dates import date_sql
 from holdfast.operators.transactions import clean, dated
+from holdfast.sources import files
 from holdfast.sources.upsert_table import BATCH, UpsertTable
 from holdfast.streaming.running import StreamJob
 
@@ -22,12 +26,15 @@ def lapse_alerts(lines: DataFrame, path: str, silent_days: int = 90) -> StreamJo
     alerts = UpsertTable(spark, f"{path}/rows", ["customer_id"])
 
     def store(customers: DataFrame, batch: int) -> None:
-        silences.upsert(_silences(customers, silent_days), batch)
-        log = silences.log()
-        day = F.col("last_active_day")
-        previous_clock, clock = log.agg(F.max(F.when(F.col(BATCH) < batch, day)), F.max(day)).first()
-        is_due, was_due = (F.coalesce(F.col("alert_date") <= now, F.lit(False)) for now in (clock, previous_clock))
-        affected = log.where((F.col(BATCH) == batch) | (is_due & ~was_due)).select("customer_id").distinct()
+        # Sorted, so that a look for the alerts that are newly due skips most of the older files.
+        silences.upsert(_silences(customers, silent_days).sortWithinPartitions("alert_date"), batch)
+        log, alert_date = silences.log(), F.col("alert_date")
+        then = date.fromisoformat(files.read_text(spark, f"{path}/clock/{batch - 1}")) if batch else date.min
+        (newest,) = log.where(F.col(BATCH) == batch).agg(F.max("last_active_day")).first()
+        now = max(then, newest or then)
+        files.write_text(spark, f"{path}/clock/{batch}", str(now))
+        is_due, was_early = alert_date <= F.expr(date_sql(now)), alert_date > F.expr(date_sql(then))
+        affected = log.where((F.col(BATCH) == batch) | (is_due & was_early)).select("customer_id").distinct()
         alerts.upsert(silences.read(keys=affected).where(is_due), batch, clear=affected)
 
     # A set of days is bounded by the calendar, however many lines the customer has.

@@ -17,7 +17,7 @@ def ingest_records(records: DataFrame, facts: FactTable) -> StreamJob:
     """
 
     def store(batch: DataFrame, number: int) -> None:
-        facts.add_records(batch, batch.select(*DELIVERY).distinct(), load=f"stream-{number}")
+        facts.add_records(batch, batch.select(*DELIVERY).distinct(), number)
 
-    # The checkpoint lies inside the table, so that replacing the table also starts the stream anew.
-    return StreamJob(records, store, facts.read, f"{facts.path}/_checkpoint")
+    # Replacing the table also starts the stream anew.
+    return StreamJob(records, store, facts.read, f"{facts.path}/_checkpoint-{facts.generation}")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.runtime import scratch_path
+from holdfast.sources import files
 from holdfast.sources.tables import SCHEMAS, read_table, table_path
 from holdfast.sources.upsert_table import UpsertTable
 
@@ -25,8 +26,7 @@ _LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Every partition of the state writes files in every batch, so a state with few keys gets few partitions.
-_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+BATCH_BYTES = 64 << 30
 
 _FILES_PER_REPLAYED_BATCH = 4
 
@@ -40,6 +40,8 @@ class StreamJob:
     Spark records offsets and state under ``checkpoint`` and repeats an unfinished batch under its
     old number. Storing a batch twice is harmless, so a restart loses and doubles nothing. No job
     sets a watermark: a line counts however late it arrives.
+
+    ``few_keys`` says that the calendar bounds the state, which may then stay on the heap.
     """
 
     updates: DataFrame
@@ -48,18 +50,23 @@ class StreamJob:
     checkpoint: str
     few_keys: bool = False
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Look for new files at an interval such as '5 minutes' or, without one, until caught up."""
+    def start(self, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+        """Look for new files at an interval such as '5 minutes' or, without one, until caught up.
+
+        The state has as many partitions as the session's shuffles, unless stated. The first start fixes that.
+        """
         spark = self.updates.sparkSession
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.updates.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint)
-        large_state = {key: spark.conf.get(key, default) for key, default in _LARGE_STATE.items()}
-        with _starting, _configured(spark, _SMALL_STATE if self.few_keys else large_state):
+        settings = {} if self.few_keys else {key: spark.conf.get(key, value) for key, value in _LARGE_STATE.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        with _starting, _configured(spark, settings):
             return writer.foreachBatch(self.store).trigger(**trigger).start()
 
-    def run(self, every: str | None = None) -> None:
+    def run(self, every: str | None = None, state_partitions: int | None = None) -> None:
         """:meth:`start` the job and wait until it has stopped."""
-        query = self.start(every)
+        query = self.start(every, state_partitions)
         try:
             query.awaitTermination()
         finally:
@@ -77,10 +84,13 @@ def upserting(updates: DataFrame, path: str, key: Sequence[str], few_keys: bool
     return StreamJob(updates, table.upsert, table.read, f"{path}/checkpoint", few_keys)
 
 
-def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000, names: str = "*") -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the schema of the named input table."""
+def watch(spark: SparkSession, folder: str, table: str, batch_bytes: int = BATCH_BYTES, names: str = "*") -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream with the schema of the named input table.
+
+    A batch takes whole files up to ``batch_bytes``, and at least one.
+    """
     # By default Spark would skip a file that is moved in with a modification time over a week old.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, pathGlobFilter=names, maxFileAge="36500d")
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, pathGlobFilter=names, maxFileAge="36500d")
     return reader.schema(SCHEMAS[table]).parquet(folder)
 
 
@@ -90,8 +100,8 @@ def replay(
     """Fill a job's stored table from a whole input table, and return it.
 
     A trial run takes one file, so that a wrong schema or path shows at once. A second run resumes
-    from its checkpoint and takes the other files in that many batches. The table's own files are
-    streamed in place, unless there are too few of them.
+    from its checkpoint and takes the other files in about that many batches, or in more if those
+    would exceed ``BATCH_BYTES``. The table's own files are streamed in place, unless there are too few of them.
     """
     rows = read_table(spark, data_dir, table)
     if len(rows.inputFiles()) <= batches:
@@ -99,9 +109,11 @@ def replay(
         rows_per_file = math.ceil(rows.count() / (batches * _FILES_PER_REPLAYED_BATCH))
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(table_path(data_dir, table))
         rows = read_table(spark, data_dir, table)
-    folder, (first, *others) = table_path(data_dir, table), sorted(rows.inputFiles())
-    job(watch(spark, folder, table, names=posixpath.basename(first))).run()
-    return job(watch(spark, folder, table, max(1, math.ceil(len(others) / batches)))).catch_up()
+    folder, parts = table_path(data_dir, table), sorted(rows.inputFiles())
+    job(watch(spark, folder, table, names=posixpath.basename(parts[0]))).run()
+    # Half a file to spare keeps files of slightly uneven size from needing a further batch.
+    share = math.ceil(files.size(spark, folder) * (1 / batches + 0.5 / len(parts)))
+    return job(watch(spark, folder, table, min(share, BATCH_BYTES))).catch_up()
 
 
 @contextmanager

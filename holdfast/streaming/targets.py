@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.columns import MODEL_SCORES, PANEL_KEY
 from holdfast.functions.dates import at_cutoffs, time_sql
-from holdfast.functions.money import NET_CENTS
+from holdfast.functions.money import NET
 from holdfast.functions.numbers import named
 from holdfast.functions.scores import expected_values
 from holdfast.models.scoring import ValueModels, customer_value
@@ -29,7 +29,7 @@ _LISTED = ("customer_id", "cutoff_date", "target_rank", "expected_loss")
 _RESPONSE = {
     "line_count": "count(*)",
     "first_response": "min(invoice_date)",
-    "net_revenue": f"coalesce(sum({NET_CENTS}), 0) / 100",
+    "net_revenue": f"double(coalesce(sum({NET}), 0))",
     "retained": "count(invoice_no) > 0",
 }
 _SILENT = {"line_count": "0L", "first_response": time_sql(None), "net_revenue": "0D", "retained": "false"}
@@ -95,4 +95,4 @@ def target_response(lines: DataFrame, targets: DataFrame, path: str, windows: Wi
     def read() -> DataFrame:
         return table.read().drop("cutoff_date")
 
-    return StreamJob(responses, store, read, f"{path}/checkpoint", few_keys=listed.is_small)
+    return StreamJob(responses, store, read, f"{path}/checkpoint")
