@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.numbers import doubles
 from holdfast.operators.sketches import ACCURACY, cell_edges, landmarks, with_cell
 from holdfast.operators.targeting import RANKED_VALUES, blended_score
+from holdfast.runtime import broadcast_small
 from holdfast.settings import Campaign
 
 _RANK_LANDMARKS = 500
@@ -33,11 +34,10 @@ def top_share_thresholds(scores: DataFrame, campaign: Campaign, share: float = 0
     """Per cutoff: an expected loss that about ``share`` of the customers reach, and what they are worth."""
     loss = F.col("expected_loss")
     known = scores.where(loss.isNotNull())
-    # One row per cutoff, so at most one per day.
     thresholds = known.groupBy("cutoff_date").agg(F.percentile_approx(loss, 1 - share, ACCURACY).alias("threshold"))
     selected = F.when(loss >= F.col("threshold"), loss)
     return (
-        known.join(F.broadcast(thresholds), "cutoff_date")
+        known.join(broadcast_small(thresholds), "cutoff_date")
         .groupBy("cutoff_date")
         .agg(
             F.count("*").alias("customers"),

@@ -14,7 +14,7 @@ from holdfast.functions.scores import churned, expected_values, risk_band
 from holdfast.operators.ledger import customer_days
 from holdfast.operators.predictions import Version, all_versions, current_versions, rows_of, scores_of
 from holdfast.operators.targeting import select_targets, target_lists
-from holdfast.runtime import materialize, small_table
+from holdfast.runtime import broadcast_small, materialize, small_table
 from holdfast.settings import Campaign
 
 
@@ -98,7 +98,6 @@ def targeting_backtest(outcomes: DataFrame, campaign: Campaign) -> DataFrame:
     outcomes = materialize(
         outcomes.select(*PANEL_KEY, "expected_loss", "expected_clv", "churn_label", "revenue_pred_window")
     )
-    # One row per cutoff, so at most one per day.
     cutoffs = (
         outcomes.groupBy("cutoff_date")
         .agg(F.avg("churn_label").alias("base_rate"))
@@ -108,7 +107,7 @@ def targeting_backtest(outcomes: DataFrame, campaign: Campaign) -> DataFrame:
     return (
         target_lists(outcomes, campaign, by=["cutoff_date"])
         .withColumn("last_listed", last_listed)
-        .join(F.broadcast(cutoffs), "cutoff_date")
+        .join(broadcast_small(cutoffs), "cutoff_date")
         .groupBy("cutoff_date", "strategy")
         .agg(
             F.count("*").alias("targeted"),

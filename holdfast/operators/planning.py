@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.scores import campaign_return
 from holdfast.operators.ranking import best_first, with_position
 from holdfast.operators.targeting import WEIGHT_UNITS, blended_points, with_value_ranks
-from holdfast.runtime import collect_small, materialize, small_table
+from holdfast.runtime import broadcast_small, collect_small, materialize, small_table
 
 _CELLS = 1024
 
@@ -63,9 +63,8 @@ def _list_totals(scores: DataFrame, cuts: list[tuple[int, int]]) -> DataFrame:
         .join(F.broadcast(small_table(scores.sparkSession, cuts, "units int, reach bigint")), "units")
         .withColumn("room", F.col("reach") - F.col("better"))
     )
-    # At most one row per cut.
-    last_cells = cells.where("room BETWEEN 1 AND targeted - 1").select(*cut, "cell", "room")
-    contenders = with_position(candidates.join(F.broadcast(last_cells), ["units", "cell"]), best_first("points"), cut)
+    last_cells = broadcast_small(cells.where("room BETWEEN 1 AND targeted - 1").select(*cut, "cell", "room"))
+    contenders = with_position(candidates.join(last_cells, ["units", "cell"]), best_first("points"), cut)
     return (
         cells.where("targeted <= room")
         .select(*cut, "targeted", "loss")

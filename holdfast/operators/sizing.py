@@ -10,7 +10,7 @@ from holdfast.functions.numbers import named
 from holdfast.operators.calendar import Calendar, steps_between, valid_periods
 from holdfast.operators.ledger import customer_days
 from holdfast.operators.panel import label_rates, labels
-from holdfast.operators.sketches import for_sketching
+from holdfast.operators.sketches import merge_group
 from holdfast.operators.transactions import TradingSpan, dated, trading_span
 from holdfast.runtime import collect_small, small_table
 from holdfast.settings import Windows
@@ -31,8 +31,8 @@ def estimated_window_sizes(lines: DataFrame, calendar: Calendar) -> DataFrame:
     # Sketches skip empty strings, so invoice numbers go in hashed.
     invoice = F.when(F.col("invoice_no").isNotNull(), F.xxhash64("invoice_no"))
     sizes = (
-        for_sketching(dated(calendar.relevant_lines(lines, outcomes=False)))
-        .groupBy(*named({"first_step": first, "last_step": last}))
+        dated(calendar.relevant_lines(lines, outcomes=False))
+        .groupBy(*named({"first_step": first, "last_step": last}), merge_group())
         .agg(
             F.count("*").alias("lines"),
             F.hll_sketch_agg("customer_id", _SKETCH_BITS).alias("customers"),

@@ -6,7 +6,7 @@ import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import doubles
@@ -14,12 +14,12 @@ from holdfast.functions.numbers import doubles
 # A quantile sketch misplaces a value by at most count / ACCURACY positions.
 ACCURACY = 10_000
 
-_MOST_SKETCHES = 4096
+_SKETCHES_PER_MERGE = 1024
 
 
-def for_sketching(frame: DataFrame) -> DataFrame:
-    """The same rows in a bounded number of partitions, because one task merges all sketches of a group."""
-    return frame.coalesce(_MOST_SKETCHES)
+def merge_group() -> Column:
+    """A grouping key under which a task merges the sketches of a bounded number of partitions."""
+    return F.expr(f"spark_partition_id() div {_SKETCHES_PER_MERGE}").alias("merge_group")
 
 
 def landmarks(values: Column | str, count: int) -> Column:
@@ -27,6 +27,34 @@ def landmarks(values: Column | str, count: int) -> Column:
     return F.percentile_approx(values, doubles((i + 0.5) / count for i in range(count)), ACCURACY)
 
 
+def sketched_percentiles(rows: DataFrame, by: str, percents: Sequence[int]) -> DataFrame:
+    """Per group: the ``value_count``, and as ``values`` one of them within 0.015 % of each percent's rank.
+
+    Each merge group is summed up by landmarks, which then stand for equal shares of its rows.
+    """
+    summary = F.count("value").alias("rows"), landmarks("value", ACCURACY).alias("marks")
+    weighted = (
+        rows.groupBy(by, merge_group())
+        .agg(*summary)
+        .select(by, "rows", F.explode("marks").alias("mark"))
+        .withColumn("so_far", F.sum("rows").over(Window.partitionBy(by).orderBy("mark")))
+        .withColumn("whole", F.sum("rows").over(Window.partitionBy(by)))
+    )
+    values = (F.expr(f"min(IF(so_far / whole >= {percent} / 100, mark, NULL))") for percent in percents)
+    count = F.expr(f"max(whole) div {ACCURACY}")
+    return weighted.groupBy(by).agg(count.alias("value_count"), F.array(*values).alias("values"))
+
+
+def with_landmark_cell(frame: DataFrame, value: str, most_marks: int) -> DataFrame:
+    """Add the ``cell`` of the value among its row's own sorted ``marks``: odd on a mark, even between two."""
+    below = F.col("cell")
+    frame = frame.withColumn("cell", F.lit(0))
+    for step in (1 << bit for bit in reversed(range(most_marks.bit_length()))):
+        is_beyond = F.get("marks", below + step - 1) < F.col(value)
+        frame = frame.withColumn("cell", below + F.when(is_beyond, step).otherwise(0))
+    return frame.withColumn("cell", 2 * below + F.get("marks", below).eqNullSafe(F.col(value)).cast("int"))
+
+
 def cell_edges(marks: Iterable[float]) -> list[float]:
     """Lower edges of cells that hold either one of the marks alone or all that lies between two."""
     distinct = {mark + 0.0 for mark in marks} or {0.0}
