@@ -57,6 +57,14 @@ def logistic_optimum(frame, train, labels):
     return dict(zip(np.array(MODEL_FEATURES)[usable], weights)), sigmoid(scaled @ weights + intercept)
 
 
+def mean_leaf(tree, node):
+    """The mean of the leaves below a node, weighted by their covers."""
+    if node.leaf_value is not None:
+        return node.leaf_value
+    children = tree[node.left_child], tree[node.right_child]
+    return np.average([mean_leaf(tree, child) for child in children], weights=[child.cover for child in children])
+
+
 def expected_margin(model, row, known):
     """The margin when only the ``known`` features are followed and other splits are averaged by cover."""
 

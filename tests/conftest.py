@@ -44,7 +44,8 @@ def odd_dir(spark, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
-    emptied = dict.fromkeys(("invoice_lines", "invoice_exports", "customer_snapshots", "score_runs"), [])
+    growing = "invoice_lines", "invoice_exports", "outlet_exports", "customer_snapshots", "score_runs"
+    emptied = dict.fromkeys(growing, [])
     return odd_tables.write_tables(tmp_path_factory.mktemp("empty"), odd_tables.all_rows() | emptied)
 
 

@@ -85,6 +85,28 @@ def invoice_exports(rng):
     ]
 
 
+def outlet_exports(rng):
+    """Re-sent files repeat, correct and withdraw sales. One replaced sale lies far beyond the history."""
+
+    def sales(count, days=range(470)):
+        times = (START + timedelta(rng.choice(days), 3600) for _ in range(count))
+        return [f"{rng.randrange(9)},A,mug,{rng.randint(-2, 4)},{time},1.10,{rng.randrange(230)}," for time in times]
+
+    same, changed = sales(30), sales(60)
+    deliveries = [
+        ("same.csv", 0, same),
+        ("same.csv", 1, same[::-1]),
+        ("changed.csv", 0, [*changed, *sales(1, [560]), '1,"cut']),
+        ("changed.csv", 2, sales(20)),
+        ("changed.csv", 9, changed[:30] + sales(30)),
+        ("emptied.csv", 3, sales(30)),
+        ("emptied.csv", 4, ["invoice_no"]),
+    ]
+    rows = [(name, START + timedelta(day), text) for name, day, texts in deliveries for text in texts]
+    names = "record_id", "file_name", "delivered_at", "record_text"
+    return [dict(zip(names, (i, *row))) for i, row in enumerate(rows)]
+
+
 def customer_snapshots(rng):
     """One feature is constant, and one has no finite value until the test period."""
     rows = []
@@ -206,6 +228,7 @@ def all_rows(seed=7):
         ],
         "campaign_plans": campaign_plans(),
         "window_settings": window_settings(),
+        "outlet_exports": outlet_exports(rng),
     }
 
 

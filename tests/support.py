@@ -6,9 +6,10 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+from pyspark.sql import functions as F
 
 from holdfast.functions.scores import expected_values
-from holdfast.runtime import small_table
+from holdfast.runtime import materialize, small_table
 from holdfast.settings import Boosting, Settings
 from holdfast.sources.tables import SCHEMAS
 
@@ -83,3 +84,9 @@ def scores_of(spark, rows, cutoff=date(2024, 1, 1)):
 def stored_files(folder):
     """Every file under the folder with its modification time, to tell whether anything was rewritten."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def failing(frame, column):
+    """The frame with a column that raises the error 'broken', but only in a job that reads that column."""
+    broken = F.when(F.xxhash64(column) != 0, F.raise_error(F.lit("broken"))).otherwise(F.col(column))
+    return materialize(frame).withColumn(column, broken)

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from holdfast.columns import MODEL_FEATURES
+from holdfast.operators import sketches
 from holdfast.operators.metrics import ranking_quality, sketched_ranking_quality
 from holdfast.queries import campaigns, campaigns_sql, evaluation, evaluation_sql, features, panel, panel_sql
 from holdfast.queries.predictions_sql import PREDICTION_STORE
@@ -87,3 +88,18 @@ def test_metrics_worked_by_hand(spark, quality):
     rows = [("both", p, y == "1") for p, y in zip([0.9, 0.8, 0.8, 0.4, 0.3, 0.1, None], "1011001")]
     scored = small_table(spark, [*rows, ("one label", 0.2, False)], "model string, score double, positive boolean")
     assert_rows(quality(scored, ["model"]), [("both", 6, 3, 5 / 6, 29 / 36), ("one label", 1, 0, None, None)])
+
+
+def test_sketched_metrics_keep_their_bounds_at_any_number_of_cutoffs(spark):
+    scored = spark.range(24_000).selectExpr("id % 600 AS cutoff", "rand(1) AS score")
+    scored = scored.selectExpr("*", "rand(2) < score AS positive")
+    exact = sorted(rows_of(ranking_quality(scored, ["cutoff"])))
+    estimates = sorted(rows_of(sketched_ranking_quality(scored, ["cutoff"])))
+    assert len(exact) == 600 and estimates == [pytest.approx(row, abs=0.002) for row in exact]
+
+
+def test_percentiles_are_united_from_merge_groups_of_uneven_size(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_SKETCHES_PER_MERGE", 3)
+    rows = spark.range(100_000, numPartitions=7).selectExpr("1 AS feature", "double(id) AS value")
+    [(_, count, values)] = rows_of(sketches.sketched_percentiles(rows, "feature", [1, 50, 99]))
+    assert (count, values) == (100_000, pytest.approx([1000, 50_000, 99_000], abs=15))

@@ -6,9 +6,9 @@ from pyspark.errors import PySparkException
 
 from holdfast.operators.exports import MALFORMED, parse
 from holdfast.operators.transactions import clean
-from holdfast.plans.ingest import catch_up, ingest, merge_deliveries, source_summary
+from holdfast.plans.ingest import catch_up, import_lines, ingest, merge_deliveries, merge_inbox, source_summary
 from holdfast.queries.transactions_sql import MERGE_EXPORT_DELIVERIES
-from holdfast.runtime import small_table
+from holdfast.runtime import session_settings, small_table
 from holdfast.sources.external import conform, read_lines
 from holdfast.sources.inbox import read_inbox, write_inbox
 from holdfast.sources.tables import read_clean_lines, read_table
@@ -20,6 +20,12 @@ def record_for(customer):
     return f"1,A,mug,2,2022-05-01 10:00:00,3.50,{customer},Here"
 
 
+def deliver(inbox, day, content):
+    folder = inbox / "file_name=week.csv" / f"delivered_at={day}"
+    folder.mkdir(parents=True)
+    (folder / "week.csv").write_bytes(content.encode())
+
+
 def test_each_record_gets_its_first_failing_outcome(spark):
     parsed = parse(delivery(spark, "a.csv", 1, [text for text, _ in RECORDS]))
     assert_rows(parsed.select("record_text", "outcome"), RECORDS)
@@ -41,7 +47,7 @@ def test_fields_are_unquoted_but_never_trimmed(spark):
 
 def test_archived_records_come_back_from_their_files_unchanged(spark, tmp_path):
     # Awkward text, made up for the test.
-    texts = ["\ufeff1,first", '2,"two\r\nlines\n"', " 3 \\n", "", "", "4,\U0001f381"]
+    texts = ["\ufeff1,first", '2,"two\r\nlines\n"', " 3 \\n", "", "", "4,\U0001f381", "\ufdd0\ufdd1\ufdd2%0A%25"]
     records = delivery(spark, "a b=%.csv", 1, texts).unionByName(delivery(spark, "", 2, ["5"]))
     write_inbox(records, str(tmp_path / "inbox"))
     columns = ("file_name", "delivered_at", "record_text")
@@ -51,9 +57,7 @@ def test_archived_records_come_back_from_their_files_unchanged(spark, tmp_path):
 def test_ingest_reads_the_latest_delivery_quarantines_and_can_be_rerun(warehouse, tmp_path):
     texts = [text or "" for text, _ in RECORDS]
     for day, content in (("2022-06-01", record_for(1)), ("2022-06-08", "\r\n".join(texts))):
-        folder = tmp_path / "inbox" / "file_name=week.csv" / f"delivered_at={day}"
-        folder.mkdir(parents=True)
-        (folder / "week.csv").write_bytes(content.encode())
+        deliver(tmp_path / "inbox", day, content)
     warehouse.facts.replace_with_history(clean(lines_of(warehouse.spark, [("1", 2, "2022-01-01", 1, 1)])))
     for _ in range(2):
         stored = ingest(str(tmp_path / "inbox"), warehouse.facts)
@@ -84,7 +88,7 @@ def test_a_delivery_replaces_only_older_ones_of_its_own_file(spark, warehouse):
 def test_an_unfinished_load_is_not_read(spark, warehouse):
     facts = warehouse.facts
     merge_deliveries(delivery(spark, "a.csv", 1, [record_for(1)]), facts)
-    facts.read().write.parquet(f"{facts.path}/load=merge-1")
+    facts.read().write.parquet(f"{facts.path}/lines/load=unfinished", partitionBy="invoice_month")
     assert facts.read().count() == 1
     merge_deliveries(delivery(spark, "b.csv", 2, [record_for(2)]), facts)
     assert_rows(facts.read().select("customer_id"), [(1,), (2,)])
@@ -114,3 +118,53 @@ def test_conforming_names_absent_columns_and_refuses_bad_values(spark):
         conform(raw)
     with pytest.raises(PySparkException, match="unknown"):
         conform(raw, {"unit_price": "price", "customer_id": "buyer"}).collect()
+
+
+def test_quoted_line_breaks_survive_among_damaged_lines_and_split_files(spark, warehouse, tmp_path):
+    # Awkward descriptions and cut-off lines, made up for the test.
+    descriptions = ["two\r\nlines", "\n\nblank\n", f'a "b"\n{record_for(9)}\nc', "\ufdd0\ufdd1\ufdd2 %0A\r", "plain"]
+    damaged = ['7,A,"cut off', '7,A,9" mug,1,,1,1,', 'rest",1']
+    quoted = (text.replace('"', '""') for text in descriptions)
+    records = [f'{damaged[i % 3]}\r\n1,A,"{text}",1,,1,{i},' for i, text in enumerate(quoted)]
+    deliver(tmp_path / "inbox", "2022-06-01", "\r\n".join(records))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "40"}):
+        stored = ingest(str(tmp_path / "inbox"), warehouse.facts)
+    assert_rows(stored.select("customer_id", "description"), list(enumerate(descriptions)))
+    assert_rows(warehouse.facts.quarantine().select("record_text"), list(zip(damaged + damaged[:2])))
+
+
+@pytest.mark.parametrize("job", [ingest, merge_inbox])
+def test_an_empty_file_withdraws_its_earlier_delivery(warehouse, tmp_path, job):
+    for day, content in (("2022-06-01", record_for(1)), ("2022-06-08 10%3A30%3A00", "")):
+        deliver(tmp_path / "inbox", day, content)
+        job(str(tmp_path / "inbox"), warehouse.facts)
+        assert warehouse.facts.read().count() == bool(content)
+
+
+def test_an_import_rounds_nothing_and_one_that_fails_changes_nothing(warehouse, tmp_path):
+    path = tmp_path / "sales.csv"
+
+    def imported(*records):
+        path.write_text("\ufeffBill,Quantity,InvoiceDate,UnitPrice,CustomerID\n" + "\n".join(records))
+        return import_lines(str(path), warehouse.facts, "csv", {"invoice_no": "Bill"}, "M/d/yyyy H:mm")
+
+    # The second time does not exist in the session's zone.
+    stored = imported('" 1\n",0.25,12/1/2010 8:26,0.0039,17.0', ",2.9,9/29/2024 2:30,1,18")
+    assert_rows(
+        stored.select("invoice_no", "quantity", "invoice_date", "unit_price", "net_revenue"),
+        [
+            (" 1\n", Decimal("0.2500"), datetime(2010, 12, 1, 8, 26), Decimal("0.003900"), 0.000975),
+            (None, Decimal("2.9000"), datetime(2024, 9, 29, 2, 30), Decimal("1.000000"), 2.9),
+        ],
+    )
+    for record, complaint in (
+        ("1,1,,0.00000001,17", "UnitPrice"),
+        ("1,1,,1,17.5", "CustomerID"),
+        ("1,1,2010-12-01,1,17", "2010-12-01"),
+        ("1,1,,1", "5 fields"),
+    ):
+        with pytest.raises(PySparkException, match=complaint):
+            imported(record)
+    merge_deliveries(delivery(warehouse.spark, "a.csv", 1, [record_for(17)]), warehouse.facts)
+    revenue = source_summary(warehouse.facts).select("source", "net_revenue")
+    assert_rows(revenue, [("(history)", 2.900975), ("a.csv", 7.0)])

@@ -1,5 +1,6 @@
 """The fitted models against exact optima, and against MLlib's own predictions."""
 
+from collections import defaultdict
 from datetime import timedelta
 
 import numpy as np
@@ -121,6 +122,24 @@ def test_importances_cover_all_features_and_sum_to_one(spark, odd_dir):
     assert set(found.feature[found.importance == 0]) >= {"net_revenue_30d", "return_ratio_obs"}
 
 
+def test_importances_are_mean_reductions_of_the_training_loss(spark, odd_dir):
+    train = training_rows(read_snapshots(spark, odd_dir))
+    fitted, gains = fit_boosted_churn(train, Boosting(trees=5)), defaultdict(lambda: defaultdict(float))
+    for row in train.collect():
+        margin, sign = 0.0, 1 - 2 * row.churn_label
+        for number, tree in enumerate(fitted.model.trees):
+            node = tree[0]
+            while node.feature:
+                goes_left = node.missing_left if row[node.feature] is None else row[node.feature] < node.threshold
+                child = tree[node.left_child if goes_left else node.right_child]
+                losses = [np.logaddexp(0, sign * (margin + brute_force.mean_leaf(tree, at))) for at in (node, child)]
+                gains[node.feature][number, node] += losses[0] - losses[1]
+                node = child
+            margin += node.leaf_value
+    means = {feature: np.mean(list(gains[feature].values()) or 0) for feature in MODEL_FEATURES}
+    assert fitted.importances == pytest.approx({feature: mean / sum(means.values()) for feature, mean in means.items()})
+
+
 def test_folds_are_even_in_size_and_churn_rate(spark, odd_dir):
     folded = with_folds(training_rows(read_snapshots(spark, odd_dir)))
     counts = folded.toPandas().groupby(["churn_label", "fold"]).size()
@@ -155,6 +174,20 @@ def test_models_survive_saving_and_replace_only_their_own_name(spark, warehouse,
         warehouse.models.load("churn_tuned")
 
 
+def test_a_name_always_loads_as_last_saved_or_released(spark, warehouse, odd_dir):
+    models, (churn,) = warehouse.models, ModelRegistry(spark, odd_dir).load("churn")
+    for model in (churn, Ensemble((churn,) * 3), Ensemble((churn.rescaled(2.0),) * 2)):
+        models.save({"churn": model})
+        assert models.load("churn") == [model]
+    with pytest.raises(TypeError):
+        models.save({"churn": churn, "spend": object()})
+    assert (models.load("churn"), models.versions("churn")) == ([model], [1, 2, 3])
+    models.release("churn", 1)
+    assert models.load("churn") == [churn]
+    with pytest.raises(LookupError, match="no version 4"):
+        models.release("churn", 4)
+
+
 def test_clusters_are_stable_and_numbered_by_size(spark, data_dir):
     rows = by_key(read_snapshots(spark, data_dir))
     rows = rows[rows.cutoff_date == rows.cutoff_date.max()]

@@ -3,6 +3,7 @@ from itertools import pairwise
 from statistics import fmean
 
 import pytest
+from pyspark.errors import PySparkException
 
 from holdfast import Settings, Windows
 from holdfast.columns import LABELS, PANEL_KEY
@@ -21,7 +22,7 @@ from holdfast.plans.panel import (
 from holdfast.queries.panel_sql import ROLLING_DATASET
 from holdfast.sources.panel_table import PanelTable
 from holdfast.sources.tables import read_clean_lines
-from tests.support import assert_matches_sql, assert_rows, delivery, lines_of, rows_of, stored_files
+from tests.support import assert_matches_sql, assert_rows, delivery, failing, lines_of, rows_of, stored_files
 
 JUNE, JULY = date(2011, 6, 30), date(2011, 7, 30)
 
@@ -120,13 +121,15 @@ def test_switching_rolling_off_stores_features_and_labels_apart(lines, warehouse
     joined = warehouse.read("snapshot_features").join(warehouse.read("snapshot_labels"), "customer_id")
     assert_rows(joined, rows_of(snapshot))
     assert warehouse.panel.state() is None
+    assert warehouse.figures("snapshot") == {"customers": 4, "churn_rate": 0.5}
 
 
 class FailingOnSecondWrite(PanelTable):
     def store(self, rows, cutoffs, state):
         if not state.finished:
             return super().store(rows, cutoffs, state)
-        rows.where("churn_label = 1").write.parquet(self.path, mode="append", partitionBy="cutoff_date")
+        debris = rows.where("churn_label = 1").selectExpr("*", f"{state.attempt} AS written_in")
+        debris.write.parquet(self.path, mode="append", partitionBy=["cutoff_date", "written_in"])
         raise OSError("storage went away")
 
 
@@ -189,3 +192,24 @@ def test_a_refresh_follows_re_sent_and_belatedly_merged_files(spark, warehouse):
         refresh_from_facts(warehouse, windows)
     assert_rows(warehouse.panel.read().select("customer_id"), [(1,), (3,), (4,)])
     assert_rows(warehouse.panel.read(), rows_of(rolling_panel(warehouse.facts.read(), windows)))
+
+
+def test_an_attempt_that_finishes_nothing_still_counts(lines, warehouse):
+    one_cutoff = Settings(windows=Windows(step_days=90))
+    with pytest.raises(PySparkException, match="broken"):
+        resume_panel(failing(lines, "invoice_no"), warehouse.panel, one_cutoff)
+    resume_panel(lines, warehouse.panel, one_cutoff)
+    assert_rows(build_summary(warehouse.panel).select("cutoff_date", "attempt"), [(JUNE, 2)])
+
+
+def test_a_failed_rebuild_or_refresh_leaves_the_whole_panel_readable(spark, lines, warehouse):
+    before = rows_of(build_model_table(lines, warehouse, Settings()))
+    assert warehouse.figures("panel") == {"rows": 8, "cutoffs": 2}
+    lines = lines.unionByName(clean(lines_of(spark, [("7", 2, "2011-07-02", 1, 5)], loaded_at="2012-02-01")))
+    for job, settings in ((build_panel, Settings(windows=Windows(step_days=7))), (refresh_panel, Windows())):
+        with pytest.raises(PySparkException, match="broken"):
+            job(failing(lines, "invoice_no"), warehouse.panel, settings)
+        assert_rows(warehouse.panel.read(), before)
+    refresh_panel(lines, warehouse.panel, Windows())
+    assert_rows(warehouse.panel.read(), rows_of(rolling_panel(lines)))
+    assert warehouse.panel.obsolete() == [f"{warehouse.panel.path}/cutoff_date={JULY}/written_in=1"]

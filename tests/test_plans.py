@@ -1,7 +1,7 @@
 """The properties of the physical plans that the library's scaling rests on."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from holdfast import Windows
 from holdfast.operators.calendar import Calendar
 from holdfast.operators.ledger import customer_ledger, invoice_days
-from holdfast.operators.panel import labelled_panel
+from holdfast.operators.panel import customer_features, labelled_panel
 from holdfast.operators.transactions import TradingSpan
 from holdfast.queries import campaigns, customers, evaluation, panel, predictions, scoring
 from holdfast.runtime import SMALL_TABLE_ROWS, collect_small, scratch_path
@@ -34,7 +34,7 @@ def largest_share(frame):
 def test_the_panel_takes_one_pruned_scan_however_many_cutoffs_there_are(spark, tiny_dir, capsys, step_days):
     calendar = Calendar.rolling(TradingSpan(date(2023, 1, 1), date(2024, 12, 31)), Windows(step_days=step_days))
     plan = plan_of(labelled_panel(read_clean_lines(spark, tiny_dir), calendar), capsys)
-    assert (steps(plan, "Scan"), steps(plan, "Exchange")) == (1, 3)
+    assert (steps(plan, "Scan"), steps(plan, "Exchange")) == (1, 4)
     assert "GreaterThanOrEqual(invoice_date" in plan
     assert not re.search("Join|Expand|Python|description", plan)
 
@@ -80,6 +80,23 @@ def test_a_customer_with_half_of_all_invoices_is_spread_and_then_shrunk(spark, m
     assert largest_share(customer_ledger(lines)) < 0.2
 
 
+@pytest.mark.parametrize("partitions", [8, 2000])
+def test_a_large_customer_has_one_ledger_row_a_day_on_a_cluster_of_any_size(spark, partitions):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    time = "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(int(id % 31)) AS invoice_date"
+    columns = "1L AS customer_id", "string(id) AS invoice_no", time, "1L AS quantity", "2.50 AS unit_price"
+    assert customer_ledger(session.range(20_000, numPartitions=2).selectExpr(*columns)).count() == 31
+
+
+def test_scoring_today_opens_only_the_months_that_it_observes(spark, warehouse, tiny_dir, capsys):
+    warehouse.facts.replace_with_history(read_clean_lines(spark, tiny_dir))
+    today = Calendar.today(warehouse.facts.extent().span, Windows())
+    first_month = str(today.cutoffs[0] - timedelta(180))[:7]
+    plan = plan_of(customer_features(warehouse.facts.read(), today), capsys)
+    assert re.search(rf"PartitionFilters: .*invoice_month#\d+ >= {first_month}", plan)
+
+
 def test_a_large_table_is_never_collected(spark):
     with pytest.raises(ValueError, match="at most"):
         collect_small(spark.range(SMALL_TABLE_ROWS + 1))

@@ -1,16 +1,21 @@
 from datetime import date
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from holdfast.plans.scoring import apply_runs
 from holdfast.queries.predictions_sql import PREDICTION_STORE
-from holdfast.sources.prediction_store import LATEST_VIEW
 from holdfast.sources.tables import read_score_runs
-from tests.support import assert_matches_sql, assert_rows, rows_of, scores_of, stored_files
+from tests.support import assert_matches_sql, assert_rows, failing, rows_of, scores_of, stored_files
 
 MAY, JUNE = date(2024, 5, 1), date(2024, 6, 1)
 
 
+def latest_view(store):
+    return store.spark.newSession().sql(f"SELECT cutoff_date, customer_id FROM parquet.`{store.latest_path}`")
+
+
 def test_applying_runs_one_by_one_equals_applying_them_together(spark, warehouse, odd_dir):
     runs = read_score_runs(spark, odd_dir)
     run_ids = sorted(run_id for (run_id,) in rows_of(runs.select("run_id").distinct()))
@@ -27,5 +32,15 @@ def test_a_backfill_replaces_its_whole_cutoff_and_does_not_move_latest(spark, wa
     june = stored_files(f"{store.path}/cutoff_date={JUNE}")
     store.publish(scores_of(spark, [(4, 0.5, 0.5, 10)], MAY))
     assert_rows(store.read().select("cutoff_date", "customer_id"), [(MAY, 4), (JUNE, 3)])
-    assert_rows(spark.table(LATEST_VIEW).select("cutoff_date", "customer_id"), [(JUNE, 3)])
+    assert_rows(latest_view(store), [(JUNE, 3)])
     assert stored_files(f"{store.path}/cutoff_date={JUNE}") == june
+
+
+def test_the_view_follows_a_rescoring_but_not_one_that_fails(spark, warehouse):
+    store = warehouse.predictions
+    for customer in (1, 2):
+        store.publish(scores_of(spark, [(customer, 0.5, 0.5, 10)], JUNE))
+    with pytest.raises(PySparkException, match="broken"):
+        store.publish(failing(store.read(), "customer_id"))
+    assert_rows(latest_view(store), [(JUNE, 2)])
+    assert store.read().count() == 1

@@ -30,6 +30,8 @@ DEFINITIONS = {
     transactions.validate_exports: transactions_sql.VALIDATE_EXPORTS,
     transactions.ingest_transactions: transactions_sql.INGEST_TRANSACTIONS,
     transactions.merge_export_deliveries: transactions_sql.MERGE_EXPORT_DELIVERIES,
+    transactions.compact_fact_table: transactions_sql.MONTHLY_SOURCES,
+    panel.refresh_after_redelivery: panel_sql.PANEL_AFTER_REDELIVERY,
     panel.rolling_cutoffs: panel_sql.ROLLING_CUTOFFS,
     panel.latest_windows: panel_sql.LATEST_WINDOWS,
     panel.customer_features: panel_sql.CUSTOMER_FEATURES,
@@ -59,6 +61,7 @@ DEFINITIONS = {
     scoring.rescore_saved_models: scoring_sql.CUSTOMER_VALUE,
     scoring.live_customer_scores: scoring_sql.LIVE_CUSTOMER_SCORES,
     predictions.prediction_store: predictions_sql.PREDICTION_STORE,
+    predictions.publish_latest_view: predictions_sql.VIEW_AFTER_EACH_RUN,
     predictions.latest_predictions: predictions_sql.LATEST_PREDICTIONS,
     predictions.dedupe_predictions: predictions_sql.DEDUPE_PREDICTIONS,
     predictions.score_version_diff: predictions_sql.SCORE_VERSION_DIFF,

@@ -15,7 +15,7 @@ from holdfast.runtime import small_table
 from holdfast.sources.model_registry import ModelRegistry
 from holdfast.sources.tables import read_snapshots, read_table
 from holdfast.sources.upsert_table import UpsertTable
-from holdfast.streaming import activity, alerts, targets
+from holdfast.streaming import activity, alerts, running, targets
 from holdfast.streaming.ingest import ingest_records
 from holdfast.streaming.running import replay, watch
 from tests.odd_tables import START, write_rows
@@ -28,7 +28,7 @@ def shuffled(spark, odd_dir, tmp_path):
 
     def stream(table):
         read_table(spark, odd_dir, table).repartition(3).write.parquet(str(tmp_path / table))
-        return watch(spark, str(tmp_path / table), table, files_per_batch=1)
+        return watch(spark, str(tmp_path / table), table, batch_bytes=1)
 
     return stream
 
@@ -134,6 +134,14 @@ def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(spark,
     assert spark.conf.getAll == before
 
 
+def test_a_replay_bounds_the_bytes_of_a_batch(spark, odd_dir, tmp_path, monkeypatch):
+    read_table(spark, odd_dir, "invoice_lines").repartition(5).write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    monkeypatch.setattr(running, "BATCH_BYTES", 1)
+    days = replay(spark, str(tmp_path), "invoice_lines", partial(activity.daily_revenue, path=str(tmp_path / "days")))
+    assert_matches_sql(days, streams_sql.DAILY_REVENUE, odd_dir)
+    assert len(list((tmp_path / "days" / "rows").iterdir())) == 5
+
+
 def test_stream_scoring_names_absent_features(spark, odd_dir, tmp_path):
     read_snapshots(spark, odd_dir).drop("txn_count_30d").write.parquet(str(tmp_path / "customer_snapshots.parquet"))
     ModelRegistry(spark, str(tmp_path)).save(vars(ModelRegistry(spark, odd_dir).value_models()))

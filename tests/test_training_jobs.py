@@ -15,10 +15,11 @@ from holdfast.models.validation import Grid
 from holdfast.operators.split import newest_cutoff
 from holdfast.operators.targeting import target_lists
 from holdfast.plans.end_to_end import run_all
-from holdfast.plans.scoring import rescore, score_churn
-from holdfast.plans.training import prepare, train_churn, train_revenue, tune_churn
-from holdfast.queries.training import retention_end_to_end, train_churn_models, train_revenue_models
-from holdfast.runtime import concurrently
+from holdfast.plans.promotion import promote_churn
+from holdfast.plans.scoring import rescore, score_churn, score_with
+from holdfast.plans.training import prepare, train_churn, train_on_panel_columns, train_revenue, tune_churn
+from holdfast.queries.training import train_churn_models, train_revenue_models
+from holdfast.runtime import concurrently, materialize
 from holdfast.sources.model_registry import ModelRegistry
 from holdfast.sources.tables import read_snapshots, read_table
 from holdfast.sources.warehouse import Warehouse
@@ -32,14 +33,18 @@ def quality(scores, labels):
 
 @pytest.fixture(scope="module")
 def trained(spark, sample_dir):
-    """The three long jobs, run side by side. The two training jobs use a warehouse each."""
+    """The three long jobs, run side by side. Each uses a warehouse of its own."""
     panel = read_snapshots(spark, sample_dir)
 
     def train(job):
         warehouse = Warehouse.scratch(spark)
         return panel, warehouse, job(panel, warehouse, Settings()).collect()
 
-    jobs = partial(train, train_churn), partial(train, train_revenue), partial(retention_end_to_end, spark, sample_dir)
+    def run_everything():
+        warehouse = Warehouse.scratch(spark)
+        return warehouse, run_all(read_table(spark, sample_dir, "invoice_lines"), warehouse, Settings(), datetime.now())
+
+    jobs = partial(train, train_churn), partial(train, train_revenue), run_everything
     return dict(zip(("churn", "revenue", "all"), concurrently(spark, *jobs)))
 
 
@@ -59,6 +64,7 @@ def test_churn_job(trained):
     assert squared_error["calibrated"] < squared_error["logistic"] + 0.02
     assert [len(model.trees) for model in (saved[1], *saved[2].members)] == [200] * 4
     assert warehouse.read("churn_scores").count() == len(rows)
+    assert warehouse.figures("split")["test_cutoffs"] == sorted(map(str, set(test.cutoff_date)))
 
     values = brute_force.feature_values(train)
     filled = dict(zip(MODEL_FEATURES, np.where(np.isnan(values), np.nanmedian(values, axis=0), values).T))
@@ -87,11 +93,19 @@ def test_revenue_job(trained):
 
 
 def test_the_full_run_ranks_unseen_customers_and_lists_them_by_its_own_scores(trained):
-    result = trained["all"]
+    warehouse, result = trained["all"]
     rows = result.toPandas()
     assert rows.notna().all(axis=None) and rows.customer_id.is_unique
     assert brute_force.roc_auc(rows.churn_prob, rows.churn_label) > 0.7
     assert brute_force.roc_auc(rows.spend_prob, rows.revenue_pred_window > 0) > 0.7
+    panel = warehouse.panel.read().toPandas()
+    recency = rows.merge(panel, "left", ["cutoff_date", "customer_id"]).recency_days_obs
+    spent = rows.revenue_pred_window > 0
+    assert brute_force.roc_auc(rows.churn_prob, rows.churn_label) > brute_force.roc_auc(recency, rows.churn_label)
+    assert brute_force.roc_auc(rows.spend_prob, spent) > brute_force.roc_auc(-recency, spent)
+    known = np.log1p(panel.revenue_pred_window[brute_force.is_train(panel) & (panel.revenue_pred_window > 0)])
+    actual, predicted = np.log1p(rows.revenue_pred_window[spent]), np.log1p(rows.pred_revenue_if_spend[spent])
+    assert np.linalg.norm(actual - predicted) <= 0.9 * np.linalg.norm(actual - known.mean())
     np.testing.assert_allclose(rows.expected_clv + rows.expected_loss, rows.spend_prob * rows.pred_revenue_if_spend)
     flagged = [("loss_only", customer) for customer in rows.customer_id[rows.in_loss_list]]
     flagged += [("blended", customer) for customer in rows.customer_id[rows.in_blended_list]]
@@ -102,7 +116,8 @@ def test_the_full_run_can_be_repeated(spark, warehouse, odd_dir):
     lines, noon = read_table(spark, odd_dir, "invoice_lines"), datetime(2024, 1, 1, 12)
     first = rows_of(run_all(lines, warehouse, FEW_TREES, noon).select("customer_id", "churn_prob"))
     facts = warehouse.facts.read().count()
-    assert_rows(run_all(lines, warehouse, FEW_TREES, noon).select("customer_id", "churn_prob"), first)
+    assert_rows(run_all(lines, warehouse, FEW_TREES, noon, all_models=True).select("customer_id", "churn_prob"), first)
+    assert warehouse.read("reports/churn/quality").count() == 3 and warehouse.models.versions("churn") == [1, 2]
     assert warehouse.facts.read().count() == facts
     keys = rows_of(warehouse.panel.read().select("cutoff_date", "customer_id").distinct())
     assert_rows(warehouse.predictions.read().select("cutoff_date", "customer_id"), keys)
@@ -124,17 +139,57 @@ def test_both_training_jobs_cope_with_odd_rows(spark, odd_dir):
 
 def test_tuning_tests_on_later_cutoffs_and_saves_the_shape_with_the_least_loss(spark, warehouse, odd_dir):
     panel = read_snapshots(spark, odd_dir)
-    grid = Grid(depths=(1, 3), learning_rates=(0.2,), trees=(2, 5), folds=1)
+    grid = Grid(depths=(1, 3), trees={0.2: (2, 5)})
     trials = sorted(tune_churn(panel, warehouse, Settings(), grid).collect(), key=lambda trial: trial.log_loss)
     assert [trial.position for trial in trials] == [1, 2, 3, 4]
 
     split, train = prepare(panel, Settings())
     best = Boosting(trials[0].trees, trials[0].depth, trials[0].learning_rate)
     assert warehouse.models.load("churn_tuned") == [fit_boosted_churn(train, best).model]
-    model = fit_boosted_churn(train.where(f"cutoff_date + 104 <= '{split.train[-1]}'"), best).model
-    tested = newest_cutoff(train).withColumn("p", probability(model)).toPandas()
-    assert trials[0].log_loss == pytest.approx(-np.log(np.where(tested.churn_label, tested.p, 1 - tested.p)).mean())
-    assert trials[0].roc_auc == pytest.approx(brute_force.roc_auc(tested.p, tested.churn_label))
+    measures = []
+    for cutoff in split.train[3:]:
+        model = fit_boosted_churn(train.where(f"cutoff_date + 104 <= '{cutoff}'"), best).model
+        tested = train.where(f"cutoff_date = '{cutoff}'").withColumn("p", probability(model)).toPandas()
+        loss = -np.log(np.where(tested.churn_label, tested.p, 1 - tested.p)).mean()
+        measures.append((loss, brute_force.roc_auc(tested.p, tested.churn_label)))
+    assert trials[0].folds == len(measures) == 2
+    assert [trials[0].log_loss, trials[0].roc_auc] == pytest.approx(np.mean(measures, axis=0))
+
+
+def test_tuning_offers_the_usual_shape_and_refuses_a_history_too_short_to_wait_for_labels(spark, warehouse, odd_dir):
+    assert Boosting.depth in Grid().depths and Boosting.trees in Grid().trees[Boosting.learning_rate]
+    with pytest.raises(ValueError, match="at least 104 days"):
+        tune_churn(read_snapshots(spark, odd_dir).where("cutoff_date < '2021-12-01'"), warehouse, Settings())
+
+
+def test_the_better_model_is_released_and_the_other_can_be_brought_back(spark, warehouse, odd_dir):
+    panel, models = read_snapshots(spark, odd_dir), warehouse.models
+    models.save({"churn": ModelRegistry(spark, odd_dir).load("churn")[0]})
+    compared = promote_churn(panel, warehouse, FEW_TREES, share=0.125).orderBy("version").collect()
+    for row in compared:
+        rows = panel.withColumn("p", probability(models.load_version("churn", row.version))).toPandas()
+        test = rows[~brute_force.is_train(rows)]
+        assert (row.roc_auc, row.average_precision) == quality(test.p, test.churn_label)
+        assert (row.test_rows, row.targeted_customers) == (90, 11)
+        assert row.net_uplift == pytest.approx(0.15 * (test.p * test.revenue_pred_window).nlargest(11).sum() - 11)
+    assert [(row.model, row.released) for row in compared] == [("incumbent", False), ("challenger", True)]
+    assert compared[1].roc_auc > compared[0].roc_auc and models.released("churn") == 2
+    assert_rows(promote_churn(panel, warehouse, FEW_TREES).select("version", "released"), [(2, True), (3, False)])
+    with pytest.raises(ValueError, match="churned and retained"):
+        promote_churn(panel.where("churn_label = 1 OR cutoff_date < '2022-01-01'"), warehouse, FEW_TREES)
+
+
+def test_added_columns_become_features(spark, warehouse, odd_dir):
+    added = "churn_label + rand(1) * 1.5 AS `survey.score 1`", "'north' AS shop", "true AS member"
+    panel = materialize(read_snapshots(spark, odd_dir).selectExpr("*", *added))
+    found = {row.column_name: row for row in train_on_panel_columns(panel, warehouse, FEW_TREES).collect()}
+    roles = [found[name].role for name in ("churn_label", "txn_count_obs", "shop", "member", "net_revenue_30d")]
+    assert roles == ["excluded", "excluded", "not_numeric", "not_numeric", "empty"] and len(found) == 26
+    _, role, position, coefficient, importance = found["survey.score 1"]
+    assert (role, position) == ("feature", 10) and coefficient > 1 and importance > 0.5
+    assert warehouse.read("churn_model_scores").count() == panel.count()
+    with pytest.raises(ValueError, match="survey.score 1"):
+        score_with(read_snapshots(spark, odd_dir), warehouse, "churn")
 
 
 @pytest.mark.parametrize("job", [train_churn, train_revenue, tune_churn])
