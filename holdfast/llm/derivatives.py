@@ -149,7 +149,7 @@ def _page(response: Message) -> Page | None:
         text = body.decode(declared[1].decode() if declared else "utf-8", "replace")
     except LookupError:
         text = body.decode(errors="replace")
-    text = text.removeprefix("﻿")
+    text = text.removeprefix("\ufeff")
     return read_page(text) if "html" in media_type else Page(text, None, [], [])
 
 

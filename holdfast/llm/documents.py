@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators.ranking import top_rows
-from holdfast.runtime import SMALL_TABLE_ROWS, collect_small, small_table
+from holdfast.runtime import SMALL_TABLE_ROWS, broadcast_small
 from holdfast.sources.tables import table_path
 
 _LARGEST_LONG = 2**63 - 1
@@ -43,9 +43,8 @@ def bounded_sample(frame: DataFrame, size: int, by: Sequence[str] = ()) -> DataF
     Rows are drawn by a hash of their content, so the sample does not depend on the partitioning.
     Only about twice as many as wanted are shuffled.
     """
-    counts = frame.groupBy(*by).agg(F.count("*").alias("rows"))
-    counts = small_table(frame.sparkSession, collect_small(counts), counts.schema)
-    counted = frame.join(F.broadcast(counts), list(by)) if by else frame.withColumn("rows", F.lit(counts.first().rows))
+    counts = broadcast_small(frame.groupBy(*by).agg(F.count("*").alias("rows")))
+    counted = frame.join(counts, list(by)) if by else frame.withColumn("rows", F.lit(counts.first().rows))
     drawn = counted.withColumn("draw", F.shiftrightunsigned(F.xxhash64(*frame.columns), 1))
     likely = drawn.where(F.col("draw") / _LARGEST_LONG * F.col("rows") <= 2 * size).distinct()
     return top_rows(likely, size, [F.asc("draw")], by).select(*frame.columns, "position")

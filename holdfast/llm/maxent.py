@@ -170,8 +170,8 @@ def _tokens(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         parts = (_tokens(batch["text"][piece]) for piece in pieces(batch["text"]))
-        tokens = pa.concat_tables(pa.table({"key": keys.values.view(np.int64), "group": group}) for keys, group in parts)
-        counts = tokens.group_by(["key", "group"], use_threads=False).aggregate([([], "count_all")])
+        tables = (pa.table({"key": keys.values.view(np.int64), "group": group}) for keys, group in parts)
+        counts = pa.concat_tables(tables).group_by(["key", "group"], use_threads=False).aggregate([([], "count_all")])
         yield from counts.rename_columns({"count_all": "frequency"}).to_batches()
 
 

@@ -117,7 +117,7 @@ def _links(distinct: DataFrame, simhash: SimHash, store: Store) -> DataFrame:
     """Enough links to connect all fingerprints that lie within the radius of each other."""
     forests = store(_forests(distinct, simhash, store))
     # The members of a part meet its own trees and those of the earlier parts of its shard.
-    probes = forests.select("shard", F.explode(F.sequence(F.lit(0), "part")).alias("part"), F.col("nodes").alias("probes"))
+    probes = forests.selectExpr("shard", "explode(sequence(0, part)) AS part", "nodes AS probes")
     [size] = forests.agg(F.sum("bytes")).first()
     trees = F.broadcast(forests) if (size or 0) <= simhash.broadcast_bytes else forests.hint("merge")
     return probes.join(trees, ["shard", "part"]).mapInArrow(partial(_spanning_links, simhash.radius), "a long, b long")

@@ -14,7 +14,7 @@ from holdfast.llm import kneser_ney
 from holdfast.llm.documents import labelled_sample
 from holdfast.llm.staging import working_tables
 from holdfast.operators.ranking import with_position
-from holdfast.runtime import collect_small, small_table
+from holdfast.runtime import broadcast_small
 
 
 def train(docs: DataFrame, labels: DataFrame, trusted_documents: int = 4000, order: int = 3) -> kneser_ney.Model:
@@ -42,8 +42,7 @@ def classify(docs: DataFrame, model: kneser_ney.Model, quantile: float = 0.9) ->
         keyed = scored.withColumns({"lang_key": F.xxhash64("lang"), "has_words": F.col("n_tokens") > 1})
         ranked = with_position(keyed, [F.asc("perplexity"), F.asc("doc_id")], language)
     is_quantile = F.col("position") == F.ceil(F.col("population") * F.lit(Decimal(str(quantile))))
-    thresholds = ranked.where(is_quantile & F.col("has_words")).select(*language, F.col("perplexity").alias("threshold"))
-    thresholds = F.broadcast(small_table(spark, collect_small(thresholds), thresholds.schema))
-    return ranked.join(thresholds, language, "left").select(
+    thresholds = ranked.where(is_quantile & F.col("has_words")).selectExpr(*language, "perplexity AS threshold")
+    return ranked.join(broadcast_small(thresholds), language, "left").select(
         *scored.columns, "threshold", F.expr("(perplexity <= threshold) IS TRUE").alias("keep")
     )

@@ -28,9 +28,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is under a maximum-entropy model of the corpus, with a seventh held out."""
     docs, held_out = read(spark, data_dir, "documents"), in_fold(2, 7)
     model = maxent.train(docs.where(~held_out))
-    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
-    scores = maxent.score(docs, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    added = {"held_out": held_out, "train_tokens": F.lit(model.tokens).cast("long")}
+    scores = maxent.score(docs, model).withColumns(added)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -65,8 +65,9 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document, with a quarter held out."""
     docs, held_out = read(spark, data_dir, "documents"), in_fold(2, 4)
-    identified = docs.select("doc_id", language.identify(language.train(docs.where(~held_out))).alias("found"))
-    return identified.select("doc_id", held_out.alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score")
+    model = language.train(docs.where(~held_out))
+    identified = docs.select("doc_id", held_out.alias("held_out"), language.identify(model).alias("found"))
+    return identified.selectExpr("doc_id", "held_out", "found.lang AS lang_pred", "found.score")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,8 +48,8 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be positive")
     spark = vectors.sparkSession
-    integral = all(isinstance(side.schema["embedding"].dataType.elementType, IntegralType) for side in (queries, vectors))
-    number = "long" if integral else "double"
+    components = (side.schema["embedding"].dataType.elementType for side in (queries, vectors))
+    number = "long" if all(isinstance(kind, IntegralType) for kind in components) else "double"
     hits_schema = f"query_id long, vec_id long, score {number}"
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     with working_tables(spark) as store:

@@ -132,7 +132,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_size: int = 50_000, prior:
     with working_tables(docs.sparkSession) as store:
         sample = store(labelled_sample(docs, named, sample_size))
         lexicon = _lexicon(store(_word_counts(sample)), prior)
-        scanned = store(sample.mapInArrow(partial(_scan_sample, lexicon), "label int, words long, scores array<double>"))
+        scan = partial(_scan_sample, lexicon)
+        scanned = store(sample.mapInArrow(scan, "label int, words long, scores array<double>"))
         clean = scanned.where("label = 0").selectExpr("sum(words)", "sum(size(scores))", f"sum({_summed('score')})")
         words, segments, total = (figure or 0 for figure in clean.first())
         # The maximum-likelihood fit, with one imagined segment. True log-odds have λ = 1, and it is never more.

@@ -35,8 +35,8 @@ class Message(NamedTuple):
         """Split any bytes. Fields keep their order, spelling and repeats, and folded lines are joined."""
         head, *body = _HEADER_END.split(data, maxsplit=1)
         first_line, *lines = re.sub(r"\r?\n[ \t]+", " ", head.decode(errors="replace")).split("\n")
-        fields = [(name.strip(), value.strip()) for name, colon, value in (line.partition(":") for line in lines) if colon]
-        return cls(first_line.strip(), fields, b"".join(body))
+        fields = (line.split(":", 1) for line in lines if ":" in line)
+        return cls(first_line.strip(), [(name.strip(), value.strip()) for name, value in fields], b"".join(body))
 
     def headers(self) -> dict[str, str]:
         """The first value of each field, under its name in lower case."""

@@ -33,7 +33,7 @@ ODD_ROWS = [
     (3, " \t\n\x0b\x0c\r ", "de"),
     (4, "12345 !!! \x00", "en"),
     (5, "One", None),
-    (6, "ÉCOLE École école   𝔘𝔫𝔦 漢字 <|endoftext|> it's  two  spaces \n\n end ", "en"),
+    (6, "ÉCOLE École école \xa0 𝔘𝔫𝔦 漢字 <|endoftext|> it's  two  spaces \n\n end ", "en"),
     (7, prose(7, 40), "en"),
     (7, prose(7, 40), "en"),
     (7, prose(70, 40, "de"), "de"),

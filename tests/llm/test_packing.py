@@ -18,7 +18,7 @@ from holdfast.llm.tokenizing import Encoder
 from tests.llm.support import ODD_ROWS, documents, odd_documents, prose
 from tests.support import assert_rows, rows_of
 
-AWKWARD = [*" \n\t\r\x1c\x85\xa0 　", " ", " ", *"ab1'.<é£“漢🎁", "'s", " the", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r\x1c\x85\xa0\u2003\u3000", " ", " ", *"ab1'.<é£“漢🎁", "'s", " the", "<|endoftext|>"]
 
 
 def vocabulary(name="byte_bpe_50k.json"):
