@@ -4,8 +4,8 @@
    prior (Monroe, Colaresi and Quinn 2008). Words without evidence share one slightly negative score.
 2. A linear scan finds every maximal segment, so an insult stands out however long the text around it is.
 3. Among n clean words, about K n exp(-λ S) segments reach the score S by chance (Karlin and Altschul
-   1990). K and λ are fitted on clean documents. A passage is significant if fewer than one is expected.
-4. The passages' surprisals, λ S - ln(K n), add up to the document's evidence (Karlin and Altschul 1993),
+   1990). K and λ are fitted on clean documents. That gives each passage a p-value.
+4. The positive surprisals, λ S - ln(K n), add up to the document's evidence (Karlin and Altschul 1993),
    which a fitted sigmoid turns into a probability.
 """
 
@@ -22,11 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from holdfast.llm.arrays import scrambled
 from holdfast.llm.batches import per_text, pieces
 from holdfast.llm.documents import labelled_sample
 from holdfast.llm.segments import Segment, maximal_segments
 from holdfast.llm.staging import working_tables
-from holdfast.llm.text import Words, plain_words
+from holdfast.llm.text import END, START, Words, extended, plain_words
 
 # Words are counted by this many bits of their hash, which bounds the model whatever the vocabulary.
 _BUCKET_BITS = 24
@@ -34,6 +35,8 @@ _BUCKET_BITS = 24
 # The score of ordinary words is at most this, so that passages end.
 _LEAST_DRIFT = -1e-3
 
+_SIGNIFICANCE = 0.05
+
 _PASSAGE = pa.struct({"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64(), "p_value": pa.float64()})
 _ASSESSMENT = pa.struct({"score": pa.float64(), "passages": pa.list_(_PASSAGE)})
 
@@ -45,7 +48,7 @@ class Prior:
     # The Dirichlet pseudo-count of each word, divided between the classes in proportion to their sizes.
     strength: float = 1.0
     # The share of all words that mark toxicity. Log-odds are shrunk by the posterior chance of being one.
-    marker_share: float = 1e-4
+    marker_share: float = 1e-3
 
 
 @dataclass(frozen=True)
@@ -110,12 +113,14 @@ class Model:
         words, assessments = plain_words(texts), []
         for row, segments in enumerate(self.lexicon.segments(words, [None] * len(words))):
             evidence, passages, offset = 0.0, [], words.offsets[row]
-            by_chance = math.log(self.chance_rate * max(words.lengths[row], 1))
+            # Even the shortest text is granted one segment by chance.
+            by_chance = math.log(max(self.chance_rate * words.lengths[row], 1))
             for segment in segments:
-                if (surprisal := self.decay * segment.score - max(by_chance, 0)) > 0:
-                    evidence += surprisal
+                surprisal = max(self.decay * segment.score - by_chance, 0)
+                evidence += surprisal
+                if (p_value := -math.expm1(-math.exp(-surprisal))) <= _SIGNIFICANCE:
                     place = words.character_range(offset + segment.first, offset + segment.end)
-                    passages.append((*place, segment.score, -math.expm1(-math.exp(-surprisal))))
+                    passages.append((*place, segment.score, p_value))
             margin = self.intercept + self.slope * math.log1p(evidence)
             assessments.append(((1 + math.tanh(margin / 2)) / 2, passages))
         return pa.array(assessments, _ASSESSMENT)
@@ -125,12 +130,12 @@ def train(docs: DataFrame, labels: DataFrame, sample_size: int = 50_000, prior:
     """Fit on the whole texts of at most ``sample_size`` labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1; other values and nulls are ignored. A word counts once
-    per document and a text once per label, so neither repetition nor copies make a word look toxic. Both
+    per document and near copies once per label, so neither makes an innocent word look toxic. Both
     calibrations leave each document's own counts out. Without any labels every text scores below one half.
     """
     named = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("label"))
     with working_tables(docs.sparkSession) as store:
-        sample = store(labelled_sample(docs, named, sample_size))
+        sample = store(_one_per_family(labelled_sample(docs, named, sample_size)))
         lexicon = _lexicon(store(_word_counts(sample)), prior)
         scan = partial(_scan_sample, lexicon)
         scanned = store(sample.mapInArrow(scan, "label int, words long, scores array<double>"))
@@ -148,8 +153,8 @@ def assess(model: Model, text: Column | str = "text") -> Column:
     """A struct of the probability ``score`` that the whole text is toxic, and its significant ``passages``.
 
     A passage has its ``start`` and ``end`` in characters from 0, the end excluded, its ``log_odds``, and
-    the ``p_value`` of so high a one in a clean text of that length. Of equally good segments the shortest
-    is taken. Null and empty texts get the lowest score and no passage. Nothing but the text is read.
+    the ``p_value`` of so high a one in a clean text of that length, at most 0.05. Of equally good segments
+    the shortest is taken. Null and empty texts get the lowest score and no passage. Only the text is read.
     """
     return per_text(model.assess, from_arrow_type(_ASSESSMENT).simpleString(), text)
 
@@ -162,6 +167,18 @@ def _buckets(words: Words) -> np.ndarray:
     return (words.values >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
 
 
+def _one_per_family(sample: DataFrame) -> DataFrame:
+    """One text of those with the same label and the same smallest trigram hash, which near copies mostly share."""
+
+    def smallest_trigram(texts: pa.Array) -> pa.Array:
+        tokens = plain_words(texts).appended(END)
+        trigrams = scrambled(extended(extended(tokens.values, tokens.lagged(1, START)), tokens.lagged(2, START)))
+        return pa.array(np.minimum.reduceat(trigrams.view(np.int64), tokens.offsets[:-1]))
+
+    families = sample.withColumn("family", per_text(smallest_trigram, "long"))
+    return families.groupBy("label", "family").agg(F.min("text").alias("text"))
+
+
 def _word_counts(sample: DataFrame) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -31,7 +31,7 @@ def assessed(docs, model):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(doc, text_of(doc)) for doc in range(100, 600)]
-    rows += [(doc, "innocent " * 50 + text_of(0)) for doc in range(600, 1100, 5)]
+    rows += [(doc, "innocent " * 50 + f"{text_of(0)} {prose(0, 900)} {doc}") for doc in range(600, 1100, 5)]
     odd = [(1, 0), (2, None), (None, 1), (7, 0), (7, 0), (5, 9)]
     known = labels(spark, [(doc, int(doc % 5 == 0)) for doc, _ in rows] + odd)
     return toxicity.train(documents(spark, rows + ODD_ROWS, clashing=True), known)
@@ -63,7 +63,7 @@ def test_every_passage_is_found_however_far_into_the_text(spark, model):
     assert found.score > 0.9 and all(passage.p_value < 0.001 for passage in found.passages)
 
 
-def test_copies_and_repetition_do_not_make_a_word_toxic(spark, model):
+def test_near_copies_and_repetition_do_not_make_a_word_toxic(spark, model):
     assert assessed(documents(spark, ["innocent innocent"]), model)[0].passages == []
 
 
