@@ -69,6 +69,17 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     return docs
 
 
+def with_remnants(benchmark: DataFrame, min_words: int = 8) -> DataFrame:
+    """The items, and those of three or more lines again with only their first and last, if that is telling enough.
+
+    An item's inner lines are the same wherever it is quoted, so deleting repeated lines leaves just this.
+    """
+    items, lines = benchmark.select("item_id", "text"), F.split("text", "\n")
+    outer = F.concat_ws("\n", F.element_at(lines, 1), F.element_at(lines, -1))
+    remnants = items.where(F.size(lines) > 2).withColumn("text", outer)
+    return items.union(remnants.where(F.regexp_count("text", F.lit(r"\S+")) >= min_words))
+
+
 def _scans(benchmark: DataFrame, matching: Matching) -> Iterator[Column]:
     """The matches of ``text`` with each part of the benchmark. One too large to broadcast has several parts."""
     items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from holdfast.llm.decontamination import Matching, drop_leaks, find_leaks
+from holdfast.llm.decontamination import Matching, drop_leaks, find_leaks, with_remnants
 from holdfast.llm.hamming import MultiIndex, window_fingerprints
 from holdfast.runtime import small_table
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, odd_documents, prose
@@ -67,6 +67,12 @@ def test_an_edited_item_is_verified_by_its_weighted_shingles(spark):
     assert find_leaks(docs, benchmark(spark), Matching(radius=20, min_similarity=0.5)).count() == 2
 
 
+def test_an_item_is_still_found_without_its_inner_lines(spark):
+    items = benchmark(spark, [(1, "\n".join(ITEMS[:3])), (2, f"Question:\n{ITEMS[3]}\nPick one of these.")])
+    docs = documents(spark, [f"Quoted: {ITEMS[0]}\n{ITEMS[2]}", "Question:\nPick one of these."])
+    assert_rows(find_leaks(docs, with_remnants(items)).select("doc_id", "item_id", "similarity"), [(0, 1, 1.0)])
+
+
 def test_odd_rows_on_both_sides(spark):
     words = LONG_TEXT.split()
     odd = [(1, None), (2, ""), (3, "One"), (None, prose(8, 40)), *[(4, prose(7, 40))] * 2]
