@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm import language
-from holdfast.llm.decontamination import drop_leaks
+from holdfast.llm.decontamination import drop_leaks, with_remnants
 from holdfast.llm.documents import read
 from holdfast.llm.line_dedup import drop_repeated_lines
 from holdfast.llm.near_dedup import drop_near_duplicates
@@ -40,8 +40,8 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts hold none."""
-    return drop_leaks(docs, read(spark, data_dir, "benchmark"))
+    """Drop the documents that hold a benchmark item, or what line dedup left of one. Null and empty texts stay."""
+    return drop_leaks(docs, with_remnants(read(spark, data_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
