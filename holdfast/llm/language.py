@@ -26,6 +26,9 @@ UNDETERMINED = "und"
 
 _FITTING_TASKS = 16
 
+# The model is broadcast, and has a weight per language and n-gram hash: 1 GiB at this bound.
+_MOST_WEIGHTS = 1 << 28
+
 # Regression outputs lie near -1 and 1. They are multiplied by this before the softmax that makes scores of them.
 _SHARPNESS = 8.0
 
@@ -130,6 +133,8 @@ def train(
     labelled = docs.select("lang", "text").where(F.col("lang").isNotNull())
     sample = bounded_sample(labelled, texts_per_language, ["lang"]).where(F.col("text").rlike(r"\p{L}"))
     languages = tuple(sorted(row.lang for row in sample.select("lang").distinct().collect()))
+    if len(languages) << spectrum.hash_bits > _MOST_WEIGHTS:
+        raise ValueError(f"{len(languages)} languages need fewer hash_bits than {spectrum.hash_bits}")
     weights = np.zeros((1 << spectrum.hash_bits, len(languages)), np.float32)
     if not languages:
         return Model(spectrum, languages, weights)

@@ -73,12 +73,15 @@ def _stretches(docs: DataFrame, store: Store) -> DataFrame:
     lines = store(split.select(*IDENTITY, "at", *line_hash, (F.length("line") + 1).alias("chars")))
     repeated = lines.groupBy("high", "low").count().where("count > 1")
     ids = store(repeated.select("high", "low", F.monotonically_increasing_id().alias("symbol")))
-    stretch = F.col("at") - F.dense_rank().over(Window.partitionBy(*IDENTITY).orderBy("at"))
+    stretch = F.col("at") - F.row_number().over(Window.partitionBy(*IDENTITY).orderBy("at"))
     return (
         lines.join(ids, ["high", "low"])
+        .select(*IDENTITY, "at", "symbol", "chars")
+        # A row that is repeated very often shrinks to one before its document's lines meet in a window.
+        .distinct()
         .withColumn("stretch", stretch)
         .groupBy(*IDENTITY, "stretch")
-        .agg(F.sort_array(F.collect_set(F.struct("at", "symbol", "chars"))).alias("members"))
+        .agg(F.sort_array(F.collect_list(F.struct("at", "symbol", "chars"))).alias("members"))
         .selectExpr(
             *IDENTITY,
             "members[0].at AS start",
