@@ -20,8 +20,8 @@ class UpsertTable:
     """Each batch stores the new rows of the keys it changed, and readers take a key's newest batch.
 
     Writing a batch again gives the same table, which makes the sink exactly-once. Every
-    ``snapshot_every`` batches the whole table is stored, and readers skip what came before.
-    A key must have few rows.
+    ``snapshot_every`` batches the whole table is stored, and readers skip what came before. A
+    running stream then removes those :meth:`obsolete` folders that it wrote. A key must have few rows.
     """
 
     spark: SparkSession
@@ -38,6 +38,15 @@ class UpsertTable:
         self._write(marked.withColumn(BATCH, F.lit(batch).cast("long")), f"changes-{batch}")
         if (batch + 1) % self.snapshot_every == 0 and batch not in self._finished("snapshot"):
             self._write(self._newest(self.log(before=batch + 1)), f"snapshot-{batch}")
+            for folder in self.obsolete():
+                files.remove_if_own(self.spark, folder)
+
+    def obsolete(self) -> list[str]:
+        """The folders that the last snapshot but one covers. Later ones are needed if a batch is repeated."""
+        covered = max(self._finished("snapshot")[:-1], default=-1)
+        changes = (f"changes-{batch}" for batch in self._finished("changes", before=covered + 1))
+        snapshots = (f"snapshot-{batch}" for batch in self._finished("snapshot", before=covered))
+        return [f"{self.path}/{name}" for name in (*changes, *snapshots)]
 
     def has_batches(self, before: float = inf) -> bool:
         """Whether any earlier batch has been stored."""
@@ -61,6 +70,8 @@ class UpsertTable:
         return log.withColumn("_age", age).where((F.col("_age") == 1) & F.col(_PRESENT)).drop("_age")
 
     def _write(self, rows: DataFrame, name: str) -> None:
+        if not files.exists(self.spark, f"{self.path}/{name}"):
+            files.make_folder(self.spark, f"{self.path}/{name}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/{name}", mode="overwrite")
 

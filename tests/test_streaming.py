@@ -158,3 +158,7 @@ def test_upserts_replace_whole_keys_across_snapshots(spark, tmp_path):
     assert_rows(table.read(before=2), [(1, "a"), (1, "b"), (3, "d")])
     assert_rows(table.read(), [(1, "e"), (3, "d")])
     assert {path.split("/")[-2] for path in table.log().inputFiles()} == {"snapshot-1", "changes-2"}
+
+    table.upsert(small_table(spark, [(4, "f")], "key int, value string"), 3)
+    assert {path.name for path in tmp_path.iterdir()} == {"snapshot-1", "changes-2", "changes-3", "snapshot-3"}
+    assert_rows(table.read(before=3), [(1, "e"), (3, "d")])
