@@ -21,7 +21,8 @@ def is_train(frame):
 
 def roc_auc(scores, labels):
     scores, labels = np.asarray(scores), np.asarray(labels, bool)
-    return (np.sign(scores[labels, None] - scores[~labels]).mean() + 1) / 2
+    negatives = scores[~labels]
+    return (np.mean([np.sign(score - negatives).mean() for score in scores[labels]]) + 1) / 2
 
 
 def average_precision(scores, labels):

@@ -32,9 +32,9 @@ def quality(scores, labels):
 
 
 @pytest.fixture(scope="module")
-def trained(spark, sample_dir):
+def trained(spark, large_dir):
     """The three long jobs, run side by side. Each uses a warehouse of its own."""
-    panel = read_snapshots(spark, sample_dir)
+    panel = read_snapshots(spark, large_dir)
 
     def train(job):
         warehouse = Warehouse.scratch(spark)
@@ -42,7 +42,7 @@ def trained(spark, sample_dir):
 
     def run_everything():
         warehouse = Warehouse.scratch(spark)
-        return warehouse, run_all(read_table(spark, sample_dir, "invoice_lines"), warehouse, Settings(), datetime.now())
+        return warehouse, run_all(read_table(spark, large_dir, "invoice_lines"), warehouse, Settings(), datetime.now())
 
     jobs = partial(train, train_churn), partial(train, train_revenue), run_everything
     return dict(zip(("churn", "revenue", "all"), concurrently(spark, *jobs)))
@@ -54,14 +54,15 @@ def test_churn_job(trained):
     saved = warehouse.models.load("churn_logistic", "churn", "churn_calibrated")
     rows = panel.withColumns(dict(zip(("logistic", "boosted", "calibrated"), map(probability, saved)))).toPandas()
     train, test = rows[brute_force.is_train(rows)], rows[~brute_force.is_train(rows)]
-    assert len(report) == 3
+    assert len(report) == 3 and len(test) >= 10_000
     for name, row in report.items():
         assert row[1:4] == (len(train), len(test), 10)
         assert row[4:] == quality(test[name], test.churn_label)
-        assert row.roc_auc > report["logistic"].roc_auc - 0.04 > 0.65
+        assert row.roc_auc > report["logistic"].roc_auc - 0.02 > 0.65
+        assert row.average_precision > report["logistic"].average_precision - 0.02
         assert train[name].mean() == pytest.approx(train.churn_label.mean(), abs=0.01)
     squared_error = {name: ((test[name] - test.churn_label) ** 2).mean() for name in report}
-    assert squared_error["calibrated"] < squared_error["logistic"] + 0.02
+    assert squared_error["calibrated"] < squared_error["logistic"] + 0.01
     assert [len(model.trees) for model in (saved[1], *saved[2].members)] == [200] * 4
     assert warehouse.read("churn_scores").count() == len(rows)
     assert warehouse.figures("split")["test_cutoffs"] == sorted(map(str, set(test.cutoff_date)))
@@ -180,15 +181,15 @@ def test_the_better_model_is_released_and_the_other_can_be_brought_back(spark, w
 
 
 def test_added_columns_become_features(spark, warehouse, odd_dir):
-    added = "churn_label + rand(1) * 1.5 AS `survey.score 1`", "'north' AS shop", "true AS member"
+    added = "churn_label + rand(1) * 1.5 AS `rating.score 1`", "'north' AS shop", "true AS member"
     panel = materialize(read_snapshots(spark, odd_dir).selectExpr("*", *added))
     found = {row.column_name: row for row in train_on_panel_columns(panel, warehouse, FEW_TREES).collect()}
     roles = [found[name].role for name in ("churn_label", "txn_count_obs", "shop", "member", "net_revenue_30d")]
     assert roles == ["excluded", "excluded", "not_numeric", "not_numeric", "empty"] and len(found) == 26
-    _, role, position, coefficient, importance = found["survey.score 1"]
+    _, role, position, coefficient, importance = found["rating.score 1"]
     assert (role, position) == ("feature", 10) and coefficient > 1 and importance > 0.5
     assert warehouse.read("churn_model_scores").count() == panel.count()
-    with pytest.raises(ValueError, match="survey.score 1"):
+    with pytest.raises(ValueError, match="rating.score 1"):
         score_with(read_snapshots(spark, odd_dir), warehouse, "churn")
 
 
