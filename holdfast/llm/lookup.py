@@ -18,9 +18,10 @@ from pyspark.sql.types import LongType, StructType
 
 from holdfast.llm.arrays import Ragged
 from holdfast.llm.batches import pieces
+from holdfast.llm.staging import working_tables
 
-# 48 MiB.
-DIRECTORY_SLOTS = 1 << 21
+# 24 MiB.
+DIRECTORY_SLOTS = 1 << 20
 
 # A key sets the filter bits named by its six bits above each of these places.
 _FILTER_FIELDS = (40, 46, 52, 58)
@@ -45,11 +46,10 @@ class _Directory:
 def _directory(weights: DataFrame, most_slots: int) -> _Directory:
     size = 1 << min(weights.count().bit_length(), most_slots.bit_length() - 1)
     bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(key, {place}) & 63))" for place in _FILTER_FIELDS)
-    filled = (
-        weights.groupBy(F.col("key").bitwiseAND(size - 1))
-        .agg(F.max_by("key", "frequency"), F.max_by("weight", "frequency"), F.bit_or(F.expr(bits)))
-        .toArrow()
-    )
+    fields = F.max_by("key", "frequency"), F.max_by("weight", "frequency"), F.bit_or(F.expr(bits))
+    by_slot = weights.groupBy(F.col("key").bitwiseAND(size - 1)).agg(*fields).toDF("slot", "key", "weight", "bloom")
+    with working_tables(weights.sparkSession) as store:
+        filled = store(by_slot).toArrow()
     slots = np.zeros((size, 3), np.uint64)
     for field, column in enumerate(filled.columns[1:]):
         slots[filled[0].to_numpy(), field] = column.to_numpy().view(np.uint64)
@@ -69,7 +69,9 @@ def sum_weights(
     directory = _directory(weights, directory_slots)
     carried = [name for name in docs.columns if name not in ("doc_id", "text")]
     own = docs.select(carried).schema.fields + StructType.fromDDL(f"{figures}, found long, weight double").fields
-    rows = docs.withColumn("variant", F.hash(*carried, "text"))
+    # Tells rows with the same id apart. It travels with every key, so it is long only where it must do so alone.
+    variant = F.when(F.col("doc_id").isNull(), F.xxhash64(*carried, "text")).otherwise(F.hash(*carried, "text"))
+    rows = docs.withColumn("variant", variant)
     schema = StructType(rows.select("doc_id", "variant").schema.fields[:]).add("key", LongType())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
