@@ -190,8 +190,8 @@ class FactTable:
         if not folders:
             return small_table(self.spark, [], columns)
         reader = self.spark.read.option("basePath", f"{self.path}/lines").schema(manifest.columns.add("load", "string"))
-        parts = [f"{load}/{month}" for load, months in manifest.months.items() for month in months]
-        return reader.parquet(*folders).where(f"load || '/' || {MONTH} IN ({str(parts)[1:-1]})").select(columns.names)
+        parts = ", ".join(f"'{load}/{month}'" for load, months in manifest.months.items() for month in months)
+        return reader.parquet(*folders).where(f"load || '/' || {MONTH} IN ({parts})").select(columns.names)
 
     def _lines(self, manifest: _Manifest) -> DataFrame:
         return self._stored(manifest).where(F.col(MONTH) != _QUARANTINE).drop("record_text", "reason")
