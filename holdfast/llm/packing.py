@@ -9,22 +9,28 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from holdfast.llm.batches import pieces
 from holdfast.llm.tokenizing import ID_TYPE, Encoder
 from holdfast.runtime import shuffle_partitions
 
-_PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, sequence_id long, offset long"
+_PIECES = pa.schema(
+    (name, pa.binary() if name == "ids" else pa.int64())
+    for name in ("doc_id", "start", "length", "doc_tokens", "ids", "sequence_id", "offset")
+)
 
-_TOKENIZED_BYTES = 1 << 21
+_TOKENIZED_BYTES = 1 << 20
+_PIECES_PER_BATCH = 512
 
 # A group of unusually long documents is packed in several lots of this many tokens, to bound memory.
 _LOT_TOKENS = 1 << 23
@@ -48,13 +54,14 @@ def pack(
         raise ValueError("capacity and group_size must be positive")
     groups = max(1, math.ceil(docs.count() / group_size))
     tasks = min(groups, shuffle_partitions(docs.sparkSession))
+    vocabulary = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
     return (
         docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
         .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
         .withColumn("group", F.pmod("draw", F.lit(groups)))
         .repartitionById(tasks, (F.col("group") % tasks).cast("int"))
         .sortWithinPartitions("group", "draw")
-        .mapInArrow(partial(_pack_groups, Path(tokenizer_file).read_text("utf-8"), end_id, capacity), _PIECES)
+        .mapInArrow(partial(_pack_groups, vocabulary, end_id, capacity), from_arrow_schema(_PIECES))
     )
 
 
@@ -91,33 +98,35 @@ def first_fit_decreasing(lengths: Sequence[int], capacity: int) -> tuple[list[in
     return bins, offsets
 
 
+def _encoder(vocabulary: Broadcast) -> Encoder:
+    """One encoder per worker. It lives in the worker's copy of the broadcast, which outlasts a task."""
+    kept = vocabulary.value
+    if "encoder" not in kept:
+        kept["encoder"] = Encoder(kept["definition"])
+    return kept["encoder"]
+
+
 def _pack_groups(
-    definition: str, end_id: int, capacity: int, batches: Iterable[pa.RecordBatch]
+    vocabulary: Broadcast, end_id: int, capacity: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for group, members in groupby(_tokenized(batches, Encoder(definition), end_id), itemgetter(0)):
+    for group, members in groupby(_tokenized(batches, _encoder(vocabulary), end_id), itemgetter(0)):
         first_sequence = group << 32
         for lot in _lots(members):
-            cut = [
-                (doc_id, start, min(capacity, len(ids) - start), len(ids), ids[start : start + capacity].data)
-                for _, doc_id, ids in lot
-                for start in range(0, len(ids), capacity)
-            ]
-            doc_ids, starts, lengths, doc_tokens, ids = zip(*cut)
-            bins, offsets = first_fit_decreasing(lengths, capacity)
-            yield pa.record_batch(
-                {
-                    "doc_id": pa.array(doc_ids, pa.int64()),
-                    "start": starts,
-                    "length": lengths,
-                    "doc_tokens": doc_tokens,
-                    "ids": pa.array(ids, pa.binary()),
-                    "sequence_id": np.add(bins, first_sequence),
-                    "offset": offsets,
-                }
-            )
+            cut = [piece for _, doc_id, ids in lot for piece in _cut(doc_id, ids, capacity)]
+            bins, offsets = first_fit_decreasing([length for _, _, length, *_ in cut], capacity)
+            placed = ((*piece, first_sequence + number, offset) for piece, number, offset in zip(cut, bins, offsets))
+            for rows in batched(placed, _PIECES_PER_BATCH):
+                yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_PIECES)))
             first_sequence += max(bins) + 1
 
 
+def _cut(doc_id: int | None, ids: np.ndarray, capacity: int) -> Iterator[tuple]:
+    for start in range(0, len(ids), capacity):
+        part = ids[start : start + capacity]
+        # Bytes, because PyArrow never releases a memoryview that it is given.
+        yield doc_id, start, len(part), len(ids), part.tobytes()
+
+
 def _tokenized(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[_Document]:
     for batch in batches:
         for piece in pieces(batch["text"], _TOKENIZED_BYTES):

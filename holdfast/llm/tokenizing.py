@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from itertools import batched, pairwise
+from itertools import batched, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,8 @@ from holdfast.llm.text import SPACE, utf8
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 750_000
+# About 50 MB.
+_REMEMBERED_WORDS = 300_000
 _WORDS_PER_CALL = 256
 
 # The bytes with which white space outside ASCII begins in UTF-8.
@@ -59,7 +60,8 @@ class Encoder:
     def _encoded(self, parts: np.ndarray) -> list[bytes]:
         """The ids of each part as bytes. Words are remembered; the openings of texts are not."""
         if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
+            # Frequent words are met early, so the older half is the one worth keeping.
+            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
         opens_word = self._opens_word.tolist()
         found = list(map(self._known.get, parts))
         new = (part for part, ids in zip(parts, found) if ids is None)
