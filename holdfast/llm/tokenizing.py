@@ -15,8 +15,8 @@ from holdfast.llm.text import SPACE, utf8
 
 ID_TYPE = np.dtype("<u4")
 
-# About 50 MB.
-_REMEMBERED_WORDS = 300_000
+# About 150 MB.
+_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
 
 # The bytes with which white space outside ASCII begins in UTF-8.
