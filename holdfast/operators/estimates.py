@@ -8,22 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import doubles
-from holdfast.operators.sketches import ACCURACY, cell_edges, landmarks, with_cell
+from holdfast.operators.sketches import cell_edges, sketched_landmarks, sketched_percentiles, with_cell
 from holdfast.operators.targeting import RANKED_VALUES, blended_score
-from holdfast.runtime import broadcast_small
+from holdfast.runtime import broadcast_small, collect_small
 from holdfast.settings import Campaign
 
 _RANK_LANDMARKS = 500
 
 
 def with_sketched_ranks(scores: DataFrame, campaign: Campaign) -> DataFrame:
-    """Add loss_rank, clv_rank and blended_score, each within about 0.0012 of the exact one.
+    """Add loss_rank, clv_rank and blended_score, each within about 0.0015 of the exact one.
 
     A value is ranked among sketched landmarks instead of among all values, ties averaged alike.
     """
-    sketches = scores.agg(*(landmarks(value, _RANK_LANDMARKS).alias(value) for value in RANKED_VALUES.values()))
-    for (rank, value), sketch in zip(RANKED_VALUES.items(), sketches.first()):
-        marks = sketch or []
+    values = scores.unpivot([], list(RANKED_VALUES.values()), "name", "value")
+    sketches = dict(collect_small(sketched_landmarks(values, "value", ["name"], _RANK_LANDMARKS)))
+    for rank, value in RANKED_VALUES.items():
+        marks = sketches.get(value, [])
         edges = cell_edges(marks)
         ranks = doubles((bisect_left(marks, e) + bisect_right(marks, e)) / (2 * _RANK_LANDMARKS) for e in edges)
         scores = with_cell(scores, value, edges, rank).withColumn(rank, F.get(ranks, rank))
@@ -34,7 +35,8 @@ def top_share_thresholds(scores: DataFrame, campaign: Campaign, share: float = 0
     """Per cutoff: an expected loss that about ``share`` of the customers reach, and what they are worth."""
     loss = F.col("expected_loss")
     known = scores.where(loss.isNotNull())
-    thresholds = known.groupBy("cutoff_date").agg(F.percentile_approx(loss, 1 - share, ACCURACY).alias("threshold"))
+    sketches = sketched_percentiles(known.withColumn("value", loss), "cutoff_date", [100 - 100 * share])
+    thresholds = sketches.selectExpr("cutoff_date", "values[0] AS threshold")
     selected = F.when(loss >= F.col("threshold"), loss)
     return (
         known.join(broadcast_small(thresholds), "cutoff_date")

@@ -16,33 +16,45 @@ ACCURACY = 10_000
 
 _SKETCHES_PER_MERGE = 1024
 
+# Odd, so that every landmark is among the marks of a single merge group.
+_SUMMARY_MARKS_PER_LANDMARK = 3
+
 
 def merge_group() -> Column:
     """A grouping key under which a task merges the sketches of a bounded number of partitions."""
     return F.expr(f"spark_partition_id() div {_SKETCHES_PER_MERGE}").alias("merge_group")
 
 
-def landmarks(values: Column | str, count: int) -> Column:
-    """Aggregate: ``count`` sketched values, each in the middle of an equal share of all values."""
-    return F.percentile_approx(values, doubles((i + 0.5) / count for i in range(count)), ACCURACY)
+def sketched_landmarks(rows: DataFrame, value: str, by: Sequence[str], count: int) -> DataFrame:
+    """Per group that has a value: ``count`` ascending ``marks``, each in the middle of an equal share of its values."""
+    before, after = (F.expr(f"int(({share}) / whole * {count} + 0.5)") for share in ("so_far - rows", "so_far"))
+    marks = _summaries(rows, value, by, _SUMMARY_MARKS_PER_LANDMARK * count).where(after > before)
+    repeated = F.collect_list(F.array_repeat("mark", after - before))
+    return marks.groupBy(*by).agg(F.sort_array(F.flatten(repeated)).alias("marks"))
+
 
+def sketched_percentiles(rows: DataFrame, by: str, percents: Sequence[float]) -> DataFrame:
+    """Per group: the ``value_count``, and as ``values`` one of them within 0.015 % of each percent's rank."""
+    values = (F.expr(f"min(IF(so_far / whole >= {percent} / 100, mark, NULL))") for percent in percents)
+    count = F.expr(f"max(whole) div {ACCURACY}")
+    summaries = _summaries(rows, "value", [by], ACCURACY)
+    return summaries.groupBy(by).agg(count.alias("value_count"), F.array(*values).alias("values"))
 
-def sketched_percentiles(rows: DataFrame, by: str, percents: Sequence[int]) -> DataFrame:
-    """Per group: the ``value_count``, and as ``values`` one of them within 0.015 % of each percent's rank.
 
-    Each merge group is summed up by landmarks, which then stand for equal shares of its rows.
+def _summaries(rows: DataFrame, value: str, by: Sequence[str], count: int) -> DataFrame:
+    """Each merge group as ``count`` sketched marks, which stand for equal shares of its ``rows``.
+
+    ``so_far`` adds those weights up to a ``mark`` in ascending order, and ``whole`` over all of its group.
     """
-    summary = F.count("value").alias("rows"), landmarks("value", ACCURACY).alias("marks")
-    weighted = (
-        rows.groupBy(by, merge_group())
-        .agg(*summary)
-        .select(by, "rows", F.explode("marks").alias("mark"))
-        .withColumn("so_far", F.sum("rows").over(Window.partitionBy(by).orderBy("mark")))
-        .withColumn("whole", F.sum("rows").over(Window.partitionBy(by)))
+    marks = F.percentile_approx(value, doubles((i + 0.5) / count for i in range(count)), ACCURACY)
+    group = Window.partitionBy(*by)
+    ascending = group.orderBy("mark").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        rows.groupBy(*by, merge_group())
+        .agg(F.count(value).alias("rows"), marks.alias("marks"))
+        .select(*by, "rows", F.explode("marks").alias("mark"))
+        .withColumns({"so_far": F.sum("rows").over(ascending), "whole": F.sum("rows").over(group)})
     )
-    values = (F.expr(f"min(IF(so_far / whole >= {percent} / 100, mark, NULL))") for percent in percents)
-    count = F.expr(f"max(whole) div {ACCURACY}")
-    return weighted.groupBy(by).agg(count.alias("value_count"), F.array(*values).alias("values"))
 
 
 def with_landmark_cell(frame: DataFrame, value: str, most_marks: int) -> DataFrame:

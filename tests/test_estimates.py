@@ -103,3 +103,12 @@ def test_percentiles_are_united_from_merge_groups_of_uneven_size(spark, monkeypa
     rows = spark.range(100_000, numPartitions=7).selectExpr("1 AS feature", "double(id) AS value")
     [(_, count, values)] = rows_of(sketches.sketched_percentiles(rows, "feature", [1, 50, 99]))
     assert (count, values) == (100_000, pytest.approx([1000, 50_000, 99_000], abs=15))
+
+
+@pytest.mark.parametrize("per_merge", [3, 7])
+def test_landmarks_are_united_from_merge_groups_also_under_a_heavy_tie(spark, monkeypatch, per_merge):
+    monkeypatch.setattr(sketches, "_SKETCHES_PER_MERGE", per_merge)
+    rows = spark.range(90_000, numPartitions=7).selectExpr("1 AS cutoff", "double(greatest(id, 30000)) AS score")
+    rows = rows.union(small_table(spark, [(1, None), (2, None)], "cutoff int, score double"))
+    [(_, marks)] = rows_of(sketches.sketched_landmarks(rows, "score", ["cutoff"], 100))
+    assert marks == pytest.approx([max(900 * i + 450, 30_000) for i in range(100)], abs=900 / 6 + 10)
