@@ -68,7 +68,8 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
     """Exactly one row of each group, with all its columns: that of the smallest ``doc_id``."""
     is_first = "doc_order = first.doc_order AND digest = first.digest"
     firsts = _grouped(docs, simhash).where(is_first).select(*IDENTITY)
-    return boxed(docs).join(firsts, IDENTITY, "left_semi").dropDuplicates(IDENTITY).select("row.*")
+    # Repeated rows merge before the shuffle, which the join then reuses.
+    return boxed(docs).dropDuplicates(IDENTITY).join(firsts, IDENTITY, "left_semi").select("row.*")
 
 
 def _grouped(docs: DataFrame, simhash: SimHash) -> DataFrame:
