@@ -1,4 +1,4 @@
-"""The corpus tables, the identity of a document, and bounded training samples."""
+"""The corpus tables, the identity of a document, even dealing, and bounded training samples."""
 
 from __future__ import annotations
 
@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators.ranking import top_rows
-from holdfast.runtime import SMALL_TABLE_ROWS, broadcast_small
+from holdfast.runtime import SMALL_TABLE_ROWS, broadcast_small, collect_small
 from holdfast.sources.tables import table_path
 
 _LARGEST_LONG = 2**63 - 1
 
+# An id is crowded if it has more than one in this many rows, so there are fewer crowded ids than that.
+_CROWDED_IDS = 100_000
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The named table of a data folder, with whatever columns it has."""
@@ -37,6 +40,19 @@ def boxed(docs: DataFrame) -> DataFrame:
     return docs.select(*identity(), F.struct("*").alias("row"))
 
 
+def even_draw(docs: DataFrame, *seed: Column, most_repeats: int = 1024) -> Column:
+    """A pseudo-random long for each row of ``docs``, by which the rows can be dealt evenly.
+
+    It follows from id and text, and so is the same on any cluster. Repeats of one row would all draw alike,
+    so the rows of a crowded id, null included, that has over ``most_repeats`` also draw by their partition.
+    """
+    key = F.xxhash64("doc_id")
+    limit = max(most_repeats, docs.count() / _CROWDED_IDS)
+    crowded = [row[0] for row in collect_small(docs.groupBy(key).count().where(F.col("count") > limit))]
+    salt = [F.when(key.isin(crowded), F.spark_partition_id())] if crowded else []
+    return F.xxhash64(*seed, "doc_id", "text", *salt)
+
+
 def bounded_sample(frame: DataFrame, size: int, by: Sequence[str] = ()) -> DataFrame:
     """At most ``size`` distinct rows of each group, numbered by ``position``.
 

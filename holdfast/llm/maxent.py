@@ -8,7 +8,8 @@ exact corpus counts plus one, so the vocabulary is unbounded and unseen words ke
 Each n-gram or skip feature of the history hashes to one row of weights for each of the two softmaxes.
 
 Training is one pass of minibatch gradient descent with iterative parameter mixing (McDonald et al.
-2010). Documents are dealt to shards by hash, so the model depends on neither file layout nor cluster.
+2010). Documents are dealt to shards by hash, so the model depends on neither file layout nor cluster,
+unless an id is repeated so often that its rows must be spread.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import Ragged, scrambled
 from holdfast.llm.batches import pieces
+from holdfast.llm.documents import even_draw
 from holdfast.llm.lookup import sum_weights
 from holdfast.llm.staging import Store, staged, working_tables
 from holdfast.llm.text import END, START, spaced_words
@@ -125,7 +127,7 @@ def train(docs: DataFrame, training: Training = Training()) -> Model:
     tokens = sum(group.tokens for group in groups)
     network = _unigram_network(groups, frequent, training)
     shards = min(_MOST_SHARDS, 1 + tokens // (training.mixings * training.shard_tokens))
-    dealt = docs.select("text", F.xxhash64("doc_id", "text").alias("draw"))
+    dealt = docs.select("text", even_draw(docs).alias("draw"))
     shard = F.pmod("draw", F.lit(shards * training.mixings))
     visits = np.zeros(len(network.weights), np.float32)
     for mixing in range(training.mixings):

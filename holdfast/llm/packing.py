@@ -1,7 +1,8 @@
 """Packing tokenized documents into training sequences by first-fit decreasing (Johnson 1973).
 
 Documents are dealt into random groups, and each group is tokenized and packed on its own. That takes
-one shuffle, mixes sources within sequences, and gives the same sequences on any cluster.
+one shuffle of the texts and mixes sources within sequences. Unless an id is repeated very often, it
+gives the same sequences on any cluster.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from holdfast.llm.batches import pieces
+from holdfast.llm.documents import even_draw
 from holdfast.llm.tokenizing import ID_TYPE, Encoder
 from holdfast.runtime import shuffle_partitions
 
@@ -55,9 +57,9 @@ def pack(
     groups = max(1, math.ceil(docs.count() / group_size))
     tasks = min(groups, shuffle_partitions(docs.sparkSession))
     vocabulary = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     return (
-        docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
+        texts.withColumn("draw", even_draw(texts, F.lit(seed)))
         .withColumn("group", F.pmod("draw", F.lit(groups)))
         .repartitionById(tasks, (F.col("group") % tasks).cast("int"))
         .sortWithinPartitions("group", "draw")
