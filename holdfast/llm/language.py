@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from holdfast.llm.arrays import Ragged, from_blob, spans, to_blob
 from holdfast.llm.batches import per_text, pieces
 from holdfast.llm.documents import bounded_sample
+from holdfast.llm.staging import working_tables
 from holdfast.llm.text import SPACE, folded
+from holdfast.runtime import collect_small
 
 UNDETERMINED = "und"
 
@@ -132,24 +134,8 @@ def train(
     """
     labelled = docs.select("lang", "text").where(F.col("lang").isNotNull())
     sample = bounded_sample(labelled, texts_per_language, ["lang"]).where(F.col("text").rlike(r"\p{L}"))
-    languages = tuple(sorted(row.lang for row in sample.select("lang").distinct().collect()))
-    if len(languages) << spectrum.hash_bits > _MOST_WEIGHTS:
-        raise ValueError(f"{len(languages)} languages need fewer hash_bits than {spectrum.hash_bits}")
-    weights = np.zeros((1 << spectrum.hash_bits, len(languages)), np.float32)
-    if not languages:
-        return Model(spectrum, languages, weights)
-    chosen = sample.orderBy("position", "lang").limit(max(landmarks, len(languages)))
-    listed = chosen.select(per_text(partial(_ngram_lists, spectrum), "array<int>")).toArrow()[0].combine_chunks()
-    ngrams = Ragged(listed.values.to_numpy(), listed.offsets.to_numpy())
-    basis = Landmarks(ngrams, spectrum)
-    moments = partial(_moments, spectrum, basis, languages)
-    shares = sample.repartitionById(_FITTING_TASKS, (F.col("position") % _FITTING_TASKS).cast("int"))
-    parts = [from_blob(row.moments) for row in shares.mapInArrow(moments, "moments binary").collect()]
-    gram, targets = map(sum, zip(*parts))
-    coefficients = np.linalg.lstsq(gram + ridge * basis.kernel(ngrams), targets)[0]
-    for landmark, row in enumerate(coefficients * basis.scales[:, None]):
-        weights[ngrams[landmark]] += row
-    return Model(spectrum, languages, weights)
+    with working_tables(docs.sparkSession) as store:
+        return _fit(store(sample), landmarks, ridge, spectrum)
 
 
 def identify(model: Model, text: Column | str = "text") -> Column:
@@ -171,6 +157,28 @@ def keep_identified(docs: DataFrame, model: Model, min_score: float = 0.5) -> Da
     return docs.where(F.nullif(identify(model)["score"], F.lit(0.0)) >= min_score)
 
 
+def _fit(sample: DataFrame, landmarks: int, ridge: float, spectrum: Spectrum) -> Model:
+    """Solve the regressions on a stored sample, which is read three times."""
+    languages = tuple(sorted(row.lang for row in collect_small(sample.select("lang").distinct())))
+    if len(languages) << spectrum.hash_bits > _MOST_WEIGHTS:
+        raise ValueError(f"{len(languages)} languages need fewer hash_bits than {spectrum.hash_bits}")
+    weights = np.zeros((1 << spectrum.hash_bits, len(languages)), np.float32)
+    if not languages:
+        return Model(spectrum, languages, weights)
+    chosen = sample.orderBy("position", "lang").limit(max(landmarks, len(languages)))
+    listed = chosen.select(per_text(partial(_ngram_lists, spectrum), "array<int>")).toArrow()[0].combine_chunks()
+    ngrams = Ragged(listed.values.to_numpy(), listed.offsets.to_numpy())
+    basis = Landmarks(ngrams, spectrum)
+    moments = partial(_moments, spectrum, basis, languages)
+    shares = sample.repartitionById(_FITTING_TASKS, (F.col("position") % _FITTING_TASKS).cast("int"))
+    parts = [from_blob(row.moments) for row in shares.mapInArrow(moments, "moments binary").collect()]
+    gram, targets = map(sum, zip(*parts))
+    coefficients = np.linalg.lstsq(gram + ridge * basis.kernel(ngrams), targets)[0]
+    for landmark, row in enumerate(coefficients * basis.scales[:, None]):
+        weights[ngrams[landmark]] += row
+    return Model(spectrum, languages, weights)
+
+
 def _ngram_lists(spectrum: Spectrum, texts: pa.Array) -> pa.ListArray:
     presence = spectrum.presence(texts)
     return pa.ListArray.from_arrays(presence.offsets.astype(np.int32), presence.values.astype(np.int32))
