@@ -21,14 +21,15 @@ from holdfast.operators.ranking import with_position
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_lines: int = 1, min_chars: int = 50, runs_column: str | None = None
+    docs: DataFrame, min_lines: int = 1, min_chars: int = 1, runs_column: str | None = None
 ) -> DataFrame:
     """Every row, with the later copies of repeated runs of lines cut out of its ``text``.
 
     Lines end at line feeds and are compared exactly. A run is deleted if the same lines start at an
-    earlier place, in this or an earlier document, and it has at least ``min_lines`` lines and
-    ``min_chars`` characters, counting one per line end. So blank and short lines go only as part of a
-    longer repeat, and the first occurrence of every line stays.
+    earlier place, in this or an earlier document, and they are not all blank. So every later copy of a
+    line with text goes, however short, blank lines go only as part of such a repeat, and the first
+    occurrence of every line stays. To spare short runs, raise ``min_lines`` or ``min_chars``, which
+    counts one character per line end.
 
     Null texts stay null, and a text that loses all its lines becomes empty. Documents are ordered by
     ``documents.identity``, so repeated rows all get the same result. Other columns pass through
@@ -54,13 +55,14 @@ def drop_repeated_lines(
 
 def _later_copies(docs: DataFrame, min_lines: int, min_chars: int, store: Store) -> DataFrame:
     """Line ranges from ``start`` to ``end`` that together cover the later copies in each document."""
-    stretches = store(_stretches(docs, store).where((F.size("lines") >= min_lines) & (F.col("chars") >= min_chars)))
+    long_enough = (F.size("lines") >= min_lines) & (F.col("chars") >= min_chars)
+    stretches = store(_stretches(docs, store).where(long_enough & F.array_contains("lines.has_text", True)))
     place = [*IDENTITY, "start"]
     earliest = stretches.groupBy("lines").agg(F.min(F.struct(*place)).alias("place")).select("place.*", "lines")
     # Numbered in corpus order, so that the earlier of two suffixes has the smaller seq and pos.
     distinct = store(earliest.orderBy(*place).withColumn("seq", F.monotonically_increasing_id()))
     whole = stretches.join(distinct, place, "left_anti").selectExpr(*place, "start + size(lines) AS end")
-    symbols = distinct.select("seq", F.posexplode("lines")).select("seq", "pos", "col.symbol", "col.chars")
+    symbols = distinct.select("seq", F.posexplode("lines")).select("seq", "pos", "col.*")
     suffixes = suffix_array(symbols, store).join(_depths(symbols, min_lines, min_chars), ["seq", "pos"])
     inner = _later_in_intervals(suffixes, store).join(distinct, "seq")
     return whole.union(inner.selectExpr(*IDENTITY, "start + pos", "int(start + pos + depth)"))
@@ -70,22 +72,23 @@ def _stretches(docs: DataFrame, store: Store) -> DataFrame:
     """Each maximal stretch of repeated ``lines``, as ids and lengths, with its document and ``start``."""
     line_hash = [F.xxhash64(F.lit(half), "line").alias(half) for half in ("high", "low")]
     split = docs.select(*identity(), "text").select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    lines = store(split.select(*IDENTITY, "at", *line_hash, (F.length("line") + 1).alias("chars")))
+    traits = (F.length("line") + 1).alias("chars"), F.col("line").rlike(r"\S").alias("has_text")
+    lines = store(split.select(*IDENTITY, "at", *line_hash, *traits))
     repeated = lines.groupBy("high", "low").count().where("count > 1")
     ids = store(repeated.select("high", "low", F.monotonically_increasing_id().alias("symbol")))
     stretch = F.col("at") - F.row_number().over(Window.partitionBy(*IDENTITY).orderBy("at"))
     return (
         lines.join(ids, ["high", "low"])
-        .select(*IDENTITY, "at", "symbol", "chars")
+        .select(*IDENTITY, "at", "symbol", "chars", "has_text")
         # A row that is repeated very often shrinks to one before its document's lines meet in a window.
         .distinct()
         .withColumn("stretch", stretch)
         .groupBy(*IDENTITY, "stretch")
-        .agg(F.sort_array(F.collect_list(F.struct("at", "symbol", "chars"))).alias("members"))
+        .agg(F.sort_array(F.collect_list(F.struct("at", "symbol", "chars", "has_text"))).alias("members"))
         .selectExpr(
             *IDENTITY,
             "members[0].at AS start",
-            "transform(members, line -> named_struct('symbol', line.symbol, 'chars', line.chars)) AS lines",
+            "transform(members, line -> struct(line.symbol, line.chars, line.has_text)) AS lines",
             "aggregate(members, 0L, (total, line) -> total + line.chars) AS chars",
         )
     )
@@ -100,16 +103,18 @@ def _depths(symbols: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     along = Window.partitionBy("seq").orderBy("pos")
     whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     within_reach = Window.partitionBy("seq").orderBy("before").rangeBetween(0, min_chars - 1)
+    backwards = Window.partitionBy("seq").orderBy(F.desc("pos"))
     sized = symbols.withColumns(
         {
             "before": F.sum("chars").over(along) - F.col("chars"),
             "total": F.sum("chars").over(whole),
             "size": F.count("*").over(whole) - F.col("pos"),
+            "to_text": F.min(F.when(F.col("has_text"), F.col("pos"))).over(backwards) - F.col("pos") + 1,
         }
     )
     return (
-        sized.withColumn("shortest", F.greatest(F.count("*").over(within_reach), F.lit(min_lines)))
-        .where(f"size >= {min_lines} AND total - before >= {min_chars}")
+        sized.withColumn("shortest", F.greatest(F.count("*").over(within_reach), F.lit(min_lines), "to_text"))
+        .where(f"size >= {min_lines} AND total - before >= {min_chars} AND to_text IS NOT NULL")
         .withColumn("longest", F.greatest("shortest", F.coalesce(F.lead("shortest").over(along), "size")))
         .select("seq", "pos", "shortest", "longest")
     )

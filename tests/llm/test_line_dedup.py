@@ -20,7 +20,7 @@ def brute_force(texts, min_lines, min_chars):
         for start in range(len(lines)):
             for end in range(start + min_lines, len(lines) + 1):
                 run = tuple(lines[start:end])
-                if run in seen and sum(len(line) + 1 for line in run) >= min_chars:
+                if run in seen and "".join(run).strip() and sum(len(line) + 1 for line in run) >= min_chars:
                     deleted.update(range(start, end))
                 seen.add(run)
         results.append("\n".join(line for place, line in enumerate(lines) if place not in deleted))
@@ -41,7 +41,7 @@ def test_ranks_and_common_prefixes_are_those_of_sorting_all_suffixes(spark, many
         assert_rows(suffix_array(small_table(spark, rows, "seq long, pos int, symbol long"), store), expected)
 
 
-@pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 14), (3, 8)])
+@pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 1), (1, 14), (3, 8)])
 def test_exactly_the_lines_of_later_copies_go(spark, many_partitions, min_lines, min_chars):
     chance = random.Random(min_lines)
     lines = ["", "a", "bb", "cccc", "d" * 7, "e" * 15]
@@ -54,16 +54,26 @@ def test_exactly_the_lines_of_later_copies_go(spark, many_partitions, min_lines,
     assert_rows(result.select("doc_id", "text"), list(enumerate(brute_force(texts, min_lines, min_chars))))
 
 
+def test_short_lines_go_between_unique_ones_and_paragraph_breaks_stay(spark):
+    repeated = ["All rights reserved."] * 30 + ["Menu", "Menu", "x", "x"]
+    texts = [f"title {doc}\n\n \r\nbody {doc}\n{line}\nend {doc}" for doc, line in enumerate(repeated)]
+    expected = [
+        (doc, texts[doc].replace(f"\n{line}\n", "\n") if line in repeated[:doc] else texts[doc])
+        for doc, line in enumerate(repeated)
+    ]
+    assert_rows(drop_repeated_lines(documents(spark, texts)).select("doc_id", "text"), expected)
+
+
 def test_odd_rows_pass_through_and_runs_are_maximal(spark):
     first, second = prose(1, 20), prose(2, 20)
     added = [(20, f"{first}\nok\n{second}\nbye"), (21, f"new\n{first}\nok\n{second}\nother\nbye"), (None, LONG_TEXT)]
     docs = documents(spark, ODD_ROWS + added, clashing=True)
-    expected = documents(spark, [*ODD_ROWS, added[0], (21, "new\nother\nbye"), (None, "")], clashing=True)
+    expected = documents(spark, [*ODD_ROWS, added[0], (21, "new\nother"), (None, "")], clashing=True)
     result = drop_repeated_lines(docs, runs_column="deleted")
     assert result.columns == [*docs.columns, "deleted"]
     assert_rows(result.drop("deleted", "n_chars"), rows_of(expected.drop("n_chars")))
     runs = result.selectExpr("doc_id", "inline(deleted)")
-    assert_rows(runs, [(21, 1, 4), (None, 0, 800)])
+    assert_rows(runs, [(21, 1, 4), (21, 5, 6), (None, 0, 800)])
 
 
 def test_an_empty_table_stays_empty(spark):
