@@ -1,8 +1,9 @@
 """Finding benchmark items that have leaked into a corpus, verbatim or lightly edited.
 
 Every window of a document that has as many words as some item gets a SimHash of its word pairs. A
-multi-index returns all items of that length within the Hamming radius, and each such candidate is
-verified by the exact weighted Jaccard similarity of word shingles. The corpus is only scanned, never
+multi-index returns all items of that length within the Hamming radius. No radius holds every similar
+window, so those that share enough word shingles with an item are candidates too. Each candidate is
+verified by the exact weighted Jaccard similarity of its shingles. The corpus is only scanned, never
 shuffled. The work grows with its words times the number of distinct item lengths.
 """
 
@@ -16,6 +17,7 @@ from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -24,7 +26,7 @@ from holdfast.llm.arrays import Ragged, scrambled
 from holdfast.llm.batches import per_text, pieces
 from holdfast.llm.hamming import MultiIndex, WindowVotes, window_fingerprints
 from holdfast.llm.staging import staged
-from holdfast.llm.text import plain_words, shingle_keys
+from holdfast.llm.text import Words, plain_words, shingle_keys
 
 _MATCHES = pa.list_(
     pa.struct(dict.fromkeys(("item_id", "start", "end"), pa.int64()) | {"bits": pa.int32(), "similarity": pa.float64()})
@@ -55,6 +57,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     characters from 0, the end excluded. Of overlapping windows that match one item, the most similar is
     reported, or the first of a tie. A shingle weighs its number of letters times its occurrences.
 
+    Every window of an item's length that reaches ``min_similarity`` matches, whatever its ``bits``. A
+    document shorter than the item is compared as one window.
+
     A text with fewer words than a shingle, null included, neither leaks nor is leaked. Null ids are
     carried. Repeated documents are reported again, repeated items once. Further columns are ignored.
     """
@@ -111,51 +116,108 @@ class _Index:
         fingerprints = defaultdict(dict)
         for item, (hashes, _) in enumerate(self.items):
             if len(hashes) >= self.matching.shingle_words:
-                [fingerprints[len(hashes) - 1][item]] = WindowVotes.of(_pairs(hashes), len(hashes) - 1).fingerprints()
+                fingerprints[len(hashes) - 1][item] = _fingerprint(hashes)
         return {
             pairs: (list(own), MultiIndex(np.array(list(own.values())), self.matching.radius))
             for pairs, own in sorted(fingerprints.items())
         }
 
+    @cached_property
+    def anchors(self) -> tuple[np.ndarray, Ragged]:
+        """Sorted shingle keys, and the items that each anchors. Every match holds one of its item's anchors.
+
+        These are its shingles, the rarest in the benchmark first, until the rest weigh too little to match.
+        """
+        size = self.matching.shingle_words
+        usable = [item for item, (hashes, _) in enumerate(self.items) if len(hashes) >= size]
+        own_keys = [shingle_keys(self.items[item][0], size) for item in usable]
+        known, counts = np.unique(np.concatenate(own_keys), return_counts=True)
+        chosen = []
+        for item, keys in zip(usable, own_keys):
+            order = np.argsort(counts[np.searchsorted(known, keys)])
+            rest = np.cumsum(self._letters(self.items[item][1])[order][::-1])[::-1]
+            chosen.append(keys[order][rest / rest[0] >= self.matching.min_similarity])
+        keys, owners = np.concatenate(chosen), np.repeat(usable, list(map(len, chosen)))
+        known, counts = np.unique(keys, return_counts=True)
+        return known, Ragged.of_lengths(owners[np.argsort(keys)], counts)
+
     def matches(self, texts: pa.Array) -> pa.Array:
         """The list of verified matches of each text."""
         words = plain_words(texts)
+        candidates = {*self._within_radius(_pairs(words.values)), *self._sharing(words)} if self.by_pairs else ()
         verified = []
-        for first, item, bits in set(self._candidates(_pairs(words.values))):
-            end = first + len(self.items[item][0])
+        for first, end, item in candidates:
             if words.rows[first] == words.rows[end - 1]:
                 found = self._shingles(words.values[first:end], words.sizes[first:end])
                 wanted = self._shingles(*self.items[item])
                 shared = (found & wanted).total()
                 similarity = shared / (found.total() + wanted.total() - shared)
                 if similarity >= self.matching.min_similarity:
-                    verified.append((-similarity, first, end, item, bits))
+                    verified.append((-similarity, first, end, item))
         matches, covered = [[] for _ in range(len(texts))], defaultdict(set)
-        for negated, first, end, item, bits in sorted(verified):
+        for negated, first, end, item in sorted(verified):
             if covered[item].isdisjoint((first, end - 1)):
                 covered[item].update(range(first, end))
                 start, stop = words.character_range(first, end)
+                bits = int(_fingerprint(words.values[first:end]) ^ _fingerprint(self.items[item][0])).bit_count()
                 matches[words.rows[first]].append((self.ids[item], start, stop, bits, -negated))
         return pa.array(matches, _MATCHES)
 
-    def _candidates(self, pairs: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The first word of every window within the radius of an item of its length, that item, and the distance."""
+    def _within_radius(self, pairs: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """The first word and the end of every window within the radius of an item of its length, and that item."""
         longest = max(self.by_pairs, default=0)
         for offset in range(0, len(pairs), _WINDOWS_AT_ONCE):
             block = pairs[offset : offset + _WINDOWS_AT_ONCE + longest]
             for size, fingerprints in window_fingerprints(block, list(self.by_pairs)):
                 items, index = self.by_pairs[size]
-                for window, owner, bits in index.search(fingerprints[:_WINDOWS_AT_ONCE]):
-                    yield offset + window, items[owner], bits
+                for window, owner, _ in index.search(fingerprints[:_WINDOWS_AT_ONCE]):
+                    yield offset + window, offset + window + size + 1, items[owner]
+
+    def _sharing(self, words: Words) -> Iterator[tuple[int, int, int]]:
+        """The first word and the end of every window that has enough of an item's shingles to match, and that item.
+
+        The similarity is at most the weight of the window's shingles that are in the item, over the item's weight.
+        """
+        size = self.matching.shingle_words
+        keys = shingle_keys(words.values, size)
+        for (row, item), (earliest, latest) in self._anchored(keys, words).items():
+            hashes, sizes = self.items[item]
+            length = min(len(hashes), int(words.lengths[row]))
+            start = max(words.offsets[row], earliest + size - length)
+            stop = min(words.offsets[row + 1], latest + length)
+            in_item = np.isin(keys[start : stop - size + 1], shingle_keys(hashes, size))
+            so_far = np.append(0, np.cumsum(self._letters(words.sizes[start:stop]) * in_item))
+            shingles = length - size + 1
+            at_most = (so_far[shingles:] - so_far[:-shingles]) / self._letters(sizes).sum()
+            for first in (start + np.flatnonzero(at_most >= self.matching.min_similarity)).tolist():
+                yield first, first + length, item
+
+    def _anchored(self, keys: np.ndarray, words: Words) -> dict[tuple[int, int], list[int]]:
+        """For each text and item, the words at which the first and the last of the item's anchors start."""
+        anchors, owners = self.anchors
+        places = np.flatnonzero(pc.is_in(keys, pa.array(anchors)).to_numpy(zero_copy_only=False))
+        reach = {}
+        for place, anchor in zip(places.tolist(), np.searchsorted(anchors, keys[places]).tolist()):
+            row = int(words.rows[place])
+            if row == words.rows[place + self.matching.shingle_words - 1]:
+                for item in owners[anchor].tolist():
+                    reach.setdefault((row, item), [place, place])[1] = place
+        return reach
+
+    def _letters(self, sizes: np.ndarray) -> np.ndarray:
+        return np.convolve(sizes, np.ones(self.matching.shingle_words, np.int64), "valid")
 
     def _shingles(self, hashes: np.ndarray, sizes: np.ndarray) -> Counter:
         size, weights = self.matching.shingle_words, Counter()
-        letters = np.convolve(sizes, np.ones(size, np.int64), "valid")
-        for key, weight in zip(shingle_keys(hashes, size).tolist(), letters.tolist()):
+        for key, weight in zip(shingle_keys(hashes, size).tolist(), self._letters(sizes).tolist()):
             weights[key] += weight
         return weights
 
 
+def _fingerprint(hashes: np.ndarray) -> np.uint64:
+    return WindowVotes.of(_pairs(hashes), len(hashes) - 1).fingerprints()[0]
+
+
 def _pairs(hashes: np.ndarray) -> np.ndarray:
     """Fingerprints are made of word pairs, as one edit spoils two of those but five shingles."""
     return scrambled(shingle_keys(hashes, 2))

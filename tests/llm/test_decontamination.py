@@ -1,6 +1,7 @@
 """Window fingerprints and the multi-index against brute force, and planted leaks. The benchmark is made up."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -67,6 +68,37 @@ def test_an_edited_item_is_verified_by_its_weighted_shingles(spark):
     assert find_leaks(docs, benchmark(spark), Matching(radius=20, min_similarity=0.5)).count() == 2
 
 
+def best_similarity(words, item):
+    def weights(words):
+        counts = Counter(zip(*(words[start:] for start in range(5))))
+        return Counter({shingle: count * len("".join(shingle)) for shingle, count in counts.items()})
+
+    wanted = weights(item)
+    windows = (weights(words[start : start + len(item)]) for start in range(max(1, len(words) - len(item) + 1)))
+    return max((window & wanted).total() / (window | wanted).total() for window in windows)
+
+
+def test_every_copy_that_is_similar_enough_is_found(spark):
+    items = [prose(f"edited {number}", words).split() for number, words in enumerate([15, 38, 50] * 20)]
+    texts, expected = [], []
+    for number, item in enumerate(items):
+        other, cut = prose(f"around {number}", 12).split(), len(item) // 10
+        for copy in (other + item[:-cut] + other, other + item[:-cut], item[cut:] + other, item[:9] + item[10:]):
+            if (similarity := best_similarity(copy, item)) >= 0.8:
+                expected.append((len(texts), number, similarity))
+            texts.append(" ".join(copy))
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, list(enumerate(map(" ".join, items)))))
+    assert_rows(leaks.select("doc_id", "item_id", "similarity"), expected)
+    assert leaks.where(leaks.bits > Matching().radius).count() > 0
+
+
+def test_a_document_shorter_than_an_item_is_one_window(spark):
+    item = ITEMS[2].split()
+    texts = [" ".join(item[:-1]), " ".join(item[:20]), " ".join(item[:4])]
+    leaks = find_leaks(documents(spark, texts).coalesce(1), benchmark(spark))
+    assert_rows(leaks.drop("bits"), [(0, 2, 0, len(texts[0]), best_similarity(item[:-1], item))])
+
+
 def test_an_item_is_still_found_without_its_inner_lines(spark):
     items = benchmark(spark, [(1, "\n".join(ITEMS[:3])), (2, f"Question:\n{ITEMS[3]}\nPick one of these.")])
     docs = documents(spark, [f"Quoted: {ITEMS[0]}\n{ITEMS[2]}", "Question:\nPick one of these."])
