@@ -10,6 +10,9 @@ from __future__ import annotations
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'"{_QUOTED_TEXT}"|[^",\r\n]*+'
 
+# The first line of a record with a quoted line break: any fields before that field, and its beginning.
+RECORD_HEAD = f'(?:(?:{_FIELD}),)*+"{_QUOTED_TEXT}'
+
 # The last line of a record with a quoted line break: the rest of that field, and any fields after it.
 RECORD_TAIL = f'{_QUOTED_TEXT}"(?:,(?:{_FIELD}))*+'
 

@@ -6,68 +6,82 @@ inside fields. Here lines are joined only if together they are one well-formed r
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from holdfast.functions.records import RECORD_TAIL, matches, record_pattern
+from holdfast.functions.records import RECORD_HEAD, RECORD_TAIL, matches, record_pattern
+from holdfast.operators.ranking import with_position, with_running_totals
 from holdfast.operators.skew import KeySet
+from holdfast.runtime import scratch_path
 
 # A quote that stays open for more lines than this is taken for damage.
 _MOST_LINES = 100_000
 
-_ROWS_PER_BATCH = 4096
+_OPENS_FIELD = matches("record_text", RECORD_HEAD)
+_ENDS_FIELD = matches("record_text", rf"{RECORD_TAIL}\r?")
 
 
 def read_records(spark: SparkSession, path: str, fields: int, partition_columns: str | None = None) -> DataFrame:
     """One ``record_text`` per record, or per line where it is damaged, beside the declared partition columns.
 
-    Large files are split between tasks. Only a file with a line that ends a quoted field begun on an
-    earlier one is passed through a single task, in order.
+    Large files are split between tasks, also if they have quoted line breaks. Only the lines from one that
+    opens a quoted field to the one that ends it are brought together.
     """
     schema = ", ".join(filter(None, ("record_text string", partition_columns)))
     text = spark.read.schema(schema).text(path, lineSep="\n")
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = text.select("*", F.col("_metadata.file_path").alias("file"))
-    ends_field = F.contains("record_text", F.lit('"')) & F.expr(matches("record_text", rf"{RECORD_TAIL}\r?"))
+    lines = text.selectExpr("*", "_metadata.file_path AS file", "_metadata.file_block_start AS block")
+    ends_field = F.contains("record_text", F.lit('"')) & F.expr(_ENDS_FIELD)
     broken = KeySet(lines.where(ends_field).select("file").distinct())
-    records = broken.drop(lines)
+    records = broken.drop(lines).select(*text.columns)
     if broken.count:
-        numbered = text.select("*", F.col("_metadata.file_path").alias("file"), place.alias("place"))
-        in_order = broken.keep(numbered).repartition("file").sortWithinPartitions("file", "place").drop("place")
-        records = records.union(in_order.mapInArrow(_joiner(fields, to_arrow_schema(lines.schema)), lines.schema))
+        numbered = _numbered(broken.keep(lines.withColumn("place", F.monotonically_increasing_id())))
+        joined = _joined_records(numbered, fields, text.columns[1:])
+        single = numbered.join(joined.selectExpr("explode(sequence(start, end)) AS line"), "line", "left_anti")
+        records = records.union(single.select(*text.columns)).union(joined.select(*text.columns))
     without_return = r"IF(endswith(record_text, '\r'), left(record_text, length(record_text) - 1), record_text)"
-    return records.drop("file").withColumn("record_text", F.expr(without_return))
-
-
-def _joiner(fields: int, schema: pa.Schema) -> Callable:
-    """The function that tasks run. It is a closure, so that executors need not import this package."""
-    whole_record = re.compile(rf"{record_pattern(fields)}\r?")
-
-    def records(lines: Iterable[dict]) -> Iterator[dict]:
-        held = []
-        for line in lines:
-            if held and (line["file"] != held[0]["file"] or len(held) > _MOST_LINES):
-                yield from held
-                held = []
-            if line["record_text"].count('"') % 2:
-                joined = "\n".join(part["record_text"] for part in (*held, line))
-                is_whole = whole_record.fullmatch(joined)
-                yield from [line | {"record_text": joined}] if is_whole else held
-                held = [] if is_whole else [line]
-            elif held:
-                held.append(line)
-            else:
-                yield line
-        yield from held
-
-    def join_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batched(records(line for batch in batches for line in batch.to_pylist()), _ROWS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(rows, schema)
-
-    return join_lines
+    return records.withColumn("record_text", F.expr(without_return))
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add ``line``, which counts through all files without gaps. ``place`` must do so within each block."""
+    # Storing pins the places, which another scan with other splits would not give again.
+    lines = _stored(lines)
+    blocks = lines.groupBy("file", "block").agg(F.count("*").alias("lines"), F.max("place").alias("last"))
+    counted = with_running_totals(blocks, [F.asc("file"), F.asc("block")], ["lines"])
+    shifts = _stored(counted.selectExpr("file", "block", "lines_so_far - last AS shift"))
+    return lines.join(shifts, ["file", "block"]).withColumn("line", F.col("place") + F.col("shift"))
+
+
+def _ranges(lines: DataFrame, carried: list[str]) -> DataFrame:
+    """The ``start`` and ``end`` of each possible record: a ``pair`` of neighbours among the lines with odd quotes."""
+    odd = lines.where(F.regexp_count("record_text", F.lit('"')) % 2 == 1)
+    marked = odd.selectExpr("file", "line", *carried, f"{_OPENS_FIELD} AS opens", f"{_ENDS_FIELD} AS ends")
+    ranked = with_position(marked, [F.asc("line")])
+    heads = ranked.where("opens").selectExpr("file", "position AS pair", "line AS start", *carried)
+    tails = ranked.where("ends").selectExpr("file", "position - 1 AS pair", "line AS end")
+    return _stored(heads.join(tails, ["file", "pair"]).where(f"end - start <= {_MOST_LINES}").drop("file"))
+
+
+def _joined_records(lines: DataFrame, fields: int, carried: list[str]) -> DataFrame:
+    """The well-formed records of several lines, each with its ``start`` and ``end`` line."""
+    ranges = _ranges(lines, carried)
+    parts = F.sort_array(F.collect_list(F.struct("line", "record_text")))
+    whole = _stored(
+        lines.select("line", "record_text")
+        .join(ranges.withColumn("line", F.explode(F.sequence("start", "end"))), "line")
+        .groupBy(*ranges.columns)
+        .agg(F.array_join(parts["record_text"], "\n").alias("record_text"))
+        .where(matches("record_text", rf"{record_pattern(fields)}\r?"))
+    )
+    # A line that ends a record cannot open the next, so of a chain of touching ranges every other one counts.
+    chained = with_position(whole.select("pair"), [F.asc("pair")]).selectExpr("pair", "pair - position AS chain")
+    origins = chained.groupBy("chain").agg(F.min("pair").alias("origin"))
+    overlapping = _stored(chained.join(_stored(origins), "chain").where("(pair - origin) % 2 = 1").select("pair"))
+    return whole.join(overlapping, "pair", "left_anti")
+
+
+def _stored(frame: DataFrame) -> DataFrame:
+    """The frame as Parquet in the shared folder. Knowing its true size, Spark broadcasts it only if it is small."""
+    path = scratch_path(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -3,12 +3,14 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from holdfast.operators.exports import MALFORMED, parse
 from holdfast.operators.transactions import clean
 from holdfast.plans.ingest import catch_up, import_lines, ingest, merge_deliveries, merge_inbox, source_summary
 from holdfast.queries.transactions_sql import MERGE_EXPORT_DELIVERIES
 from holdfast.runtime import session_settings, small_table
+from holdfast.sources.csv_files import read_records
 from holdfast.sources.external import conform, read_lines
 from holdfast.sources.inbox import read_inbox, write_inbox
 from holdfast.sources.tables import read_clean_lines, read_table
@@ -133,6 +135,24 @@ def test_quoted_line_breaks_survive_among_damaged_lines_and_split_files(spark, w
     assert_rows(warehouse.facts.quarantine().select("record_text"), list(zip(damaged + damaged[:2])))
 
 
+def test_a_file_with_a_quoted_line_break_is_still_shared_between_tasks(spark, tmp_path):
+    texts = [f"{number},plain" for number in range(400)]
+    texts[200] = '200,"two\nlines"'
+    (tmp_path / "sales.csv").write_text("\n".join(texts))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        records = read_records(spark, str(tmp_path / "sales.csv"), 2)
+        found, tasks = zip(*records.select("record_text", F.spark_partition_id()).collect())
+    assert sorted(found) == sorted(texts)
+    assert max(map(tasks.count, set(tasks))) < len(texts) / 2
+
+
+def test_a_line_that_ends_a_record_does_not_open_another(spark, tmp_path):
+    # Lines that could both open and end a quoted field, made up for the test.
+    (tmp_path / "a.csv").write_text('"\n1\n"\n2\n"\n3\n"\n4\n"')
+    (tmp_path / "b.csv").write_text('"\n5\n"')
+    assert_rows(read_records(spark, str(tmp_path), 1), list(zip(['"\n1\n"', "2", '"\n3\n"', "4", '"', '"\n5\n"'])))
+
+
 @pytest.mark.parametrize("job", [ingest, merge_inbox])
 def test_an_empty_file_withdraws_its_earlier_delivery(warehouse, tmp_path, job):
     for day, content in (("2022-06-01", record_for(1)), ("2022-06-08 10%3A30%3A00", "")):
