@@ -27,7 +27,7 @@ def customer_segments(snapshot: DataFrame, segments: int = 5, seed: int = 42) ->
     distinct = points.count()
     if distinct < 2:
         return customers.withColumn("segment", F.lit(1))
-    points = points.coalesce(fitting_tasks(snapshot.sparkSession, distinct)).withColumn("features", vector)
+    points = points.coalesce(fitting_tasks(distinct)).withColumn("features", vector)
     k = min(segments, distinct)
     for restart in range(_RESTARTS):
         search = KMeans(k=k, weightCol="size", seed=seed + restart, initSteps=2 + restart, maxIter=300, tol=1e-3)

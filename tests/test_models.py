@@ -211,3 +211,10 @@ def test_few_distinct_customers_each_get_a_segment(spark, recencies, segments):
     schema = "customer_id bigint, recency_days_obs bigint, invoice_count_obs bigint, net_revenue_obs double"
     rows = small_table(spark, [(i, days, 1, None) for i, days in enumerate(recencies)], schema)
     assert_rows(customer_segments(rows).select("customer_id", "segment"), list(enumerate(segments)))
+
+
+def test_customers_in_five_distant_groups_get_one_segment_per_group(spark):
+    schema = "customer_id bigint, recency_days_obs bigint, invoice_count_obs bigint, net_revenue_obs double"
+    groups = [group for group in range(1, 6) for _ in range(12 - group)]
+    rows = small_table(spark, [(i, 1000 * group + i % 3, 1, 5.0) for i, group in enumerate(groups)], schema)
+    assert_rows(customer_segments(rows).select("customer_id", "segment"), list(enumerate(groups)))
