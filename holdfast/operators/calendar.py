@@ -6,6 +6,7 @@ A cutoff ``c`` observes ``[c - observation, c)``, skips ``[c, c + gap)`` and tak
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -53,6 +54,11 @@ class Calendar:
         """This calendar less the given cutoffs."""
         return self.only(set(self.cutoffs) - set(cutoffs))
 
+    def copies(self, outcomes: bool) -> int:
+        """The most cutoffs that :meth:`fan_out` repeats a day for."""
+        days = self.windows.observation_days + self._days_ahead(outcomes)
+        return min(len(self.cutoffs), math.ceil(days / self.windows.step_days))
+
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per cutoff_date."""
         return small_table(spark, [(cutoff,) for cutoff in self.cutoffs], "cutoff_date date")

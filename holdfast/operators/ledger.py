@@ -13,11 +13,20 @@ from holdfast.functions.money import GROSS, NET
 from holdfast.functions.numbers import named
 from holdfast.operators.skew import salt
 from holdfast.operators.transactions import dated
+from holdfast.runtime import spread, tasks_for
 
+# A task of the usual size has room for its days under this many cutoffs each.
+_COPIES_PER_TASK = 10
 
-def by_customer(days: DataFrame) -> DataFrame:
-    """Bring each customer's days together. Sorting keeps a following aggregation within the CPU cache."""
-    return days.repartition("customer_id").sortWithinPartitions("customer_id")
+
+def by_customer(days: DataFrame, copies: int = 1) -> DataFrame:
+    """Bring each customer's days together, in tasks small enough to aggregate that many ``copies`` of each.
+
+    Spark sizes tasks by what they read, not by what that grows into. Sorting keeps a following
+    aggregation within the CPU cache.
+    """
+    tasks = tasks_for(days, growth=max(1, copies / _COPIES_PER_TASK))
+    return spread(days, tasks, "customer_id").sortWithinPartitions("customer_id")
 
 
 def customer_days(lines: DataFrame) -> DataFrame:

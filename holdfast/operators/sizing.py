@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.dates import date_sql
 from holdfast.functions.numbers import named
 from holdfast.operators.calendar import Calendar, steps_between, valid_periods
-from holdfast.operators.ledger import customer_days
+from holdfast.operators.ledger import by_customer, customer_days
 from holdfast.operators.panel import label_rates, labels
 from holdfast.operators.sketches import merge_group
 from holdfast.operators.transactions import TradingSpan, dated, trading_span
@@ -75,7 +75,7 @@ def _labels_per_setting(lines: DataFrame, span: TradingSpan | None, calendars: d
     """The labels under all calendars, from one scan and one shuffle of the customers' days.
 
     A day is repeated for the cutoffs that it is an outcome of, and for those that it is the customer's
-    last observed day of.
+    last observed day of. More lines or more calendars make more tasks, so the repeats never reach the disk.
     """
     settings = ", ".join(
         f"struct({setting_id}L AS setting_id, {len(calendar.cutoffs)} AS cutoffs, "
@@ -92,8 +92,9 @@ def _labels_per_setting(lines: DataFrame, span: TradingSpan | None, calendars: d
     predicted = steps("-gap_days - prediction_days", "-gap_days")
     last_observed = steps("0", "least(observation_days, days_to_next)")
     next_day = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    copies = sum(calendar.copies(outcomes=True) for calendar in calendars.values())
     return (
-        customer_days(lines)
+        by_customer(customer_days(lines), copies)
         .withColumn("days_to_next", F.datediff(next_day, "day"))
         .selectExpr("*", f"inline(array({settings}))")
         .selectExpr("*", f"datediff(day, {date_sql(span and span.first)}) - observation_days AS day_offset")
