@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, date, datetime, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +26,9 @@ HISTORY = "(history)"
 # Malformed records lie beside a load's months, so that one pass of the parser writes both.
 _QUARANTINE = "quarantine"
 
+# The stored bytes that one task sorts at a time. They take about 30 times as much memory.
+_SORT_BYTES = 16 << 20
+
 _OTHER_COLUMNS = """
     loaded_at timestamp_ntz, line_revenue double, gross_revenue double, return_revenue double, net_revenue double,
     is_cancelled boolean, source string, delivered_at timestamp_ntz, record_id bigint, record_text string, reason string
@@ -117,7 +120,8 @@ class FactTable:
         """Start the table anew from clean lines that came from no delivered file, keeping their number types."""
         types = RECORD_FIELDS | {name: kind for name, kind in lines.dtypes if name in ("quantity", "unit_price")}
         empty = _Manifest(self.generation + 1, types)
-        manifest = self._with_load(empty, lines.withColumns({"source": F.lit(HISTORY), MONTH: invoice_month()}), {})
+        rows = lines.withColumns({"source": F.lit(HISTORY), MONTH: invoice_month()})
+        manifest = self._with_load(empty, partial(self._write_rows, empty, rows), {})
         (loaded_through,) = self._lines(manifest).agg(F.max("loaded_at")).first()
         self._commit(replace(manifest, loaded_through=loaded_through and str(loaded_through)))
 
@@ -153,8 +157,8 @@ class FactTable:
         }
         untouched = {load: left for load, own in manifest.months.items() if (left := sorted(set(own) - months))}
         rest = replace(manifest, months=untouched, side_loads=_Manifest().side_loads)
-        compacted = self._with_load(rest, self._folded(manifest, months, replaced, file_bytes), side_tables)
-        self._commit(replace(compacted, loose=[], merged=False))
+        fold = partial(self._write_folded, manifest, months, replaced, file_bytes)
+        self._commit(replace(self._with_load(rest, fold, side_tables), loose=[], merged=False))
         for path in self.obsolete():
             files.remove_if_own(self.spark, path)
 
@@ -215,15 +219,36 @@ class FactTable:
             .distinct()
         )
 
-    def _folded(self, manifest: _Manifest, months: set[str], replaced: KeySet, file_bytes: int) -> DataFrame:
-        """What the months hold but for replaced lines, sorted into partitions of about that many stored bytes."""
+    def _write_rows(self, manifest: _Manifest, rows: DataFrame, load: str) -> None:
+        """Write new rows without a shuffle."""
+        columns = (F.col(item.name).cast(item.dataType) for item in manifest.columns if item.name in rows.columns)
+        rows.select(*columns).write.parquet(self._folder(load), "append", partitionBy=MONTH)
+
+    def _write_folded(
+        self, manifest: _Manifest, months: set[str], replaced: KeySet, file_bytes: int, load: str
+    ) -> None:
+        """Write what the months hold but for replaced lines, sorted into files of about that many bytes.
+
+        The months already lie apart, so only one that needs several files is shuffled.
+        """
         stored, is_line = self._stored(manifest).where(F.col(MONTH).isin(*months)), F.col(MONTH) != _QUARANTINE
-        rows = replaced.drop(stored.where(is_line)).union(stored.where(~is_line))
-        folders = (self._folder(load, month) for load, own in manifest.months.items() for month in months & set(own))
-        tasks = max(1, math.ceil(sum(files.size(self.spark, folder) for folder in folders) / file_bytes))
+        lines, malformed = replaced.drop(stored.where(is_line)).drop("record_text", "reason"), stored.where(~is_line)
         # The hash lets the lines of a single moment, and undated ones, spread over several files.
-        order = MONTH, "invoice_date", F.hash("customer_id", "invoice_no", "stock_code", "record_id")
-        return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        order = "invoice_date", F.hash("customer_id", "invoice_no", "stock_code", "record_id")
+
+        def write(month: str) -> None:
+            rows = (malformed if month == _QUARANTINE else lines).where(F.col(MONTH) == month).drop(MONTH)
+            folders = (self._folder(earlier, month) for earlier, own in manifest.months.items() if month in own)
+            size, path = sum(files.size(self.spark, folder) for folder in folders), self._folder(load, month)
+            if size > file_bytes:
+                _write_sorted(rows.repartitionByRange(math.ceil(size / file_bytes), *order), path)
+            elif size > _SORT_BYTES and month not in (UNDATED, _QUARANTINE):
+                _write_in_pieces(rows, math.ceil(size / _SORT_BYTES), path)
+            else:
+                _write_sorted(rows.coalesce(1), path)
+
+        remaining = lines.select(MONTH).union(malformed.select(MONTH)).distinct().collect()
+        concurrently(self.spark, *(partial(write, month) for (month,) in remaining))
 
     def _with_records(self, manifest: _Manifest, records: DataFrame, deliveries: DataFrame) -> _Manifest:
         now = datetime.now(UTC).replace(tzinfo=None)
@@ -238,18 +263,39 @@ class FactTable:
             MONTH: F.when(is_malformed, _QUARANTINE).otherwise(invoice_month()),
         }
         rows = with_revenue(parse(records).where(F.col("outcome").isin("kept", *MALFORMED))).withColumns(columns)
-        loaded = self._with_load(manifest, rows, {"deliveries": deliveries.withColumn("loaded_at", loaded_at)})
+        side_tables = {"deliveries": deliveries.withColumn("loaded_at", loaded_at)}
+        loaded = self._with_load(manifest, partial(self._write_rows, manifest, rows), side_tables)
         return replace(loaded, loaded_through=str(now))
 
-    def _with_load(self, manifest: _Manifest, rows: DataFrame, side_tables: dict[str, DataFrame]) -> _Manifest:
+    def _with_load(
+        self, manifest: _Manifest, write_lines: Callable[[str], None], side_tables: dict[str, DataFrame]
+    ) -> _Manifest:
         """Write a load that nobody reads yet, and return the manifest that includes it."""
         load = uuid.uuid4().hex
-        columns = (F.col(item.name).cast(item.dataType) for item in manifest.columns if item.name in rows.columns)
-        writers = {self._folder(load): rows.select(*columns).write.partitionBy(MONTH)}
-        writers |= {f"{self.path}/{name}/{load}": table.write for name, table in side_tables.items()}
-        for path in writers:
+        writers = {f"{self.path}/{name}/{load}": table.write for name, table in side_tables.items()}
+        for path in (self._folder(load), *writers):
             files.make_folder(self.spark, path)
-        concurrently(self.spark, *(partial(writer.parquet, path, "append") for path, writer in writers.items()))
+        side_writes = (partial(writer.parquet, path, "append") for path, writer in writers.items())
+        concurrently(self.spark, partial(write_lines, load), *side_writes)
         side_loads = {name: loads + [load] * (name in side_tables) for name, loads in manifest.side_loads.items()}
         months = manifest.months | {load: self._months_in(load)}
         return replace(manifest, months=months, side_loads=side_loads, loose=[*manifest.loose, load])
+
+
+def _write_sorted(rows: DataFrame, path: str) -> None:
+    rows.sortWithinPartitions("invoice_date").write.parquet(path)
+
+
+def _write_in_pieces(month: DataFrame, pieces: int, path: str) -> None:
+    """Write a month's lines as one date-sorted file, sorting a few days at a time so that no sort spills."""
+    spark, day = month.sparkSession, F.dayofmonth("invoice_date")
+    counts = dict(month.groupBy(day).count().collect())
+    days, before = {}, 0
+    for number, count in sorted(counts.items()):
+        days.setdefault(before * pieces // sum(counts.values()), []).append(number)
+        before += count
+    with files.temporary_folder(spark) as folder:
+        runs = {f"{folder}/{piece}": month.where(day.isin(own)).coalesce(1) for piece, own in days.items()}
+        concurrently(spark, *(partial(_write_sorted, rows, run) for run, rows in runs.items()))
+        in_order = reduce(lambda left, right: left.union(right), map(spark.read.schema(month.schema).parquet, runs))
+        in_order.coalesce(1).write.parquet(path)

@@ -53,3 +53,15 @@ def test_more_window_settings_make_more_tasks(spark, lines, shrink_tasks):
         return max(stage.numTasks for stage in stages if stage)
 
     assert widest_stage(4) >= 3 * widest_stage(1)
+
+
+def test_compaction_sorts_a_month_in_pieces_and_shuffles_no_line(lines, warehouse, monkeypatch):
+    facts = warehouse.facts
+    facts.replace_with_history(lines.where("month(invoice_date) <= 2"))
+    before = rows_of(facts.read())
+    monkeypatch.setattr(fact_table, "_SORT_BYTES", 8 << 10, raising=False)
+    monkeypatch.setattr(type(lines), "repartitionByRange", lambda *_: pytest.fail("the lines were shuffled"))
+    facts.compact()
+    assert_rows(facts.read(), before)
+    stored = [pq.ParquetFile(path).read()["invoice_date"] for path in Path(facts.path).glob("lines/*/*/*.parquet")]
+    assert [times.to_pandas().is_monotonic_increasing for times in stored] == [True, True]
