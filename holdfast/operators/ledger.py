@@ -50,18 +50,18 @@ def invoice_days(lines: DataFrame) -> DataFrame:
         "last_time": "max(invoice_date)",
     }
     invoice = Window.partitionBy("customer_id", "salt", "invoice_no").orderBy("day")
-    return (
+    days = (
         dated(lines)
         .groupBy("customer_id", "invoice_no", "day")
         .agg(*named(totals))
         .withColumn("salt", salt(lines.sparkSession, "invoice_no"))
-        .repartition("customer_id", "salt")
-        .withColumns({"previous_day": F.lag("day").over(invoice), "next_day": F.lead("day").over(invoice)})
     )
+    links = {"previous_day": F.lag("day").over(invoice), "next_day": F.lead("day").over(invoice)}
+    return spread(days, tasks_for(lines), "customer_id", "salt").withColumns(links)
 
 
-def customer_ledger(lines: DataFrame) -> DataFrame:
-    """:func:`invoice_days` added up over invoices and partitioned by customer.
+def customer_ledger(lines: DataFrame, copies: int = 1) -> DataFrame:
+    """:func:`invoice_days` added up over invoices and partitioned :func:`by_customer`.
 
     ``invoices`` counts numbered invoices. ``baskets`` also counts the customer's unnumbered lines,
     as one. A customer has at most one row per day and previous day, whatever the number of salts.
@@ -73,4 +73,4 @@ def customer_ledger(lines: DataFrame) -> DataFrame:
         "first_time": "min(first_time)",
         "last_time": "max(last_time)",
     }
-    return by_customer(invoice_days(lines).groupBy("customer_id", "day", "previous_day").agg(*named(totals)))
+    return by_customer(invoice_days(lines).groupBy("customer_id", "day", "previous_day").agg(*named(totals)), copies)

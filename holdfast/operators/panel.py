@@ -50,7 +50,7 @@ def labelled_panel(lines: DataFrame, calendar: Calendar) -> DataFrame:
 
 def customer_labels(lines: DataFrame, calendar: Calendar) -> DataFrame:
     """The keys and labels of :func:`labelled_panel`, without the cost of telling invoices apart."""
-    days = by_customer(customer_days(calendar.relevant_lines(lines, outcomes=True)))
+    days = by_customer(customer_days(calendar.relevant_lines(lines, outcomes=True)), calendar.copies(outcomes=True))
     return (
         calendar.fan_out(days, outcomes=True)
         .groupBy(*PANEL_KEY)
@@ -98,7 +98,7 @@ def touched_keys(lines: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def _observe(lines: DataFrame, calendar: Calendar, labelled: bool) -> DataFrame:
-    ledger = customer_ledger(calendar.relevant_lines(lines, labelled))
+    ledger = customer_ledger(calendar.relevant_lines(lines, labelled), calendar.copies(labelled))
     outcome = labels("age <= 0", "invoices") if labelled else []
     totals = (
         calendar.fan_out(ledger, labelled)

@@ -55,6 +55,13 @@ def test_more_window_settings_make_more_tasks(spark, lines, shrink_tasks):
     assert widest_stage(4) >= 3 * widest_stage(1)
 
 
+def test_a_long_history_gives_the_same_panel_from_more_tasks(lines, warehouse, shrink_tasks):
+    expected = rows_of(build_panel(lines, warehouse.panel, Settings()))
+    shrink_tasks()
+    assert_rows(build_panel(lines, warehouse.panel, Settings()), expected)
+    assert writing_tasks(warehouse.panel.path, "*/written_in=2") > 8
+
+
 def test_compaction_sorts_a_month_in_pieces_and_shuffles_no_line(lines, warehouse, monkeypatch):
     facts = warehouse.facts
     facts.replace_with_history(lines.where("month(invoice_date) <= 2"))
