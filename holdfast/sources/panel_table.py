@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.columns import PANEL_KEY
-from holdfast.runtime import small_table
+from holdfast.runtime import small_table, spread, tasks_for
 from holdfast.settings import Windows
 from holdfast.sources import files
 from holdfast.sources.commits import CommitLog
@@ -84,7 +84,9 @@ class PanelTable:
         change = """CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted'
                          WHEN old <=> new THEN 'unchanged' ELSE 'updated' END AS change"""
         old = self.read(as_of=earlier).select(*PANEL_KEY, values.alias("old"))
-        both = rows.select(*PANEL_KEY, values.alias("new")).join(old, list(PANEL_KEY), "full")
+        new = rows.select(*PANEL_KEY, values.alias("new"))
+        tasks = max(tasks_for(old), tasks_for(new))
+        both = spread(new, tasks, *PANEL_KEY).join(spread(old, tasks, *PANEL_KEY), list(PANEL_KEY), "full")
         return both.selectExpr(*PANEL_KEY, "new.*", change)
 
     def begin(self, state: PanelState) -> None:

@@ -62,6 +62,18 @@ def test_a_long_history_gives_the_same_panel_from_more_tasks(lines, warehouse, s
     assert writing_tasks(warehouse.panel.path, "*/written_in=2") > 8
 
 
+def test_large_panels_are_compared_in_more_tasks(lines, warehouse, shrink_tasks):
+    build_panel(lines.where("customer_id > 9"), warehouse.panel, Settings())
+    earlier = warehouse.panel.state()
+    build_panel(lines.where("customer_id < 490 AND invoice_no != '100'"), warehouse.panel, Settings())
+    expected = rows_of(warehouse.panel.differences_from(earlier))
+    assert {row[-1] for row in expected} == {"inserted", "deleted", "updated", "unchanged"}
+    shrink_tasks(2 << 10)
+    differences = warehouse.panel.differences_from(earlier)
+    assert_rows(differences, expected)
+    assert differences.rdd.getNumPartitions() > 8
+
+
 def test_compaction_sorts_a_month_in_pieces_and_shuffles_no_line(lines, warehouse, monkeypatch):
     facts = warehouse.facts
     facts.replace_with_history(lines.where("month(invoice_date) <= 2"))
