@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.columns import PANEL_KEY
-from holdfast.runtime import small_table, spread, tasks_for
+from holdfast.runtime import small_table, small_tasks, spread, tasks_for
 from holdfast.settings import Windows
 from holdfast.sources import files
 from holdfast.sources.commits import CommitLog
@@ -96,7 +96,8 @@ class PanelTable:
     def store(self, rows: DataFrame, cutoffs: Collection[date], state: PanelState) -> PanelState:
         """Make ``rows`` the content of these cutoffs, beside those finished in ``state``. Returns the new state."""
         written = rows.withColumn("written_in", F.lit(state.attempt))
-        written.write.parquet(self.path, mode="append", partitionBy=["cutoff_date", "written_in"])
+        with small_tasks(written):
+            written.write.parquet(self.path, mode="append", partitionBy=["cutoff_date", "written_in"])
         return self._record(replace(state, finished={**state.finished, **dict.fromkeys(cutoffs, state.attempt)}))
 
     def obsolete(self) -> list[str]:

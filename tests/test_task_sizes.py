@@ -74,6 +74,25 @@ def test_large_panels_are_compared_in_more_tasks(lines, warehouse, shrink_tasks)
     assert differences.rdd.getNumPartitions() > 8
 
 
+def test_a_large_refresh_sizes_its_scans_and_joins_only_while_it_writes(spark, lines, warehouse, shrink_tasks):
+    table, key, found = warehouse.panel, "spark.sql.adaptive.coalescePartitions.initialPartitionNum", []
+    refresh_panel(lines.where("day(loaded_at) = 1"), table, Windows())
+    write = type(lines.write).parquet
+
+    def noting_the_setting(*arguments, **options):
+        found.append(int(spark.conf.get(key, None) or 0))
+        write(*arguments, **options)
+
+    shrink_tasks(32 << 10)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(lines.write), "parquet", noting_the_setting)
+        refresh_panel(lines, table, Windows())
+    assert min(found) > 8 and spark.conf.get(key, None) is None
+    refreshed = rows_of(table.read())
+    shrink_tasks(1 << 30)
+    assert_rows(build_panel(lines, table, Settings()), refreshed)
+
+
 def test_compaction_sorts_a_month_in_pieces_and_shuffles_no_line(lines, warehouse, monkeypatch):
     facts = warehouse.facts
     facts.replace_with_history(lines.where("month(invoice_date) <= 2"))
