@@ -17,7 +17,7 @@ from holdfast.functions.dates import loaded_after, time_sql
 from holdfast.operators.exports import MALFORMED, RECORD_FIELDS, parse
 from holdfast.operators.skew import KeySet
 from holdfast.operators.transactions import MONTH, UNDATED, Extent, TradingSpan, invoice_month, with_revenue
-from holdfast.runtime import concurrently, small_table
+from holdfast.runtime import concurrently, small_table, small_tasks
 from holdfast.sources import files
 from holdfast.sources.commits import CommitLog
 
@@ -220,9 +220,10 @@ class FactTable:
         )
 
     def _write_rows(self, manifest: _Manifest, rows: DataFrame, load: str) -> None:
-        """Write new rows without a shuffle."""
+        """Write new rows without a shuffle. Each task sorts all that it reads by month, so it must read little."""
         columns = (F.col(item.name).cast(item.dataType) for item in manifest.columns if item.name in rows.columns)
-        rows.select(*columns).write.parquet(self._folder(load), "append", partitionBy=MONTH)
+        with small_tasks(rows):
+            rows.select(*columns).write.parquet(self._folder(load), "append", partitionBy=MONTH)
 
     def _write_folded(
         self, manifest: _Manifest, months: set[str], replaced: KeySet, file_bytes: int, load: str

@@ -93,6 +93,13 @@ def test_a_large_refresh_sizes_its_scans_and_joins_only_while_it_writes(spark, l
     assert_rows(build_panel(lines, table, Settings()), refreshed)
 
 
+def test_a_long_history_is_sorted_into_months_by_more_tasks(lines, warehouse, shrink_tasks):
+    shrink_tasks()
+    warehouse.facts.replace_with_history(lines)
+    assert_rows(warehouse.facts.read().select(lines.columns), rows_of(lines))
+    assert writing_tasks(warehouse.facts.path, "lines/*/*") > 4
+
+
 def test_compaction_sorts_a_month_in_pieces_and_shuffles_no_line(lines, warehouse, monkeypatch):
     facts = warehouse.facts
     facts.replace_with_history(lines.where("month(invoice_date) <= 2"))
