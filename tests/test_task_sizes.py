@@ -52,7 +52,7 @@ def test_more_window_settings_make_more_tasks(spark, lines, shrink_tasks):
         stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
         return max(stage.numTasks for stage in stages if stage)
 
-    assert widest_stage(4) >= 3 * widest_stage(1)
+    assert widest_stage(4) / 3 >= widest_stage(1) > 8
 
 
 def test_a_long_history_gives_the_same_panel_from_more_tasks(lines, warehouse, shrink_tasks):
