@@ -4,6 +4,7 @@ import os
 import random
 from collections import defaultdict
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from holdfast.llm import packing
+from holdfast.llm import packing, tokenizing
 from holdfast.llm.packing import first_fit_decreasing, pack, sequences
 from holdfast.llm.tokenizing import Encoder
 from tests.llm.support import ODD_ROWS, documents, odd_documents, prose
@@ -42,6 +43,29 @@ def test_the_encoder_gives_the_tokenizers_own_ids(name):
     agree()
 
 
+def test_a_known_word_is_not_tokenized_again_beside_punctuation_or_a_line_break():
+    encoder, tokenizer = Encoder(Path(vocabulary()).read_text("utf-8")), Tokenizer.from_file(vocabulary())
+    encoder.encode(pa.array(["Red apples, ripe pears.\nGreen plums"]))
+    encoder._tokenizer = Mock(wraps=tokenizer)
+    text = "Red plums, pears ripe. apples\nGreen,"
+    assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoder._tokenizer.mock_calls == []
+
+
+@pytest.mark.parametrize(("slots", "room"), [(1, 1000), (64, 20), (4096, 1000)])
+def test_ids_stay_exact_when_the_encoder_must_forget_words(slots, room, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", slots)
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_IDS", room)
+    encoder, tokenizer = Encoder(Path(vocabulary()).read_text("utf-8")), Tokenizer.from_file(vocabulary())
+    # The garbled texts are made up for the test.
+    symbols = [*AWKWARD, *',;:!?")\x00', "\n\n", *(" " + "x" * length for length in range(20, 26))]
+    draw = random.Random(slots)
+    for _ in range(300):
+        texts = ["".join(draw.choices(symbols, k=draw.randrange(12))) for _ in range(draw.randrange(8))]
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [ids.tolist() for ids in encoder.encode(pa.array(texts, pa.string()))] == expected
+
+
 @pytest.mark.parametrize("count", [0, 1, 64, 300])
 def test_the_tournament_tree_picks_the_first_bin_that_fits(count):
     lengths, used, expected = random.Random(count).choices(range(1, 51), k=count), [0] * count, {}
